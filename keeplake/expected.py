@@ -1,7 +1,8 @@
 """Independent statements of job results in DuckDB SQL, for checking the Spark jobs.
 
 A job's statement is ``sql/<job name>.sql`` beside its module. A line ``-- uses: a, b`` pulls in
-shared relations from ``keeplake/sql``, which may use others in turn.
+shared relations from ``keeplake/sql``, which may use others in turn. A line ``-- omits: c`` names
+columns that SQL cannot state, such as the time of the run or a model's prediction.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pathlib import Path
 from keeplake.jobs import Job
 
 _SHARED = Path(__file__).parent / "sql"
-_USES = "-- uses:"
 
 
 def expected_sql(function: Job) -> str | None:
@@ -30,11 +30,18 @@ def with_shared_relations(query: str) -> str:
     return f"WITH {clauses}\nSELECT * FROM (\n{query}\n)"
 
 
+def omitted_columns(query: str) -> list[str]:
+    return _listed(query, "-- omits:")
+
+
 def _relations_used_by(query: str) -> dict[str, str]:
     relations: dict[str, str] = {}
-    for line in query.splitlines():
-        if line.startswith(_USES):
-            for name in line.removeprefix(_USES).replace(",", " ").split():
-                text = (_SHARED / f"{name}.sql").read_text()
-                relations |= _relations_used_by(text) | {name: text}
+    for name in _listed(query, "-- uses:"):
+        text = (_SHARED / f"{name}.sql").read_text()
+        relations |= _relations_used_by(text) | {name: text}
     return relations
+
+
+def _listed(query: str, marker: str) -> list[str]:
+    lines = [line.removeprefix(marker) for line in query.splitlines() if line.startswith(marker)]
+    return " ".join(lines).replace(",", " ").split()

@@ -1,0 +1 @@
+"""Models that learn from the shop's history what the hand-made rules only guess."""

@@ -107,6 +107,12 @@ def scan(
     return ordinary.unionByName(_in_blocks(rows.where(hot.is_hot), keys, order, folds, hot.ways))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in rising ``order``, treating the whole table as one hot key."""
+    as_one_key = rows.withColumn("_table", F.lit(0))
+    return scan(as_one_key, ["_table"], order, {name: sum_before(F.lit(1))}).drop("_table")
+
+
 def as_of_join(
     probes: DataFrame,
     states: DataFrame,

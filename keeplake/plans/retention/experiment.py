@@ -79,10 +79,10 @@ def threshold_sweep(
     )
 
 
-def readout(enrolled: DataFrame) -> DataFrame:
+def readout(enrolled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare the groups' shares of customers who ``returned``, with a two-proportion z-test."""
     treated, returned = is_treated(), F.col("returned")
-    counts = enrolled.agg(
+    counts = enrolled.groupBy(*by).agg(
         *_group_sizes(),
         F.count_if(~treated & returned).alias("control_returned"),
         F.count_if(treated & returned).alias("treatment_returned"),

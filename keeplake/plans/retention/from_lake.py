@@ -50,6 +50,7 @@ class RiskTable:
         blank = analysis(no_rows(spark, CUSTOMERS.schema), no_rows(spark, ORDERS.schema), EPOCH, rules)
         columns = schema(blank.schema, analysis_timestamp=TIMESTAMP)
         self.table = lake_format.by_batch(spark, path, columns, batch_column="processed_batch_id")
+        self.table.create()
 
     def analyse(
         self,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keeplake.functions.times import at
 from keeplake.functions.values import or_zero
-from keeplake.operators.ordered import scan, sum_before
+from keeplake.operators.ordered import numbered
 from keeplake.schemas import CUSTOMERS, ORDERS, Entity
 from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.plain import no_rows
@@ -20,13 +20,6 @@ def greatest_id(rows: DataFrame, entity: Entity) -> int:
     return rows.agg(or_zero(F.max(entity.key))).first()[0]
 
 
-def with_serial_ids(rows: DataFrame, entity: Entity, order: str, after: int) -> DataFrame:
-    """Number the rows ``after`` + 1, ``after`` + 2, ... by the unique column ``order``."""
-    one_sequence = rows.withColumn("_sequence", F.lit(entity.name))
-    numbered = scan(one_sequence, ["_sequence"], [order], {"_earlier": sum_before(F.lit(1))})
-    return numbered.select((F.col("_earlier") + after + 1).alias(entity.key), *rows.columns)
-
-
 def insert_customers(table: BatchTable, rows: DataFrame, order: str, now: datetime) -> None:
     """Append customers under the next ids, given in ``order``. Stored rows are not rewritten.
 
@@ -48,6 +41,7 @@ def insert_orders(
 def _insert(table: BatchTable, rows: DataFrame, entity: Entity, order: str, now: datetime) -> None:
     if "created_at" not in rows.columns:
         rows = rows.withColumn("created_at", at(now))
-    numbered = with_serial_ids(rows, entity, order, after=greatest_id(table.read(), entity))
-    padded = no_rows(table.spark, entity.schema).unionByName(numbered, allowMissingColumns=True)
+    next_id = greatest_id(table.read(), entity) + 1
+    rows = numbered(rows, [order], "_number").withColumn(entity.key, F.col("_number") + next_id)
+    padded = no_rows(table.spark, entity.schema).unionByName(rows, allowMissingColumns=True)
     table.append(padded.to(entity.schema), max(table.batch_ids(), default=-1) + 1)

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from keeplake.functions.risk import CANCEL_SPELLINGS
 from keeplake.functions.times import MICROSECOND, at, micros, utc_date
 from keeplake.jobs import job
+from keeplake.operators.changes import versions_in
 from keeplake.plans.cdc.messages import snapshot_messages
+from keeplake.plans.source.inserts import greatest_id
+from keeplake.reporting import report
 from keeplake.schemas import CUSTOMERS, MEMBERSHIP_LEVELS, ORDERS
+from keeplake.sinks.files import Folder
 from keeplake.sources import tables
 
 _FIRST_NAMES = ("Anvo", "Belrin", "Cirsa", "Dolmar", "Eskil", "Farun", "Gwenna")
@@ -74,21 +78,22 @@ def made_up_orders(registrations: DataFrame, seed: int = 0, cancel_rate: float =
     )
 
 
-def made_up_messages(
-    spark: SparkSession,
-    first_id: int,
-    count: int,
-    now: datetime,
-    seed: int = 0,
-    cancel_rate: float = 0.2,
-) -> DataFrame:
-    """The change messages of ``count`` new customers who have just finished shopping."""
+def append_made_up_messages(
+    spark: SparkSession, log: str, count: int, now: datetime, seed: int = 0, cancel_rate: float = 0.2
+) -> None:
+    """Add the messages of ``count`` new customers, who have just finished shopping, to a log.
+
+    Their ids continue after the greatest in the log, which should hold only made-up messages.
+    """
+    Folder(spark, log).create()
+    first_id = greatest_id(versions_in(tables.read_log(spark, log), CUSTOMERS), CUSTOMERS) + 1
     registrations = spark.range(first_id, first_id + count).select(
         F.col("id").alias("customer_id"), at(now - SHOPPING_TIME).alias("created_at")
     )
-    customers = made_up_customers(registrations, seed)
-    orders = made_up_orders(registrations, seed, cancel_rate)
-    return snapshot_messages(customers, CUSTOMERS, now).union(snapshot_messages(orders, ORDERS, now))
+    customers = snapshot_messages(made_up_customers(registrations, seed), CUSTOMERS, now)
+    orders = snapshot_messages(made_up_orders(registrations, seed, cancel_rate), ORDERS, now)
+    customers.union(orders).hint("rebalance").write.mode("append").parquet(log)
+    report(f"appended to {log}", customers=count, first_id=first_id)
 
 
 def _between(seed: int, row_id: str, purpose: str, low: int, high: int) -> Column:

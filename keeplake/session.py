@@ -7,6 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream runs the same few hundred generated classes in every batch; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,7 +29,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session with the library's defaults wherever the cluster or ``settings`` name no value."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

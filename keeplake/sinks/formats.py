@@ -10,11 +10,15 @@ from keeplake.sinks.delta import DeltaBatchTable, DeltaDailyBatchTable
 
 
 class LakeFormat(NamedTuple):
+    name: str
     by_batch: type[BatchTable | DeltaBatchTable]
     by_day: type[DailyBatchTable | DeltaDailyBatchTable]
 
+    def __str__(self) -> str:
+        return self.name
 
-PARQUET = LakeFormat(BatchTable, DailyBatchTable)
-DELTA = LakeFormat(DeltaBatchTable, DeltaDailyBatchTable)
 
-LAKE_FORMATS = {"parquet": PARQUET, "delta": DELTA}
+PARQUET = LakeFormat("parquet", BatchTable, DailyBatchTable)
+DELTA = LakeFormat("delta", DeltaBatchTable, DeltaDailyBatchTable)
+
+LAKE_FORMATS = {choice.name: choice for choice in (PARQUET, DELTA)}

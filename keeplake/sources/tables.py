@@ -49,7 +49,11 @@ def lake_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = _read(spark, data_dir, "change_log", MESSAGES)
+    return read_log(spark, table_path(data_dir, "change_log"))
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    messages = spark.read.schema(MESSAGES).parquet(path)
     return spread_over_cores(messages, estimated_bytes(messages))
 
 

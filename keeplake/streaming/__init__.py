@@ -1,0 +1,5 @@
+"""Structured Streaming jobs over the change topics.
+
+No job drops a message for being late, so none sets a watermark. State that grows with the data
+lives in RocksDB or in tables, never on the heap.
+"""
