@@ -7,20 +7,21 @@ so they are parsed as integers and converted; parsed as temporal types they woul
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from keeplake.functions.values import ColumnOrName, column, holds
+from keeplake.functions.values import ColumnOrName, column, let
 from keeplake.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 
 
 class _WireType(NamedTuple):
     label: str
     carrier: DataType
+    logical_name: str | None = None
     encode: Callable[[ColumnOrName], Column] = column
     decode: Callable[[ColumnOrName], Column] = column
 
@@ -30,8 +31,8 @@ _WIRE_TYPES = {
     LONG: _WireType("int64", LONG),
     DOUBLE: _WireType("double", DOUBLE),
     TEXT: _WireType("string", TEXT),
-    DATE: _WireType("int32", INT, F.unix_date, F.date_from_unix_date),
-    TIMESTAMP: _WireType("int64", LONG, F.unix_micros, F.timestamp_micros),
+    DATE: _WireType("int32", INT, "time.Date", F.unix_date, F.date_from_unix_date),
+    TIMESTAMP: _WireType("int64", LONG, "time.MicroTimestamp", F.unix_micros, F.timestamp_micros),
 }
 
 # JSON has no literals for these doubles, so they travel as text.
@@ -43,94 +44,146 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
+_PAYLOAD_MEMBER = '"payload":'
 
-def parse_envelope(raw: ColumnOrName, fields: StructType) -> Column:
-    """Parse a message key or value once; read the result through ``ParsedEnvelope``."""
-    carriers = {field.name: _WIRE_TYPES[field.dataType].carrier for field in fields}
-    return _parse_framed(raw, payload=schema(**carriers))
 
+def envelope_header(fields: StructType, name: str, required: Collection[str] = ()) -> str:
+    """The text of a message up to its payload, which is the same for all rows of a table."""
 
-def parse_embedded_schema(raw: ColumnOrName) -> Column:
-    """Like ``parse_envelope``, for the schema that a message carries instead of its payload."""
-    return _parse_framed(raw, schema=schema(fields=VariantType()))
+    def entry(field: StructField) -> dict[str, object]:
+        kind = _WIRE_TYPES[field.dataType]
+        logical = {"name": kind.logical_name, "version": 1} if kind.logical_name else {}
+        optional = field.name not in required
+        return {"type": kind.label, "optional": optional, **logical, "field": field.name}
 
+    described = {"type": "struct", "fields": [*map(entry, fields)], "optional": False, "name": name}
+    return '{"schema":' + json.dumps(described, separators=(",", ":")) + "," + _PAYLOAD_MEMBER
 
-class ParsedEnvelope:
-    """Accessors for a column made by ``parse_envelope`` from the column ``raw``.
 
-    A clean message is parsed exactly once. Spark marks a message as suspect both for broken syntax
-    and for a mistyped field, so only those few are parsed again to tell the two apart.
+def encode_envelope(fields: StructType, header: str) -> Column:
+    """The JSON text of a message that carries the row's columns ``fields``."""
+    payload = F.struct(*(_WIRE_TYPES[f.dataType].encode(f.name).alias(f.name) for f in fields))
+    return F.concat(F.lit(header), F.to_json(payload, {"ignoreNullFields": "false"}), F.lit("}"))
+
+
+def without_header(raw: ColumnOrName, headers: Iterable[str]) -> Column:
+    """The bytes of a message as text, less the embedded schema if that is one of ``headers``.
+
+    The schema is two thirds of a message, and comparing it is far cheaper than parsing it. What is
+    left has the same payload, and is valid JSON exactly if the whole was.
     """
+    raw = column(raw)
+    opening = F.lit(("{" + _PAYLOAD_MEMBER).encode())
+    shortened = (
+        F.when(F.startswith(raw, F.lit(header)), F.overlay(raw, opening, 1, len(header)))
+        for header in map(str.encode, headers)
+    )
+    return F.coalesce(*shortened, raw).cast("string")
 
-    def __init__(self, parsed: ColumnOrName, raw: ColumnOrName):
-        self._parsed = column(parsed)
-        self._raw = column(raw)
-
-    @property
-    def is_json(self) -> Column:
-        """Whether the text as a whole is one valid JSON value."""
-        parsed = self._parsed
-        frame = F.from_json(_framed(self._raw), schema(closed=BOOLEAN), _STRICT_JSON)
-        values = F.json_array_length(F.concat(F.lit("["), self._raw.cast("string"), F.lit("]")))
-        return holds(
-            F.when(parsed.suspect.isNull(), parsed.closed & (F.size(parsed.body) == 1)).otherwise(
-                frame.closed & (values == 1)
-            )
-        )
 
-    @property
-    def has_payload(self) -> Column:
-        return _payload(self._parsed).isNotNull()
+def parse_envelope(text: ColumnOrName, fields: StructType) -> Column:
+    """A struct with the message's ``payload``, or null if the text is not valid JSON.
+
+    The payload is null unless it is an object; in it, an absent or mistyped field is null. Read
+    the fields through ``payload_field``.
+    """
+    carriers = schema(**{field.name: _WIRE_TYPES[field.dataType].carrier for field in fields})
 
-    @property
-    def listed_fields(self) -> Column:
-        """The JSON text of ``schema.fields``, after ``parse_embedded_schema``."""
-        return F.to_json(F.get(self._parsed.body, 0)["schema"]["fields"])
+    def with_non_finite(payload: Column) -> Column:
+        for name in (field.name for field in fields if field.dataType == DOUBLE):
+            as_text = _parse_framed(text, payload=schema(**{name: TEXT}))
+            spelled = F.get(as_text.body, 0).payload[name]
+            non_finite = F.when(spelled.isin(*_NON_FINITE), spelled.cast("double"))
+            payload = payload.withField(name, F.coalesce(payload[name], non_finite))
+        return payload
 
-    def field(self, field: StructField) -> Column:
-        """A payload field, null if absent or mistyped. Meaningful only where ``is_json`` holds."""
-        value = _payload(self._parsed)[field.name]
-        if field.dataType == DOUBLE:
-            as_text = _parse_framed(self._raw, payload=schema(**{field.name: TEXT}))
-            text = _payload(as_text)[field.name]
-            spelled_out = self._parsed.suspect.isNotNull() & text.isin(*_NON_FINITE)
-            return F.coalesce(value, F.when(spelled_out, text.cast("double")))
-        return _WIRE_TYPES[field.dataType].decode(value)
+    return _parse_member(text, "payload", carriers, mend=with_non_finite)
 
 
-def payload_texts(raw: ColumnOrName) -> Column:
+def parse_key(text: ColumnOrName, names: Sequence[str]) -> list[Column]:
+    """The named ids of a message's key. The usual key, one id of up to 18 digits, needs no parser."""
+    parsed = parse_envelope(text, schema(**dict.fromkeys(names, LONG))).payload
+
+    def usual_id(name: str) -> Column:
+        pattern = rf'^\{{{_PAYLOAD_MEMBER}\{{"{name}":([1-9]\d{{0,17}})\}}\}}\z'
+        return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long")
+
+    return [F.when(F.isnotnull(text), F.coalesce(usual_id(name), parsed[name])) for name in names]
+
+
+def payload_field(payload: Column, field: StructField) -> Column:
+    """A field of a parsed payload, in the type of its column."""
+    return _WIRE_TYPES[field.dataType].decode(payload[field.name])
+
+
+def payload_texts(text: ColumnOrName) -> Column:
     """The payload as a map of texts, which shows the fields that are present but null."""
-    return F.from_json(column(raw).cast("string"), "payload map<string, string>").payload
+    return F.from_json(text, "payload map<string, string>").payload
 
 
-def encode_envelope(fields: StructType, name: str) -> Column:
-    """The JSON text of a message that carries the row's columns ``fields``."""
-    wire = {field.name: _WIRE_TYPES[field.dataType] for field in fields}
-    description = {
-        "type": "struct",
-        "fields": [{"type": kind.label, "field": field} for field, kind in wire.items()],
-        "name": name,
-    }
-    payload = F.struct(*(kind.encode(field).alias(field) for field, kind in wire.items()))
-    return F.concat(
-        F.lit('{"schema":' + json.dumps(description, separators=(",", ":")) + ',"payload":'),
-        F.to_json(payload, {"ignoreNullFields": "false"}),
-        F.lit("}"),
-    )
+def without_payload(text: ColumnOrName) -> Column:
+    """A text with the same ``listed_fields`` as the message, and nothing of its row.
+
+    Messages with the same schema give the same text, so a schema need be parsed only once.
+    """
+    separator = "," + _PAYLOAD_MEMBER
+
+    def lacks_schema(parsed: Column) -> Column:
+        return _is_whole(parsed) & F.get(parsed.body, 0)["schema"].isNull()
+
+    def reduced(head: Column) -> Column:
+        rest = F.overlay(column(text).cast("binary"), F.lit(b"{"), 1, F.octet_length(head) + 1)
+        is_payload = let(_parse_framed(rest.cast("string"), schema=TEXT), lacks_schema)
+        emptied = F.concat(head, F.lit(separator + "null}"))
+        return F.when(is_payload, emptied).otherwise(F.to_json(_parse_schema(text)))
+
+    return let(F.substring_index(text, separator, 1), reduced)
+
 
+def listed_fields(text: ColumnOrName) -> Column:
+    """The ``schema.fields`` of a message as a variant; null if the text is not valid JSON."""
+    return _parse_schema(text)["schema"]["fields"]
 
-def _framed(raw: ColumnOrName) -> Column:
+
+def _parse_schema(text: ColumnOrName) -> Column:
+    return _parse_member(text, "schema", schema(fields=VariantType()))
+
+
+def _parse_member(
+    text: ColumnOrName, name: str, kind: DataType, mend: Callable[[Column], Column] = column
+) -> Column:
+    """A struct with one member of the message, or null if the text is not valid JSON.
+
+    A clean message is parsed exactly once. Spark marks a message as suspect both for broken syntax
+    and for a mistyped field, so only those few are parsed again to tell the two apart.
+    """
+
+    def checked(parsed: Column) -> Column:
+        member = F.get(parsed.body, 0)[name]
+        return F.when(_is_whole(parsed), F.struct(member.alias(name))).when(
+            _is_json(text), F.struct(mend(member).alias(name))
+        )
+
+    return let(_parse_framed(text, **{name: kind}), checked)
+
+
+def _framed(text: ColumnOrName) -> Column:
     """Wrap the text in a frame that only closes if nothing trails the message.
 
     Spark's parser stops after the first JSON value and would accept any bytes behind it.
     """
-    return F.concat(F.lit('{"body":['), column(raw).cast("string"), F.lit('],"closed":true}'))
+    return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
 
 
-def _parse_framed(raw: ColumnOrName, **members: DataType) -> Column:
+def _parse_framed(text: ColumnOrName, **members: DataType) -> Column:
     frame = schema(body=ArrayType(schema(**members)), closed=BOOLEAN, suspect=TEXT)
-    return F.from_json(_framed(raw), frame, _STRICT_JSON)
+    return F.from_json(_framed(text), frame, _STRICT_JSON)
+
+
+def _is_whole(parsed: Column) -> Column:
+    return parsed.suspect.isNull() & parsed.closed & (F.size(parsed.body) == 1)
 
 
-def _payload(parsed: Column) -> Column:
-    return F.get(parsed.body, 0).payload
+def _is_json(text: ColumnOrName) -> Column:
+    closed = F.from_json(_framed(text), schema(closed=BOOLEAN), _STRICT_JSON).closed
+    return closed & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)

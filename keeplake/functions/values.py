@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,6 +16,19 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however many branches of ``use`` read it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value behind a generator, which later filters cannot be pushed through.
+
+    Catalyst would otherwise copy a costly expression, such as a JSON parse, into every filter.
+    """
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

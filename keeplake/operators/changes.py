@@ -6,14 +6,20 @@ A *version* is a message whose value carries an id: the whole row after an inser
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from keeplake.functions.envelope import ParsedEnvelope, parse_envelope
-from keeplake.schemas import ENTITIES, LOG_ORDER, Entity
+from keeplake.functions.envelope import (
+    envelope_header,
+    parse_envelope,
+    parse_key,
+    payload_field,
+    without_header,
+)
+from keeplake.functions.values import evaluated_once
+from keeplake.schemas import ENTITIES, LOG_ORDER, Entity, columns_of, schema
 
 DELETED = "deleted"
 
@@ -24,12 +30,16 @@ def is_about(entity: Entity) -> Column:
     return F.col("topic") == entity.topic
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value behind a generator, which later filters cannot be pushed through.
+def is_in(topics: Sequence[str]) -> Column:
+    return F.col("topic").isin(*topics)
+
+
+def key_header(entity: Entity) -> str:
+    return envelope_header(entity.key_schema, f"{entity.topic}.Key", entity.required)
 
-    Catalyst would otherwise copy a JSON parse into every filter on one of its fields.
-    """
-    return F.explode(F.array(value))
+
+def value_header(entity: Entity) -> str:
+    return envelope_header(entity.schema, f"{entity.topic}.Value", entity.required)
 
 
 def with_decoded_columns(
@@ -37,39 +47,37 @@ def with_decoded_columns(
 ) -> DataFrame:
     """The entities' messages with their decoded fields beside the raw columns.
 
-    Adds ``key_id``, ``value_is_null``, ``value_is_json``, ``has_payload`` and the columns of all
-    entities, of which a message fills only its own. Nothing in a message can fail the job: what is
-    unreadable or mistyped is null. Only a tombstone needs its key, so other keys are parsed just
-    when ``all_keys`` is set.
+    Adds ``key_id``, ``value_text``, ``value_is_null``, ``value_is_json``, ``has_payload`` and the
+    columns of all entities, of which a message fills only its own. Nothing in a message can fail
+    the job: what is unreadable or mistyped is null. Only a tombstone needs its key, so other keys
+    are parsed just when ``all_keys`` is set.
     """
-    fields = {field.name: field for entity in entities for field in entity.schema}
-    key_fields = StructType([fields[entity.key] for entity in entities])
+    topics = [entity.topic for entity in entities]
+    fields = schema(**{f.name: f.dataType for entity in entities for f in entity.schema})
     value_is_null = F.col("msg_value").isNull()
-    raw_key = F.col("msg_key") if all_keys else F.when(value_is_null, F.col("msg_key"))
-    parsed = F.struct(
-        parse_envelope(raw_key, key_fields).alias("key"),
-        parse_envelope("msg_value", StructType(list(fields.values()))).alias("value"),
-    )
-    key, value = ParsedEnvelope("_parsed.key", "msg_key"), ParsedEnvelope("_parsed.value", "msg_value")
-
-    def own_field(name: str) -> Column:
-        topics = [entity.topic for entity in entities if name in entity.columns]
-        readable = F.col("value_is_json") & F.col("topic").isin(topics)
-        return F.when(readable, value.field(fields[name])).alias(name)
-
-    key_id = F.coalesce(*(F.when(is_about(e), key.field(fields[e.key])) for e in entities))
+    key_text = without_header("msg_key", map(key_header, entities))
+    texts = {
+        "key_text": key_text if all_keys else F.when(value_is_null, key_text),
+        "value_text": without_header("msg_value", _usual_headers(topics)),
+        "value_is_null": value_is_null,
+    }
+    key_ids = parse_key("key_text", [entity.key for entity in entities])
+    payload = F.col("envelope.payload")
+    decoded = {
+        "key_id": F.coalesce(*map(F.when, map(is_about, entities), key_ids)),
+        "value_is_json": F.col("envelope").isNotNull(),
+        "has_payload": payload.isNotNull(),
+    }
+    for field in fields:
+        owners = [entity.topic for entity in entities if field.name in entity.columns]
+        value = payload_field(payload, field)
+        decoded[field.name] = value if owners == topics else F.when(is_in(owners), value)
     return (
-        messages.where(F.col("topic").isin([entity.topic for entity in entities]))
-        .withColumn("_parsed", evaluated_once(parsed))
-        .withColumn("value_is_json", evaluated_once(value.is_json))
-        .select(
-            *messages.columns,
-            F.when(key.is_json, key_id).alias("key_id"),
-            value_is_null.alias("value_is_null"),
-            "value_is_json",
-            (F.col("value_is_json") & value.has_payload).alias("has_payload"),
-            *map(own_field, fields),
-        )
+        messages.where(is_in(topics))
+        .withColumns(texts)
+        .withColumn("envelope", evaluated_once(parse_envelope("value_text", fields)))
+        .withColumns(decoded)
+        .drop("key_text", "envelope")
     )
 
 
@@ -77,9 +85,8 @@ def decode(
     messages: DataFrame, entities: Sequence[Entity] = ENTITIES, all_keys: bool = False
 ) -> DataFrame:
     """One decoded row per message of the entities, without the raw bytes and so without cards."""
-    fields = dict.fromkeys(name for entity in entities for name in entity.columns)
     decoded = with_decoded_columns(messages, entities, all_keys)
-    return decoded.select("topic", *POSITION, "key_id", "value_is_null", *fields)
+    return decoded.select("topic", *POSITION, "key_id", "value_is_null", *columns_of(entities))
 
 
 def landed_rows(decoded: DataFrame, entity: Entity) -> DataFrame:
@@ -110,3 +117,12 @@ def versions_in(messages: DataFrame, entity: Entity) -> DataFrame:
 
 def changes_in(messages: DataFrame, entity: Entity) -> DataFrame:
     return changes(decode(messages, [entity]), entity)
+
+
+def _usual_headers(topics: Sequence[str]) -> Iterator[str]:
+    """The schemas that the topics' messages are known to embed, newest first."""
+    for entity in ENTITIES:
+        undeclared = (*entity.withheld, *entity.added)
+        if entity.topic in topics:
+            for count in range(len(undeclared), -1, -1):
+                yield value_header(entity.including(*undeclared[:count]))

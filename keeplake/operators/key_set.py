@@ -23,16 +23,17 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
-        self._keys = materialize(keys.distinct())
+        self.keys = materialize(keys.distinct())
         integers = [field.name for field in keys.schema if field.dataType == LONG]
         spans = [F.array(F.min(name), F.max(name)) for name in integers]
-        bounds = self._keys.agg(*spans).first() if spans else ()
+        bounds = self.keys.agg(*spans).first() if spans else ()
         self._in_range = all_of(
-            F.col(name).between(*span) | F.col(name).isNull() for name, span in zip(integers, bounds)
+            F.col(name).between(*span) | F.col(name).isNull()
+            for name, span in zip(integers, bounds)
         )
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         key = F.struct(*self.columns).alias(_KEY)
         nearby = rows.where(self._in_range).select("*", key)
-        return lookup_join(nearby, self._keys.select(key), _KEY, "semi").drop(_KEY)
+        return lookup_join(nearby, self.keys.select(key), _KEY, "semi").drop(_KEY)

@@ -7,20 +7,25 @@ summary row per block carries the result across the cuts.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from keeplake.functions.values import ColumnOrName, column, or_zero
+from keeplake.functions.values import ColumnOrName, column, evaluated_once, or_zero
 from keeplake.operators.skew import HotKeys, find_hot_keys
-from keeplake.sinks.workspace import materialize
 
 _BLOCK = "_block"
 _CARRY = "_carry"
 
+# One in this many rows of a sorted sample becomes a cut, which keeps the blocks similar in size.
+_SAMPLES_PER_CUT = 16
+_MAX_CUTS = 1 << 14
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -28,7 +33,7 @@ class Fold:
 
     ``over`` is the window function itself. ``summarize`` reduces a block's values, given their
     positions, to the one that matters to other blocks. ``combine`` joins the result inside a block
-    with the result of ``over`` on the other blocks' summaries.
+    with the result of ``over`` on the other blocks' summaries, which is null for an uncut key.
     """
 
     value: Column
@@ -63,7 +68,7 @@ def sum_before(value: ColumnOrName) -> Fold:
         column(value),
         over=lambda x, window: or_zero(F.sum(x).over(_earlier_rows(window))),
         summarize=lambda x, _: F.sum(x),
-        combine=operator.add,
+        combine=lambda inside, carried: inside + or_zero(carried),
     )
 
 
@@ -97,14 +102,29 @@ def scan(
     """Add one column per fold, computed over each key's rows in rising ``order``.
 
     Rows that tie in ``order`` stay in one block, so the order should tell a key's rows apart.
-    ``hot`` spares a sampling pass over ``rows``; it may cover just some of the key columns.
+    ``hot`` spares a sampling pass over ``rows``; it may cover just some of the key columns. With
+    hot keys ``rows`` is read three times, so pass costly rows through ``hot.rereadable``.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _windowed(rows, keys, order, folds)
-    rows = materialize(rows)
-    ordinary = _windowed(rows.where(~hot.is_hot), keys, order, folds)
-    return ordinary.unionByName(_in_blocks(rows.where(hot.is_hot), keys, order, folds, hot.ways))
+    blocks = _with_block(rows, keys, order, hot)
+    position = F.struct(*order)
+    across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    carried = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
+    carries = (
+        blocks.dropna(subset=_BLOCK)
+        .groupBy(_BLOCK, *keys)
+        .agg(*(fold.summarize(fold.value, position).alias(name) for name, fold in folds.items()))
+        .select(_BLOCK, F.struct(*carried).alias(_CARRY))
+    )
+    whole = [fold.combine(F.col(n), F.col(_CARRY)[n]).alias(n) for n, fold in folds.items()]
+    return (
+        _windowed(blocks, [*keys, _BLOCK], order, folds)
+        # There are at most two blocks per cut.
+        .join(F.broadcast(carries), _BLOCK, "left")
+        .select(*rows.columns, *whole)
+    )
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -150,31 +170,37 @@ def _windowed(
     return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
 
-def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], ways: int
+def _with_block(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
 ) -> DataFrame:
-    # Range boundaries come from a sample, so the blocks are stored: both readers must see the same.
-    blocks = materialize(
-        rows.repartitionByRange(ways, *keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    )
-    position = F.struct(*order)
-    summaries = blocks.groupBy(*keys, _BLOCK).agg(
-        *(fold.summarize(fold.value, position).alias(name) for name, fold in folds.items())
-    )
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
-    carried = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
+    """Number the blocks of the keys that a cut runs through, in rising order; other rows get null.
 
-    # As a struct the key matches itself even where it holds nulls.
-    block_key = F.struct(*keys, _BLOCK)
-    carries = summaries.select(block_key.alias("_part"), F.struct(*carried).alias(_CARRY))
-    return (
-        _windowed(blocks.withColumn("_part", block_key), ["_part"], order, folds)
-        .join(carries, "_part")
-        .select(
-            *rows.columns,
-            *(
-                fold.combine(F.col(name), F.col(_CARRY)[name]).alias(name)
-                for name, fold in folds.items()
-            ),
-        )
+    The cuts are literals, so a row's block is the same in every pass and in a retried task.
+    """
+    key = F.struct(*keys)
+    place = F.struct(key.alias("key"), *order)
+    cuts, count = _sampled_cuts(rows.where(hot.is_hot).select(place.alias("place")), hot)
+
+    # A binary search for the number of cuts at or before the row.
+    passed = F.col(_BLOCK)
+    rows = rows.withColumn(_BLOCK, F.when(hot.is_hot, 0))
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        is_beyond = F.get(cuts, passed + (step - 1)) <= place
+        rows = rows.withColumn(_BLOCK, F.when(is_beyond, passed + step).otherwise(passed))
+
+    # Between two cuts lie the end of one cut key and the start of another.
+    after_cut, before_cut = (F.get(cuts, index)["key"] == key for index in (passed - 1, passed))
+    block = F.when(after_cut, 2 * passed).when(before_cut, 2 * passed + 1)
+    return rows.withColumn(_BLOCK, evaluated_once(block))
+
+
+def _sampled_cuts(places: DataFrame, hot: HotKeys) -> tuple[Column, int]:
+    """A sorted array of about ``hot.ways`` places, and its length."""
+    fraction = min(1.0, _SAMPLES_PER_CUT * min(hot.ways, _MAX_CUTS / 4) / hot.rows)
+    sample = places.sample(fraction=fraction, seed=0).limit(_SAMPLES_PER_CUT * _MAX_CUTS)
+    chosen = F.filter(
+        F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0
     )
+    text, count = sample.agg(F.to_json(chosen, _EXACT_TIMES), F.size(chosen)).first()
+    kind = ArrayType(places.schema["place"].dataType)
+    return F.sort_array(F.from_json(F.lit(text), kind, _EXACT_TIMES)), count

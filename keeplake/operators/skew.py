@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keeplake.sinks.workspace import materialize
+
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS = "spark.keeplake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
@@ -20,15 +22,19 @@ _MAX_HOT_KEYS = 1000
 # The sample is sized to show this many rows of a key that is just hot.
 _SIGHTINGS = 50
 
+# Parts reach their tasks by hashing, which evens out only if each task gets several.
+_PARTS_PER_TASK = 8
+
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the most frequent values of ``keys``, and how many ways to split their rows."""
+    """Hashes of the most frequent values of ``keys``, their ``rows``, and the ``ways`` to split."""
 
     keys: tuple[str, ...]
     fingerprints: tuple[int, ...] = ()
+    rows: float = 0
     ways: int = 1
 
     def __bool__(self) -> bool:
@@ -38,6 +44,10 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.fingerprints)
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows``, stored if there are hot keys, since splitting those takes more passes."""
+        return materialize(rows) if self else rows
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job."""
@@ -75,9 +85,10 @@ def find_hot_keys(
         .orderBy(F.desc("estimate"))
         .take(_MAX_HOT_KEYS)
     )
-    wanted = math.ceil(4 * sum(key.estimate for key in frequent) / hot_rows)
-    ways = min(wanted, 4 * int(settings.get("spark.sql.shuffle.partitions")))
-    return HotKeys(keys, tuple(key.fingerprint for key in frequent), max(ways, 1))
+    total = sum(key.estimate for key in frequent)
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    ways = _PARTS_PER_TASK * max(1, min(math.ceil(total / hot_rows), partitions))
+    return HotKeys(keys, tuple(key.fingerprint for key in frequent), total, ways)
 
 
 def lookup_join(

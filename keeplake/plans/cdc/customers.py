@@ -44,8 +44,9 @@ def validity_periods(messages: DataFrame) -> DataFrame:
     hot = _hot_customers(messages)
     state = F.struct(DELETED, *CUSTOMERS.attributes)
     is_version = ~F.col(DELETED)
-    real_changes = (
-        scan(changes_in(messages, CUSTOMERS), ["customer_id"], LOG_ORDER, {"before": previous(state)}, hot)
+    changes = hot.rereadable(changes_in(messages, CUSTOMERS))
+    real_changes = hot.rereadable(
+        scan(changes, ["customer_id"], LOG_ORDER, {"before": previous(state)}, hot)
         .where(~state.eqNullSafe(F.col("before")))
         .drop("before")
     )
@@ -69,11 +70,12 @@ def validity_periods(messages: DataFrame) -> DataFrame:
 
 def level_moves(messages: DataFrame) -> DataFrame:
     """Count the changes of membership level between neighbouring versions, per day and pair."""
+    hot = _hot_customers(messages)
     levels = versions_in(messages, CUSTOMERS).select(*POSITION, "customer_id", "membership_level")
     # The struct tells a previous null level from no previous version.
     folds = {"before": previous(F.struct("membership_level"))}
     moves = (
-        scan(levels, ["customer_id"], LOG_ORDER, folds, _hot_customers(messages))
+        scan(hot.rereadable(levels), ["customer_id"], LOG_ORDER, folds, hot)
         .where(F.col("before") != F.struct("membership_level"))
         .select(
             "customer_id",

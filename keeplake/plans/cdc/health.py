@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keeplake.functions.envelope import ParsedEnvelope, parse_embedded_schema
-from keeplake.functions.values import any_of
+from keeplake.functions.envelope import listed_fields, without_payload
+from keeplake.functions.values import any_of, evaluated_once
 from keeplake.jobs import job
-from keeplake.operators.changes import evaluated_once, is_about
+from keeplake.operators.changes import is_about
 from keeplake.schemas import ENTITIES
 from keeplake.sinks.workspace import materialize
 from keeplake.sources import tables
@@ -60,21 +60,21 @@ def _gaps_between(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per topic, each field and type that the messages' own schemas list, and when they do.
 
-    Messages are first counted by their whole field list, of which a topic has few, and only the
-    distinct lists are taken apart.
+    Messages are first counted by their whole schema, of which a topic has few, and only the
+    distinct schemas are taken apart.
     """
-    envelope = ParsedEnvelope("parsed", "msg_value")
     field_lists = materialize(
-        messages.withColumn("parsed", evaluated_once(parse_embedded_schema("msg_value")))
-        .where(envelope.is_json)
-        .groupBy("topic", envelope.listed_fields.alias("listed"))
+        messages.select("topic", "msg_timestamp", F.col("msg_value").cast("string").alias("text"))
+        .withColumn("header", evaluated_once(without_payload("text")))
+        .groupBy("topic", "header")
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
         )
-        .withColumn("fields", evaluated_once(_named_fields(F.col("listed"))))
+        .withColumn("fields", evaluated_once(_named_fields(listed_fields("header"))))
         .where(F.size("fields") > 0)
+        .drop("header")
     )
     described = field_lists.groupBy("topic").agg(F.sum("messages").alias("described"))
     is_declared = any_of(is_about(e) & F.col("field_name").isin(e.source_columns) for e in ENTITIES)
@@ -93,14 +93,14 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def _named_fields(listed: Column) -> Column:
-    """The distinct entries of a JSON array whose members ``field`` and ``type`` are both text."""
+    """The distinct entries of an array whose members ``field`` and ``type`` are both text."""
 
     def text_member(entry: Column, name: str) -> Column:
         member = F.try_variant_get(entry, f"$.{name}", "variant")
         return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
     entries = F.transform(
-        F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>"),
+        F.try_variant_get(listed, "$", "array<variant>"),
         lambda entry: F.struct(
             text_member(entry, "field").alias("field_name"),
             text_member(entry, "type").alias("wire_type"),

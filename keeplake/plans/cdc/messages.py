@@ -6,12 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keeplake.functions.envelope import encode_envelope
 from keeplake.functions.times import at
 from keeplake.jobs import job
-from keeplake.operators.changes import decode
+from keeplake.operators.changes import decode, key_header, value_header
 from keeplake.schemas import CUSTOMERS, ORDERS, Entity
 from keeplake.sinks.plain import replace_table
 from keeplake.sinks.workspace import output_folder
@@ -29,8 +28,8 @@ def snapshot_messages(rows: DataFrame, entity: Entity, sent_at: datetime) -> Dat
     and the same in every run, and need neither a shuffle nor a counter.
     """
     row_id = F.col(entity.key)
-    key = encode_envelope(StructType([entity.schema[entity.key]]), f"{entity.topic}.Key")
-    value = encode_envelope(entity.schema, f"{entity.topic}.Value")
+    key = encode_envelope(entity.key_schema, key_header(entity))
+    value = encode_envelope(entity.schema, value_header(entity))
     return rows.select(
         key.cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),

@@ -22,13 +22,9 @@ from keeplake.sources import tables
 def audit_trail(messages: DataFrame) -> DataFrame:
     """Label each order change as first, update, repeat or delete, and name what an update changed."""
     order_changes = partial(changes_in, entity=ORDERS)
-    compared = scan(
-        order_changes(messages),
-        ["order_id"],
-        LOG_ORDER,
-        {"before": previous(F.struct(DELETED, *ORDERS.attributes))},
-        find_hot_keys(messages, "order_id", order_changes),
-    )
+    hot = find_hot_keys(messages, "order_id", order_changes)
+    folds = {"before": previous(F.struct(DELETED, *ORDERS.attributes))}
+    compared = scan(hot.rereadable(order_changes(messages)), ["order_id"], LOG_ORDER, folds, hot)
     changed = differing_fields("before", F.struct(*ORDERS.attributes), ORDERS.attributes)
     kind = first_label(
         {

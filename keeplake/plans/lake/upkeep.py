@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from keeplake.functions.times import DAY, at, utc_now
 from keeplake.functions.values import any_of, holds
 from keeplake.jobs import job
 from keeplake.operators.changes import decode, landed_rows
-from keeplake.schemas import BOOLEAN, LONG, ORDERS, TEXT, TIMESTAMP, schema
+from keeplake.schemas import BOOLEAN, LONG, ORDERS, TIMESTAMP, schema
 from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.daily import DailyTable
 from keeplake.sinks.snapshots import SnapshotTable
@@ -21,7 +20,7 @@ from keeplake.sinks.workspace import output_folder
 from keeplake.sources import tables
 from keeplake.timeline import LOG_START
 
-ORDERS_WITH_COUPON = replace(ORDERS, schema=schema(ORDERS.schema, coupon_code=TEXT))
+ORDERS_WITH_COUPON = ORDERS.including(*ORDERS.added)
 
 COMPACTED_ORDERS = schema(
     ORDERS.schema, first_processed_at=TIMESTAMP, processed_at=TIMESTAMP, copies=LONG
@@ -91,7 +90,7 @@ def lake_backfill_days(
     """Repair damaged days of a stored copy of the orders lake from the source table."""
     path = f"{output_folder(spark, output)}/orders_by_day"
     table = DailyTable(spark, path, schema(ORDERS.lake_schema, backfilled=BOOLEAN))
-    if not table.has_days():
+    if not table.days():
         table.write(tables.lake_orders(spark, data_dir))
     backfill(table, tables.shop_orders(spark, data_dir), first_day, days)
     return table.read().withColumn("backfilled", holds("backfilled")).drop(table.day_column)

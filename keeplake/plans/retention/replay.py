@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
@@ -41,23 +41,30 @@ def hourly_scores(
         .where(F.col("created_at").isNotNull() & (F.col("first_hour") <= F.col("last_hour")))
         .groupBy("customer_id", "first_hour", "last_hour", "product")
         .agg(
-            F.count("*").alias("orders"),
-            F.count_if("cancelled").alias("cancelled"),
-            F.min("created_at").alias("first"),
-            F.max("created_at").alias("last"),
+            F.count("*").alias("total_orders"),
+            F.count_if("cancelled").alias("cancelled_orders"),
+            F.min("created_at").alias("first_order_time"),
+            F.max("created_at").alias("last_order_time"),
         )
     )
+    # A product counts from the hour at which its earlier cells stop, which makes it additive.
+    by_start = Window.partitionBy("customer_id", "product").orderBy("first_hour", "last_hour")
+    counts_from = F.greatest("first_hour", F.lag("last_hour").over(by_start) + 1)
+    sums = [
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+        F.min("first_order_time").alias("first_order_time"),
+        F.max("last_order_time").alias("last_order_time"),
+    ]
+    new_products = F.when(F.col("hour") >= F.col("counts_from"), F.col("products")).otherwise(0)
     return (
         cells.repartition("customer_id")
+        .withColumn("counts_from", counts_from)
+        .groupBy("customer_id", "first_hour", "last_hour", "counts_from")
+        .agg(*sums, F.count("product").alias("products"))
         .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
         .groupBy(period_start(F.col("hour"), HOUR).alias("analysis_timestamp"), "customer_id")
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.sum("cancelled").alias("cancelled_orders"),
-            F.count_distinct("product").alias("unique_products"),
-            F.min("first").alias("first_order_time"),
-            F.max("last").alias("last_order_time"),
-        )
+        .agg(*sums, F.sum(new_products).alias("unique_products"))
         .withColumn("at_risk_customer", flag(rules.at_risk("analysis_timestamp")))
         .drop("first_order_time", "last_order_time")
     )
@@ -71,7 +78,7 @@ def backtest(customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_
     )
     first_day = with_registration(marked, customers, hot).where(on_first_day())
     bought = scan(
-        first_day,
+        hot.rereadable(first_day),
         ["customer_id", "product"],
         ["created_at", "order_id"],
         {"bought_before": previous("order_id")},
@@ -87,7 +94,7 @@ def backtest(customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_
     folds = {f"earlier_{name}": sum_before(name) for name in counts}
     folds["earliest"] = min_before("last_order_time")
     checks = (
-        scan(steps, ["customer_id"], ["last_order_time"], folds, hot)
+        scan(hot.rereadable(steps), ["customer_id"], ["last_order_time"], folds, hot)
         .withColumns({name: F.col(name) + F.col(f"earlier_{name}") for name in counts})
         .withColumn("first_order_time", F.coalesce("earliest", "last_order_time"))
         .withColumn("flagged", rules.at_risk_on_last_order())

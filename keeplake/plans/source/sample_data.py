@@ -21,6 +21,7 @@ from keeplake.plans.source.inserts import greatest_id
 from keeplake.reporting import report
 from keeplake.schemas import CUSTOMERS, MEMBERSHIP_LEVELS, ORDERS
 from keeplake.sinks.files import Folder
+from keeplake.sinks.plain import write_parquet
 from keeplake.sources import tables
 
 _FIRST_NAMES = ("Anvo", "Belrin", "Cirsa", "Dolmar", "Eskil", "Farun", "Gwenna")
@@ -92,7 +93,7 @@ def append_made_up_messages(
     )
     customers = snapshot_messages(made_up_customers(registrations, seed), CUSTOMERS, now)
     orders = snapshot_messages(made_up_orders(registrations, seed, cancel_rate), ORDERS, now)
-    customers.union(orders).hint("rebalance").write.mode("append").parquet(log)
+    write_parquet(customers.union(orders).hint("rebalance"), log, mode="append")
     report(f"appended to {log}", customers=count, first_id=first_id)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BinaryType,
@@ -38,15 +39,18 @@ def schema(base: StructType | None = None, /, **columns: DataType) -> StructType
 class Entity:
     """A captured table of the shop database.
 
-    ``withheld`` names source columns that exist upstream but are left out of ``schema``, so that
-    no reader or decoder loads them by accident.
+    ``required`` names the columns that the source declares as never null. ``withheld`` names text
+    columns that exist upstream but are left out of ``schema``, so that no reader or decoder loads
+    them by accident. ``added`` names text fields that only newer messages have.
     """
 
     name: str
     topic: str
     key: str
     schema: StructType
+    required: tuple[str, ...]
     withheld: tuple[str, ...] = ()
+    added: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -66,6 +70,19 @@ class Entity:
         """The schema of the append-only lake table: the source row and its landing time."""
         return schema(self.schema, processed_at=TIMESTAMP)
 
+    @property
+    def key_schema(self) -> StructType:
+        return StructType([self.schema[self.key]])
+
+    def including(self, *names: str) -> Entity:
+        """The entity with some of its withheld or added text fields declared too."""
+        return replace(self, schema=schema(self.schema, **dict.fromkeys(names, TEXT)))
+
+
+def columns_of(entities: Iterable[Entity]) -> list[str]:
+    """The columns of all the entities, a shared one only once."""
+    return list(dict.fromkeys(name for entity in entities for name in entity.columns))
+
 
 CARD_NUMBER = "credit_card_number"
 
@@ -81,6 +98,7 @@ CUSTOMERS = Entity(
         shipping_address=TEXT,
         created_at=TIMESTAMP,
     ),
+    required=("customer_id",),
 )
 
 ORDERS = Entity(
@@ -95,7 +113,9 @@ ORDERS = Entity(
         description=TEXT,
         created_at=TIMESTAMP,
     ),
+    required=("order_id", "customer_id"),
     withheld=(CARD_NUMBER,),
+    added=("coupon_code",),
 )
 
 ENTITIES = (CUSTOMERS, ORDERS)

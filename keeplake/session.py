@@ -15,11 +15,9 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SQL_DEFAULTS = {
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the legacy encoding, this one has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -33,7 +31,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _fill_unset(spark, SQL_DEFAULTS)
+    _fill_unset(spark, _SQL_DEFAULTS)
     return spark
 
 

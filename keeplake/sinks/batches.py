@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keeplake.schemas import LONG, schema
-from keeplake.sinks.files import Folder
-from keeplake.sinks.plain import no_rows
+from keeplake.sinks.files import Folder, OwnFolder
+from keeplake.sinks.plain import no_rows, write_parquet
 
 BATCH_ID = "batch_id"
 
@@ -34,7 +35,7 @@ class BatchTable:
         self.folder.create()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._batch_path(batch_id))
+        write_parquet(rows, self._batch_path(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         written = self.folder.completed(self.batch_column)
@@ -66,3 +67,26 @@ class BatchTable:
 
     def _paths(self, batch_ids: Sequence[int] | None) -> list[str]:
         return [self._batch_path(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
+
+
+class ExpiringBatchTable(BatchTable):
+    """A ``BatchTable`` whose batches get superseded, so that a long run can clear up after itself.
+
+    Only batches that this very object has written are ever removed. What an earlier run left
+    behind is for the storage's retention policy.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType, batch_column: str = BATCH_ID
+    ):
+        super().__init__(spark, path, columns, batch_column)
+        self._own: dict[int, OwnFolder] = {}
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        with suppress(FileExistsError):
+            self._own[batch_id] = OwnFolder(self.spark, self._batch_path(batch_id))
+        super().append(rows, batch_id)
+
+    def expire(self, before: int) -> None:
+        for batch_id in [n for n in self._own if n < before]:
+            self._own.pop(batch_id).remove()

@@ -9,65 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keeplake.functions.times import as_utc, at, utc_date
+from keeplake.functions.times import EPOCH, as_utc, at, utc_date
 from keeplake.schemas import DATE, LONG, schema
 from keeplake.sinks.batches import BATCH_ID
 from keeplake.sinks.files import Folder
-from keeplake.sinks.plain import no_rows, replace_table
+from keeplake.sinks.plain import no_rows, write_parquet
 
 
-class DailyTable:
-    """A Parquet table partitioned by ``day_column``, the UTC date of ``time_column``."""
+class _ByDay:
+    """Reading a Parquet table whose top folders are days that no row in them lies after."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        time_column: str = "created_at",
-        day_column: str = "created_date",
+        self, spark: SparkSession, path: str, stored: StructType, time_column: str, day_column: str
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.schema = stored
         self.time_column = time_column
         self.day_column = day_column
-        self.partitioning = self._partitioning()
-        self.schema = StructType([*columns, *self.partitioning])
-
-    def _partitioning(self) -> StructType:
-        return schema(**{self.day_column: DATE})
 
     def create(self) -> None:
         """Make the table exist, so that others can read it before its first row."""
         self.folder.create()
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` has a row, and leave the others alone."""
-        (
-            rows.withColumn(self.day_column, utc_date(self.time_column))
-            # Gathers a quiet day into one file and still splits a busy day over many tasks.
-            .hint("rebalance", self.day_column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partitioning.fieldNames())
-            .parquet(self.folder.path)
-        )
-
-    def replace_days(self, rows: DataFrame, first_day: date, end_day: date) -> None:
-        """Make the days up to, not including, ``end_day`` hold what ``rows`` has for them.
-
-        Unlike ``write``, this also empties a day for which ``rows`` has nothing.
-        """
-        start, end = (at(datetime.combine(day, time.min)) for day in (first_day, end_day))
-        rows = rows.where((F.col(self.time_column) >= start) & (F.col(self.time_column) < end))
-        self.write(rows)
-        filled = rows.agg(F.collect_set(utc_date(self.time_column).cast("string"))).first()[0]
-        for day in self.folder.partition_values(self.day_column):
-            if first_day.isoformat() <= day < end_day.isoformat() and day not in filled:
-                replace_table(no_rows(self.spark, rows.schema), self._day_path(day))
-
-    def has_days(self) -> bool:
-        return bool(self.folder.partition_values(self.day_column))
+    def days(self) -> list[str]:
+        return self.folder.partition_values(self.day_column)
 
     def read(self) -> DataFrame:
         return self._read([self.folder.path] if self.folder.exists() else [])
@@ -75,20 +41,16 @@ class DailyTable:
     def read_since(self, start: datetime) -> DataFrame:
         """The rows from ``start`` on. The files of earlier days are not even listed."""
         first_day = as_utc(start).date()
-        paths = [
-            self._day_path(day)
-            for day in self.folder.partition_values(self.day_column)
-            # Years beyond 9999 are written with a plus sign, which sorts before the digits.
-            if day >= first_day.isoformat() or not day[0].isdigit()
-        ]
-        return self._read(paths).where(
+        # Years beyond 9999 are written with a plus sign, which sorts before the digits.
+        days = [day for day in self.days() if day >= first_day.isoformat() or day[0] == "+"]
+        return self._read([self._day_path(day) for day in days]).where(
             (F.col(self.day_column) >= first_day) & (F.col(self.time_column) >= at(start))
         )
 
     def read_evolved(self) -> DataFrame:
         """All rows with every column that any write had, null where a write lacked it."""
         declared = no_rows(self.spark, self.schema)
-        if not self.has_days():
+        if not self.days():
             return declared
         found = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
         added = [field for field in found if field.name not in declared.columns]
@@ -105,11 +67,57 @@ class DailyTable:
         return reader.schema(self.schema).parquet(*paths)
 
 
-class DailyBatchTable(DailyTable):
-    """An append-only table by day and batch, in which a replayed batch replaces itself."""
+class DailyTable(_ByDay):
+    """A Parquet table partitioned by ``day_column``, the UTC date of ``time_column``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        time_column: str = "created_at",
+        day_column: str = "created_date",
+    ):
+        stored = schema(columns, **{day_column: DATE})
+        super().__init__(spark, path, stored, time_column, day_column)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the days in which ``rows`` has a row, and leave the others alone."""
+        dated = rows.withColumn(self.day_column, utc_date(self.time_column))
+        # Gathers a quiet day into one file and still splits a busy day over many tasks.
+        dated = dated.hint("rebalance", self.day_column)
+        write_parquet(dated, self.folder.path, [self.day_column], partitionOverwriteMode="dynamic")
+
+    def replace_days(self, rows: DataFrame, first_day: date, end_day: date) -> None:
+        """Make the days up to, not including, ``end_day`` hold what ``rows`` has for them.
 
-    def _partitioning(self) -> StructType:
-        return schema(super()._partitioning(), **{BATCH_ID: LONG})
+        Unlike ``write``, this also empties a day for which ``rows`` has nothing.
+        """
+        start, end = (at(datetime.combine(day, time.min)) for day in (first_day, end_day))
+        rows = rows.where((F.col(self.time_column) >= start) & (F.col(self.time_column) < end))
+        self.write(rows)
+        filled = rows.agg(F.collect_set(utc_date(self.time_column).cast("string"))).first()[0]
+        for day in self.days():
+            if first_day.isoformat() <= day < end_day.isoformat() and day not in filled:
+                write_parquet(no_rows(self.spark, rows.schema), self._day_path(day))
+
+
+class DailyBatchTable(_ByDay):
+    """An append-only table that files each batch, whole, under the day of its newest row.
+
+    A batch with a few backdated rows thus needs no shuffle and makes no tiny files in old days,
+    and a replayed batch replaces itself. A reader skips the backdated rows by Parquet's statistics.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType, time_column: str = "created_at"
+    ):
+        stored = schema(columns, newest_date=DATE, **{BATCH_ID: LONG})
+        super().__init__(spark, path, stored, time_column, "newest_date")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.write(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
+        newest = utc_date(F.max(self.time_column))
+        # A batch without any time counts as oldest, and an absurd time stays within the calendar.
+        in_calendar = F.least(F.greatest(newest, F.lit(EPOCH.date())), F.lit(date.max))
+        day = rows.agg(in_calendar.cast("string")).first()[0]
+        write_parquet(rows, f"{self._day_path(day)}/{BATCH_ID}={batch_id}")

@@ -48,3 +48,19 @@ class Folder:
 
     def _glob(self, pattern: str) -> list:
         return [entry.getPath() for entry in self._fs.globStatus((self / pattern)._hadoop_path)]
+
+
+class OwnFolder(Folder):
+    """A folder that did not exist until this object made it: the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._hadoop_path)

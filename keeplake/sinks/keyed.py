@@ -14,7 +14,7 @@ from keeplake.operators.key_set import KeySet
 from keeplake.operators.latest import first_by, last_by
 from keeplake.operators.skew import estimated_bytes
 from keeplake.schemas import BOOLEAN, schema
-from keeplake.sinks.batches import BATCH_ID, BatchTable
+from keeplake.sinks.batches import BATCH_ID, ExpiringBatchTable
 
 Reducer = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
@@ -27,10 +27,12 @@ class KeyedTable:
     stops mattering, and deletes are remembered so that a late older version stays dead.
 
     Appended batches are folded into a snapshot once there are ``fold_after`` of them and they are a
-    tenth of its size, so the cost of folding stays in proportion to the changes.
+    tenth of its size, so the cost of folding stays in proportion to the changes. After
+    ``fold_at_latest`` batches they are folded whatever their size, which bounds a read's listing.
     """
 
     fold_after = 20
+    fold_at_latest = 1000
 
     def __init__(
         self,
@@ -46,8 +48,8 @@ class KeyedTable:
         self._precedence = list(precedence)
         self._winner = winner
         stored = schema(columns, **{DELETED: BOOLEAN})
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
+        self._snapshots = ExpiringBatchTable(spark, f"{path}/snapshots", stored)
+        self._changes = ExpiringBatchTable(spark, f"{path}/changes", stored)
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the first rows of a blank table, one per key. Any later change supersedes them."""
@@ -65,6 +67,14 @@ class KeyedTable:
             changes = self._winner(changes, self.keys, self._precedence)
         self._changes.append(changes, batch_id)
 
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows that a table keyed by all its columns does not have yet."""
+        rows = rows.select(self.columns).distinct()
+        if not self.is_blank(before=batch_id):
+            offered = KeySet(rows)
+            rows = offered.keys.subtract(self.read(offered, before=batch_id))
+        self.merge(rows, batch_id)
+
     def replace(self, scope: KeySet, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the only rows within ``scope``."""
         outdated = self.read(scope, before=batch_id).select(*self.keys, F.lit(True).alias(DELETED))
@@ -122,9 +132,14 @@ class KeyedTable:
         if len(pending) < self.fold_after:
             return
         pending_bytes = estimated_bytes(self._changes.read(pending))
-        if pending_bytes * 10 >= estimated_bytes(self._snapshots.read(snapshot)):
+        is_worth_it = pending_bytes * 10 >= estimated_bytes(self._snapshots.read(snapshot))
+        if is_worth_it or len(pending) >= self.fold_at_latest:
             winners = self._winner(self.versions(before), self.keys, self._precedence)
             self._snapshots.append(winners.drop(BATCH_ID), pending[-1])
+            # A reader may still be at work on the snapshot just superseded, but not on older ones.
+            for superseded in snapshot:
+                self._snapshots.expire(before=superseded)
+                self._changes.expire(before=superseded + 1)
 
 
 def refresh_summary(

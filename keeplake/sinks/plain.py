@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keeplake.session import default_settings
+
+# Unlike Spark's legacy encoding this one has min/max statistics, so time filters skip row groups.
+_WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -13,7 +20,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).where(F.lit(False))
 
 
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] | None = None,
+    mode: str = "overwrite",
+    **options: str,
+) -> None:
+    with default_settings(rows.sparkSession, _WRITE_DEFAULTS):
+        rows.write.options(**options).parquet(path, mode, partition_by)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the table at ``path``, in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

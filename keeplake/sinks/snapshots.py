@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keeplake.sinks.batches import BatchTable
+from keeplake.sinks.batches import ExpiringBatchTable
 
 _VERSION = "version"
 
@@ -14,12 +14,14 @@ class SnapshotTable:
     """A table whose content is its newest committed version.
 
     Each rewrite goes to a folder of its own, so a rewrite may read the table that it replaces, and
-    one that stops midway leaves the earlier version in force. Superseded versions are left for the
-    storage's retention policy.
+    one that stops midway leaves the earlier version in force. The last few versions stay for readers
+    who are still at work on them.
     """
 
+    kept_versions = 10
+
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
-        self._versions = BatchTable(spark, path, columns, batch_column=_VERSION)
+        self._versions = ExpiringBatchTable(spark, path, columns, batch_column=_VERSION)
 
     def version(self, before: int | None = None) -> int:
         """The newest committed version, or -1 for a table that was never written."""
@@ -30,7 +32,9 @@ class SnapshotTable:
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version, or the given one, as a stream does with its batch id."""
-        self._versions.append(rows, self.version() + 1 if version is None else version)
+        version = self.version() + 1 if version is None else version
+        self._versions.append(rows, version)
+        self._versions.expire(before=version + 1 - self.kept_versions)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._versions.read_newest(before).drop(_VERSION)

@@ -10,7 +10,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keeplake.sinks.files import Folder
+from keeplake.session import default_settings
+from keeplake.sinks.files import OwnFolder
+from keeplake.sinks.plain import write_parquet
+
+# A cache that is read two or three times does not earn back the time to compress it.
+_CACHE_DEFAULTS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
+_open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,23 +39,6 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
     return f"{shared_root(spark)}/keeplake/run-{uuid.uuid4().hex}"
 
 
-class _ScratchFolder(Folder):
-    """A folder under a name made up here: the only kind that the library ever removes."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_root(spark)}/keeplake/scratch-{uuid.uuid4().hex}")
-        self.create()
-
-    def remove(self) -> None:
-        self._fs.delete(self._hadoop_path, True)
-
-    def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._hadoop_path)
-
-
-_open_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
@@ -56,20 +46,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     size. The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = _ScratchFolder(spark)
+    folder = OwnFolder(spark, f"{shared_root(spark)}/keeplake/scratch-{uuid.uuid4().hex}")
     scope = _open_scope.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    write_parquet(rows, folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a stream must per batch."""
-    folders: list[_ScratchFolder] = []
+    folders: list[OwnFolder] = []
     token = _open_scope.set(folders)
     try:
         yield
@@ -82,8 +72,9 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block; lost blocks are recomputed from the lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with default_settings(rows.sparkSession, _CACHE_DEFAULTS):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

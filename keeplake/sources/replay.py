@@ -15,6 +15,8 @@ from keeplake.operators.changes import decode
 from keeplake.operators.ordered import numbered
 from keeplake.schemas import ENTITIES, LOG_ORDER, Entity
 from keeplake.sinks.files import Folder
+from keeplake.sinks.plain import write_parquet
+from keeplake.sinks.workspace import materialize, scratch_scope
 from keeplake.sources.topics import ChangeSource
 
 _SLICE = "slice"
@@ -42,8 +44,8 @@ class Replay(ChangeSource):
     def releases(self) -> Iterator[None]:
         """Pause whenever there is a slice to process; the caller drains the stream each time."""
         if not self._waiting.is_complete():
-            slices = self._sliced().hint("rebalance", _SLICE)
-            slices.write.mode("overwrite").partitionBy(_SLICE).parquet(self._waiting.path)
+            with scratch_scope():
+                write_parquet(self._sliced(), self._waiting.path, [_SLICE])
         self._released.create()
         if self._released.partition_values(_SLICE):
             yield
@@ -59,5 +61,5 @@ class Replay(ChangeSource):
     def _sliced(self) -> DataFrame:
         if isinstance(self._step, timedelta):
             return self._rows.withColumn(_SLICE, period_number("msg_timestamp", self._step))
-        in_order = numbered(self._rows, ["msg_timestamp", "topic", *LOG_ORDER], _SLICE)
+        in_order = numbered(materialize(self._rows), ["msg_timestamp", "topic", *LOG_ORDER], _SLICE)
         return in_order.withColumn(_SLICE, floor_div(F.col(_SLICE), self._step))

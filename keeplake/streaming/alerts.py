@@ -69,7 +69,7 @@ def first_alerts(versions: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFr
         "customer_id", F.col("sent_at").alias("time"), "created_at", "is_test"
     )
     steps = [F.when(F.col("counter") == name, F.col("step")).otherwise(0) for name in _COUNTERS]
-    moments = (
+    moments = hot.rereadable(
         edges.unionByName(arrivals, allowMissingColumns=True)
         .groupBy("customer_id", "time")
         .agg(
@@ -143,9 +143,7 @@ class CampaignAlerts(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         stored = schema(_VERSIONS, needed_until=TIMESTAMP)
-        self.versions = DailyBatchTable(
-            spark, f"{self.folder}/versions", stored, "needed_until", "needed_until_date"
-        )
+        self.versions = DailyBatchTable(spark, f"{self.folder}/versions", stored, "needed_until")
         self.newest = SnapshotTable(spark, f"{self.folder}/newest", schema(sent_at=TIMESTAMP))
         # Batch n writes part 2n of the outbox, and a flush after it part 2n + 1.
         self.outbox = BatchTable(spark, f"{self.folder}/outbox", ALERTS, batch_column="part")

@@ -14,7 +14,7 @@ from keeplake.functions.times import at, from_micros, micros, utc_now
 from keeplake.jobs import job
 from keeplake.operators.changes import landed_rows
 from keeplake.reporting import preview, report
-from keeplake.schemas import CUSTOMERS, ORDERS, Entity, schema
+from keeplake.schemas import CUSTOMERS, ORDERS, Entity, columns_of, schema
 from keeplake.sinks.formats import PARQUET, LakeFormat
 from keeplake.sinks.workspace import cached
 from keeplake.sources.topics import ChangeSource, StoredLog
@@ -79,8 +79,9 @@ class Landing(StreamJob):
             table.create()
 
     def transform(self, source: ChangeSource) -> DataFrame:
-        fields = dict.fromkeys(name for entity in self.tables for name in entity.columns)
-        return source.decoded(self.spark, list(self.tables)).select("topic", "msg_timestamp", *fields)
+        entities = list(self.tables)
+        decoded = source.decoded(self.spark, entities)
+        return decoded.select("topic", "msg_timestamp", *columns_of(entities))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

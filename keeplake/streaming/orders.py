@@ -109,9 +109,10 @@ class EnrichedOrders(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         buyers = self.customers
         if not is_small(buyers):
-            # Cut the table down to this batch's buyers, rather than shuffle all of it every batch.
             batch = materialize(batch)
-            buyers = materialize(KeySet(batch.select("customer_id")).select_from(buyers))
+            if is_small(batch):
+                # Cut the table down to the batch's buyers, so that neither side is shuffled.
+                buyers = materialize(KeySet(batch.select("customer_id")).select_from(buyers))
         enriched = lookup_join(batch, buyers, "customer_id", "left").withColumns(
             {"known_customer": holds("known_customer"), "test_group": experiment_group()}
         )

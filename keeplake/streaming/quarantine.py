@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeplake.functions.envelope import payload_texts
-from keeplake.functions.values import any_of, first_label
+from keeplake.functions.values import any_of, evaluated_once, first_label
 from keeplake.jobs import job
-from keeplake.operators.changes import evaluated_once, is_about, with_decoded_columns
+from keeplake.operators.changes import is_about, with_decoded_columns
 from keeplake.reporting import report_counts
-from keeplake.schemas import ENTITIES, INT, LONG, TEXT, schema
+from keeplake.schemas import ENTITIES, INT, LONG, TEXT, Entity, columns_of, schema
 from keeplake.sinks.formats import PARQUET, LakeFormat
 from keeplake.sinks.workspace import cached
 from keeplake.sources.topics import MessageSource, StoredLog
@@ -23,7 +25,7 @@ def with_fault(messages: DataFrame) -> DataFrame:
     """Decoded messages with the size of their value and the first ``reason`` to distrust them."""
     sent = F.col("sent_fields")
 
-    def in_own_topic(test) -> Column:
+    def in_own_topic(test: Callable[[Entity], list[Column]]) -> Column:
         return any_of(is_about(entity) & any_of(test(entity)) for entity in ENTITIES)
 
     value_fault = first_label(
@@ -40,12 +42,14 @@ def with_fault(messages: DataFrame) -> DataFrame:
         }
     )
     key_fault = F.when(F.col("key_id").isNull(), "no_key_id")
+    # Only a message with a null field needs a second look, to tell absent from null or mistyped.
+    has_gap = in_own_topic(lambda entity: [F.col(c).isNull() for c in entity.source_columns])
+    sized = messages.withColumn("value_bytes", F.octet_length("msg_value").cast("long"))
     return (
-        with_decoded_columns(messages)
-        .withColumn("sent_fields", evaluated_once(payload_texts("msg_value")))
+        with_decoded_columns(sized, [entity.including(*entity.withheld) for entity in ENTITIES])
+        .withColumn("sent_fields", evaluated_once(F.when(has_gap, payload_texts("value_text"))))
         .withColumn("reason", F.when(F.col("value_is_null"), key_fault).otherwise(value_fault))
-        .withColumn("value_bytes", F.octet_length("msg_value").cast("long"))
-        .drop("msg_key", "msg_value", "sent_fields")
+        .select(*QUARANTINE.fieldNames(), "msg_timestamp", *columns_of(ENTITIES))
     )
 
 

@@ -1,4 +1,9 @@
-"""Joining the stream of sign-ups with the stream of orders, whichever side comes first."""
+"""Joining the stream of sign-ups with the stream of orders, whichever side comes first.
+
+Either side may wait for the other indefinitely, so no watermark could ever clear the state of a
+stream-stream join, and that state could not be split for a hot customer either. Both sides are
+kept in tables instead, and each batch is joined to the part of them that it can match.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +12,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeplake.functions.times import at, elapsed, shifted, within
+from keeplake.functions.times import at, elapsed, period_number, shifted, within
 from keeplake.jobs import job
-from keeplake.operators.changes import DELETED, versions
+from keeplake.operators.changes import DELETED, is_about
 from keeplake.operators.first_day import FIRST_DAY
-from keeplake.schemas import CUSTOMERS, DOUBLE, LONG, ORDERS, TIMESTAMP, schema
+from keeplake.operators.key_set import KeySet
+from keeplake.operators.skew import lookup_join
+from keeplake.schemas import CUSTOMERS, DOUBLE, LONG, TIMESTAMP, schema
 from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.keyed import KeyedTable
+from keeplake.sinks.workspace import cached
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import StreamJob
 from keeplake.timeline import LOG_END, LOG_START
@@ -30,61 +38,79 @@ SIGNUPS = schema(customer_id=LONG, registration_time=TIMESTAMP)
 
 PATIENCE = timedelta(hours=2)
 
-# Over how many state partitions one customer's orders are spread. Fixed for a checkpoint's life.
-DEFAULT_SALTS = 8
+_CELL = ("customer_id", "slot")
 
 
-def distinct_signups(decoded: DataFrame) -> DataFrame:
-    signups = versions(decoded, CUSTOMERS).select("customer_id", "created_at")
-    return signups.toDF(*SIGNUPS.fieldNames()).dropna().dropDuplicates()
+class SignupJoin(StreamJob):
+    """Pairs each distinct sign-up with the distinct orders that follow it within ``horizon``.
 
+    Time is cut into slots as long as the horizon, so a sign-up can only match orders of its own
+    slot and the next.
+    """
 
-def orders_after_signup(
-    signups: DataFrame, decoded: DataFrame, horizon: timedelta, salts: int
-) -> DataFrame:
-    """Each pair of a sign-up and a distinct order of that customer within ``horizon``, once.
+    def __init__(self, spark: SparkSession, folder: str | None, horizon: timedelta):
+        super().__init__(spark, folder)
+        self.horizon = horizon
+        signups = schema(SIGNUPS, slot=LONG)
+        orders = schema(order_id=LONG, customer_id=LONG, order_time=TIMESTAMP, slot=LONG)
+        self.signups = KeyedTable(spark, f"{self.folder}/signups", signups, signups.fieldNames())
+        self.orders = KeyedTable(spark, f"{self.folder}/orders", orders, orders.fieldNames())
 
-    Join state cannot be split at run time, so it is salted from the start: an order goes to one of
-    its customer's salts, and a sign-up to all of them.
-    """
-    orders = (
-        versions(decoded, ORDERS)
-        .select("order_id", "customer_id", F.col("created_at").alias("order_time"))
-        .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash("order_id"), F.lit(salts)))
-    )
-    return (
-        signups.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        .join(orders, ["customer_id", "salt"])
-        .where(within("order_time", "registration_time", horizon))
-        .drop("salt")
-    )
-
-
-class SignupOrders(StreamJob):
+    def transform(self, source: ChangeSource) -> DataFrame:
+        """The versions of both topics; a sign-up is one without an order id."""
+        slot = period_number("created_at", self.horizon).alias("slot")
+        return (
+            source.decoded(self.spark)
+            .where(is_about(CUSTOMERS) | F.col("order_id").isNotNull())
+            .dropna(subset=["customer_id", "created_at"])
+            .select("order_id", "customer_id", "created_at", slot)
+        )
+
+    def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store both sides of a batch, and return the pairs that it completes."""
+        with cached(batch):
+            signups = batch.where(F.col("order_id").isNull())
+            self.signups.add(signups.withColumnRenamed("created_at", "registration_time"), batch_id)
+            orders = batch.dropna(subset="order_id")
+            self.orders.add(orders.withColumnRenamed("created_at", "order_time"), batch_id)
+        signups, orders = self.signups.merged_by(batch_id), self.orders.merged_by(batch_id)
+        if self.orders.is_blank(before=batch_id):
+            return self._pairs(signups, orders)
+        their_signups = self.signups.read(KeySet(_in_slots(orders, -1, 0).select(*_CELL)))
+        waiting_orders = self.orders.read(KeySet(_in_slots(signups, 0, 1).select(*_CELL)), batch_id)
+        return self._pairs(their_signups, orders).union(self._pairs(signups, waiting_orders))
+
+    def _pairs(self, signups: DataFrame, orders: DataFrame) -> DataFrame:
+        candidates = lookup_join(orders, _in_slots(signups, 0, 1), _CELL)
+        return candidates.where(within("order_time", "registration_time", self.horizon))
+
+
+def _in_slots(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row once per slot from ``first`` to ``last``, counted from its own."""
+    slot = F.col("slot")
+    return rows.withColumn("slot", F.explode(F.sequence(slot + first, slot + last)))
+
+
+class SignupOrders(SignupJoin):
     """Appends each order placed on its customer's first day, once both messages have come."""
 
     name = "signup_orders"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, salts: int = DEFAULT_SALTS):
-        super().__init__(spark, folder)
-        self.salts = salts
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder, FIRST_DAY)
         self.matches = BatchTable(spark, f"{self.folder}/matches", MATCHES)
 
-    def transform(self, source: ChangeSource) -> DataFrame:
-        decoded = source.decoded(self.spark)
-        matches = orders_after_signup(distinct_signups(decoded), decoded, FIRST_DAY, self.salts)
-        return matches.withColumn("seconds_since_signup", elapsed("registration_time", "order_time"))
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.append(batch, batch_id)
+        matches = self.new_pairs(batch, batch_id).withColumn(
+            "seconds_since_signup", elapsed("registration_time", "order_time")
+        )
+        self.matches.append(matches.select(MATCHES.fieldNames()), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().select(MATCHES.fieldNames())
 
 
-class IdleSignups(StreamJob):
+class IdleSignups(SignupJoin):
     """Keeps the sign-ups that no order has followed within ``patience``.
 
     A sign-up is listed when it first appears, and struck off whenever a matching order does.
@@ -93,32 +119,23 @@ class IdleSignups(StreamJob):
     name = "idle_signups"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        *,
-        patience: timedelta = PATIENCE,
-        salts: int = DEFAULT_SALTS,
+        self, spark: SparkSession, folder: str | None = None, *, patience: timedelta = PATIENCE
     ):
-        super().__init__(spark, folder)
-        self.patience = patience
-        self.salts = salts
+        super().__init__(spark, folder, patience)
         self.idle = KeyedTable(spark, f"{self.folder}/idle", SIGNUPS, SIGNUPS.fieldNames())
 
-    def transform(self, source: ChangeSource) -> DataFrame:
-        decoded = source.decoded(self.spark)
-        signups = distinct_signups(decoded)
-        active = orders_after_signup(signups, decoded, self.patience, self.salts)
-        return signups.withColumn(DELETED, F.lit(False)).union(
-            active.select(*signups.columns, F.lit(True))
-        )
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.idle.merge(batch.groupBy(self.idle.keys).agg(F.bool_or(DELETED).alias(DELETED)), batch_id)
+        verdicts = (
+            self.new_pairs(batch, batch_id)
+            .unionByName(self.signups.merged_by(batch_id), allowMissingColumns=True)
+            .groupBy(self.idle.keys)
+            .agg(F.bool_or(F.col("order_time").isNotNull()).alias(DELETED))
+        )
+        self.idle.merge(verdicts, batch_id)
 
     def result(self) -> DataFrame:
         """The listed sign-ups. Those whose ``idle_at`` lies ahead still have time to order."""
-        return self.idle.read().withColumn("idle_at", shifted("registration_time", self.patience))
+        return self.idle.read().withColumn("idle_at", shifted("registration_time", self.horizon))
 
 
 @job

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -10,13 +11,16 @@ from pyspark.sql import SparkSession
 from keeplake.operators.skew import HOT_KEY_ROWS
 from keeplake.session import build_session
 from tests.awkward_shop import write_awkward_shop
-from tests.support import session_settings
+from tests.support import GrowingLog, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
+        # The tests run thousands of tiny jobs, which never earn back the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -55,5 +59,22 @@ def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones: nothing is broadcast and many keys are hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "20"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "20"}
+    with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def log(tmp_path: Path) -> GrowingLog:
+    return GrowingLog(tmp_path / "log")
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def reports(caplog: pytest.LogCaptureFixture) -> pytest.LogCaptureFixture:
+    caplog.set_level(logging.INFO, logger="keeplake")
+    return caplog

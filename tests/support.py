@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import logging
 import math
+import os
+import random
+import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -18,6 +23,7 @@ from pyspark.sql.types import StructType
 from keeplake.expected import expected_sql, omitted_columns
 from keeplake.jobs import Job
 from keeplake.schemas import CARD_NUMBER, CUSTOMERS, MESSAGES, ORDERS, TEXT, schema
+from keeplake.sources.topics import StoredLog
 
 TABLES = {
     "shop_customers": CUSTOMERS.schema,
@@ -94,6 +100,53 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def stored_bytes(folder: Path | str) -> bytes:
+    """Everything under a folder, with Parquet files decompressed."""
+    tables = data_files(folder)
+    others = {path for path in Path(folder).rglob("*") if path.is_file()} - tables
+    texts = (repr(pq.ParquetFile(path).read().to_pydict()).encode() for path in tables)
+    return b"".join([*texts, *(path.read_bytes() for path in others)])
+
+
+def log_parts(data_dir: str, parts: int, shuffled: bool) -> list[pa.Table]:
+    """A data folder's log cut into parts, at random or in the order of sending."""
+    log = pq.read_table(f"{data_dir}/change_log.parquet").sort_by("msg_timestamp")
+    if shuffled:
+        log = log.take(random.Random(0).sample(range(log.num_rows), log.num_rows))
+    size = math.ceil(log.num_rows / parts)
+    return [log.slice(start, size) for start in range(0, log.num_rows, size)]
+
+
+class GrowingLog:
+    """A stored log in which each call of ``send`` makes one batch."""
+
+    def __init__(self, folder: Path):
+        folder.mkdir()
+        self.folder = folder
+        self.source = StoredLog(str(folder), files_per_batch=1)
+        self._sent = 0
+
+    def send(self, messages: pa.Table | Sequence[Mapping]) -> None:
+        table = messages if isinstance(messages, pa.Table) else arrow_table(messages, MESSAGES)
+        hidden = self.folder / "_arriving"
+        pq.write_table(table, hidden)
+        # A stream takes files in the order of their modification times, so those must differ.
+        os.utime(hidden, (0, time.time() + self._sent))
+        hidden.rename(self.folder / f"{self._sent}.parquet")
+        self._sent += 1
+
+
+def reported(log_records: Sequence[logging.LogRecord], attribute: str = "figures") -> list:
+    """The ``figures`` or the preview ``row`` of the reports that have one."""
+    return [getattr(record, attribute) for record in log_records if hasattr(record, attribute)]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(value: object) -> object:
         is_zoned = isinstance(value, datetime) and value.tzinfo
