@@ -15,6 +15,9 @@ from keeplake.sinks.batches import BATCH_ID
 from keeplake.sinks.files import Folder
 from keeplake.sinks.plain import no_rows, write_parquet
 
+# Spark's name for the partition of rows without a value.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class _ByDay:
     """Reading a Parquet table whose top folders are days that no row in them lies after."""
@@ -43,7 +46,7 @@ class _ByDay:
         first_day = as_utc(start).date()
         # Years beyond 9999 are written with a plus sign, which sorts before the digits.
         days = [day for day in self.days() if day >= first_day.isoformat() or day[0] == "+"]
-        return self._read([self._day_path(day) for day in days]).where(
+        return self._read([self._day_path(day) for day in days if day != _NULL_DAY]).where(
             (F.col(self.day_column) >= first_day) & (F.col(self.time_column) >= at(start))
         )
 

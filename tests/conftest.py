@@ -78,3 +78,15 @@ def output(tmp_path: Path) -> str:
 def reports(caplog: pytest.LogCaptureFixture) -> pytest.LogCaptureFixture:
     caplog.set_level(logging.INFO, logger="keeplake")
     return caplog
+
+
+@pytest.fixture
+def shared_folder(spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A new folder as the session's ``spark.checkpoint.dir``, which cannot be set at run time."""
+    folder, get = tmp_path / "shared", spark.conf.get
+
+    def setting(name: str, *default: str | None) -> str | None:
+        return str(folder) if name == "spark.checkpoint.dir" else get(name, *default)
+
+    monkeypatch.setattr(spark.conf, "get", setting)
+    return folder
