@@ -17,6 +17,7 @@ from keeplake.options import add_options, chosen_settings, duration
 from keeplake.plans.source.csv_check import check_range
 from keeplake.plans.source.sample_data import append_made_up_messages
 from keeplake.reporting import logger
+from keeplake.schemas import ENTITIES
 from keeplake.session import build_session
 from keeplake.sinks.plain import replace_table
 from keeplake.sources import tables
@@ -51,6 +52,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job until it is interrupted."""
     job = options.job(spark, options.output, **chosen_settings(options, options.job))
+    job.checkpoint = options.checkpoint or job.checkpoint
     if options.replay:
         log = tables.read_log(spark, options.replay)
         source = Replay(log, f"{job.folder}/replay", options.batch_size)
@@ -58,7 +60,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         source = KafkaSource(options.kafka, options.batch_size, dict(options.kafka_option))
     else:
         source = StoredLog(options.log, options.files_per_batch)
-    ProgressLog(job, source, options.interval)
+    job.progress_observers.append(ProgressLog(job, source, options.interval).record)
     with _stop_on_signal() as stop:
         if options.replay:
             job.play(source, stop, None if options.once else options.interval)
@@ -70,6 +72,13 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.result().show(options.rows, truncate=False)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement in which the source tables are called customers and orders."""
+    for entity, rows in zip(ENTITIES, tables.shop_tables(spark, options.data)):
+        rows.createOrReplaceTempView(entity.name)
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy both source tables, without card numbers, from the database into a data folder."""
     extract_tables(spark, options.url, options.data, options.connections, dict(options.property))
@@ -104,6 +113,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_jobs(add_command(run))
     _add_streams(add_command(stream))
 
+    command = add_command(sql)
+    command.add_argument("statement")
+    command.add_argument("--data", required=True, help="the folder with the source tables")
+    command.add_argument("--rows", type=int, default=20, help="result rows to show")
+
     command = add_command(extract)
     command.add_argument("url", help="the database's JDBC address")
     command.add_argument("data", help="the data folder to write")
@@ -142,6 +156,7 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
         source.add_argument("--log", metavar="PATH", help="follow a stored log as files arrive")
         source.add_argument("--replay", metavar="PATH", help="play a stored log in sending order")
         parser.add_argument("--output", required=True, help="the folder for tables and progress")
+        parser.add_argument("--checkpoint", help="another folder for the saved progress")
         parser.add_argument(
             "--batch-size",
             type=int,
@@ -149,7 +164,9 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
             help="messages per batch from Kafka or a replay; default: %(default)s",
         )
         parser.add_argument("--files-per-batch", type=int, help="the batch size of a followed log")
-        parser.add_argument("--interval", type=duration, default=DEFAULT_INTERVAL, help="default: 10s")
+        parser.add_argument(
+            "--interval", type=duration, default=DEFAULT_INTERVAL, help="default: %(default)s"
+        )
         parser.add_argument("--once", action="store_true", help="process what is there, then end")
         parser.add_argument("--rows", type=int, default=10, help="result rows to show at the end")
         _add_pairs(parser, "--kafka-option", "an option of Spark's Kafka source")
@@ -170,7 +187,9 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
         name, value = text.split("=", 1)
         return name, value
 
-    parser.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+    parser.add_argument(
+        flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=meaning
+    )
 
 
 @contextmanager

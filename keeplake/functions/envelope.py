@@ -101,7 +101,7 @@ def parse_envelope(text: ColumnOrName, fields: StructType) -> Column:
 
 
 def parse_key(text: ColumnOrName, names: Sequence[str]) -> list[Column]:
-    """The named ids of a message's key. The usual key, one id of up to 18 digits, needs no parser."""
+    """The named ids of a message's key. The usual key, a lone positive id, needs no parser."""
     parsed = parse_envelope(text, schema(**dict.fromkeys(names, LONG))).payload
 
     def usual_id(name: str) -> Column:

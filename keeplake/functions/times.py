@@ -1,4 +1,8 @@
-"""UTC time arithmetic on microseconds, so that no result depends on the session's time zone."""
+"""UTC time arithmetic on microseconds, so that no result depends on the session's time zone.
+
+A message may carry any 64-bit time, such as a database's "infinity". What lies beyond that range is
+null here, since an overflow would stop a stream at that message for good.
+"""
 
 from __future__ import annotations
 
@@ -47,7 +51,7 @@ def at(moment: datetime) -> Column:
 
 
 def shifted(moment: Moment, by: timedelta) -> Column:
-    return F.timestamp_micros(micros(moment) + by // MICROSECOND)
+    return F.timestamp_micros(F.try_add(micros(moment), F.lit(by // MICROSECOND)))
 
 
 def period_number(moment: Moment, period: timedelta) -> Column:
@@ -56,7 +60,7 @@ def period_number(moment: Moment, period: timedelta) -> Column:
 
 
 def period_start(number: Column, period: timedelta) -> Column:
-    return F.timestamp_micros(number * (period // MICROSECOND))
+    return F.timestamp_micros(F.try_multiply(number, F.lit(period // MICROSECOND)))
 
 
 def floor_to(moment: Moment, period: timedelta) -> Column:
@@ -69,15 +73,19 @@ def utc_date(moment: Moment) -> Column:
 
 def elapsed(start: Moment, end: Moment, unit: timedelta = SECOND) -> Column:
     """The time from start to end in ``unit``, with fractions."""
-    return (micros(end) - micros(start)) / (unit // MICROSECOND)
+    return _micros_between(start, end) / (unit // MICROSECOND)
 
 
 def whole_periods(start: Moment, end: Moment, period: timedelta) -> Column:
     """How many whole periods lie between start and end."""
-    return floor_div(micros(end) - micros(start), period // MICROSECOND).cast("int")
+    return floor_div(_micros_between(start, end), period // MICROSECOND).cast("int")
 
 
 def within(moment: Moment, start: Moment, length: timedelta) -> Column:
     """Whether the moment lies from ``start`` up to, not including, ``length`` later."""
-    offset = micros(moment) - micros(start)
+    offset = _micros_between(start, moment)
     return (offset >= 0) & (offset < length // MICROSECOND)
+
+
+def _micros_between(start: Moment, end: Moment) -> Column:
+    return F.try_subtract(micros(end), micros(start))

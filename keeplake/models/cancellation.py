@@ -51,13 +51,10 @@ def with_history(orders: DataFrame) -> DataFrame:
         "first_time": min_before(F.when(tells, F.col("created_at"))),
         "last": previous(F.when(tells, F.struct("created_at", "product", "is_cancelled"))),
     }
-    return scan(
-        timed.select("*", rows_of({"tells": False}, {"tells": True})),
-        ["customer_id"],
-        ["created_at", "tells", "order_id"],
-        folds,
-        find_hot_keys(timed, "customer_id"),
-    ).where(~tells).drop("tells")
+    twice = timed.select("*", rows_of({"tells": False}, {"tells": True}))
+    hot = find_hot_keys(timed, "customer_id")
+    scanned = scan(twice, ["customer_id"], ["created_at", "tells", "order_id"], folds, hot)
+    return scanned.where(~tells).drop("tells")
 
 
 @dataclass(frozen=True)
@@ -74,12 +71,13 @@ class CancellationModel:
     @classmethod
     def fit(cls, history: DataFrame) -> CancellationModel:
         in_fold = [_fold() == fold for fold in range(_FOLDS)]
+        cancelled_in_fold = [is_in & F.col("is_cancelled") for is_in in in_fold]
         products = materialize(
             history.groupBy("product").agg(
                 F.count("*").alias("product_orders"),
                 F.count_if("is_cancelled").alias("product_cancelled"),
                 F.array(*map(F.count_if, in_fold)).alias("fold_orders"),
-                F.array(*(F.count_if(f & history.is_cancelled) for f in in_fold)).alias("fold_cancelled"),
+                F.array(*map(F.count_if, cancelled_in_fold)).alias("fold_cancelled"),
             )
         )
         out_of_fold = _with_counts(history, products).withColumns(

@@ -34,7 +34,8 @@ from keeplake.timeline import LOG_END
 def first_days(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The level, sign-up time and first-day figures of each customer with a first-day order."""
     figures = first_day_figures(customers, orders).drop("avg_order_value", "total_spent")
-    return customers.select("customer_id", "membership_level", "created_at").join(figures, "customer_id")
+    details = customers.select("customer_id", "membership_level", "created_at")
+    return details.join(figures, "customer_id")
 
 
 def churn_examples(customers: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
@@ -146,7 +147,8 @@ def churn_model(
         "rules": F.coalesce(F.when(flagged, if_flagged).otherwise(if_not), F.lit(overall)),
         "constant": F.lit(overall),
     }
-    publish_quality(classifier_quality(scored.where(in_split(TEST)), scored.churned, scorers), folder)
+    held_out = scored.where(in_split(TEST))
+    publish_quality(classifier_quality(held_out, scored.churned, scorers), folder)
     return scored.select("customer_id", "data_split", "churned", "churn_probability")
 
 

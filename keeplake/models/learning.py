@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,15 @@ def in_split(name: str) -> Column:
 
 def as_vector(features: Sequence[Column]) -> Column:
     """The feature vector, in which a missing value is 0."""
-    return array_to_vector(F.array(*(F.coalesce(x.cast("double"), F.lit(0.0)) for x in features)))
+    return array_to_vector(F.array(*map(_as_number, features)))
+
+
+def linear_score(
+    model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[Column]
+) -> Column:
+    """The model's weighted sum as a plain expression, which needs no vector per row."""
+    weighted = map(operator.mul, map(_as_number, features), model.coefficients.toArray().tolist())
+    return sum(weighted, F.lit(model.intercept))
 
 
 def level_features() -> list[Column]:
@@ -41,7 +51,7 @@ def level_features() -> list[Column]:
 def fit_classifier(
     rows: DataFrame, features: Sequence[Column], label: Column
 ) -> LogisticRegressionModel:
-    examples = rows.select(as_vector(features).alias("features"), label.cast("double").alias("label"))
+    examples = rows.select(as_vector(features), label.cast("double")).toDF("features", "label")
     if examples.isEmpty():
         raise ValueError("there are no training rows; choose a later cutoff")
     return LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
@@ -50,8 +60,7 @@ def fit_classifier(
 def with_probability(
     rows: DataFrame, model: LogisticRegressionModel, features: Sequence[Column], name: str
 ) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", as_vector(features)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return rows.withColumn(name, 1 / (1 + F.exp(-linear_score(model, features))))
 
 
 def classifier_quality(rows: DataFrame, label: Column, scorers: Mapping[str, Column]) -> DataFrame:
@@ -88,3 +97,7 @@ def classifier_quality(rows: DataFrame, label: Column, scorers: Mapping[str, Col
 def publish_quality(quality: DataFrame, folder: str) -> None:
     """Store a model's few lines of test results beside it, and report them."""
     preview("model quality", replace_table(quality, f"{folder}/quality"), limit=10)
+
+
+def _as_number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))

@@ -89,7 +89,8 @@ def product_offers(bought: DataFrame, offers: int) -> DataFrame:
         .groupBy("customer_id", "product")
         .agg(F.max("score").alias("score"))
         .join(bought, ["customer_id", "product"], "anti")
-        .select("customer_id", F.row_number().over(best_first).alias("offer_rank"), "product", "score")
+        .withColumn("offer_rank", F.row_number().over(best_first))
+        .select("customer_id", "offer_rank", "product", "score")
         .where(F.col("offer_rank") <= offers)
     )
 

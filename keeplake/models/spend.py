@@ -12,7 +12,7 @@ from keeplake.functions.risk import amount_paid, is_cancelled
 from keeplake.functions.times import DAY, MICROSECOND, WEEK, at, elapsed, whole_periods, within
 from keeplake.functions.values import flag
 from keeplake.jobs import job
-from keeplake.models.learning import as_vector, level_features, publish_quality
+from keeplake.models.learning import as_vector, level_features, linear_score, publish_quality
 from keeplake.operators.figures import created_before
 from keeplake.sinks.workspace import materialize, output_folder
 from keeplake.sources import tables
@@ -23,7 +23,7 @@ _REMEMBERED_DAYS = 28
 
 
 def weekly_spend(customers: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per customer known at the cutoff: their history before it, and their spend in the week after."""
+    """Per customer known at the cutoff: their history before it and their spend the week after."""
     is_past = F.col("created_at") < at(cutoff)
     paid = F.when(~is_cancelled(), amount_paid())
     days_ago = whole_periods("created_at", cutoff - MICROSECOND, DAY)
@@ -58,9 +58,8 @@ def fit_spend_model(examples: DataFrame) -> LinearRegressionModel:
 
 
 def with_forecast(rows: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", as_vector(_features())))
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return scored.select(*rows.columns, forecast.alias("predicted_spend"))
+    logarithm = F.greatest(linear_score(model, _features()), F.lit(0.0))
+    return rows.withColumn("predicted_spend", F.expm1(logarithm))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

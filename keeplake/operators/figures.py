@@ -17,7 +17,9 @@ def is_recent(now: datetime, lookback: timedelta) -> Column:
     return F.col("created_at") >= at(now - lookback)
 
 
-def recent(rows: DataFrame, now: datetime, lookback: timedelta = STREAM_RULES.lookback) -> DataFrame:
+def recent(
+    rows: DataFrame, now: datetime, lookback: timedelta = STREAM_RULES.lookback
+) -> DataFrame:
     return rows.where(is_recent(now, lookback))
 
 

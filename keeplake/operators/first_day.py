@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
-from keeplake.functions.times import within
+from keeplake.functions.times import shifted, within
 from keeplake.operators.figures import order_figures
 from keeplake.operators.skew import HotKeys, lookup_join
 
@@ -30,6 +30,10 @@ def on_first_day() -> Column:
     return within("created_at", "registration_time", FIRST_DAY)
 
 
+def after_first_day() -> Column:
+    return F.col("created_at") >= shifted("registration_time", FIRST_DAY)
+
+
 def first_day_figures(
     customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_RULES
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from keeplake.operators.skew import HotKeys, find_hot_keys
 
 _BLOCK = "_block"
 _CARRY = "_carry"
+_PLACE = "_place"
 
 # One in this many rows of a sorted sample becomes a cut, which keeps the blocks similar in size.
 _SAMPLES_PER_CUT = 16
@@ -108,12 +109,17 @@ def scan(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _windowed(rows, keys, order, folds)
-    blocks = _with_block(rows, keys, order, hot)
+    place = F.struct(F.struct(*keys).alias("key"), *order)
+    hot_rows = rows.where(hot.is_hot).withColumn(_PLACE, place)
+    cuts = _Cuts(hot_rows.select(_PLACE), hot)
+    blocks = cuts.with_block(rows.withColumn(_PLACE, F.when(hot.is_hot, place)))
+
     position = F.struct(*order)
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
     carried = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
     carries = (
-        blocks.dropna(subset=_BLOCK)
+        cuts.with_block(hot_rows)
+        .dropna(subset=_BLOCK)
         .groupBy(_BLOCK, *keys)
         .agg(*(fold.summarize(fold.value, position).alias(name) for name, fold in folds.items()))
         .select(_BLOCK, F.struct(*carried).alias(_CARRY))
@@ -170,37 +176,33 @@ def _windowed(
     return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
 
-def _with_block(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
-) -> DataFrame:
-    """Number the blocks of the keys that a cut runs through, in rising order; other rows get null.
+class _Cuts:
+    """About ``hot.ways`` sampled places, each a key and a position, at which hot rows are cut.
 
-    The cuts are literals, so a row's block is the same in every pass and in a retried task.
+    They are held as a literal, so a row's block is the same in every pass and in a retried task.
     """
-    key = F.struct(*keys)
-    place = F.struct(key.alias("key"), *order)
-    cuts, count = _sampled_cuts(rows.where(hot.is_hot).select(place.alias("place")), hot)
-
-    # A binary search for the number of cuts at or before the row.
-    passed = F.col(_BLOCK)
-    rows = rows.withColumn(_BLOCK, F.when(hot.is_hot, 0))
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        is_beyond = F.get(cuts, passed + (step - 1)) <= place
-        rows = rows.withColumn(_BLOCK, F.when(is_beyond, passed + step).otherwise(passed))
-
-    # Between two cuts lie the end of one cut key and the start of another.
-    after_cut, before_cut = (F.get(cuts, index)["key"] == key for index in (passed - 1, passed))
-    block = F.when(after_cut, 2 * passed).when(before_cut, 2 * passed + 1)
-    return rows.withColumn(_BLOCK, evaluated_once(block))
-
-
-def _sampled_cuts(places: DataFrame, hot: HotKeys) -> tuple[Column, int]:
-    """A sorted array of about ``hot.ways`` places, and its length."""
-    fraction = min(1.0, _SAMPLES_PER_CUT * min(hot.ways, _MAX_CUTS / 4) / hot.rows)
-    sample = places.sample(fraction=fraction, seed=0).limit(_SAMPLES_PER_CUT * _MAX_CUTS)
-    chosen = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0
-    )
-    text, count = sample.agg(F.to_json(chosen, _EXACT_TIMES), F.size(chosen)).first()
-    kind = ArrayType(places.schema["place"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), kind, _EXACT_TIMES)), count
+
+    def __init__(self, places: DataFrame, hot: HotKeys):
+        fraction = min(1.0, _SAMPLES_PER_CUT * min(hot.ways, _MAX_CUTS / 4) / hot.rows)
+        sample = places.sample(fraction=fraction, seed=0).limit(_SAMPLES_PER_CUT * _MAX_CUTS)
+        rising = F.sort_array(F.collect_list(_PLACE))
+        chosen = F.filter(rising, lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0)
+        text, self._count = sample.agg(F.to_json(chosen, _EXACT_TIMES), F.size(chosen)).first()
+        kind = ArrayType(places.schema[_PLACE].dataType)
+        self._places = F.sort_array(F.from_json(F.lit(text), kind, _EXACT_TIMES))
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Number the blocks of the keys that a cut runs through, rising; other rows get null."""
+        place, passed = F.col(_PLACE), F.col(_BLOCK)
+
+        # A binary search for the number of cuts at or before the row.
+        rows = rows.withColumn(_BLOCK, F.lit(0))
+        for step in (1 << bit for bit in reversed(range(self._count.bit_length()))):
+            is_beyond = place >= F.get(self._places, passed + (step - 1))
+            rows = rows.withColumn(_BLOCK, F.when(is_beyond, passed + step).otherwise(passed))
+
+        # Between two cuts lie the end of one cut key and the start of another.
+        after_cut = place["key"] == F.get(self._places, passed - 1)["key"]
+        before_cut = place["key"] == F.get(self._places, passed)["key"]
+        block = F.when(after_cut, 2 * passed).when(before_cut, 2 * passed + 1)
+        return rows.withColumn(_BLOCK, evaluated_once(block)).drop(_PLACE)

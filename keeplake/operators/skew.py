@@ -45,7 +45,7 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.fingerprints)
 
     def rereadable(self, rows: DataFrame) -> DataFrame:
-        """Costly ``rows``, stored if there are hot keys, since splitting those takes more passes."""
+        """Costly ``rows``, stored if there are hot keys, since cutting those takes more passes."""
         return materialize(rows) if self else rows
 
 

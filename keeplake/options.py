@@ -34,7 +34,12 @@ def lake_format(text: str) -> LakeFormat:
     return LAKE_FORMATS[text]
 
 
-_PARSERS = {datetime: moment, date: date.fromisoformat, timedelta: duration, LakeFormat: lake_format}
+_PARSERS = {
+    datetime: moment,
+    date: date.fromisoformat,
+    timedelta: duration,
+    LakeFormat: lake_format,
+}
 
 
 def add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -73,7 +78,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     elif name == "now":
         parser.add_argument(flag, type=moment, help="default: the clock")
     else:
-        parser.add_argument(flag, type=_parser_for(kind), default=default, help=f"default: {default}")
+        parser.add_argument(
+            flag, type=_parser_for(kind), default=default, help="default: %(default)s"
+        )
 
 
 def _parser_for(kind: type) -> Callable[[str], object]:

@@ -61,4 +61,5 @@ def _links(holders: DataFrame, sampled: DataFrame) -> DataFrame:
 @job
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that any chain of shared cards or addresses connects."""
-    return account_groups(tables.shop_customers(spark, data_dir), tables.order_cards(spark, data_dir))
+    customers = tables.shop_customers(spark, data_dir)
+    return account_groups(customers, tables.order_cards(spark, data_dir))

@@ -12,8 +12,7 @@ from keeplake.functions.risk import CANCEL_SPELLINGS, STREAM_RULES, cancelled_sh
 from keeplake.functions.times import elapsed, micros, utc_date, within
 from keeplake.functions.values import first_label, holds
 from keeplake.jobs import job
-from keeplake.operators.ordered import as_of_join
-from keeplake.operators.skew import find_hot_keys
+from keeplake.operators.ordered import previous, scan
 from keeplake.sources import tables
 
 
@@ -37,8 +36,9 @@ def wording_audit(orders: DataFrame) -> DataFrame:
         F.sum("cost").alias("total_cost"),
     )
     # There are at most six wordings.
+    lines = F.collect_list(F.struct("*")).alias("lines")
     return (
-        wordings.agg(F.collect_list(F.struct("*")).alias("lines"), F.sum("order_count").alias("all"))
+        wordings.agg(lines, F.sum("order_count").alias("all"))
         .select(F.inline("lines"), "all")
         .withColumn("order_share", F.col("order_count") / F.col("all"))
         .drop("all")
@@ -72,23 +72,22 @@ def most_cancelled(orders: DataFrame, top: int) -> DataFrame:
 
 
 def follow_ups(orders: DataFrame, session: timedelta) -> DataFrame:
-    """Each cancelled order with its customer's next kept order, if that comes within the session."""
-    timed, cancelled = orders.dropna(subset="created_at"), is_cancelled()
-    # With time and ids negated, the last state before a probe is the earliest, least later order.
-    countdown = -micros("created_at")
-    probes = timed.where(cancelled).select(
-        "order_id", "customer_id", "product", "created_at", (countdown - 1).alias("countdown")
+    """Each cancelled order with its customer's next kept order, if that is within the session."""
+    timed = orders.dropna(subset="created_at").select(
+        "order_id", "customer_id", "product", "created_at", (~is_cancelled()).alias("kept")
     )
-    kept = timed.where(~cancelled).select(
-        "customer_id",
-        countdown.alias("countdown"),
-        F.bitwise_not("order_id").alias("precedence"),
-        F.struct("order_id", "product", "created_at").alias("next"),
+    # Going back in time, with an instant's cancellations before its kept orders, the kept order met
+    # last is the earliest of the strictly later ones, and among those the one with the least id.
+    backwards = {"countdown": -micros("created_at"), "falling_id": F.bitwise_not("order_id")}
+    kept_order = F.when(F.col("kept"), F.struct("order_id", "product", "created_at"))
+    followed = scan(
+        timed.withColumns(backwards),
+        ["customer_id"],
+        ["countdown", "kept", "falling_id"],
+        {"next": previous(kept_order)},
     )
     in_session = within("next.created_at", "created_at", session)
-    return as_of_join(
-        probes, kept, ["customer_id"], "countdown", find_hot_keys(timed, "customer_id")
-    ).select(
+    return followed.where(~F.col("kept")).select(
         "order_id",
         "customer_id",
         F.when(in_session, F.col("next.order_id")).alias("next_order_id"),

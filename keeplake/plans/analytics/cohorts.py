@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import is_cancelled
-from keeplake.functions.times import DAY, at, shifted, utc_date, whole_periods
+from keeplake.functions.times import DAY, at, utc_date, whole_periods
 from keeplake.jobs import job
 from keeplake.operators.figures import created_before
-from keeplake.operators.first_day import FIRST_DAY, on_first_day, with_registration
+from keeplake.operators.first_day import after_first_day, on_first_day, with_registration
 from keeplake.sources import tables
 from keeplake.timeline import LOG_END
 
@@ -40,9 +40,10 @@ def cohort_activity(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def survival_curves(customers: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
     """Per membership level, the Kaplan-Meier estimate of who has not yet come back by each day."""
     customers = created_before(customers, now)
+    order_times = created_before(orders, now).select("customer_id", "created_at")
     returns = (
-        with_registration(created_before(orders, now).select("customer_id", "created_at"), customers)
-        .where(F.col("created_at") >= shifted("registration_time", FIRST_DAY))
+        with_registration(order_times, customers)
+        .where(after_first_day())
         .groupBy("customer_id")
         .agg(F.min("created_at").alias("returned_at"))
     )
@@ -77,7 +78,7 @@ def funnel(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.bool_or(first_day).alias("ordered"),
             F.bool_or(first_day & ~F.col("cancelled")).alias("kept"),
-            F.bool_or(F.col("created_at") >= shifted("registration_time", FIRST_DAY)).alias("later"),
+            F.bool_or(after_first_day()).alias("later"),
         )
         .groupBy("registration_date")
         .agg(

@@ -1,6 +1,7 @@
 -- uses: registered_orders
 WITH cohorts AS (
-    SELECT created_at::DATE AS cohort_date, count(*) AS cohort_size FROM source_customers GROUP BY ALL
+    SELECT created_at::DATE AS cohort_date, count(*) AS cohort_size
+    FROM source_customers GROUP BY ALL
 )
 SELECT cohort_date, (age // 86400000000)::INT AS day_number, cohort_size,
        count(DISTINCT customer_id) AS active_customers, count(*) AS order_count,

@@ -10,7 +10,8 @@ WITH buyers AS (
     GROUP BY customer_id
 )
 SELECT *,
-       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+           AS recency_score,
        (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INT AS frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY spent_cents) - 1) // count(*) OVER ())::INT AS spend_score
 FROM buyers

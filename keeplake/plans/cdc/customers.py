@@ -89,7 +89,9 @@ def level_moves(messages: DataFrame) -> DataFrame:
         for name in ("from_level", "to_level")
     )
     direction = (
-        F.when(to_rank > from_rank, "upgrade").when(to_rank < from_rank, "downgrade").otherwise("other")
+        F.when(to_rank > from_rank, "upgrade")
+        .when(to_rank < from_rank, "downgrade")
+        .otherwise("other")
     )
     return moves.groupBy("move_date", "from_level", "to_level", direction.alias("direction")).agg(
         F.count("*").alias("moves"), F.count_distinct("customer_id").alias("customers")
@@ -108,7 +110,9 @@ def with_known_level(
     landed = lake_customers.select(
         "customer_id", "membership_level", F.col("processed_at").alias("known_at")
     ).distinct()
-    states = materialize(sent.unionByName(landed.dropna(subset="customer_id"), allowMissingColumns=True))
+    states = materialize(
+        sent.unionByName(landed.dropna(subset="customer_id"), allowMissingColumns=True)
+    )
     return as_of_join(
         orders.select("order_id", "customer_id", F.col("created_at").alias("order_time")),
         states.withColumn("order_time", F.col("known_at")),

@@ -20,7 +20,7 @@ from keeplake.sources import tables
 
 
 def audit_trail(messages: DataFrame) -> DataFrame:
-    """Label each order change as first, update, repeat or delete, and name what an update changed."""
+    """Label each order change as first, update, repeat or delete, and name the changed fields."""
     order_changes = partial(changes_in, entity=ORDERS)
     hot = find_hot_keys(messages, "order_id", order_changes)
     folds = {"before": previous(F.struct(DELETED, *ORDERS.attributes))}

@@ -14,7 +14,8 @@ SELECT topic, field_name, wire_type, count(*) AS messages,
        count(*) = (SELECT count(DISTINCT log_rank) FROM listed o WHERE o.topic = l.topic) AS in_all,
        CASE topic
            WHEN 'postgres.public.customers' THEN field_name IN (
-               'customer_id', 'name', 'birthday', 'membership_level', 'shipping_address', 'created_at')
+               'customer_id', 'name', 'birthday', 'membership_level', 'shipping_address',
+               'created_at')
            WHEN 'postgres.public.orders' THEN field_name IN (
                'order_id', 'customer_id', 'product', 'cost', 'description', 'created_at',
                'credit_card_number')

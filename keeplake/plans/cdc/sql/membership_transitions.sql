@@ -7,8 +7,10 @@ WITH moved AS (
     QUALIFY row_number() OVER w > 1 AND from_level IS DISTINCT FROM to_level
 )
 SELECT move_date, from_level, to_level,
-       CASE WHEN from_level || '>' || to_level IN ('free>pro', 'free>elite', 'pro>elite') THEN 'upgrade'
-            WHEN from_level || '>' || to_level IN ('pro>free', 'elite>free', 'elite>pro') THEN 'downgrade'
+       CASE WHEN from_level || '>' || to_level IN ('free>pro', 'free>elite', 'pro>elite')
+           THEN 'upgrade'
+            WHEN from_level || '>' || to_level IN ('pro>free', 'elite>free', 'elite>pro')
+                THEN 'downgrade'
             ELSE 'other' END AS direction,
        count(*) AS moves, count(DISTINCT customer_id) AS customers
 FROM moved

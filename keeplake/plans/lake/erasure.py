@@ -35,8 +35,7 @@ def erase(customers: DataFrame, orders: DataFrame, deleted: DataFrame, folder: s
     ):
         kept = lookup_join(rows, deleted_ids, "customer_id", "anti").select(rows.columns)
         replace_table(kept, tables.table_path(folder, name))
-        removed = lookup_join(rows.select("customer_id", "processed_at"), deleted_ids, "customer_id")
-        counts = removed.groupBy("customer_id").agg(F.count("*").alias(count_name))
+        counts = rows.groupBy("customer_id").agg(F.count("*").alias(count_name))
         receipt = receipt.join(counts, "customer_id", "left").fillna(0, count_name)
     return replace_table(receipt, f"{folder}/receipt")
 

@@ -68,7 +68,10 @@ def count_inflation(customers: DataFrame, orders: DataFrame) -> DataFrame:
     order_counts = (
         orders.dropna(subset="order_id")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("order_rows"), F.count_distinct("order_id").alias("distinct_orders"))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count_distinct("order_id").alias("distinct_orders"),
+        )
     )
     return (
         customers.groupBy("customer_id")
@@ -86,7 +89,10 @@ def hourly_lag(orders: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFrame:
         orders.dropna(subset=["order_id", "created_at"])
         .groupBy("order_id")
         .agg(F.min("created_at").alias("created"), F.min("processed_at").alias("landed"))
-        .select(floor_to("landed", HOUR).alias("hour_start"), elapsed("created", "landed").alias("lag"))
+        .select(
+            floor_to("landed", HOUR).alias("hour_start"),
+            elapsed("created", "landed").alias("lag"),
+        )
     )
 
     def orders_with(condition: Column) -> Column:

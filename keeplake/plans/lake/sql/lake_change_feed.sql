@@ -1,7 +1,8 @@
 -- uses: landed_orders
 WITH states AS (
     SELECT side, o.* EXCLUDE (processed_at)
-    FROM (VALUES ('old', TIMESTAMP '2025-02-14'), ('new', TIMESTAMP '2025-02-21')) sides(side, moment)
+    FROM (VALUES ('old', TIMESTAMP '2025-02-14'), ('new', TIMESTAMP '2025-02-21'))
+        sides(side, moment)
     JOIN landed_orders o ON processed_at <= moment AND order_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY side, order_id

@@ -4,7 +4,8 @@ WITH customer_counts AS (
            count(customer_id) - count(DISTINCT customer_id) AS customers_duplicate_key,
            count(*) FILTER (length(name) > 255) AS customers_long_name,
            count(*) FILTER (length(membership_level) > 50) AS customers_long_level,
-           count(*) FILTER (membership_level NOT IN ('free', 'pro', 'elite')) AS customers_unknown_level
+           count(*) FILTER (membership_level NOT IN ('free', 'pro', 'elite'))
+               AS customers_unknown_level
     FROM lake_customers
 ),
 order_counts AS (

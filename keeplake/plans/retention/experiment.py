@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules, is_treated
 from keeplake.functions.times import HOUR, utc_date
-from keeplake.functions.values import all_of, or_zero
+from keeplake.functions.values import all_of, flag, or_zero
 from keeplake.jobs import job
 from keeplake.operators.figures import created_before
 from keeplake.operators.first_day import RETURN_HORIZON, first_day_figures
@@ -52,7 +52,7 @@ def threshold_sweep(
     }
 
     def limits_passed(name: str) -> Column:
-        bits = (F.when(passes[name](limit), 1 << n).otherwise(0) for n, limit in enumerate(grid[name]))
+        bits = (flag(passes[name](limit)) * (1 << n) for n, limit in enumerate(grid[name]))
         return sum(bits).alias(f"{name}_passed")
 
     classes = (
@@ -64,7 +64,8 @@ def threshold_sweep(
     nobody = first_days.sparkSession.range(1).select(F.lit(0).alias("customers"))
     settings = classes.unionByName(nobody, allowMissingColumns=True)
     for name in passes:
-        settings = settings.select("*", F.posexplode(F.lit(list(grid[name]))).alias(f"{name}_bit", name))
+        limits = F.posexplode(F.lit(list(grid[name]))).alias(f"{name}_bit", name)
+        settings = settings.select("*", limits)
     flagged = all_of(F.getbit(f"{name}_passed", f"{name}_bit") == 1 for name in passes)
     return (
         settings.groupBy(*passes)

@@ -47,7 +47,8 @@ class RiskTable:
     ):
         self.analysis = analysis
         self.rules = rules
-        blank = analysis(no_rows(spark, CUSTOMERS.schema), no_rows(spark, ORDERS.schema), EPOCH, rules)
+        customers, orders = (no_rows(spark, entity.schema) for entity in (CUSTOMERS, ORDERS))
+        blank = analysis(customers, orders, EPOCH, rules)
         columns = schema(blank.schema, analysis_timestamp=TIMESTAMP)
         self.table = lake_format.by_batch(spark, path, columns, batch_column="processed_batch_id")
         self.table.create()

@@ -32,7 +32,8 @@ def hourly_scores(
     lookback, remainder = divmod(rules.lookback, HOUR)
     if remainder:
         raise ValueError("an hourly backfill needs a lookback of whole hours")
-    marked = orders.select("customer_id", "product", "created_at", rules.cancelled().alias("cancelled"))
+    cancelled = rules.cancelled().alias("cancelled")
+    marked = orders.select("customer_id", "product", "created_at", cancelled)
     hours = [period_number(name, HOUR) for name in ("created_at", "registration_time")]
     cells = (
         with_registration(marked, customers)
@@ -73,9 +74,8 @@ def hourly_scores(
 def backtest(customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFrame:
     """Test the rules at each distinct order time of a customer's first day."""
     hot = find_hot_keys(orders, "customer_id")
-    marked = orders.select(
-        "customer_id", "order_id", "product", "created_at", flag(rules.cancelled()).alias("cancelled")
-    )
+    cancelled = flag(rules.cancelled()).alias("cancelled")
+    marked = orders.select("customer_id", "order_id", "product", "created_at", cancelled)
     first_day = with_registration(marked, customers, hot).where(on_first_day())
     bought = scan(
         hot.rereadable(first_day),

@@ -35,7 +35,8 @@ def churn_scores(
 
     ``customers`` has one row per id.
     """
-    return _scored(profiles(customers).join(order_figures(orders, rules), "customer_id"), now, rules)
+    figures = profiles(customers).join(order_figures(orders, rules), "customer_id")
+    return _scored(figures, now, rules)
 
 
 def landed_churn_scores(

@@ -21,7 +21,8 @@ def load_tables(
     """Store each frame under ``folder`` as ``database.name``, in place of an earlier load."""
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for name, rows in frames.items():
-        rows.write.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{folder}/{name}")
+        writer = rows.write.format("parquet").mode("overwrite").option("path", f"{folder}/{name}")
+        writer.saveAsTable(f"{database}.{name}")
     report(f"database {database}", tables=list_tables(spark, database))
 
 
@@ -48,9 +49,13 @@ def profile(rows: DataFrame, table_name: str) -> DataFrame:
 
 @job
 def source_tables_load(
-    spark: SparkSession, data_dir: str, *, database: str = "shop", output: str | None = None
+    spark: SparkSession, data_dir: str, *, database: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load both source tables as named tables, and profile every column."""
+    """Load both source tables as named tables, and profile every column.
+
+    The tables go to ``database``, by default the session's current one.
+    """
+    database = database or spark.catalog.currentDatabase()
     frames = dict(zip((CUSTOMERS.name, ORDERS.name), tables.shop_tables(spark, data_dir)))
     load_tables(spark, frames, database, f"{output_folder(spark, output)}/{database}")
     profiles = (profile(spark.table(f"{database}.{name}"), name) for name in frames)

@@ -80,7 +80,12 @@ def made_up_orders(registrations: DataFrame, seed: int = 0, cancel_rate: float =
 
 
 def append_made_up_messages(
-    spark: SparkSession, log: str, count: int, now: datetime, seed: int = 0, cancel_rate: float = 0.2
+    spark: SparkSession,
+    log: str,
+    count: int,
+    now: datetime,
+    seed: int = 0,
+    cancel_rate: float = 0.2,
 ) -> None:
     """Add the messages of ``count`` new customers, who have just finished shopping, to a log.
 

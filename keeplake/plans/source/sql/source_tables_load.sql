@@ -12,7 +12,8 @@ WITH texts AS (
             description, created_at::VARCHAR]
     FROM source_orders
 )
-SELECT table_name, names[place] AS column_name, place::INT AS column_position, count(*) AS row_count,
+SELECT table_name, names[place] AS column_name, place::INT AS column_position,
+       count(*) AS row_count,
        count(*) - count(cells[place]) AS null_count, count(DISTINCT cells[place]) AS distinct_count
 FROM (SELECT *, unnest(range(1, 7)) AS place FROM texts)
 GROUP BY ALL

@@ -38,7 +38,8 @@ class DeltaBatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         stamped = rows.withColumn(self.batch_column, F.lit(batch_id).cast("long"))
-        self._save(stamped, mode="append", mergeSchema=True, txnAppId="keeplake", txnVersion=batch_id)
+        once_only = {"txnAppId": "keeplake", "txnVersion": batch_id}
+        self._save(stamped, mode="append", mergeSchema=True, **once_only)
 
     def read_evolved(self) -> DataFrame:
         return self.spark.read.load(self.path, format=self.source)

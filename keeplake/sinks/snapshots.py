@@ -14,8 +14,8 @@ class SnapshotTable:
     """A table whose content is its newest committed version.
 
     Each rewrite goes to a folder of its own, so a rewrite may read the table that it replaces, and
-    one that stops midway leaves the earlier version in force. The last few versions stay for readers
-    who are still at work on them.
+    one that stops midway leaves the earlier version in force. The last few versions stay for
+    readers who are still at work on them.
     """
 
     kept_versions = 10

@@ -27,7 +27,8 @@ def read_table(
     bounds = f"(SELECT min({key}) AS low, max({key}) AS high FROM {entity.name}) bounds"
     low, high = spark.read.jdbc(url, bounds, properties=properties).first()
     declared = f"(SELECT {', '.join(entity.columns)} FROM {entity.name}) declared"
-    rows = spark.read.jdbc(url, declared, key, low or 0, high or 0, connections, properties=properties)
+    ranges = (key, low or 0, high or 0, connections)
+    rows = spark.read.jdbc(url, declared, *ranges, properties=properties)
     return rows.to(entity.schema)
 
 

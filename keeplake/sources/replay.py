@@ -36,6 +36,9 @@ class Replay(ChangeSource):
         self._waiting = Folder(log.sparkSession, f"{folder}/waiting")
         self._released = Folder(log.sparkSession, f"{folder}/released")
 
+    def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        raise ValueError("a replay keeps no raw messages; run this job on the log or on Kafka")
+
     def decoded(self, spark: SparkSession, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
         reader = spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", True)
         topics = [entity.topic for entity in entities]

@@ -74,4 +74,6 @@ def spread_over_cores(messages: DataFrame, stored_bytes: int) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(table_path(data_dir, name))
+    """The declared columns alone, whatever else the table has or is partitioned by."""
+    stored = spark.read.schema(declared).parquet(table_path(data_dir, name))
+    return stored.select(declared.fieldNames())

@@ -26,30 +26,23 @@ _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 class ChangeSource(ABC):
-    """Anything that a streaming job can read decoded messages from."""
+    """Anything that a streaming job can read change messages from."""
 
     @abstractmethod
+    def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        """A stream of the raw messages of the topics, by default of all, from their start."""
+
     def decoded(self, spark: SparkSession, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
         """A stream of the entities' messages, in the columns that ``decode`` gives."""
+        return decode(self.messages(spark, [entity.topic for entity in entities]), entities)
 
     def backlog(self, progress: StreamingQueryProgress) -> int | None:
         """How many messages were still waiting after a batch, if the source can tell."""
         return None
 
 
-class MessageSource(ChangeSource):
-    """A source that also has the raw messages."""
-
-    @abstractmethod
-    def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        """A stream of the topics, by default of all, from their start."""
-
-    def decoded(self, spark: SparkSession, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-        return decode(self.messages(spark, [entity.topic for entity in entities]), entities)
-
-
 @dataclass(frozen=True)
-class KafkaSource(MessageSource):
+class KafkaSource(ChangeSource):
     """The change topics on a Kafka cluster. Needs Spark's Kafka package."""
 
     servers: str
@@ -80,7 +73,7 @@ def _offset_sum(offsets: Mapping[str, Mapping[str, int]]) -> int:
 
 
 @dataclass(frozen=True)
-class StoredLog(MessageSource):
+class StoredLog(ChangeSource):
     """A Parquet file of messages, or a folder to which more such files may be added.
 
     Batches are made of whole files: ``files_per_batch``, or else as many as suit the cluster.
@@ -100,10 +93,13 @@ class StoredLog(MessageSource):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        parent, separator, name = location.path.rpartition("/")
-        path = f"{parent}{separator}{{{name}}}" if location.is_file() else location.path
-        messages = spread_over_cores(reader.parquet(path), location.size_in_bytes())
+        if location.is_file():
+            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+            parent, separator, name = location.path.rpartition("/")
+            messages = reader.parquet(f"{parent}{separator}{{{name}}}")
+            messages = spread_over_cores(messages, location.size_in_bytes())
+        else:
+            messages = reader.parquet(location.path)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def is_one_batch(self, spark: SparkSession) -> bool:

@@ -8,7 +8,8 @@ SELECT *,
                  OR (value_json ->> '$.payload.cost') IN ('NaN', 'Infinity', '-Infinity')
             THEN try_cast(value_json ->> '$.payload.cost' AS DOUBLE) END AS cost,
        value_json ->> '$.payload.description' AS description,
-       make_timestamp(try_cast((value_json -> '$.payload.created_at')::VARCHAR AS BIGINT)) AS created_at,
+       make_timestamp(try_cast((value_json -> '$.payload.created_at')::VARCHAR AS BIGINT))
+           AS created_at,
        coalesce(regexp_matches(description, 'cancell?ed'), false) AS cancelled
 FROM log_documents
 WHERE topic = 'postgres.public.orders'

@@ -139,7 +139,9 @@ class CampaignAlerts(StreamJob):
 
     name = "campaign_alerts"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, rules: RiskRules = STREAM_RULES):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, *, rules: RiskRules = STREAM_RULES
+    ):
         super().__init__(spark, folder)
         self.rules = rules
         stored = schema(_VERSIONS, needed_until=TIMESTAMP)
@@ -185,7 +187,8 @@ class CampaignAlerts(StreamJob):
             return
         is_order, sent_at = F.col("order_id").isNotNull(), F.col("sent_at")
         is_test = is_order & (sent_at >= at(since)) & (sent_at < at(until))
-        versions = self.versions.read_since(since).select(*_VERSIONS.fieldNames(), is_test.alias("is_test"))
+        stored = self.versions.read_since(since).select(_VERSIONS.fieldNames())
+        versions = stored.withColumn("is_test", is_test)
         candidates = materialize(
             versions.groupBy("customer_id")
             .agg(all_of(map(F.bool_or, ("is_test", "cancelled", ~is_order))).alias("may_fire"))
@@ -199,7 +202,11 @@ class CampaignAlerts(StreamJob):
 
 @job
 def stream_campaign_alerts(
-    spark: SparkSession, data_dir: str, *, rules: RiskRules = STREAM_RULES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: RiskRules = STREAM_RULES,
+    output: str | None = None,
 ) -> DataFrame:
     """Trigger the campaign once per treatment customer, as soon as they are at risk."""
     alerts = CampaignAlerts(spark, output, rules=rules)

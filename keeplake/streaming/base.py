@@ -46,6 +46,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
+        self.checkpoint = f"{self.folder}/checkpoint"
         self.progress_observers: list[Callable[[StreamingQueryProgress], None]] = []
 
     @abstractmethod
@@ -71,7 +72,7 @@ class StreamJob(ABC):
             self.transform(source)
             .writeStream.queryName(self.name)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )

@@ -17,6 +17,7 @@ from keeplake.reporting import preview, report
 from keeplake.schemas import CUSTOMERS, ORDERS, Entity, columns_of, schema
 from keeplake.sinks.formats import PARQUET, LakeFormat
 from keeplake.sinks.workspace import cached
+from keeplake.sources.tables import table_path
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import StreamJob
 
@@ -25,9 +26,10 @@ _PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class Route:
-    """Which columns of an entity's messages land, and under which names."""
+    """Which columns of an entity's messages land in which table, and under which names."""
 
     entity: Entity
+    table: str
     columns: Sequence[str]
     renamed: Mapping[str, str] = field(default_factory=dict)
 
@@ -41,14 +43,16 @@ class Route:
         return stamped.select(*self.columns).withColumnsRenamed(dict(self.renamed))
 
 
-FULL_CUSTOMERS = Route(CUSTOMERS, CUSTOMERS.lake_schema.fieldNames())
-FULL_ORDERS = Route(ORDERS, ORDERS.lake_schema.fieldNames())
+# The full tables are named as in a data folder, so the lake jobs can run on a stream's output.
+FULL_CUSTOMERS = Route(CUSTOMERS, "lake_customers", CUSTOMERS.lake_schema.fieldNames())
+FULL_ORDERS = Route(ORDERS, "lake_orders", ORDERS.lake_schema.fieldNames())
 SLIM_CUSTOMERS = Route(
     CUSTOMERS,
+    "slim_customers",
     ("customer_id", "name", "created_at", "membership_level", "shipping_address"),
     {"created_at": "customer_created_at"},
 )
-SLIM_ORDERS = Route(ORDERS, ORDERS.columns)
+SLIM_ORDERS = Route(ORDERS, "slim_orders", ORDERS.columns)
 
 FULL_ROUTES = (FULL_CUSTOMERS, FULL_ORDERS)
 SLIM_ROUTES = (SLIM_CUSTOMERS, SLIM_ORDERS)
@@ -72,7 +76,7 @@ class Landing(StreamJob):
         self.routes = routes
         layout = lake_format.by_day if by_day else lake_format.by_batch
         self.tables = {
-            route.entity: layout(spark, f"{self.folder}/{route.entity.name}", route.schema)
+            route.entity: layout(spark, table_path(self.folder, route.table), route.schema)
             for route in routes
         }
         for table in self.tables.values():
@@ -127,6 +131,8 @@ def stream_land_customers_slim(
 
 
 @job
-def stream_land_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_land_orders(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land both topics from one stream in two tables, and return the orders."""
     return Landing(spark, output).catch_up(StoredLog.in_folder(data_dir))

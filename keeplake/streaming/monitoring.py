@@ -19,7 +19,7 @@ from keeplake.sinks.keyed import KeyedTable
 from keeplake.sinks.snapshots import SnapshotTable
 from keeplake.sources import tables
 from keeplake.sources.replay import Replay
-from keeplake.sources.topics import ChangeSource, MessageSource, StoredLog
+from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import DEFAULT_INTERVAL, StreamJob
 from keeplake.streaming.landing import Landing
 
@@ -55,9 +55,10 @@ class TopicCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.counts = KeyedTable(spark, f"{self.folder}/counts", TOPIC_COUNTS, ["topic", "hour_start"])
+        keys = ["topic", "hour_start"]
+        self.counts = KeyedTable(spark, f"{self.folder}/counts", TOPIC_COUNTS, keys)
 
-    def transform(self, source: MessageSource) -> DataFrame:
+    def transform(self, source: ChangeSource) -> DataFrame:
         return (
             source.messages(self.spark)
             .groupBy("topic", floor_to("msg_timestamp", HOUR).alias("hour_start"))
@@ -98,7 +99,7 @@ class HeavyHitters(StreamJob):
         listed = math.ceil(1 / (self.share - 2 * self.tolerance))
         tracked = math.ceil(3.5 / self.tolerance)
         sketches = [
-            F.expr(f"approx_top_k({c}, {listed}, {tracked}) FILTER (WHERE {c} IS NOT NULL)").alias(c)
+            F.expr(f"approx_top_k({c}, {listed}, {tracked}) FILTER (WHERE {c} IS NOT NULL) AS {c}")
             for c in self._DIMENSIONS.values()
         ]
         orders = versions(source.decoded(self.spark, [ORDERS]), ORDERS)
@@ -125,11 +126,12 @@ class HeavyHitters(StreamJob):
 class ProgressLog:
     """Stores one row per batch of a job, to see whether it keeps up with its interval."""
 
-    def __init__(self, stream: StreamJob, source: ChangeSource, interval: timedelta = DEFAULT_INTERVAL):
+    def __init__(
+        self, stream: StreamJob, source: ChangeSource, interval: timedelta = DEFAULT_INTERVAL
+    ):
         self.table = BatchTable(stream.spark, f"{stream.folder}/progress", PROGRESS)
         self._source = source
         self._interval = interval
-        stream.progress_observers.append(self.record)
 
     def record(self, progress: StreamingQueryProgress) -> None:
         duration = timedelta(milliseconds=progress.batchDuration)
@@ -145,11 +147,14 @@ class ProgressLog:
             "keeps_up": duration <= self._interval,
         }
         values = [F.lit(line[f.name]).cast(f.dataType).alias(f.name) for f in PROGRESS]
-        self.table.append(self.table.spark.range(1, numPartitions=1).select(values), progress.batchId)
+        row = self.table.spark.range(1, numPartitions=1).select(values)
+        self.table.append(row, progress.batchId)
 
 
 @job
-def stream_topic_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_topic_counts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Count messages per topic and hour, and show the traffic that no lake table takes."""
     return TopicCounts(spark, output).catch_up(StoredLog.in_folder(data_dir))
 
@@ -175,5 +180,6 @@ def stream_progress_log(
     landing = Landing(spark, output)
     replay = Replay(tables.change_log(spark, data_dir), f"{landing.folder}/replay", step)
     log = ProgressLog(landing, replay, interval)
+    landing.progress_observers.append(log.record)
     landing.play(replay)
     return log.table.read()

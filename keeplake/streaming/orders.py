@@ -123,20 +123,26 @@ class EnrichedOrders(StreamJob):
 
 
 @job
-def stream_upsert_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_upsert_orders(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Keep a current orders table, started from the lake, in step with the stream."""
     stream = CurrentOrders(spark, output, lake=tables.lake_orders(spark, data_dir))
     return stream.catch_up(StoredLog.in_folder(data_dir))
 
 
 @job
-def stream_drop_resends(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Land each version of an order once, although the connector sends messages again."""
     return DistinctVersions(spark, output).catch_up(StoredLog.in_folder(data_dir))
 
 
 @job
-def stream_enrich_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_enrich_orders(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Add the customer's name, level and test group to each order message as it streams in."""
     stream = EnrichedOrders(spark, output, customers=tables.shop_customers(spark, data_dir))
     return stream.catch_up(StoredLog.in_folder(data_dir))

@@ -86,7 +86,9 @@ def stream_retention_full(
 
 
 @job
-def stream_risk_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_risk_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Replay the log day by day through the main job, and return every day's analysis."""
     stream = RetentionStream(spark, output, now=next_midnight)
     stream.play(Replay(tables.change_log(spark, data_dir), f"{stream.folder}/replay", DAY))

@@ -7,7 +7,8 @@ WITH breaks AS (
     WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
 ),
 sessions AS (
-    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY customer_id ORDER BY created_at) AS session
+    SELECT *,
+           count(*) FILTER (after_break) OVER (PARTITION BY customer_id ORDER BY created_at) AS session
     FROM breaks
 )
 SELECT customer_id, min(created_at) AS first_order_time, max(created_at) AS last_order_time,

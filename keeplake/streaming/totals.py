@@ -97,7 +97,9 @@ class HourlyProductOrders(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         orders = schema(_PLACED_ORDER, hour=LONG)
-        hours = schema(hour=LONG, product=TEXT, order_count=LONG, total_cost=DOUBLE, max_cost=DOUBLE)
+        hours = schema(
+            hour=LONG, product=TEXT, order_count=LONG, total_cost=DOUBLE, max_cost=DOUBLE
+        )
         self.orders = KeyedTable(
             spark, f"{self.folder}/orders", orders, ["order_id"], LOG_ORDER, winner=first_by
         )
@@ -105,7 +107,8 @@ class HourlyProductOrders(StreamJob):
 
     def transform(self, source: ChangeSource) -> DataFrame:
         orders = versions(source.decoded(self.spark, [ORDERS]), ORDERS)
-        return orders.withColumn("hour", period_number("created_at", HOUR)).select(self.orders.columns)
+        hour = period_number("created_at", HOUR)
+        return orders.withColumn("hour", hour).select(self.orders.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.merge(batch, batch_id)

@@ -76,7 +76,8 @@ class Sightings:
         return tallies.groupBy(self.tally_keys).agg(*sums, *_span())
 
     def _tallies(self, sightings: DataFrame, sign: int) -> DataFrame:
-        before = Window.partitionBy(self.order).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+        by_slot = Window.partitionBy(self.order).orderBy("slot")
+        before = by_slot.rowsBetween(Window.unboundedPreceding, -1)
         cancelled_slot = F.when(F.col("cancelled"), F.col("slot"))
         return sightings.withColumns(
             {
@@ -126,8 +127,8 @@ class SlidingCancelRate(StreamJob):
             .agg(orders.alias("order_count"), cancelled.alias("cancelled_orders"))
         )
         sums = [F.sum(name).alias(name) for name in ("order_count", "cancelled_orders")]
-        corrected = self.windows.read(before=batch_id).union(corrections).groupBy("start").agg(*sums)
-        self.windows.publish(corrected, batch_id)
+        lines = self.windows.read(before=batch_id).union(corrections)
+        self.windows.publish(lines.groupBy("start").agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(
@@ -149,7 +150,11 @@ class OrderSessions(StreamJob):
     name = "order_sessions"
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, *, gap: timedelta = STREAM_RULES.span_limit
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        *,
+        gap: timedelta = STREAM_RULES.span_limit,
     ):
         super().__init__(spark, folder)
         self.gap = gap
@@ -173,7 +178,8 @@ class OrderSessions(StreamJob):
         customers = KeySet(self.sightings.table.merged_by(batch_id).select("customer_id"))
         earlier = self.tallies.read(customers, before=batch_id)
         self.tallies.merge(self.sightings.summed(earlier.unionByName(corrections)), batch_id)
-        self.sessions.replace(customers, self._sessions_of(self.tallies.merged_by(batch_id)), batch_id)
+        sessions = self._sessions_of(self.tallies.merged_by(batch_id))
+        self.sessions.replace(customers, sessions, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -65,7 +65,8 @@ def envelope(row: Mapping) -> bytes:
             return (value - EPOCH.date()).days
         return _NON_FINITE.get(str(value), value) if isinstance(value, float) else value
 
-    fields = [{"type": "int64" if name.endswith("_id") else "string", "field": name} for name in row]
+    kinds = {name: "int64" if name.endswith("_id") else "string" for name in row}
+    fields = [{"type": kind, "field": name} for name, kind in kinds.items()]
     payload = {name: on_the_wire(value) for name, value in row.items()}
     return json.dumps({"schema": {"fields": fields}, "payload": payload}).encode()
 
@@ -143,7 +144,9 @@ class _Shop:
             shipping_address=pick((street, street, f" {street} ", f"\t{street}", " ", None)),
         )
 
-    def _order(self, order_id: int, customer_id: int, placed: datetime, product: str | None) -> dict:
+    def _order(
+        self, order_id: int, customer_id: int, placed: datetime, product: str | None
+    ) -> dict:
         pick = self.rng.choice
         card = f"{CARD_PREFIX}{(customer_id + self._chance(0.1)) % 10_000:04}"
         return order(
@@ -187,7 +190,8 @@ class _Shop:
             self.lake[entity] += [landed | {"processed_at": moment}] * self.rng.choice((1, 1, 1, 2))
             return
         partition = row[entity.key] % 3 if self._chance(0.95) else self.rng.randrange(3)
-        self._offsets[entity, partition] += 1 if self._chance(0.95) else self.rng.choice((2, 70_000))
+        step = 1 if self._chance(0.95) else self.rng.choice((2, 70_000))
+        self._offsets[entity, partition] += step
         line = message(entity, self._offsets[entity, partition], moment, row, deleted)
         line["msg_partition"] = partition
         line["msg_timestamp"] = min(moment, LOG_END - SECOND)
@@ -199,7 +203,8 @@ class _Shop:
 
     def _damaged(self, row: dict) -> bytes:
         whole, victim = envelope(row), self.rng.choice(list(row))
-        odd_fields = [{"field": 1, "type": "int64"}, "field", None, *[{"field": "f", "type": "t"}] * 2]
+        listed_twice = [{"field": "f", "type": "t"}] * 2
+        odd_fields = [{"field": 1, "type": "int64"}, "field", None, *listed_twice]
         return self.rng.choice(
             (
                 b"",

@@ -7,6 +7,7 @@ from keeplake.cli import build_parser, main
 from keeplake.functions.risk import RiskRules
 from keeplake.functions.times import DAY, HOUR, SECOND
 from keeplake.jobs import all_jobs
+from keeplake.plans.lake.quality import quality_report
 from keeplake.plans.retention.from_source import batch_retention, retention_with_settings
 from keeplake.streaming.catalog import STREAMS
 from keeplake.streaming.landing import Landing
@@ -47,7 +48,8 @@ def test_a_duration_needs_a_unit(capsys):
 
 
 def test_now_is_a_setting_and_by_default_the_clock(run_job, shop):
-    assert_as_stated(run_job("batch_retention", "--now", "2025-03-01T01:00+01"), batch_retention, shop)
+    flags = run_job("batch_retention", "--now", "2025-03-01T01:00+01")
+    assert_as_stated(flags, batch_retention, shop)
     assert run_job("batch_retention").isEmpty()
 
 
@@ -82,6 +84,10 @@ def test_made_up_shoppers_trigger_the_campaign_end_to_end(spark, tmp_path, outpu
     assert any(row["trigger_retention_campaign"] for row in scores)
     assert spark.read.parquet(f"{output}/progress").count() == 1
 
+    # What the stream has landed is a data folder for the lake jobs.
+    report = records(quality_report(spark, output))
+    assert all(rule["violations"] == 0 and rule["rows_checked"] >= 80 for rule in report)
+
 
 def test_a_signal_stops_a_stream_after_its_current_batch(spark, tiny_shop, output, monkeypatch):
     write_batch = Landing.write_batch
@@ -91,9 +97,22 @@ def test_a_signal_stops_a_stream_after_its_current_batch(spark, tiny_shop, outpu
         write_batch(landing, batch, batch_id)
 
     monkeypatch.setattr(Landing, "write_batch", interrupted)
-    main(["stream", "landing", "--log", f"{tiny_shop}/change_log.parquet", "--output", output])
+    paths = ["--output", output, "--checkpoint", f"{output}-progress"]
+    main(["stream", "landing", "--log", f"{tiny_shop}/change_log.parquet", *paths])
     assert not spark.streams.active
-    assert os.path.exists(f"{output}/checkpoint/commits/0")
+    assert os.path.exists(f"{output}-progress/commits/0")
+
+
+def test_a_job_that_needs_raw_messages_refuses_a_replay(spark, tiny_shop, output):
+    log = f"{tiny_shop}/change_log.parquet"
+    with pytest.raises(ValueError, match="no raw messages"):
+        main(["stream", "topic_counts", "--replay", log, "--output", output])
+
+
+def test_sql_shows_the_source_tables_without_card_numbers(spark, tiny_shop, capsys):
+    main(["sql", "SELECT * FROM orders JOIN customers USING (customer_id)", "--data", tiny_shop])
+    shown = capsys.readouterr().out
+    assert "membership_level" in shown and "description" in shown and "card_number" not in shown
 
 
 def test_the_csv_check_takes_a_number_of_ids(spark, output):

@@ -90,10 +90,13 @@ def test_values(spark, header):
     assert dict(zip(BODIES, filled)) == BODIES
 
 
-@pytest.mark.parametrize("header", [key_header(ORDERS), HEADERS["other schema"]], ids=["known", "other"])
+@pytest.mark.parametrize(
+    "header", [key_header(ORDERS), HEADERS["other schema"]], ids=["known schema", "other schema"]
+)
 def test_keys(spark, header):
     decoded = decode(messages(spark, "msg_key", [header + body for body in KEYS]))
-    assert dict(zip(KEYS, (row["key_id"] for row in records(decoded.orderBy("msg_offset"))))) == KEYS
+    found = [row["key_id"] for row in records(decoded.orderBy("msg_offset"))]
+    assert dict(zip(KEYS, found)) == KEYS
 
 
 def test_birthdays_are_days_since_1970(spark):
@@ -116,7 +119,8 @@ def test_schemas_are_found_wherever_they_stand_in_valid_messages(spark):
         "{" + described("cut_off") + '},"payload":{',
         "{" + described("broken_head") + '}},"payload":{}}',
     ]
-    found = {row["field_name"] for row in records(schema_drift(messages(spark, "msg_value", texts)))}
+    drift = schema_drift(messages(spark, "msg_value", texts))
+    found = {row["field_name"] for row in records(drift)}
     assert found == {"usual", "last", "behind_the_payload", "nested_payload", "no_payload"}
 
 

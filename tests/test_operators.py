@@ -101,7 +101,8 @@ def test_an_as_of_join_takes_the_last_state_so_far(skewed):
     joined = records(as_of_join(probes, states, ["key"], "time"))
     assert len(joined) == ROWS
     for row in joined:
-        so_far = [s[1:] for s in known if s[0] == row["key"] and row["time"] and s[1] <= row["time"]]
+        own = [(time, value) for key, time, value in known if key == row["key"]]
+        so_far = [state for state in own if row["time"] and state[0] <= row["time"]]
         assert row["value"] == max(so_far, default=(None, None))[1]
 
 

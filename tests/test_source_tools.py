@@ -31,7 +31,8 @@ def test_csv_keeps_every_text_as_it_is(spark, output):
 def test_the_csv_export_replaces_an_earlier_one_and_loses_nothing(spark, awkward_shop, output):
     check_range(spark, f"{output}/csv_export")
     back = csv_export_check(spark, awkward_shop, output=output)
-    typed = [back[f"_c{n}"].cast(field.dataType).alias(field.name) for n, field in enumerate(ORDERS.schema)]
+    fields = dict(zip(back.columns, ORDERS.schema))
+    typed = [back[name].cast(field.dataType).alias(field.name) for name, field in fields.items()]
     assert_same_rows(back.select(typed), tables.shop_orders(spark, awkward_shop).replace("", None))
 
 

@@ -48,7 +48,9 @@ def test_the_kafka_backlog_is_the_distance_to_the_latest_offsets():
     assert KafkaSource("broker.invalid:9092").backlog(progress) == 11
 
 
-def test_an_extract_reads_key_ranges_and_never_asks_for_cards(spark, tiny_shop, output, monkeypatch):
+def test_an_extract_reads_key_ranges_and_never_asks_for_cards(
+    spark, tiny_shop, output, monkeypatch
+):
     database, queries = spark.newSession(), []
     for entity in ENTITIES:
         stored = database.read.parquet(tables.table_path(tiny_shop, f"shop_{entity.name}"))

@@ -12,7 +12,7 @@ from keeplake.plans.cdc.customers import customers_merge
 from keeplake.plans.lake.erasure import lake_customer_erasure
 from keeplake.plans.lake.quality import lake_orders_validation
 from keeplake.plans.lake.upkeep import lake_backfill_days, lake_compaction, lake_schema_evolution
-from keeplake.plans.retention.from_lake import lake_retention_simple
+from keeplake.plans.retention.from_lake import LINEAGE, lake_retention_simple
 from keeplake.plans.retention.from_source import campaign_audience
 from keeplake.plans.retention.replay import retention_hourly_backfill
 from keeplake.plans.source.catalog import list_tables, source_tables_load
@@ -59,7 +59,7 @@ def test_the_risk_table_keeps_each_batch_with_its_time(spark, shop, output, repo
     assert len(reported(reports.records, "row")) == 10
 
     lake_retention_simple(spark, shop, batch_id=1, output=output)
-    lineage = spark.read.parquet(f"{output}/risk").groupBy("processed_batch_id", "analysis_timestamp")
+    lineage = spark.read.parquet(f"{output}/risk").groupBy(*LINEAGE)
     first, second = records(lineage.count().orderBy("processed_batch_id"))
     assert first["count"] == second["count"] == rows
     assert started <= first["analysis_timestamp"] < second["analysis_timestamp"]

@@ -57,7 +57,7 @@ def test_a_table_is_written_only_when_a_batch_has_messages_for_it(spark, after,
     assert not data_files(output)
 
     assert after(landing, [purchase(1, 1)], "order_id") == [(1,)]
-    assert not data_files(f"{output}/customers")
+    assert not data_files(landing.tables[CUSTOMERS].folder.path)
 
 
 def test_landing_reports_counts_and_a_few_rows(spark, after, reports):
@@ -104,7 +104,8 @@ def test_the_main_job_analyses_a_moving_lookback_after_each_batch(spark, after,
     stream, columns = RetentionStream(spark, now=NOON), ("customer_id", "total_orders")
     assert after(stream, [purchase(1, 1)], *columns) == []
     assert after(stream, [signup(1), purchase(2, 1, NOON - DAY)], *columns) == [(1, 2)]
-    assert {"recent_customers": 1, "recent_orders": 2, "result_rows": 1} in reported(reports.records)
+    counts = {"recent_customers": 1, "recent_orders": 2, "result_rows": 1}
+    assert counts in reported(reports.records)
 
     stream.now += HOUR
     assert after(stream, [], *columns) == [(1, 2)]
