@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from keeplake.functions.times import utc_now
 from keeplake.jobs import all_jobs
-from keeplake.options import add_options, chosen_settings, duration
+from keeplake.options import add_options, as_typed, chosen_settings, duration
 from keeplake.plans.source.csv_check import check_range
 from keeplake.plans.source.sample_data import append_made_up_messages
 from keeplake.reporting import logger
@@ -165,7 +165,10 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
         )
         parser.add_argument("--files-per-batch", type=int, help="the batch size of a followed log")
         parser.add_argument(
-            "--interval", type=duration, default=DEFAULT_INTERVAL, help="default: %(default)s"
+            "--interval",
+            type=duration,
+            default=DEFAULT_INTERVAL,
+            help=f"the time between batches; default: {as_typed(DEFAULT_INTERVAL)}",
         )
         parser.add_argument("--once", action="store_true", help="process what is there, then end")
         parser.add_argument("--rows", type=int, default=10, help="result rows to show at the end")

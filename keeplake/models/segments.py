@@ -28,6 +28,8 @@ def behaviour(orders: DataFrame) -> DataFrame:
 
 def fit_segments(buyers: DataFrame, segments: int, seed: int = 0) -> PipelineModel:
     """The scaling and the k-means centres for rows of ``behaviour``."""
+    if buyers.isEmpty():
+        raise ValueError("there are no buyers to group")
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     centres = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
     return Pipeline(stages=[scaling, centres]).fit(_with_point(buyers))

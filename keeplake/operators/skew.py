@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,25 +60,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def find_hot_keys(
-    rows: DataFrame,
-    keys: str | Sequence[str],
-    derive: Callable[[DataFrame], DataFrame] | None = None,
-) -> HotKeys:
-    """Estimate from a sample which keys are hot. This steers the layout, never the result.
-
-    Where the keys are costly to compute, pass the raw rows and a row-wise ``derive`` that computes
-    them; it is then applied to the sample alone.
-    """
+def find_hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
+    """Estimate from a sample which keys are hot. This steers the layout, never the result."""
     keys = _names(keys)
     if is_small(rows):
         return HotKeys(keys)
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / hot_rows)
-    sample = rows.sample(fraction=fraction, seed=0)
     frequent = (
-        (derive(sample) if derive else sample)
+        rows.sample(fraction=fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("fingerprint"))
         .agg((F.count("*") / fraction).alias("estimate"))
         .where(F.col("estimate") >= hot_rows)

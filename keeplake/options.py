@@ -42,6 +42,16 @@ _PARSERS = {
 }
 
 
+def as_typed(value: object) -> str:
+    """A setting as one would type it on the command line."""
+    if isinstance(value, tuple):
+        return ",".join(map(as_typed, value))
+    if isinstance(value, timedelta):
+        unit = next((name for name in reversed(_UNITS) if not value % _UNITS[name]), "s")
+        return f"{value / _UNITS[unit]:g}{unit}"
+    return value.isoformat() if isinstance(value, date) else str(value)
+
+
 def add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """One option per keyword-only argument, and per field of an argument that is a dataclass."""
     for name, parameter in _keyword_arguments(function).items():
@@ -78,9 +88,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     elif name == "now":
         parser.add_argument(flag, type=moment, help="default: the clock")
     else:
-        parser.add_argument(
-            flag, type=_parser_for(kind), default=default, help="default: %(default)s"
-        )
+        meaning = None if default is None else f"default: {as_typed(default)}"
+        parser.add_argument(flag, type=_parser_for(kind), default=default, help=meaning)
 
 
 def _parser_for(kind: type) -> Callable[[str], object]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from keeplake.jobs import job
 from keeplake.operators.changes import DELETED, POSITION, changes_in, versions_in
 from keeplake.operators.latest import last_by, latest_rows
 from keeplake.operators.ordered import as_of_join, following, previous, scan, sum_before
-from keeplake.operators.skew import HotKeys, find_hot_keys
+from keeplake.operators.skew import find_hot_keys
 from keeplake.schemas import CUSTOMERS, LOG_ORDER, MEMBERSHIP_LEVELS, TEXT, Entity, schema
 from keeplake.sinks.plain import replace_table
 from keeplake.sinks.snapshots import SnapshotTable
@@ -39,12 +37,12 @@ def merge_changes(target: DataFrame, changes: DataFrame, entity: Entity) -> Data
     )
 
 
-def validity_periods(messages: DataFrame) -> DataFrame:
+def validity_periods(customer_changes: DataFrame) -> DataFrame:
     """One row per state that a customer went through, valid until their next real change."""
-    hot = _hot_customers(messages)
+    changes = materialize(customer_changes)
+    hot = find_hot_keys(changes, "customer_id")
     state = F.struct(DELETED, *CUSTOMERS.attributes)
     is_version = ~F.col(DELETED)
-    changes = hot.rereadable(changes_in(messages, CUSTOMERS))
     real_changes = hot.rereadable(
         scan(changes, ["customer_id"], LOG_ORDER, {"before": previous(state)}, hot)
         .where(~state.eqNullSafe(F.col("before")))
@@ -68,14 +66,13 @@ def validity_periods(messages: DataFrame) -> DataFrame:
     )
 
 
-def level_moves(messages: DataFrame) -> DataFrame:
+def level_moves(customer_versions: DataFrame) -> DataFrame:
     """Count the changes of membership level between neighbouring versions, per day and pair."""
-    hot = _hot_customers(messages)
-    levels = versions_in(messages, CUSTOMERS).select(*POSITION, "customer_id", "membership_level")
+    levels = materialize(customer_versions.select(*POSITION, "customer_id", "membership_level"))
     # The struct tells a previous null level from no previous version.
     folds = {"before": previous(F.struct("membership_level"))}
     moves = (
-        scan(hot.rereadable(levels), ["customer_id"], LOG_ORDER, folds, hot)
+        scan(levels, ["customer_id"], LOG_ORDER, folds)
         .where(F.col("before") != F.struct("membership_level"))
         .select(
             "customer_id",
@@ -121,10 +118,6 @@ def with_known_level(
     ).drop(*LOG_ORDER)
 
 
-def _hot_customers(messages: DataFrame) -> HotKeys:
-    return find_hot_keys(messages, "customer_id", partial(changes_in, entity=CUSTOMERS))
-
-
 @job
 def customers_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the log into a table with one row per customer, started from the lake if new."""
@@ -140,14 +133,14 @@ def customers_merge(spark: SparkSession, data_dir: str, *, output: str | None =
 @job
 def customer_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write a history table in which each state of a customer has a period of validity."""
-    history = validity_periods(tables.change_log(spark, data_dir))
+    history = validity_periods(changes_in(tables.change_log(spark, data_dir), CUSTOMERS))
     return replace_table(history, f"{output_folder(spark, output)}/customer_history")
 
 
 @job
 def membership_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count upgrades and downgrades between membership levels per day."""
-    return level_moves(tables.change_log(spark, data_dir))
+    return level_moves(versions_in(tables.change_log(spark, data_dir), CUSTOMERS))
 
 
 @job

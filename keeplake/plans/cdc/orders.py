@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,20 +9,20 @@ from keeplake.functions.risk import is_cancelled
 from keeplake.functions.times import elapsed
 from keeplake.functions.values import differing_fields, first_label, holds
 from keeplake.jobs import job
-from keeplake.operators.changes import DELETED, changes_in, versions_in
+from keeplake.operators.changes import DELETED, POSITION, changes_in, decode, is_about, versions_in
 from keeplake.operators.latest import first_by, last_by
 from keeplake.operators.ordered import previous, scan
-from keeplake.operators.skew import find_hot_keys, lookup_join
+from keeplake.operators.skew import lookup_join
 from keeplake.schemas import CUSTOMERS, LOG_ORDER, ORDERS
+from keeplake.sinks.workspace import materialize
 from keeplake.sources import tables
 
 
-def audit_trail(messages: DataFrame) -> DataFrame:
+def audit_trail(order_changes: DataFrame) -> DataFrame:
     """Label each order change as first, update, repeat or delete, and name the changed fields."""
-    order_changes = partial(changes_in, entity=ORDERS)
-    hot = find_hot_keys(messages, "order_id", order_changes)
+    changes = materialize(order_changes.drop("msg_timestamp"))
     folds = {"before": previous(F.struct(DELETED, *ORDERS.attributes))}
-    compared = scan(hot.rereadable(order_changes(messages)), ["order_id"], LOG_ORDER, folds, hot)
+    compared = scan(changes, ["order_id"], LOG_ORDER, folds)
     changed = differing_fields("before", F.struct(*ORDERS.attributes), ORDERS.attributes)
     kind = first_label(
         {
@@ -65,15 +63,16 @@ def first_cancellations(order_versions: DataFrame) -> DataFrame:
     )
 
 
-def early_orders(messages: DataFrame, lake_customers: DataFrame) -> DataFrame:
+def early_orders(decoded: DataFrame, lake_customers: DataFrame) -> DataFrame:
     """Orders whose first message came before any of their customer, who is not in the lake."""
-    order_versions = partial(versions_in, entity=ORDERS)
-    arrivals = order_versions(messages).select(
-        *LOG_ORDER, "order_id", "customer_id", F.col("msg_timestamp").alias("order_arrived_at")
+    arrivals = materialize(decoded.select("topic", *POSITION, "order_id", "customer_id"))
+    orders = materialize(
+        first_by(arrivals.dropna(subset="order_id").drop("topic"), ["order_id"], LOG_ORDER)
+        .select("order_id", "customer_id", F.col("msg_timestamp").alias("order_arrived_at"))
+        .dropna()
     )
-    orders = first_by(arrivals, ["order_id"], LOG_ORDER).drop(*LOG_ORDER).dropna()
     customers = (
-        versions_in(messages, CUSTOMERS)
+        arrivals.where(is_about(CUSTOMERS))
         .select("customer_id", "msg_timestamp")
         .unionByName(lake_customers.select("customer_id"), allowMissingColumns=True)
         .groupBy("customer_id")
@@ -82,10 +81,9 @@ def early_orders(messages: DataFrame, lake_customers: DataFrame) -> DataFrame:
             F.bool_or(F.col("msg_timestamp").isNull()).alias("in_lake"),
         )
     )
-    hot = find_hot_keys(messages, "customer_id", order_versions)
     was_visible = F.col("in_lake") | (F.col("customer_arrived_at") <= F.col("order_arrived_at"))
     return (
-        lookup_join(orders, customers, "customer_id", "left", hot)
+        lookup_join(orders, customers, "customer_id", "left")
         .where(~holds(was_visible))
         .select("order_id", "customer_id", "order_arrived_at", "customer_arrived_at")
         .withColumn("wait_seconds", elapsed("order_arrived_at", "customer_arrived_at"))
@@ -131,7 +129,7 @@ def disagreements(source: DataFrame, captured: DataFrame) -> DataFrame:
 @job
 def cdc_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the audit trail of orders that the flat messages lack."""
-    return audit_trail(tables.change_log(spark, data_dir))
+    return audit_trail(changes_in(tables.change_log(spark, data_dir), ORDERS))
 
 
 @job
@@ -143,7 +141,8 @@ def cancellation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def orders_before_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders that the analysis could not see until their customer arrived."""
-    return early_orders(tables.change_log(spark, data_dir), tables.lake_customers(spark, data_dir))
+    decoded = decode(tables.change_log(spark, data_dir))
+    return early_orders(decoded, tables.lake_customers(spark, data_dir))
 
 
 @job

@@ -6,7 +6,8 @@ WITH compared AS (
                if(product IS DISTINCT FROM lag(product) OVER w, 'product', NULL),
                if(cost IS DISTINCT FROM lag(cost) OVER w, 'cost', NULL),
                if(description IS DISTINCT FROM lag(description) OVER w, 'description', NULL),
-               if(created_at IS DISTINCT FROM lag(created_at) OVER w, 'created_at', NULL)) AS changed
+               if(created_at IS DISTINCT FROM lag(created_at) OVER w, 'created_at', NULL)
+           ) AS changed
     FROM order_changes
     WINDOW w AS (PARTITION BY order_id ORDER BY log_rank)
 )

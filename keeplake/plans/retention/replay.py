@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
 from keeplake.functions.times import HOUR, period_number, period_start
-from keeplake.functions.values import flag
+from keeplake.functions.values import flag, or_zero
 from keeplake.jobs import job
 from keeplake.operators.first_day import on_first_day, with_registration
-from keeplake.operators.ordered import min_before, previous, scan, sum_before
+from keeplake.operators.ordered import min_before, scan, sum_before
 from keeplake.operators.skew import find_hot_keys
 from keeplake.sinks.daily import DailyTable
-from keeplake.sinks.workspace import output_folder
+from keeplake.sinks.workspace import materialize, output_folder
 from keeplake.sources import tables
 from keeplake.timeline import LOG_END
 
@@ -75,22 +75,26 @@ def backtest(customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_
     """Test the rules at each distinct order time of a customer's first day."""
     hot = find_hot_keys(orders, "customer_id")
     cancelled = flag(rules.cancelled()).alias("cancelled")
-    marked = orders.select("customer_id", "order_id", "product", "created_at", cancelled)
-    first_day = with_registration(marked, customers, hot).where(on_first_day())
-    bought = scan(
-        hot.rereadable(first_day),
-        ["customer_id", "product"],
-        ["created_at", "order_id"],
-        {"bought_before": previous("order_id")},
-        hot,
+    marked = orders.select("customer_id", "product", "created_at", cancelled)
+    first_day = materialize(
+        with_registration(marked, customers, hot)
+        .where(on_first_day())
+        .select("customer_id", "product", F.col("created_at").alias("last_order_time"), "cancelled")
+    )
+    placed = first_day.withColumns(
+        {"total_orders": F.lit(1), "cancelled_orders": F.col("cancelled")}
     )
-    is_new_product = F.col("product").isNotNull() & F.col("bought_before").isNull()
-    steps = bought.groupBy("customer_id", F.col("created_at").alias("last_order_time")).agg(
-        F.count("*").alias("total_orders"),
-        F.sum("cancelled").alias("cancelled_orders"),
-        F.count_if(is_new_product).alias("unique_products"),
+    first_purchases = (
+        first_day.dropna(subset="product")
+        .groupBy("customer_id", "product")
+        .agg(F.min("last_order_time").alias("last_order_time"), F.lit(1).alias("unique_products"))
     )
     counts = ("total_orders", "cancelled_orders", "unique_products")
+    steps = (
+        placed.unionByName(first_purchases, allowMissingColumns=True)
+        .groupBy("customer_id", "last_order_time")
+        .agg(*(F.sum(or_zero(name)).alias(name) for name in counts))
+    )
     folds = {f"earlier_{name}": sum_before(name) for name in counts}
     folds["earliest"] = min_before("last_order_time")
     checks = (

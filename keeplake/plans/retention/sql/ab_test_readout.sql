@@ -13,5 +13,6 @@ SELECT * EXCLUDE (p),
        treatment_returned / nullif(treatment_size, 0)
            - control_returned / nullif(control_size, 0) AS lift,
        lift / nullif(sqrt(p * (1 - p)
-                          * (1 / nullif(control_size, 0) + 1 / nullif(treatment_size, 0))), 0) AS z_score
+                          * (1 / nullif(control_size, 0) + 1 / nullif(treatment_size, 0))), 0)
+           AS z_score
 FROM arms

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from keeplake.jobs import job
 from keeplake.reporting import report
 from keeplake.schemas import CUSTOMERS, ORDERS
+from keeplake.session import default_settings
+from keeplake.sinks.plain import PARQUET_DEFAULTS
 from keeplake.sinks.workspace import output_folder
 from keeplake.sources import tables
 
@@ -22,7 +24,8 @@ def load_tables(
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for name, rows in frames.items():
         writer = rows.write.format("parquet").mode("overwrite").option("path", f"{folder}/{name}")
-        writer.saveAsTable(f"{database}.{name}")
+        with default_settings(spark, PARQUET_DEFAULTS):
+            writer.saveAsTable(f"{database}.{name}")
     report(f"database {database}", tables=list_tables(spark, database))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +12,25 @@ logger = logging.getLogger("keeplake")
 
 def report(subject: str, **figures: object) -> None:
     """Log one line of named figures; handlers also find them in ``record.figures``."""
-    text = " ".join(f"{name}={value}" for name, value in figures.items())
-    logger.info("%s: %s", subject, text, extra={"figures": figures})
+    logger.info("%s: %s", subject, _as_line(figures), extra={"figures": figures})
 
 
 def preview(subject: str, rows: DataFrame, limit: int) -> None:
     """Log up to ``limit`` rows, uncut. Nothing is read when nobody listens."""
     if logger.isEnabledFor(logging.INFO):
         for row in rows.take(limit):
-            logger.info("%s: %s", subject, row, extra={"row": row})
+            logger.info("%s: %s", subject, _as_line(row.asDict()), extra={"row": row})
 
 
 def report_counts(subject: str, **frames: DataFrame) -> None:
     """Log the number of rows of each frame. Nothing is counted when nobody listens."""
     if logger.isEnabledFor(logging.INFO):
         report(subject, **{name: rows.count() for name, rows in frames.items()})
+
+
+def _as_line(values: Mapping[str, object]) -> str:
+    """Texts are quoted, so that a line break in the data cannot break the log."""
+    return " ".join(
+        f"{name}={value!r}" if isinstance(value, str) else f"{name}={value}"
+        for name, value in values.items()
+    )

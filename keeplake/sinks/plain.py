@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from keeplake.session import default_settings
 
 # Unlike Spark's legacy encoding this one has min/max statistics, so time filters skip row groups.
-_WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,7 +27,7 @@ def write_parquet(
     mode: str = "overwrite",
     **options: str,
 ) -> None:
-    with default_settings(rows.sparkSession, _WRITE_DEFAULTS):
+    with default_settings(rows.sparkSession, PARQUET_DEFAULTS):
         rows.write.options(**options).parquet(path, mode, partition_by)
 
 

@@ -24,6 +24,9 @@ _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "
 # A batch of a stored log gives each core of the cluster about this much to read.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
+# By default Spark would silently skip a file that arrives with a week-old modification time.
+_ANY_FILE_AGE = "36500d"
+
 
 class ChangeSource(ABC):
     """Anything that a streaming job can read change messages from."""
@@ -88,7 +91,7 @@ class StoredLog(ChangeSource):
 
     def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         location = Folder(spark, self.path)
-        reader = spark.readStream.schema(MESSAGES)
+        reader = spark.readStream.schema(MESSAGES).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from keeplake.reporting import report
 from keeplake.session import default_settings
+from keeplake.sinks.files import Folder
 from keeplake.sinks.plain import no_rows
 from keeplake.sinks.workspace import output_folder, scratch_scope
 from keeplake.sources.replay import Replay
@@ -63,6 +64,10 @@ class StreamJob(ABC):
 
     def start(self, source: ChangeSource, interval: timedelta | None = None) -> StreamingQuery:
         """Start the query: every ``interval``, or without one until all present input is done."""
+        started = Folder(self.spark, f"{self.folder}/_started")
+        if started.exists() and not Folder(self.spark, self.checkpoint).exists():
+            # Batch ids would start over, and new batches would replace stored ones.
+            raise ValueError(f"the tables in {self.folder} do not belong to {self.checkpoint}")
         trigger = (
             {"availableNow": True}
             if interval is None
@@ -78,6 +83,7 @@ class StreamJob(ABC):
         )
         with default_settings(self.spark, _STATE_DEFAULTS):
             query = writer.start()
+        started.create()
         report(f"{self.name} started", id=query.id)
         return query
 

@@ -66,13 +66,16 @@ class SignupJoin(StreamJob):
             .select("order_id", "customer_id", "created_at", slot)
         )
 
+    def orders_that_matter(self, orders: DataFrame) -> DataFrame:
+        return orders
+
     def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store both sides of a batch, and return the pairs that it completes."""
         with cached(batch):
             signups = batch.where(F.col("order_id").isNull())
             self.signups.add(signups.withColumnRenamed("created_at", "registration_time"), batch_id)
-            orders = batch.dropna(subset="order_id")
-            self.orders.add(orders.withColumnRenamed("created_at", "order_time"), batch_id)
+            orders = batch.dropna(subset="order_id").withColumnRenamed("created_at", "order_time")
+            self.orders.add(self.orders_that_matter(orders), batch_id)
         signups, orders = self.signups.merged_by(batch_id), self.orders.merged_by(batch_id)
         if self.orders.is_blank(before=batch_id):
             return self._pairs(signups, orders)
@@ -124,6 +127,12 @@ class IdleSignups(SignupJoin):
         super().__init__(spark, folder, patience)
         self.idle = KeyedTable(spark, f"{self.folder}/idle", SIGNUPS, SIGNUPS.fieldNames())
 
+    def orders_that_matter(self, orders: DataFrame) -> DataFrame:
+        """A sign-up is followed by any order exactly if by the first or last one of some slot."""
+        timed = F.struct("order_time", "order_id")
+        ends = orders.groupBy(*_CELL).agg(F.array(F.min(timed), F.max(timed)).alias("ends"))
+        return ends.select(*_CELL, F.inline("ends"))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         verdicts = (
             self.new_pairs(batch, batch_id)

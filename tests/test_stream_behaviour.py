@@ -83,6 +83,14 @@ def test_a_restarted_job_may_land_more_columns(spark, after, output):
     assert found == [(NOON, None), (None, NOON.date())]
 
 
+def test_a_new_checkpoint_may_not_write_over_existing_tables(spark, after, output):
+    after(Landing(spark, output), [purchase(1, 1)], "order_id")
+    forgetful = Landing(spark, output)
+    forgetful.checkpoint += "-new"
+    with pytest.raises(ValueError, match="do not belong"):
+        after(forgetful, [purchase(2, 1)], "order_id")
+
+
 def test_a_followed_log_is_processed_until_the_job_is_told_to_stop(spark, log):
     landing, stop, batches = Landing(spark), threading.Event(), threading.Semaphore(0)
     landing.progress_observers.append(lambda _: batches.release())
