@@ -80,15 +80,24 @@ def product_offers(bought: DataFrame, offers: int) -> DataFrame:
 
     # A chart's best unowned products lie within its first (owned + offered) places.
     places = F.explode(F.sequence(F.lit(0), F.col("own") + offers - 1)).alias("place")
-    wanted = members.select(
-        "customer_id", "own", rows_of({"chart": F.struct("taste")}, {"chart": everyone})
-    ).select("customer_id", "chart", places)
+    lengths = charts.groupBy(F.col("chart.taste").alias("taste")).agg(F.count("*").alias("length"))
+    runs_short = F.col("length") < F.col("own") + offers
+    wanted = (
+        lookup_join(members, materialize(lengths), "taste")
+        .select("*", rows_of({"chart": F.struct("taste")}, {"chart": F.when(runs_short, everyone)}))
+        .dropna(subset="chart")
+        .select("customer_id", "chart", places)
+    )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
     return (
         lookup_join(wanted, charts, ["chart", "place"])
+        .select("customer_id", "product", "score")
+        .unionByName(bought, allowMissingColumns=True)
+        # A customer has at most three rows per product, and one shuffle serves both steps.
+        .repartition("customer_id")
         .groupBy("customer_id", "product")
-        .agg(F.max("score").alias("score"))
-        .join(bought, ["customer_id", "product"], "anti")
+        .agg(F.max("score").alias("score"), F.max("times").alias("times"))
+        .where(F.col("times").isNull())
         .withColumn("offer_rank", F.row_number().over(best_first))
         .select("customer_id", "offer_rank", "product", "score")
         .where(F.col("offer_rank") <= offers)

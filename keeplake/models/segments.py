@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from keeplake.functions.risk import amount_paid, cancelled_share
 from keeplake.jobs import job
 from keeplake.models.learning import as_vector
-from keeplake.operators.figures import order_figures
+from keeplake.operators.figures import mark_cancelled, order_figures
 from keeplake.sinks.workspace import materialize, output_folder
 from keeplake.sources import tables
 
 
 def behaviour(orders: DataFrame) -> DataFrame:
-    return order_figures(orders, also=[F.sum(amount_paid()).alias("spent")]).select(
+    return order_figures(mark_cancelled(orders), also=[F.sum(amount_paid()).alias("spent")]).select(
         "customer_id",
         "total_orders",
         "unique_products",

@@ -27,20 +27,23 @@ def created_before(rows: DataFrame, moment: datetime) -> DataFrame:
     return rows.where(F.col("created_at") < at(moment))
 
 
-def order_figures(
-    orders: DataFrame, rules: RiskRules = STREAM_RULES, also: Sequence[Column] = ()
-) -> DataFrame:
-    """Counts, amounts and first and last time of each customer's orders, skipping nulls.
+def mark_cancelled(orders: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFrame:
+    """The orders with ``cancelled`` in place of their description, which is most of their bytes."""
+    return orders.withColumn("cancelled", rules.cancelled()).drop("description")
+
+
+def order_figures(marked: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """Counts, amounts and first and last time of each customer's marked orders, skipping nulls.
 
     ``also`` adds aggregates to the same pass. Figures that the caller does not select are pruned,
     along with the columns they read.
     """
-    return orders.groupBy("customer_id").agg(
+    return marked.groupBy("customer_id").agg(
         F.count("order_id").alias("total_orders"),
         F.count_distinct("product").alias("unique_products"),
         F.avg("cost").alias("avg_order_value"),
         F.sum("cost").alias("total_spent"),
-        F.count_if(rules.cancelled()).alias("cancelled_orders"),
+        F.count_if("cancelled").alias("cancelled_orders"),
         F.min("created_at").alias("first_order_time"),
         F.max("created_at").alias("last_order_time"),
         *also,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
 from keeplake.functions.times import shifted, within
-from keeplake.operators.figures import order_figures
+from keeplake.operators.figures import mark_cancelled, order_figures
 from keeplake.operators.skew import HotKeys, lookup_join
 
 FIRST_DAY = timedelta(hours=24)
@@ -43,11 +43,12 @@ def first_day_figures(
     with all their fields blanked, which the figures skip.
     """
     first_day = on_first_day()
-    fields = [name for name in orders.columns if name != "customer_id"]
+    marked = mark_cancelled(orders, rules)
+    fields = [name for name in marked.columns if name != "customer_id"]
     blanked = (
-        with_registration(orders, customers)
+        with_registration(marked, customers)
         .where(within("created_at", "registration_time", RETURN_HORIZON))
         .select("customer_id", *(F.when(first_day, F.col(name)).alias(name) for name in fields))
     )
     returned = F.bool_or(F.col("created_at").isNull()).alias("returned")
-    return order_figures(blanked, rules, [returned]).where(F.col("first_order_time").isNotNull())
+    return order_figures(blanked, [returned]).where(F.col("first_order_time").isNotNull())

@@ -110,6 +110,8 @@ def scan(
     if not hot:
         return _windowed(rows, keys, order, folds)
     place = F.struct(F.struct(*keys).alias("key"), *order)
+    # With all fields nullable, like those of the cuts, a place is not cast in every comparison.
+    place = place.cast(rows.select(place).schema[0].dataType.toNullable())
     hot_rows = rows.where(hot.is_hot).withColumn(_PLACE, place)
     cuts = _Cuts(hot_rows.select(_PLACE), hot)
     blocks = cuts.with_block(rows.withColumn(_PLACE, F.when(hot.is_hot, place)))

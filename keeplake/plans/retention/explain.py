@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keeplake.functions.risk import BATCH_RULES, STREAM_RULES, RiskRules
 from keeplake.functions.values import all_of, any_of, flag
 from keeplake.jobs import job
-from keeplake.operators.figures import order_figures, recent
+from keeplake.operators.figures import mark_cancelled, order_figures, recent
 from keeplake.plans.retention.from_source import orders_of
 from keeplake.sources import tables
 from keeplake.timeline import LOG_END
@@ -43,15 +43,16 @@ def variant_differences(customers: DataFrame, orders: DataFrame, now: datetime)
     """New customers whose counts or flag differ between the batch and the streaming rules."""
 
     def verdicts(variant: str, seen: DataFrame, rules: RiskRules) -> DataFrame:
-        return order_figures(seen, rules).select(
+        return order_figures(seen).select(
             "customer_id",
             F.col("total_orders").alias(f"{variant}_orders"),
             F.col("cancelled_orders").alias(f"{variant}_cancelled"),
             flag(rules.at_risk(now)).alias(f"{variant}_at_risk"),
         )
 
-    batch = verdicts("batch", orders_of(recent(customers, now), orders), BATCH_RULES)
-    stream = verdicts("stream", recent(orders, now), STREAM_RULES)
+    all_of_theirs = orders_of(recent(customers, now), mark_cancelled(orders, BATCH_RULES))
+    batch = verdicts("batch", all_of_theirs, BATCH_RULES)
+    stream = verdicts("stream", mark_cancelled(recent(orders, now), STREAM_RULES), STREAM_RULES)
     pairs = [(f"batch_{name}", f"stream_{name}") for name in ("orders", "cancelled", "at_risk")]
     # The stream sees a subset of the batch's orders, so every difference has a batch row.
     return (
@@ -68,7 +69,7 @@ def retention_rule_funnel(
 ) -> DataFrame:
     """Show how many new customers pass each rule, and which rule alone holds them back."""
     customers, orders = tables.shop_tables(spark, data_dir)
-    figures = order_figures(recent(orders, now, rules.lookback), rules)
+    figures = order_figures(mark_cancelled(recent(orders, now, rules.lookback), rules))
     tested = figures.join(recent(customers, now, rules.lookback), "customer_id", "semi")
     return rule_funnel(tested, now, rules)
 

@@ -17,11 +17,18 @@ from keeplake.functions.risk import (
 from keeplake.functions.times import HOUR, as_utc
 from keeplake.functions.values import flag, holds
 from keeplake.jobs import job
-from keeplake.operators.figures import created_before, is_recent, order_figures, recent
-from keeplake.operators.skew import lookup_join
+from keeplake.operators.figures import (
+    created_before,
+    is_recent,
+    mark_cancelled,
+    order_figures,
+    recent,
+)
+from keeplake.operators.key_set import KeySet
+from keeplake.operators.skew import is_small, lookup_join
 from keeplake.plans.retention.score import churn_scores, profiles
 from keeplake.sinks.plain import replace_table
-from keeplake.sinks.workspace import output_folder
+from keeplake.sinks.workspace import materialize, output_folder
 from keeplake.sources import tables
 from keeplake.timeline import LOG_END
 
@@ -35,16 +42,20 @@ WEEK_RULES = RiskRules(
 
 
 def orders_of(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup_join(orders, customers.select("customer_id"), "customer_id", "semi")
+    """The orders of ``customers``. New customers have high ids, so old files go unread."""
+    ids = customers.select("customer_id")
+    if is_small(ids):
+        return orders.join(ids, "customer_id", "semi")
+    return KeySet(ids).select_from(orders)
 
 
 def risk_flags(
     customers: DataFrame, orders: DataFrame, now: datetime, rules: RiskRules = BATCH_RULES
 ) -> DataFrame:
     """Flag each new customer who has ordered, judging by all their orders whatever their time."""
-    their_orders = orders_of(recent(customers, now, rules.lookback), orders)
+    their_orders = orders_of(recent(customers, now, rules.lookback), mark_cancelled(orders, rules))
     at_risk = flag(rules.at_risk(now)).alias("at_risk_customer")
-    return order_figures(their_orders, rules).select("customer_id", at_risk)
+    return order_figures(their_orders).select("customer_id", at_risk)
 
 
 def register_recent_views(
@@ -65,10 +76,10 @@ def audience(
     customers: DataFrame, orders: DataFrame, now: datetime, rules: RiskRules = STREAM_RULES
 ) -> DataFrame:
     """The treatment group's at-risk customers, with what a message to them needs."""
-    cancelled_order = F.when(rules.cancelled(), F.struct("created_at", "order_id", "product"))
+    cancelled_order = F.when(F.col("cancelled"), F.struct("created_at", "order_id", "product"))
     last_cancelled = F.max(cancelled_order)["product"].alias("last_cancelled_product")
-    treated_orders = recent(orders, now, rules.lookback).where(is_treated())
-    at_risk = order_figures(treated_orders, rules, [last_cancelled]).where(rules.at_risk(now))
+    treated_orders = mark_cancelled(recent(orders, now, rules.lookback), rules).where(is_treated())
+    at_risk = order_figures(treated_orders, [last_cancelled]).where(rules.at_risk(now))
     return (
         recent(customers, now, rules.lookback)
         .join(at_risk, "customer_id")
@@ -125,6 +136,9 @@ def new_customer_orders(
         holds(is_recent(now, lookback)).alias("in_window"),
     )
     customers = first_time_customers(spark, data_dir, now=now, lookback=lookback)
+    if not is_small(customers):
+        # Spark cannot tell how few rows a filter leaves until they are stored.
+        customers = materialize(customers)
     ids, details = orders.columns[:2], orders.columns[2:]
     return lookup_join(orders, customers, "customer_id").select(
         *ids, "name", "membership_level", "registration_time", *details
@@ -134,7 +148,7 @@ def new_customer_orders(
 @job
 def order_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the score's order figures for every customer over all history."""
-    figures = order_figures(tables.shop_orders(spark, data_dir))
+    figures = order_figures(mark_cancelled(tables.shop_orders(spark, data_dir)))
     times = ("first_order_time", "last_order_time")
     return figures.select(
         *(name for name in figures.columns if name not in times),

@@ -11,6 +11,7 @@ from keeplake.functions.risk import STREAM_RULES, RiskRules
 from keeplake.functions.times import HOUR, period_number, period_start
 from keeplake.functions.values import flag, or_zero
 from keeplake.jobs import job
+from keeplake.operators.figures import mark_cancelled
 from keeplake.operators.first_day import on_first_day, with_registration
 from keeplake.operators.ordered import min_before, scan, sum_before
 from keeplake.operators.skew import find_hot_keys
@@ -32,8 +33,7 @@ def hourly_scores(
     lookback, remainder = divmod(rules.lookback, HOUR)
     if remainder:
         raise ValueError("an hourly backfill needs a lookback of whole hours")
-    cancelled = rules.cancelled().alias("cancelled")
-    marked = orders.select("customer_id", "product", "created_at", cancelled)
+    marked = mark_cancelled(orders, rules).drop("order_id", "cost")
     hours = [period_number(name, HOUR) for name in ("created_at", "registration_time")]
     cells = (
         with_registration(marked, customers)
@@ -74,15 +74,14 @@ def hourly_scores(
 def backtest(customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFrame:
     """Test the rules at each distinct order time of a customer's first day."""
     hot = find_hot_keys(orders, "customer_id")
-    cancelled = flag(rules.cancelled()).alias("cancelled")
-    marked = orders.select("customer_id", "product", "created_at", cancelled)
+    marked = mark_cancelled(orders, rules).drop("order_id", "cost")
     first_day = materialize(
         with_registration(marked, customers, hot)
         .where(on_first_day())
         .select("customer_id", "product", F.col("created_at").alias("last_order_time"), "cancelled")
     )
     placed = first_day.withColumns(
-        {"total_orders": F.lit(1), "cancelled_orders": F.col("cancelled")}
+        {"total_orders": F.lit(1), "cancelled_orders": flag("cancelled")}
     )
     first_purchases = (
         first_day.dropna(subset="product")

@@ -18,7 +18,7 @@ from keeplake.functions.risk import (
     is_treated,
 )
 from keeplake.functions.times import HOUR, MINUTE
-from keeplake.operators.figures import order_figures
+from keeplake.operators.figures import mark_cancelled, order_figures
 from keeplake.operators.skew import lookup_join
 
 
@@ -35,8 +35,8 @@ def churn_scores(
 
     ``customers`` has one row per id.
     """
-    figures = profiles(customers).join(order_figures(orders, rules), "customer_id")
-    return _scored(figures, now, rules)
+    figures = order_figures(mark_cancelled(orders, rules))
+    return _scored(profiles(customers).join(figures, "customer_id"), now, rules)
 
 
 def landed_churn_scores(
@@ -49,7 +49,7 @@ def landed_churn_scores(
     """
     additive = ("total_orders", "total_spent", "cancelled_orders")
     figures = (
-        order_figures(orders, rules)
+        order_figures(mark_cancelled(orders, rules))
         .join(_customer_rows(customers), "customer_id")
         .withColumns({name: F.col(name) * F.col("customer_rows") for name in additive})
     )
