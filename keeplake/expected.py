@@ -15,9 +15,12 @@ from keeplake.jobs import Job
 _SHARED = Path(__file__).parent / "sql"
 
 
-def expected_sql(function: Job) -> str | None:
-    """One self-contained query for the job's result, or None if SQL cannot state it."""
-    path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
+def expected_sql(function: Job, name: str | None = None) -> str | None:
+    """One self-contained query for the job's result, or None if SQL cannot state it.
+
+    ``name`` picks another statement beside the job, such as the exact figures that it estimates.
+    """
+    path = Path(inspect.getfile(function)).parent / "sql" / f"{name or function.__name__}.sql"
     return with_shared_relations(path.read_text()) if path.exists() else None
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import is_cancelled
@@ -50,47 +50,50 @@ def taste_groups(bought: DataFrame, popularity: DataFrame) -> DataFrame:
     return _commonest_taste(votes, "customer_id")
 
 
-def product_offers(bought: DataFrame, offers: int) -> DataFrame:
-    """Up to ``offers`` products per customer that they have not bought, best first.
+def product_charts(bought: DataFrame, members: DataFrame, popularity: DataFrame) -> DataFrame:
+    """One ``chart`` per taste and one for the whole shop: products by ``place``, counted from 0.
 
-    A score above 1 is 1 plus the product's weight among the customer's taste group. Below 1 it is
-    shop-wide popularity, which fills the list when the group has too little to offer.
+    A taste scores a product 1 plus its weight in that group. The shop's scores lie below 1.
     """
-    bought = materialize(bought)
-    popularity = materialize(bought.groupBy("product").agg(F.count("*").alias("buyers")))
-    members = materialize(taste_groups(bought, popularity))
-
     # Decimals add up the same in any order, which keeps the ranking stable from run to run.
     say = (1 / F.sqrt("own")).cast("decimal(12, 9)")
-    group_charts = (
+    by_taste = (
         lookup_join(bought, members, "customer_id")
         .groupBy(F.struct("taste").alias("chart"), "product")
         .agg((1 + F.sum(say)).cast("double").alias("score"))
     )
-    everyone = F.struct(F.lit(None).cast("string").alias("taste"))
-    shop_chart = popularity.select(everyone, "product", F.col("buyers") / (1 + F.col("buyers")))
-    charts = materialize(
-        scan(
-            materialize(group_charts.union(shop_chart)).withColumn("descent", -F.col("score")),
-            ["chart"],
-            ["descent", "product"],
-            {"place": sum_before(F.lit(1))},
-        )
-    )
+    overall = popularity.select(_shop_chart(), "product", F.col("buyers") / (1 + F.col("buyers")))
+    scored = materialize(by_taste.union(overall)).withColumn("descent", -F.col("score"))
+    return scan(scored, ["chart"], ["descent", "product"], {"place": sum_before(F.lit(1))})
+
 
-    # A chart's best unowned products lie within its first (owned + offered) places.
-    places = F.explode(F.sequence(F.lit(0), F.col("own") + offers - 1)).alias("place")
+def candidates(members: DataFrame, charts: DataFrame, offers: int) -> DataFrame:
+    """The top of each customer's chart, and of the shop's where theirs may run out.
+
+    A chart's best unowned products lie within its first (owned + offered) places, so no better
+    product is cut off.
+    """
+    needed = F.col("own") + offers
     lengths = charts.groupBy(F.col("chart.taste").alias("taste")).agg(F.count("*").alias("length"))
-    runs_short = F.col("length") < F.col("own") + offers
-    wanted = (
+    reserve = F.when(F.col("length") < needed, _shop_chart())
+    places = (
         lookup_join(members, materialize(lengths), "taste")
-        .select("*", rows_of({"chart": F.struct("taste")}, {"chart": F.when(runs_short, everyone)}))
+        .select("*", rows_of({"chart": F.struct("taste")}, {"chart": reserve}))
         .dropna(subset="chart")
-        .select("customer_id", "chart", places)
+        .select("customer_id", "chart", F.explode(F.sequence(F.lit(0), needed - 1)).alias("place"))
     )
+    return lookup_join(places, charts, ["chart", "place"])
+
+
+def product_offers(bought: DataFrame, offers: int) -> DataFrame:
+    """Up to ``offers`` products per customer that they have not bought, best first."""
+    bought = materialize(bought)
+    popularity = materialize(bought.groupBy("product").agg(F.count("*").alias("buyers")))
+    members = materialize(taste_groups(bought, popularity))
+    charts = materialize(product_charts(bought, members, popularity))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
     return (
-        lookup_join(wanted, charts, ["chart", "place"])
+        candidates(members, charts, offers)
         .select("customer_id", "product", "score")
         .unionByName(bought, allowMissingColumns=True)
         # A customer has at most three rows per product, and one shuffle serves both steps.
@@ -104,6 +107,11 @@ def product_offers(bought: DataFrame, offers: int) -> DataFrame:
     )
 
 
+def _shop_chart() -> Column:
+    """The key of the chart for everyone. As a struct it joins although it holds a null."""
+    return F.struct(F.lit(None).cast("string").alias("taste"))
+
+
 def _commonest_taste(votes: DataFrame, voter: str) -> DataFrame:
     return (
         votes.groupBy(voter, "taste")

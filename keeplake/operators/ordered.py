@@ -109,30 +109,7 @@ def scan(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _windowed(rows, keys, order, folds)
-    place = F.struct(F.struct(*keys).alias("key"), *order)
-    # With all fields nullable, like those of the cuts, a place is not cast in every comparison.
-    place = place.cast(rows.select(place).schema[0].dataType.toNullable())
-    hot_rows = rows.where(hot.is_hot).withColumn(_PLACE, place)
-    cuts = _Cuts(hot_rows.select(_PLACE), hot)
-    blocks = cuts.with_block(rows.withColumn(_PLACE, F.when(hot.is_hot, place)))
-
-    position = F.struct(*order)
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
-    carried = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
-    carries = (
-        cuts.with_block(hot_rows)
-        .dropna(subset=_BLOCK)
-        .groupBy(_BLOCK, *keys)
-        .agg(*(fold.summarize(fold.value, position).alias(name) for name, fold in folds.items()))
-        .select(_BLOCK, F.struct(*carried).alias(_CARRY))
-    )
-    whole = [fold.combine(F.col(n), F.col(_CARRY)[n]).alias(n) for n, fold in folds.items()]
-    return (
-        _windowed(blocks, [*keys, _BLOCK], order, folds)
-        # There are at most two blocks per cut.
-        .join(F.broadcast(carries), _BLOCK, "left")
-        .select(*rows.columns, *whole)
-    )
+    return _in_blocks(rows, keys, order, folds, hot)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -178,6 +155,39 @@ def _windowed(
     return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
 
+def _in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    hot: HotKeys,
+) -> DataFrame:
+    place = F.struct(F.struct(*keys).alias("key"), *order)
+    # With all fields nullable, like those of the cuts, a place is not cast in every comparison.
+    place = place.cast(rows.select(place).schema[0].dataType.toNullable())
+    hot_rows = rows.where(hot.is_hot).withColumn(_PLACE, place)
+    cuts = _Cuts(hot_rows.select(_PLACE), hot)
+    blocks = cuts.with_block(rows.withColumn(_PLACE, F.when(hot.is_hot, place)))
+
+    position = F.struct(*order)
+    across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    carried = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
+    carries = (
+        cuts.with_block(hot_rows)
+        .dropna(subset=_BLOCK)
+        .groupBy(_BLOCK, *keys)
+        .agg(*(fold.summarize(fold.value, position).alias(name) for name, fold in folds.items()))
+        .select(_BLOCK, F.struct(*carried).alias(_CARRY))
+    )
+    whole = [fold.combine(F.col(n), F.col(_CARRY)[n]).alias(n) for n, fold in folds.items()]
+    return (
+        _windowed(blocks, [*keys, _BLOCK], order, folds)
+        # There are at most two blocks per cut.
+        .join(F.broadcast(carries), _BLOCK, "left")
+        .select(*rows.columns, *whole)
+    )
+
+
 class _Cuts:
     """About ``hot.ways`` sampled places, each a key and a position, at which hot rows are cut.
 

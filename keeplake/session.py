@@ -28,7 +28,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the library's defaults wherever the cluster or ``settings`` name no value."""
+    """A session with the library's settings, any of which ``settings`` can override.
+
+    The SQL defaults also give way to what the cluster configures.
+    """
     builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)

@@ -42,6 +42,8 @@ _VERSIONS = schema(
     sent_at=TIMESTAMP,
 )
 
+_SPAN = schema(since=TIMESTAMP, until=TIMESTAMP)
+
 _COUNTERS = ("total_orders", "cancelled_orders", "unique_products", "registrations", "outrun")
 
 
@@ -133,8 +135,9 @@ def _outrun_spans(orders: DataFrame, rules: RiskRules, hot: HotKeys) -> DataFram
 class CampaignAlerts(StreamJob):
     """Appends at most one alert per treatment customer to an outbox.
 
-    Messages must come in the order of sending. Those sent at one instant may be split over two
-    batches, so the tests at the newest instant wait for a later message, or for ``flush``.
+    Messages sent at one instant may be split over two batches, so the tests at the newest instant
+    wait for a later message, or for ``flush``. A message that comes out of order has the tests
+    since its sending time run again; it cannot take back an alert.
     """
 
     name = "campaign_alerts"
@@ -146,7 +149,8 @@ class CampaignAlerts(StreamJob):
         self.rules = rules
         stored = schema(_VERSIONS, needed_until=TIMESTAMP)
         self.versions = DailyBatchTable(spark, f"{self.folder}/versions", stored, "needed_until")
-        self.newest = SnapshotTable(spark, f"{self.folder}/newest", schema(sent_at=TIMESTAMP))
+        # Per batch, the span of sending times whose tests it runs.
+        self.spans = SnapshotTable(spark, f"{self.folder}/spans", _SPAN)
         # Batch n writes part 2n of the outbox, and a flush after it part 2n + 1.
         self.outbox = BatchTable(spark, f"{self.folder}/outbox", ALERTS, batch_column="part")
 
@@ -164,22 +168,23 @@ class CampaignAlerts(StreamJob):
         with cached(batch):
             kept = batch.where("matters").drop("matters").withColumn("needed_until", needed_until)
             self.versions.append(kept, batch_id)
-            times = batch.select("sent_at").union(self.newest.read(before=batch_id))
-            self.newest.publish(times.agg(F.max("sent_at").alias("sent_at")), batch_id)
-        self._decide(self._newest_instant(before=batch_id), self._newest_instant(), 2 * batch_id)
+            waiting = self.spans.read(before=batch_id).select("until")
+            span = batch.select("sent_at").union(waiting).agg(F.min("sent_at"), F.max("sent_at"))
+            self.spans.publish(span.toDF(*_SPAN.fieldNames()), batch_id)
+        self._decide(*self._last_span(), part=2 * batch_id)
 
     def flush(self) -> None:
         """Decide the waiting tests, when no more messages of the newest instant can come."""
-        newest = self._newest_instant()
+        _, newest = self._last_span()
         with scratch_scope():
-            self._decide(newest, newest + MICROSECOND, 2 * self.newest.version() + 1)
+            self._decide(newest, newest + MICROSECOND, part=2 * self.spans.version() + 1)
 
     def result(self) -> DataFrame:
         return self.outbox.read().select(ALERTS.fieldNames())
 
-    def _newest_instant(self, before: int | None = None) -> datetime:
-        newest = self.newest.read(before).dropna().select(micros("sent_at")).first()
-        return from_micros(newest[0]) if newest else EPOCH
+    def _last_span(self) -> tuple[datetime, datetime]:
+        span = self.spans.read().dropna().select(micros("since"), micros("until")).first()
+        return (from_micros(span[0]), from_micros(span[1])) if span else (EPOCH, EPOCH)
 
     def _decide(self, since: datetime, until: datetime, part: int) -> None:
         """Run the tests from ``since`` up to, not including, ``until``, and store new alerts."""

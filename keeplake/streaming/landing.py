@@ -26,10 +26,9 @@ _PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class Route:
-    """Which columns of an entity's messages land in which table, and under which names."""
+    """Which columns of an entity's messages land, and under which names."""
 
     entity: Entity
-    table: str
     columns: Sequence[str]
     renamed: Mapping[str, str] = field(default_factory=dict)
 
@@ -38,21 +37,23 @@ class Route:
         kinds = self.entity.lake_schema
         return schema(**{self.renamed.get(c, c): kinds[c].dataType for c in self.columns})
 
+    def path(self, folder: str) -> str:
+        """The table is named as in a data folder, so lake jobs can run on a stream's output."""
+        return table_path(folder, f"lake_{self.entity.name}")
+
     def rows(self, decoded: DataFrame, landed_at: datetime) -> DataFrame:
         stamped = landed_rows(decoded, self.entity).withColumn("processed_at", at(landed_at))
         return stamped.select(*self.columns).withColumnsRenamed(dict(self.renamed))
 
 
-# The full tables are named as in a data folder, so the lake jobs can run on a stream's output.
-FULL_CUSTOMERS = Route(CUSTOMERS, "lake_customers", CUSTOMERS.lake_schema.fieldNames())
-FULL_ORDERS = Route(ORDERS, "lake_orders", ORDERS.lake_schema.fieldNames())
+FULL_CUSTOMERS = Route(CUSTOMERS, CUSTOMERS.lake_schema.fieldNames())
+FULL_ORDERS = Route(ORDERS, ORDERS.lake_schema.fieldNames())
 SLIM_CUSTOMERS = Route(
     CUSTOMERS,
-    "slim_customers",
     ("customer_id", "name", "created_at", "membership_level", "shipping_address"),
     {"created_at": "customer_created_at"},
 )
-SLIM_ORDERS = Route(ORDERS, "slim_orders", ORDERS.columns)
+SLIM_ORDERS = Route(ORDERS, ORDERS.columns)
 
 FULL_ROUTES = (FULL_CUSTOMERS, FULL_ORDERS)
 SLIM_ROUTES = (SLIM_CUSTOMERS, SLIM_ORDERS)
@@ -76,8 +77,7 @@ class Landing(StreamJob):
         self.routes = routes
         layout = lake_format.by_day if by_day else lake_format.by_batch
         self.tables = {
-            route.entity: layout(spark, table_path(self.folder, route.table), route.schema)
-            for route in routes
+            route.entity: layout(spark, route.path(self.folder), route.schema) for route in routes
         }
         for table in self.tables.values():
             table.create()

@@ -4,55 +4,26 @@ import math
 
 import pytest
 
-from keeplake.expected import with_shared_relations
+from keeplake.expected import expected_sql
 from keeplake.plans.analytics.revenue import approx_active_customers, approx_cost_quantiles
-from keeplake.streaming.monitoring import HeavyHitters
+from keeplake.streaming.monitoring import HeavyHitters, stream_heavy_hitters
 from tests.support import log_parts, records, run_sql
 
 pytestmark = pytest.mark.parametrize("data_dir", ["awkward_shop", "large_shop"], indirect=True)
 
-ACTIVE_BUYERS = """
--- uses: source_orders
-SELECT day,
-       count(*) FILTER (age = 0) AS order_count,
-       count(DISTINCT customer_id) FILTER (age < 1) AS active_1d,
-       count(DISTINCT customer_id) FILTER (age < 7) AS active_7d,
-       count(DISTINCT customer_id) FILTER (age < 28) AS active_28d
-FROM (
-    SELECT day, customer_id, day - created_at::DATE AS age
-    FROM (SELECT DISTINCT created_at::DATE AS day FROM source_orders)
-    JOIN source_orders ON created_at::DATE <= day
-)
-GROUP BY day
-"""
-
-SORTED_COSTS = """
-SELECT product, membership_level, list(cost ORDER BY cost) AS costs
-FROM shop_orders LEFT JOIN shop_customers USING (customer_id)
-WHERE isfinite(cost)
-GROUP BY ALL
-"""
-
-VERSIONS_PER_ITEM = """
--- uses: order_versions
-SELECT 'customer' AS dimension, customer_id::VARCHAR AS item, count(*) AS versions
-FROM order_versions GROUP BY ALL
-UNION ALL
-SELECT 'product', product, count(*) FROM order_versions GROUP BY ALL
-"""
-
 
 @pytest.fixture
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exactly(query, data_dir):
-    return run_sql(with_shared_relations(query), data_dir).to_pylist()
+def exactly(function, name, data_dir):
+    return run_sql(expected_sql(function, name), data_dir).to_pylist()
 
 
 def test_active_buyers_are_within_five_percent(spark, data_dir):
-    truth = {row["day"]: row for row in exactly(ACTIVE_BUYERS, data_dir)}
+    days = exactly(approx_active_customers, "exact_active_buyers", data_dir)
+    truth = {row["day"]: row for row in days}
     estimates = records(approx_active_customers(spark, data_dir))
     assert sorted(row["order_date"] for row in estimates) == sorted(truth)
     for row in estimates:
@@ -63,7 +34,8 @@ def test_active_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_cost_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    truth = {(r["product"], r["membership_level"]): r for r in exactly(SORTED_COSTS, data_dir)}
+    groups = exactly(approx_cost_quantiles, "sorted_costs", data_dir)
+    truth = {(row["product"], row["membership_level"]): row for row in groups}
     estimates = records(approx_cost_quantiles(spark, data_dir))
     assert len(estimates) == len(truth)
     for row in estimates:
@@ -76,7 +48,7 @@ def test_cost_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_heavy_hitters_keep_their_bounds_across_restarts(spark, data_dir, log, output):
-    counts = exactly(VERSIONS_PER_ITEM, data_dir)
+    counts = exactly(stream_heavy_hitters, "versions_per_item", data_dir)
     total = sum(row["versions"] for row in counts) // 2
     truth = {(r["dimension"], r["item"]): r["versions"] for r in counts if r["item"] is not None}
     for part in log_parts(data_dir, parts=2, shuffled=True):

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from keeplake.expected import expected_sql
 from keeplake.functions.times import DAY, HOUR, MINUTE
 from keeplake.models.cancellation import CancellationModel, order_cancel_model, with_history
 from keeplake.models.churn import ChurnModel, campaign_uplift_model, churn_model
@@ -179,19 +180,12 @@ def test_segments_are_tight_and_saved(request, fitted, size):
     assert_same_rows(with_segment(result.drop("segment"), saved), result)
 
 
-def bought_by_customer(data_dir, period):
-    purchases = run_sql(
-        f"""
-        SELECT customer_id, product FROM shop_orders
-        WHERE product IS NOT NULL AND created_at {period} TIMESTAMPTZ '{LOG_START}'
-          AND NOT regexp_matches(coalesce(description, ''), 'cancell?ed')
-        """,
-        data_dir,
-    )
-    bought = defaultdict(set)
-    for row in purchases.to_pylist():
-        bought[row["customer_id"]].add(row["product"])
-    return bought
+def bought_early_and_later(data_dir):
+    query = expected_sql(campaign_product_offers, "early_and_later_purchases")
+    early, later = defaultdict(set), defaultdict(set)
+    for row in run_sql(query, data_dir).to_pylist():
+        (early if row["is_early"] else later)[row["customer_id"]].add(row["product"])
+    return early, later
 
 
 def offers_by_customer(offers):
@@ -202,7 +196,7 @@ def offers_by_customer(offers):
 @pytest.mark.parametrize("size", ["awkward_shop", "shop"])
 def test_every_buyer_gets_up_to_five_products_that_are_new_to_them(request, fitted, size):
     data_dir = request.getfixturevalue(size)
-    early = bought_by_customer(data_dir, "<")
+    early, _ = bought_early_and_later(data_dir)
     catalogue = set().union(*early.values())
     offers = offers_by_customer(fitted(campaign_product_offers, data_dir)[0])
 
@@ -218,7 +212,7 @@ def test_every_buyer_gets_up_to_five_products_that_are_new_to_them(request, fitt
 @both_sizes
 def test_offers_hit_more_often_than_bestsellers(request, fitted, size):
     data_dir = request.getfixturevalue(size)
-    early, later = bought_by_customer(data_dir, "<"), bought_by_customer(data_dir, ">=")
+    early, later = bought_early_and_later(data_dir)
     buyers = Counter(product for owned in early.values() for product in owned)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 

@@ -175,6 +175,22 @@ def test_an_alert_waits_for_all_messages_of_its_instant_and_is_sent_once(spark,
     assert alerts_after([purchase(50, 2, sent=later + HOUR)]) == [(1, 2)]
 
 
+def test_a_message_that_was_overtaken_still_raises_its_alert(spark, after):
+    alerts, later = CampaignAlerts(spark), purchase(9, 2, sent=NOON + HOUR)
+    assert after(alerts, [signup(1), purchase(1, 1), later], "alert_time") == []
+    assert after(alerts, [purchase(2, 1, description="canceled")], "alert_time") == [(NOON,)]
+
+
+@pytest.mark.parametrize("stream", [CampaignAlerts, IdleSignups, OrderSessions, RetentionStream])
+def test_times_at_the_ends_of_their_range_do_not_stop_a_stream(spark, log, stream):
+    ends = (2**63 - 1, -(2**63))
+    log.send([*(signup(1, end) for end in ends), *(purchase(1, 1, end) for end in ends)])
+    running, batches = stream(spark), []
+    running.progress_observers.append(batches.append)
+    running.catch_up(log.source).write.format("noop").mode("overwrite").save()
+    assert [batch.numInputRows for batch in batches] == [4]
+
+
 def test_the_recovery_drill_really_stops_the_job(spark, tiny_shop, reports):
     stream_restart_recovery(spark, tiny_shop)
     assert reported(reports.records)[-1]["stopped_in_batch"] is not None
