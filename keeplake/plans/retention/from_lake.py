@@ -4,36 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
-from keeplake.functions.times import EPOCH, at, utc_now
+from keeplake.functions.times import at, utc_now
 from keeplake.jobs import job
 from keeplake.operators.figures import recent
-from keeplake.plans.retention.score import landed_churn_scores, landed_order_counts
+from keeplake.plans.retention.score import (
+    ORDER_COUNTS,
+    SCORES,
+    landed_churn_scores,
+    landed_order_counts,
+)
 from keeplake.reporting import preview, report_counts
-from keeplake.schemas import CUSTOMERS, ORDERS, TIMESTAMP, schema
+from keeplake.schemas import TIMESTAMP, schema
 from keeplake.sinks.formats import PARQUET, LakeFormat
-from keeplake.sinks.plain import no_rows
 from keeplake.sinks.workspace import output_folder
 from keeplake.sources import tables
 from keeplake.timeline import LOG_START
 
-Analysis = Callable[[DataFrame, DataFrame, datetime, RiskRules], DataFrame]
-
 LINEAGE = ("analysis_timestamp", "processed_batch_id")
 
 _PREVIEW_ROWS = 10
 
 
-def simple_analysis(
-    customers: DataFrame, orders: DataFrame, now: datetime, rules: RiskRules
-) -> DataFrame:
-    """The analysis that only counts orders; ``landed_churn_scores`` is the full one."""
+class Analysis(NamedTuple):
+    """A computation over the recent customers and orders at a moment, and its result's columns."""
+
+    run: Callable[[DataFrame, DataFrame, datetime, RiskRules], DataFrame]
+    columns: StructType
+
+
+def _count_orders(customers: DataFrame, orders: DataFrame, *_: object) -> DataFrame:
     return landed_order_counts(customers, orders)
 
 
+SIMPLE_ANALYSIS = Analysis(_count_orders, ORDER_COUNTS)
+FULL_ANALYSIS = Analysis(landed_churn_scores, SCORES)
+
+
 class RiskTable:
     """Runs an analysis and keeps each result, stamped with its time and batch id."""
 
@@ -47,9 +59,7 @@ class RiskTable:
     ):
         self.analysis = analysis
         self.rules = rules
-        customers, orders = (no_rows(spark, entity.schema) for entity in (CUSTOMERS, ORDERS))
-        blank = analysis(customers, orders, EPOCH, rules)
-        columns = schema(blank.schema, analysis_timestamp=TIMESTAMP)
+        columns = schema(analysis.columns, analysis_timestamp=TIMESTAMP)
         self.table = lake_format.by_batch(spark, path, columns, batch_column="processed_batch_id")
         self.table.create()
 
@@ -64,7 +74,7 @@ class RiskTable:
         """Append the analysis of the lookback at ``now``. A repeated batch id adds nothing."""
         customers = recent(customers, now, self.rules.lookback)
         orders = recent(orders, now, self.rules.lookback)
-        result = self.analysis(customers, orders, now, self.rules)
+        result = self.analysis.run(customers, orders, now, self.rules)
         self.table.append(result.withColumn("analysis_timestamp", at(stamp or now)), batch_id)
 
         subject, stored = f"analysis {batch_id}", self.table.read([batch_id])
@@ -88,7 +98,7 @@ def lake_retention_simple(
     output: str | None = None,
 ) -> DataFrame:
     """Count the recent orders of new customers in the lake, and append that to the risk table."""
-    risk = RiskTable(spark, f"{output_folder(spark, output)}/risk", simple_analysis)
+    risk = RiskTable(spark, f"{output_folder(spark, output)}/risk", SIMPLE_ANALYSIS)
     risk.analyse(*tables.lake_tables(spark, data_dir), now, batch_id, stamp=utc_now())
     return risk.table.read([batch_id])
 
@@ -104,6 +114,6 @@ def lake_retention_full(
     output: str | None = None,
 ) -> DataFrame:
     """Score the lake's new customers for churn risk, and append the scores to the risk table."""
-    risk = RiskTable(spark, f"{output_folder(spark, output)}/risk", landed_churn_scores, rules)
+    risk = RiskTable(spark, f"{output_folder(spark, output)}/risk", FULL_ANALYSIS, rules)
     risk.analyse(*tables.lake_tables(spark, data_dir), now, batch_id, stamp=utc_now())
     return risk.table.read([batch_id]).drop(*LINEAGE)

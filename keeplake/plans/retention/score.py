@@ -20,6 +20,29 @@ from keeplake.functions.risk import (
 from keeplake.functions.times import HOUR, MINUTE
 from keeplake.operators.figures import mark_cancelled, order_figures
 from keeplake.operators.skew import lookup_join
+from keeplake.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
+
+ORDER_COUNTS = schema(customer_id=LONG, total_orders=LONG)
+
+SCORES = schema(
+    customer_id=LONG,
+    name=TEXT,
+    registration_time=TIMESTAMP,
+    membership_level=TEXT,
+    total_orders=LONG,
+    unique_products=LONG,
+    avg_order_value=DOUBLE,
+    total_spent=DOUBLE,
+    cancelled_orders=LONG,
+    cancellation_rate=DOUBLE,
+    first_order_time=TIMESTAMP,
+    last_order_time=TIMESTAMP,
+    session_duration_hours=DOUBLE,
+    minutes_since_last_order=DOUBLE,
+    at_risk_customer=INT,
+    test_group=TEXT,
+    trigger_retention_campaign=BOOLEAN,
+)
 
 
 def profiles(customers: DataFrame) -> DataFrame:
@@ -72,22 +95,12 @@ def _customer_rows(customers: DataFrame) -> DataFrame:
 
 def _scored(figures: DataFrame, now: datetime, rules: RiskRules) -> DataFrame:
     at_risk = rules.at_risk(now)
-    return figures.select(
-        "customer_id",
-        "name",
-        "registration_time",
-        "membership_level",
-        "total_orders",
-        "unique_products",
-        "avg_order_value",
-        "total_spent",
-        "cancelled_orders",
-        cancellation_rate().alias("cancellation_rate"),
-        "first_order_time",
-        "last_order_time",
-        rules.span(HOUR).alias("session_duration_hours"),
-        rules.since_last_order(now, MINUTE).alias("minutes_since_last_order"),
-        at_risk.cast("int").alias("at_risk_customer"),
-        experiment_group().alias("test_group"),
-        (at_risk & is_treated()).alias("trigger_retention_campaign"),
-    )
+    verdicts = {
+        "cancellation_rate": cancellation_rate(),
+        "session_duration_hours": rules.span(HOUR),
+        "minutes_since_last_order": rules.since_last_order(now, MINUTE),
+        "at_risk_customer": at_risk.cast("int"),
+        "test_group": experiment_group(),
+        "trigger_retention_campaign": at_risk & is_treated(),
+    }
+    return figures.withColumns(verdicts).select(SCORES.fieldNames())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import threading
 import time
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ _STATE_DEFAULTS = {
 
 _POLL_SECONDS = 1
 
+# A query keeps the settings that it starts with, so it must not see those of another start.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose tables and saved progress all live under one folder.
@@ -44,10 +48,15 @@ class StreamJob(ABC):
     name: str
     output_mode = "append"
 
+    # Spark settings for the streaming part, where the session names no others.
+    query_defaults: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self.checkpoint = f"{self.folder}/checkpoint"
+        # Spark wants the names of running queries to differ, also those of jobs of one kind.
+        self.query_name = f"{self.name}_{zlib.crc32(self.folder.encode()):08x}"
         self.progress_observers: list[Callable[[StreamingQueryProgress], None]] = []
 
     @abstractmethod
@@ -75,16 +84,16 @@ class StreamJob(ABC):
         )
         writer = (
             self.transform(source)
-            .writeStream.queryName(self.name)
+            .writeStream.queryName(self.query_name)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with default_settings(self.spark, _STATE_DEFAULTS):
+        with _starting, default_settings(self.spark, {**_STATE_DEFAULTS, **self.query_defaults}):
             query = writer.start()
         started.create()
-        report(f"{self.name} started", id=query.id)
+        report(f"{self.name} started", query=query.name, id=query.id)
         return query
 
     def catch_up(self, source: ChangeSource, stop: threading.Event | None = None) -> DataFrame:

@@ -8,8 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
-from keeplake.plans.retention.from_lake import simple_analysis
-from keeplake.plans.retention.score import landed_churn_scores
+from keeplake.plans.retention.from_lake import FULL_ANALYSIS, SIMPLE_ANALYSIS
 from keeplake.sinks.formats import PARQUET, LakeFormat
 from keeplake.sources import tables
 from keeplake.streaming.alerts import CampaignAlerts
@@ -35,7 +34,7 @@ def retention(
     lake_format: LakeFormat = PARQUET,
 ) -> StreamJob:
     """The main job: lands both topics, and analyses new customers after each batch."""
-    analysis = landed_churn_scores if full_score else simple_analysis
+    analysis = FULL_ANALYSIS if full_score else SIMPLE_ANALYSIS
     return RetentionStream(
         spark, folder, analysis=analysis, now=now, rules=rules, lake_format=lake_format
     )

@@ -53,6 +53,9 @@ class TopicCounts(StreamJob):
     name = "topic_counts"
     output_mode = "update"
 
+    # The state has a row per topic and hour on any cluster, so a few state stores are enough.
+    query_defaults = {"spark.sql.shuffle.partitions": "4"}
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         keys = ["topic", "hour_start"]

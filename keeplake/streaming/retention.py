@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from keeplake.functions.risk import STREAM_RULES, RiskRules
 from keeplake.functions.times import DAY, utc_now
 from keeplake.jobs import job
-from keeplake.plans.retention.from_lake import LINEAGE, Analysis, RiskTable, simple_analysis
-from keeplake.plans.retention.score import landed_churn_scores
+from keeplake.plans.retention.from_lake import (
+    FULL_ANALYSIS,
+    LINEAGE,
+    SIMPLE_ANALYSIS,
+    Analysis,
+    RiskTable,
+)
 from keeplake.schemas import ENTITIES
 from keeplake.sinks.formats import PARQUET, LakeFormat
 from keeplake.sinks.workspace import cached
@@ -36,7 +41,7 @@ class RetentionStream(Landing):
         spark: SparkSession,
         folder: str | None = None,
         *,
-        analysis: Analysis = simple_analysis,
+        analysis: Analysis = SIMPLE_ANALYSIS,
         now: datetime | Callable[[datetime], datetime] | None = None,
         rules: RiskRules = STREAM_RULES,
         lake_format: LakeFormat = PARQUET,
@@ -81,7 +86,7 @@ def stream_retention_full(
     output: str | None = None,
 ) -> DataFrame:
     """Land both topics, and after each batch score new customers and trigger the campaign."""
-    stream = RetentionStream(spark, output, analysis=landed_churn_scores, now=now, rules=rules)
+    stream = RetentionStream(spark, output, analysis=FULL_ANALYSIS, now=now, rules=rules)
     return stream.catch_up(StoredLog.in_folder(data_dir)).drop(*LINEAGE)
 
 

@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,8 @@ from keeplake.session import build_session
 from tests.awkward_shop import write_awkward_shop
 from tests.support import GrowingLog, session_settings
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -90,3 +93,22 @@ def shared_folder(spark: SparkSession, tmp_path: Path, monkeypatch: pytest.Monke
 
     monkeypatch.setattr(spark.conf, "get", setting)
     return folder
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[..., None]], None]:
+    """Run a check with the parameters of this test, sharing the session with its other cases.
+
+    Small jobs leave most cores idle. So the first case runs the check for all selected cases, under
+    its own fixtures, and each case then passes or fails by its own outcome.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -100,7 +100,7 @@ def test_a_followed_log_is_processed_until_the_job_is_told_to_stop(spark, log):
             for order_id in (1, 2):
                 log.send([purchase(order_id, 1)])
                 assert batches.acquire(timeout=120)
-            assert [query.name for query in spark.streams.active] == ["landing"]
+            assert [query.name for query in spark.streams.active] == [landing.query_name]
         finally:
             stop.set()
         running.result(timeout=120)
@@ -108,6 +108,15 @@ def test_a_followed_log_is_processed_until_the_job_is_told_to_stop(spark, log):
     assert landing.result().count() == 2
 
 
+def test_two_jobs_of_one_kind_can_run_side_by_side(spark, log):
+    first = Landing(spark).start(log.source, MINUTE)
+    try:
+        assert first.name.startswith("landing")
+        assert Landing(spark).catch_up(log.source).isEmpty()
+    finally:
+        first.stop()
+
+
 def test_the_main_job_analyses_a_moving_lookback_after_each_batch(spark, after, reports):
     stream, columns = RetentionStream(spark, now=NOON), ("customer_id", "total_orders")
     assert after(stream, [purchase(1, 1)], *columns) == []
