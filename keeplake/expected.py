@@ -34,6 +34,7 @@ def with_shared_relations(query: str) -> str:
 
 
 def omitted_columns(query: str) -> list[str]:
+    """The result columns that a statement says it leaves out."""
     return _listed(query, "-- omits:")
 
 

@@ -38,11 +38,13 @@ def is_treated(customer_id: ColumnOrName = "customer_id") -> Column:
 
 
 def experiment_group(customer_id: ColumnOrName = "customer_id") -> Column:
+    """The name of the customer's test group; null for a null id."""
     treated = is_treated(customer_id)
     return F.when(treated, TREATMENT).when(~treated, CONTROL)
 
 
 def cancelled_share() -> Column:
+    """Cancelled orders over all orders; null without orders."""
     return F.try_divide("cancelled_orders", "total_orders")
 
 

@@ -64,6 +64,7 @@ def period_start(number: Column, period: timedelta) -> Column:
 
 
 def floor_to(moment: Moment, period: timedelta) -> Column:
+    """The start of the period that holds the moment."""
     return period_start(period_number(moment, period), period)
 
 

@@ -51,6 +51,7 @@ def level_features() -> list[Column]:
 def fit_classifier(
     rows: DataFrame, features: Sequence[Column], label: Column
 ) -> LogisticRegressionModel:
+    """A lightly regularised logistic regression of the boolean label, fitted on all the rows."""
     examples = rows.select(as_vector(features), label.cast("double")).toDF("features", "label")
     if examples.isEmpty():
         raise ValueError("there are no training rows; choose a later cutoff")
@@ -60,6 +61,7 @@ def fit_classifier(
 def with_probability(
     rows: DataFrame, model: LogisticRegressionModel, features: Sequence[Column], name: str
 ) -> DataFrame:
+    """Add the model's probability as ``name``; ``features`` are those it was fitted on."""
     return rows.withColumn(name, 1 / (1 + F.exp(-linear_score(model, features))))
 
 

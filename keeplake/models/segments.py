@@ -17,6 +17,7 @@ from keeplake.sources import tables
 
 
 def behaviour(orders: DataFrame) -> DataFrame:
+    """Per buyer, the four figures over all their orders by which buyers are grouped."""
     return order_figures(mark_cancelled(orders), also=[F.sum(amount_paid()).alias("spent")]).select(
         "customer_id",
         "total_orders",
@@ -36,6 +37,7 @@ def fit_segments(buyers: DataFrame, segments: int, seed: int = 0) -> PipelineMod
 
 
 def with_segment(buyers: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``segment`` with the nearest centre to rows of ``behaviour``."""
     return model.transform(_with_point(buyers)).select(*buyers.columns, "segment")
 
 

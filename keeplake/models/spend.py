@@ -58,6 +58,7 @@ def fit_spend_model(examples: DataFrame) -> LinearRegressionModel:
 
 
 def with_forecast(rows: DataFrame, model: LinearRegressionModel) -> DataFrame:
+    """Add ``predicted_spend``, which is never negative, to rows of ``weekly_spend``."""
     logarithm = F.greatest(linear_score(model, _features()), F.lit(0.0))
     return rows.withColumn("predicted_spend", F.expm1(logarithm))
 

@@ -35,10 +35,12 @@ def is_in(topics: Sequence[str]) -> Column:
 
 
 def key_header(entity: Entity) -> str:
+    """What the key of each of the entity's messages starts with."""
     return envelope_header(entity.key_schema, f"{entity.topic}.Key", entity.required)
 
 
 def value_header(entity: Entity) -> str:
+    """What a value with exactly the entity's declared columns starts with."""
     return envelope_header(entity.schema, f"{entity.topic}.Value", entity.required)
 
 
@@ -112,10 +114,12 @@ def changes(decoded: DataFrame, entity: Entity) -> DataFrame:
 
 
 def versions_in(messages: DataFrame, entity: Entity) -> DataFrame:
+    """``versions`` straight from raw messages, of which only the entity's are parsed."""
     return versions(decode(messages, [entity]), entity)
 
 
 def changes_in(messages: DataFrame, entity: Entity) -> DataFrame:
+    """``changes`` straight from raw messages, of which only the entity's are parsed."""
     return changes(decode(messages, [entity]), entity)
 
 

@@ -8,7 +8,8 @@ graph's size, not with the length of its chains, and each is smaller than the on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 from keeplake.operators.skew import lookup_join
 from keeplake.sinks.workspace import materialize
 
+# A task holds this many Arrow batches of edges at a time: two million edges by Spark's default.
+_BATCHES_AT_A_TIME = 200
+
+_Batches = Iterator[pa.RecordBatch]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``left``, ``right``) with a ``component``.
@@ -54,34 +60,47 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Choose for each node the one it merges into.
 
-    Nodes that the edges of one file split already connect count as neighbours, which ends the
-    long tail of small steps early.
+    Nodes that one task's chunk of edges already connects count as neighbours, which ends the long
+    tail of small steps early.
     """
+    priorities = (F.xxhash64(F.lit(seed), end) for end in ("left", "right"))
+    return (
+        edges.select("left", "right", *priorities)
+        .mapInArrow(_least_reachable(), "node long, component long, priority long")
+        .groupBy("node")
+        .agg(F.min_by("component", "priority").alias("component"))
+    )
+
+
+def _least_reachable() -> Callable[[_Batches], _Batches]:
+    """A task that gives each node the one of least priority that its chunk of edges leads to.
 
-    def least_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = [batch for batch in batches if batch.num_rows]
-        if not filled:
-            return
-        left, right, *priorities = (c.to_numpy() for c in pa.Table.from_batches(filled).columns)
-        nodes, first, ends = np.unique(np.r_[left, right], return_index=True, return_inverse=True)
-        priority = np.concatenate(priorities)[first]
-        by_priority = np.argsort(priority, kind="stable")
-        ends = np.argsort(by_priority)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
+    It is a closure, so that it travels to the executors and they need not have this package.
+    """
+
+    def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+        """For each number below ``nodes``, the least that the two rows of ``ends`` link it to."""
+        root = np.arange(nodes)
         while ends.size:
+            # Hang the greater end of each edge under the lesser, then flatten the chains.
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(root[root], root):
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        chosen = by_priority[root]
-        yield pa.record_batch(
-            [nodes[by_priority], nodes[chosen], priority[chosen]], ["node", "component", "priority"]
-        )
-
-    return (
-        edges.select("left", "right", *(F.xxhash64(F.lit(seed), end) for end in ("left", "right")))
-        .mapInArrow(least_reachable, "node long, component long, priority long")
-        .groupBy("node")
-        .agg(F.min_by("component", "priority").alias("component"))
-    )
+        return root
+
+    def in_chunk(edges: pa.Table) -> pa.RecordBatch:
+        left, right, *priorities = (column.to_numpy() for column in edges.columns)
+        # The hash of a 64-bit id is one-to-one, so numbering the priorities numbers the nodes.
+        priority, first, ends = np.unique(priorities, return_index=True, return_inverse=True)
+        node = np.concatenate([left, right])[first]
+        least = least_connected(ends.reshape(2, -1), len(node))
+        chosen = {"node": node, "component": node[least], "priority": priority[least]}
+        return pa.record_batch(chosen)
+
+    def task(batches: _Batches) -> _Batches:
+        while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
+            yield in_chunk(pa.Table.from_batches(chunk))
+
+    return task

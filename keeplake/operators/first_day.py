@@ -27,6 +27,7 @@ def with_registration(
 
 
 def on_first_day() -> Column:
+    """Whether an order lies from registration up to, not including, 24 hours later."""
     return within("created_at", "registration_time", FIRST_DAY)
 
 

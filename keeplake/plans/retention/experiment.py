@@ -44,31 +44,16 @@ def threshold_sweep(
     Customers are first counted by which single thresholds they pass. The grid bounds the number of
     such classes, and only the classes are held against each combination.
     """
-    passes = {
-        "min_orders": lambda limit: F.col("total_orders") >= limit,
-        "max_hours": lambda limit: F.col("hours") < limit,
-        "min_cancel_pct": lambda pct: F.col("cancelled_orders") * 100 > F.col("total_orders") * pct,
-        "max_products": lambda limit: F.col("unique_products") < limit,
-    }
-
-    def limits_passed(name: str) -> Column:
-        bits = (flag(passes[name](limit)) * (1 << n) for n, limit in enumerate(grid[name]))
-        return sum(bits).alias(f"{name}_passed")
-
-    classes = (
-        first_days.withColumn("hours", STREAM_RULES.span(HOUR))
-        .groupBy(*map(limits_passed, passes))
-        .agg(F.count("*").alias("customers"), F.count_if(~F.col("returned")).alias("churned"))
-    )
+    classes = _threshold_classes(first_days, grid)
     # An empty class keeps the grid whole when there is no customer at all.
     nobody = first_days.sparkSession.range(1).select(F.lit(0).alias("customers"))
     settings = classes.unionByName(nobody, allowMissingColumns=True)
-    for name in passes:
+    for name in grid:
         limits = F.posexplode(F.lit(list(grid[name]))).alias(f"{name}_bit", name)
         settings = settings.select("*", limits)
-    flagged = all_of(F.getbit(f"{name}_passed", f"{name}_bit") == 1 for name in passes)
+    flagged = all_of(F.getbit(f"{name}_passed", f"{name}_bit") == 1 for name in grid)
     return (
-        settings.groupBy(*passes)
+        settings.groupBy(*grid)
         .agg(
             or_zero(F.sum(F.when(flagged, F.col("customers")))).alias("flagged"),
             or_zero(F.sum(F.when(flagged, F.col("churned")))).alias("flagged_churned"),
@@ -80,6 +65,26 @@ def threshold_sweep(
     )
 
 
+def _threshold_classes(first_days: DataFrame, grid: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Count customers by one bit mask per threshold, with a bit for each value that they pass."""
+    passes = {
+        "min_orders": lambda limit: F.col("total_orders") >= limit,
+        "max_hours": lambda limit: F.col("hours") < limit,
+        "min_cancel_pct": lambda pct: F.col("cancelled_orders") * 100 > F.col("total_orders") * pct,
+        "max_products": lambda limit: F.col("unique_products") < limit,
+    }
+
+    def limits_passed(name: str) -> Column:
+        bits = (flag(passes[name](limit)) * (1 << n) for n, limit in enumerate(grid[name]))
+        return sum(bits).alias(f"{name}_passed")
+
+    return (
+        first_days.withColumn("hours", STREAM_RULES.span(HOUR))
+        .groupBy(*map(limits_passed, passes))
+        .agg(F.count("*").alias("customers"), F.count_if(~F.col("returned")).alias("churned"))
+    )
+
+
 def readout(enrolled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare the groups' shares of customers who ``returned``, with a two-proportion z-test."""
     treated, returned = is_treated(), F.col("returned")

@@ -30,24 +30,6 @@ def hourly_scores(
     to cells of customer, hour and product, so a customer's share is bounded by the catalogue. The
     cells are fanned out to their analyses only after the last shuffle.
     """
-    lookback, remainder = divmod(rules.lookback, HOUR)
-    if remainder:
-        raise ValueError("an hourly backfill needs a lookback of whole hours")
-    marked = mark_cancelled(orders, rules).drop("order_id", "cost")
-    hours = [period_number(name, HOUR) for name in ("created_at", "registration_time")]
-    cells = (
-        with_registration(marked, customers)
-        .withColumn("first_hour", F.greatest(*hours) + 1)
-        .withColumn("last_hour", F.least(F.least(*hours) + lookback, period_number(until, HOUR)))
-        .where(F.col("created_at").isNotNull() & (F.col("first_hour") <= F.col("last_hour")))
-        .groupBy("customer_id", "first_hour", "last_hour", "product")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.count_if("cancelled").alias("cancelled_orders"),
-            F.min("created_at").alias("first_order_time"),
-            F.max("created_at").alias("last_order_time"),
-        )
-    )
     # A product counts from the hour at which its earlier cells stop, which makes it additive.
     by_start = Window.partitionBy("customer_id", "product").orderBy("first_hour", "last_hour")
     counts_from = F.greatest("first_hour", F.lag("last_hour").over(by_start) + 1)
@@ -59,7 +41,8 @@ def hourly_scores(
     ]
     new_products = F.when(F.col("hour") >= F.col("counts_from"), F.col("products")).otherwise(0)
     return (
-        cells.repartition("customer_id")
+        _hourly_cells(customers, orders, until, rules)
+        .repartition("customer_id")
         .withColumn("counts_from", counts_from)
         .groupBy("customer_id", "first_hour", "last_hour", "counts_from")
         .agg(*sums, F.count("product").alias("products"))
@@ -71,6 +54,30 @@ def hourly_scores(
     )
 
 
+def _hourly_cells(
+    customers: DataFrame, orders: DataFrame, until: datetime, rules: RiskRules
+) -> DataFrame:
+    """Order figures per customer, product and run of hourly analyses that sees those orders."""
+    lookback, remainder = divmod(rules.lookback, HOUR)
+    if remainder:
+        raise ValueError("an hourly backfill needs a lookback of whole hours")
+    marked = mark_cancelled(orders, rules).drop("order_id", "cost")
+    hours = [period_number(name, HOUR) for name in ("created_at", "registration_time")]
+    return (
+        with_registration(marked, customers)
+        .withColumn("first_hour", F.greatest(*hours) + 1)
+        .withColumn("last_hour", F.least(F.least(*hours) + lookback, period_number(until, HOUR)))
+        .where(F.col("created_at").isNotNull() & (F.col("first_hour") <= F.col("last_hour")))
+        .groupBy("customer_id", "first_hour", "last_hour", "product")
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.count_if("cancelled").alias("cancelled_orders"),
+            F.min("created_at").alias("first_order_time"),
+            F.max("created_at").alias("last_order_time"),
+        )
+    )
+
+
 def backtest(customers: DataFrame, orders: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFrame:
     """Test the rules at each distinct order time of a customer's first day."""
     hot = find_hot_keys(orders, "customer_id")

@@ -10,6 +10,8 @@ from keeplake.sinks.delta import DeltaBatchTable, DeltaDailyBatchTable
 
 
 class LakeFormat(NamedTuple):
+    """A format's two append-only tables: one that is read whole, and one read by time window."""
+
     name: str
     by_batch: type[BatchTable | DeltaBatchTable]
     by_day: type[DailyBatchTable | DeltaDailyBatchTable]

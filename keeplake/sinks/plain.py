@@ -27,6 +27,7 @@ def write_parquet(
     mode: str = "overwrite",
     **options: str,
 ) -> None:
+    """Write Parquet as the library always does, leaving the session's settings as they were."""
     with default_settings(rows.sparkSession, PARQUET_DEFAULTS):
         rows.write.options(**options).parquet(path, mode, partition_by)
 

@@ -53,6 +53,7 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All messages of a stored log, spread over enough tasks to parse them."""
     messages = spark.read.schema(MESSAGES).parquet(path)
     return spread_over_cores(messages, estimated_bytes(messages))
 

@@ -50,29 +50,13 @@ _COUNTERS = ("total_orders", "cancelled_orders", "unique_products", "registratio
 def first_alerts(versions: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFrame:
     """Each customer's earliest test that fires; versions marked ``is_test`` give the test times."""
     hot = find_hot_keys(versions, "customer_id")
-    visible = versions.withColumns(
-        {"start": F.col("sent_at"), "end": shifted("created_at", rules.lookback + MICROSECOND)}
-    ).where(F.col("start") < F.col("end"))
-    orders = visible.dropna(subset="order_id")
-    registrations = visible.where(F.col("order_id").isNull()).select(
-        "customer_id", F.lit("registrations").alias("counter"), "start", "end"
-    )
-    edges = (
-        registrations.union(_distinct_spans(orders, hot))
-        .union(_outrun_spans(orders, rules, hot))
-        .where(F.col("start") < F.col("end"))
-        .select(
-            "customer_id",
-            "counter",
-            rows_of({"time": F.col("start"), "step": 1}, {"time": F.col("end"), "step": -1}),
-        )
-    )
     arrivals = versions.dropna(subset="order_id").select(
         "customer_id", F.col("sent_at").alias("time"), "created_at", "is_test"
     )
     steps = [F.when(F.col("counter") == name, F.col("step")).otherwise(0) for name in _COUNTERS]
     moments = hot.rereadable(
-        edges.unionByName(arrivals, allowMissingColumns=True)
+        _span_edges(versions, rules, hot)
+        .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("customer_id", "time")
         .agg(
             *(F.sum(step).alias(name) for name, step in zip(_COUNTERS, steps)),
@@ -97,6 +81,27 @@ def first_alerts(versions: DataFrame, rules: RiskRules = STREAM_RULES) -> DataFr
     )
 
 
+def _span_edges(versions: DataFrame, rules: RiskRules, hot: HotKeys) -> DataFrame:
+    """The times at which one of a customer's counters takes a ``step`` up or down."""
+    visible = versions.withColumns(
+        {"start": F.col("sent_at"), "end": shifted("created_at", rules.lookback + MICROSECOND)}
+    ).where(F.col("start") < F.col("end"))
+    orders = visible.dropna(subset="order_id")
+    registrations = visible.where(F.col("order_id").isNull()).select(
+        "customer_id", F.lit("registrations").alias("counter"), "start", "end"
+    )
+    return (
+        registrations.union(_distinct_spans(orders, hot))
+        .union(_outrun_spans(orders, rules, hot))
+        .where(F.col("start") < F.col("end"))
+        .select(
+            "customer_id",
+            "counter",
+            rows_of({"time": F.col("start"), "step": 1}, {"time": F.col("end"), "step": -1}),
+        )
+    )
+
+
 def _distinct_spans(orders: DataFrame, hot: HotKeys) -> DataFrame:
     """Spans for the distinct counters, each trimmed to what its item's earlier spans leave open."""
     order_id = F.col("order_id").cast("string")

@@ -65,6 +65,7 @@ class RetentionStream(Landing):
 
 
 def next_midnight(moment: datetime) -> datetime:
+    """The end of the day that holds a moment given in UTC."""
     return datetime.combine(moment.date() + DAY, time.min, UTC)
 
 
