@@ -38,8 +38,7 @@ class BatchTable:
         write_parquet(rows, self._batch_path(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        written = self.folder.completed(self.batch_column)
-        return [batch_id for batch_id in written if before is None or batch_id < before]
+        return [batch_id for batch_id in self._written() if before is None or batch_id < before]
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The declared columns of the given batches, by default of all."""
@@ -62,6 +61,9 @@ class BatchTable:
         reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=True)
         return declared.unionByName(reader.parquet(*paths), allowMissingColumns=True)
 
+    def _written(self) -> list[int]:
+        return self.folder.completed(self.batch_column)
+
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.folder.path}/{self.batch_column}={batch_id}"
 
@@ -81,12 +83,20 @@ class ExpiringBatchTable(BatchTable):
     ):
         super().__init__(spark, path, columns, batch_column)
         self._own: dict[int, OwnFolder] = {}
+        # Once this object writes, it is the table's one writer and need not list the folder again.
+        self._committed: set[int] | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._committed = set(self.batch_ids()) - {batch_id}
         with suppress(FileExistsError):
             self._own[batch_id] = OwnFolder(self.spark, self._batch_path(batch_id))
         super().append(rows, batch_id)
+        self._committed.add(batch_id)
 
     def expire(self, before: int) -> None:
         for batch_id in [n for n in self._own if n < before]:
+            self._committed.discard(batch_id)
             self._own.pop(batch_id).remove()
+
+    def _written(self) -> list[int]:
+        return super()._written() if self._committed is None else sorted(self._committed)

@@ -91,14 +91,14 @@ def test_replacing_days_empties_those_without_rows_and_keeps_the_rest(spark, eve
 
 
 def test_a_rewrite_that_fails_leaves_the_earlier_table_in_force(spark, output):
-    table = SnapshotTable(spark, output, EVENTS)
+    table, reader = (SnapshotTable(spark, output, EVENTS) for _ in range(2))
     table.publish(spark.range(8))
     with pytest.raises(SparkRuntimeException):
         table.publish(table.read().where(F.assert_true(F.col("id") < 7).isNull()))
-    assert ids(table.read()) == list(range(8))
+    assert ids(table.read()) == ids(reader.read()) == list(range(8))
 
     table.publish(table.read().where("id < 2"))
-    assert ids(table.read()) == [0, 1]
+    assert ids(table.read()) == ids(reader.read()) == [0, 1]
 
 
 def test_only_superseded_versions_of_the_same_run_are_removed(spark, output, monkeypatch):
