@@ -8,17 +8,22 @@ graph's size, not with the length of its chains, and each is smaller than the on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeplake.operators.skew import lookup_join
 from keeplake.sinks.workspace import materialize
 
+# The task's functions travel to the executors, so those need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A task holds this many Arrow batches of edges at a time: two million edges by Spark's default.
 _BATCHES_AT_A_TIME = 200
 
@@ -46,6 +51,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each number below ``nodes``, the least that the two rows of ``ends`` link it to."""
+    root = np.arange(nodes)
+    while ends.size:
+        # Hang the greater end of each edge under the lesser, then flatten the chains.
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _stored_simple_graph(edges: DataFrame) -> DataFrame:
     ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
     return materialize(edges.where(F.col("left") != F.col("right")).select(ends).distinct())
@@ -66,41 +84,18 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     priorities = (F.xxhash64(F.lit(seed), end) for end in ("left", "right"))
     return (
         edges.select("left", "right", *priorities)
-        .mapInArrow(_least_reachable(), "node long, component long, priority long")
+        .mapInArrow(_least_reachable, "node long, component long, priority long")
         .groupBy("node")
         .agg(F.min_by("component", "priority").alias("component"))
     )
 
 
-def _least_reachable() -> Callable[[_Batches], _Batches]:
-    """A task that gives each node the one of least priority that its chunk of edges leads to.
-
-    It is a closure, so that it travels to the executors and they need not have this package.
-    """
-
-    def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
-        """For each number below ``nodes``, the least that the two rows of ``ends`` link it to."""
-        root = np.arange(nodes)
-        while ends.size:
-            # Hang the greater end of each edge under the lesser, then flatten the chains.
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return root
-
-    def in_chunk(edges: pa.Table) -> pa.RecordBatch:
-        left, right, *priorities = (column.to_numpy() for column in edges.columns)
+def _least_reachable(batches: _Batches) -> _Batches:
+    """Give each node the one of least priority that its chunk of edges leads to."""
+    while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
+        left, right, *priorities = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
         # The hash of a 64-bit id is one-to-one, so numbering the priorities numbers the nodes.
         priority, first, ends = np.unique(priorities, return_index=True, return_inverse=True)
         node = np.concatenate([left, right])[first]
         least = least_connected(ends.reshape(2, -1), len(node))
-        chosen = {"node": node, "component": node[least], "priority": priority[least]}
-        return pa.record_batch(chosen)
-
-    def task(batches: _Batches) -> _Batches:
-        while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
-            yield in_chunk(pa.Table.from_batches(chunk))
-
-    return task
+        yield pa.record_batch({"node": node, "component": node[least], "priority": priority[least]})
