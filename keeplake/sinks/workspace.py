@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +17,9 @@ from keeplake.sinks.plain import write_parquet
 # A cache that is read two or three times does not earn back the time to compress it.
 _CACHE_DEFAULTS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+# Once rows are stored, the shuffle files that led to them need not wait for garbage collection.
+_SCRATCH_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,14 +48,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
     size. The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
+    return _stored(rows, _open_scope.get())
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables it made on the way."""
+    outer = _open_scope.get()
+    with scratch_scope():
+        return _stored(build(), outer)
+
+
+def _stored(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_root(spark)}/keeplake/scratch-{uuid.uuid4().hex}")
-    scope = _open_scope.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    write_parquet(rows, folder.path, mode="append")
+    with default_settings(spark, _SCRATCH_DEFAULTS):
+        write_parquet(rows, folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
