@@ -1,4 +1,4 @@
-"""The operators with their production settings, applied to the tables of a data folder."""
+"""The operators applied to the tables of a data folder; keyword arguments are their settings."""
 
 from __future__ import annotations
 
@@ -6,24 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeplake.llm.corpus import read_table
-from keeplake.llm.decontamination import contamination_report
+from keeplake.llm.decontamination import OverlapRule, contamination_report
 from keeplake.llm.kneser_ney import KneserNeyModel
 from keeplake.llm.language_id import LanguageModel
 from keeplake.llm.mentions import BASE_KINDS
 from keeplake.llm.near_duplicates import near_duplicate_groups
 from keeplake.llm.odd_sketches import Similarity
-from keeplake.llm.packing import pack_sequences, word_lengths
+from keeplake.llm.packing import pack_sequences
 from keeplake.llm.partial_matching import partial_match_scores, unigram_scores
-from keeplake.llm.personal_data import personal_data_spans, with_spans
+from keeplake.llm.personal_data import Bootstrap, personal_data_spans, with_spans
 from keeplake.llm.quality import quality_verdicts, trusted_sample
 from keeplake.llm.repeated_passages import remove_repeated_passages
 from keeplake.llm.similar_vectors import similar_vector_groups
+from keeplake.llm.token_counts import token_lengths
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80 percent of their word pairs, directly or through others."""
-    documents = read_table(spark, data_dir, "documents")
-    return near_duplicate_groups(documents, Similarity(shingle_words=2, percent=80))
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, *, similarity: Similarity = Similarity(shingle_words=2)
+) -> DataFrame:
+    """Group the documents that share most of their word pairs, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +35,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.identify(documents.select("doc_id", "held_out", "text")).drop("text")
 
 
-def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all passages of 35 words that occur twice, and give a digest of what is left."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+def repeated_passage_removal(spark: SparkSession, data_dir: str, *, window: int = 35) -> DataFrame:
+    """Remove all long passages that occur twice, and give a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window)
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
-def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of each label that cosines of 0.93 or more connect."""
-    return similar_vector_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, *, min_cosine: float = 0.93
+) -> DataFrame:
+    """Group the embeddings of each label that high cosines connect."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"), min_cosine)
 
 
-def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_report(
+    spark: SparkSession, data_dir: str, *, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Count each document's personal data of the base kinds, and list all spans found in it."""
     documents = read_table(spark, data_dir, "documents")
     base = F.filter("spans", lambda span: span["is_base"])
@@ -56,7 +62,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(written, ",")
 
-    return with_spans(documents, personal_data_spans(documents)).select(
+    return with_spans(documents, personal_data_spans(documents, settings=bootstrap)).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -64,31 +70,49 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, *, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
     """Tell for every document which benchmark items it overlaps, and where."""
     documents, benchmark = (read_table(spark, data_dir, n) for n in ("documents", "benchmark"))
-    return contamination_report(documents, benchmark)
+    return contamination_report(documents, benchmark, rule)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 4) -> DataFrame:
     """Score all documents by partial matching and by word counts, holding a seventh out."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     scores = unigram_scores(documents, ~held_out).join(
-        partial_match_scores(documents, ~held_out), "doc_id"
+        partial_match_scores(documents, ~held_out, order), "doc_id"
     )
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_symbols")
     return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in training sequences of 512 to 8,192 words."""
-    return pack_sequences(word_lengths(read_table(spark, data_dir, "documents")))
+def packed_sequences(
+    spark: SparkSession, data_dir: str, *, vocabulary: str | None = None
+) -> DataFrame:
+    """Place every document in training sequences of 512 to 8,192 tokens."""
+    return pack_sequences(token_lengths(read_table(spark, data_dir, "documents"), vocabulary))
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_quality(spark: SparkSession, data_dir: str, *, kept_share: float = 0.9) -> DataFrame:
     """Judge every document by its perplexity under a trigram model of those labelled good."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return quality_verdicts(documents, KneserNeyModel.fit(trusted_sample(documents, labels)))
+    model = KneserNeyModel.fit(trusted_sample(documents, labels))
+    return quality_verdicts(documents, model, kept_share)
+
+
+JOBS = (
+    near_duplicate_documents,
+    document_languages,
+    repeated_passage_removal,
+    near_duplicate_embeddings,
+    personal_data_report,
+    benchmark_contamination,
+    language_model_scores,
+    packed_sequences,
+    document_quality,
+)
 
 
 def _in_fold(fold: int, of: int) -> Column:

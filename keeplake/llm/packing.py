@@ -14,14 +14,13 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keeplake.llm.words import Words, text_chunks
 from keeplake.sinks.workspace import materialize
 
 # The cost of training on one sequence, in tokens: a fixed part, the tokens, and their attention.
@@ -33,18 +32,6 @@ _PLACED = (
 )
 
 
-def word_lengths(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` per row, with words as tokens. A null text has none."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            counts = Words(chunk["text"]).counts
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": counts})
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(measure, "doc_id long, n_tokens long")
-
-
 def pack_sequences(
     lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, shard_pieces: int = 10_000
 ) -> DataFrame:
@@ -60,10 +47,9 @@ def pack_sequences(
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
     costs, longest = dict(costs), max(costs)
-    tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    counted = materialize(
-        lengths.groupBy(F.col("doc_id").cast("long").alias("doc_id"), tokens.alias("tokens")).count()
-    )
+    tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("tokens")
+    lengths = lengths.select(F.col("doc_id").cast("long"), tokens)
+    counted = materialize(lengths.groupBy("doc_id", "tokens").count())
     cuts = F.greatest(F.ceil(F.col("tokens") / longest), F.lit(1))
     total = counted.agg(F.sum(cuts * F.col("count"))).first()[0] or 0
     shards = max(1, math.ceil(total / shard_pieces))

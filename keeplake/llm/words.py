@@ -35,11 +35,13 @@ _INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into chunks with about a megabyte in the column ``text``."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into chunks with about ``chunk_bytes`` in the column ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in slices_of_weight(sizes + _BYTES_PER_ROW, _CHUNK_BYTES):
+        for rows in slices_of_weight(sizes + _BYTES_PER_ROW, chunk_bytes):
             yield batch[rows]
 
 

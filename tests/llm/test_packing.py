@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from keeplake.llm import jobs
-from keeplake.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences, word_lengths
-from tests.llm.support import ODD_TEXTS, documents, stored, table, with_clutter, words_of
+from keeplake.llm.__main__ import main
+from keeplake.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
+from keeplake.llm.token_counts import SPLIT_PATTERN, count_tokens, read_ranks, token_lengths
+from tests.llm.support import ODD_TEXTS, documents, stored, table, with_clutter
 from tests.support import records
 
 LENGTHS = "doc_id long, n_tokens long"
@@ -13,6 +16,14 @@ LENGTHS = "doc_id long, n_tokens long"
 # The middle length is the cheapest per token.
 COSTS = {4: 6, 10: 11, 16: 20}
 
+ENCODING = tiktoken.Encoding(
+    "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={}
+)
+
+
+def length_of(text: str | None) -> int:
+    return len(ENCODING.encode_ordinary(text)) + 1 if text else 0
+
 
 def assert_sound(placed: list[dict], lengths: list[tuple], costs: dict) -> float:
     """Check that all tokens are placed once and fit, and return the share of the room in use."""
@@ -49,9 +60,10 @@ def test_sequences_shrink_to_their_contents():
     assert best_fit([12, 9, 4, 3], COSTS) == ([0, 1, 0, 2], [16, 10, 16, 4], [0, 0, 12, 0])
 
 
-def test_the_job_places_every_word_with_little_padding(spark, shop):
-    lengths = [(row["doc_id"], len(words_of(row["text"]))) for row in stored(shop, "documents")]
-    assert assert_sound(records(jobs.packed_sequences(spark, shop)), lengths, SEQUENCE_COSTS) > 0.99
+def test_the_command_places_every_token_with_little_padding(spark, shop, output):
+    main(["packed_sequences", "--data", shop, "--save", output])
+    lengths = [(row["doc_id"], length_of(row["text"])) for row in stored(shop, "documents")]
+    assert assert_sound(records(spark.read.parquet(output)), lengths, SEQUENCE_COSTS) > 0.99
 
 
 def test_many_shards_pack_odd_and_repeated_rows_alike_in_any_order(spark):
@@ -66,10 +78,20 @@ def test_many_shards_pack_odd_and_repeated_rows_alike_in_any_order(spark):
     assert packed(rows) == packed(rows[::-1])
 
 
-def test_odd_texts_are_measured_in_words(spark):
-    expected = [(n, len(words_of(text))) for n, text in enumerate(ODD_TEXTS)]
-    assert sorted(word_lengths(documents(spark, ODD_TEXTS)).collect()) == expected
+@given(st.lists(st.none() | st.text("ats' \n1é.\x1c\x85\xa0\u2003\u3000", max_size=30), max_size=5))
+def test_counting_by_distinct_words_equals_encoding_whole_texts(texts):
+    counts = count_tokens(pa.array(["cut off", *texts])[1:], ENCODING)
+    assert counts.tolist() == [len(ENCODING.encode_ordinary(text or "")) for text in texts]
+
+
+def test_an_endless_gap_does_not_break_the_encoder():
+    assert count_tokens(pa.array([" " * 2_000_000]), ENCODING).tolist() == [2_000_000]
+
+
+def test_odd_texts_are_measured_in_tokens(spark):
+    expected = [(n, length_of(text)) for n, text in enumerate(ODD_TEXTS)]
+    assert sorted(token_lengths(documents(spark, ODD_TEXTS)).collect()) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert pack_sequences(word_lengths(documents(spark, []))).isEmpty()
+    assert pack_sequences(token_lengths(documents(spark, []))).isEmpty()
