@@ -6,6 +6,8 @@ folder. All but the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from keeplake.llm.decontamination import drop_contaminated
 from keeplake.llm.language_id import LanguageModel
 from keeplake.llm.near_duplicates import drop_near_duplicates
 from keeplake.llm.odd_sketches import Similarity
-from keeplake.llm.packing import pack_sequences, word_lengths
+from keeplake.llm.packing import pack_sequences
 from keeplake.llm.personal_data import personal_data_spans, redact
+from keeplake.llm.token_counts import token_lengths
+from keeplake.session import build_session
 from keeplake.sinks.plain import write_parquet
 from keeplake.sinks.workspace import output_folder, scratch_scope
 
@@ -46,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
-    return pack_sequences(word_lengths(docs))
+    return pack_sequences(token_lengths(docs))
 
 
 STAGES = [
@@ -71,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             write_parquet(result, f"{folder}/{name}", mode="errorifexists")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.output)
