@@ -76,7 +76,7 @@ def benchmark_overlaps(
 
     Returns ``doc_id``, ``item_id`` and the passage's words from ``first_word`` up to ``end_word``,
     counted from 0. Case and ASCII punctuation are ignored. The corpus is read once for each
-    ``block_bytes`` of benchmark text, whose seeds take about twelve times that much memory.
+    ``block_bytes`` of benchmark text, whose seeds take about twenty times that much memory.
 
     An item shorter than the window matches only whole and unchanged, and one shorter than every
     mask never. Null and empty texts match nothing; long ones are searched whole. Documents without
@@ -84,7 +84,7 @@ def benchmark_overlaps(
     documents repeat their rows. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.where(F.col("text").isNotNull())
+    items = items.where(F.col("text").isNotNull()).distinct()
     stored = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(stored / block_bytes))
     found = []
@@ -145,7 +145,6 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 
 def _seed_index(items: pa.Table, rule: OverlapRule) -> SimpleNamespace:
     """The items' words, their sorted seeds, and a table that rules out most seeds at a glance."""
-    items = items.group_by(["item_id", "text"]).aggregate([])
     words = _plain_words(items["text"].combine_chunks())
     by_mask = [_seeds(words.hashes, mask) for mask in rule.masks]
     seeds = np.concatenate(by_mask)

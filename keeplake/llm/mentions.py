@@ -118,8 +118,9 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     )
 
     is_base, start, end = F.col("kind") != IDENTIFIER, F.col("start"), F.col("end")
-    reach = F.max(F.when(is_base, end)).over(Window.partitionBy(*in_text).orderBy(start))
-    upcoming = F.min(F.when(is_base, start)).over(Window.partitionBy(*in_text).orderBy(start.desc()))
+    by_text = Window.partitionBy(*in_text)
+    reach = F.max(F.when(is_base, end)).over(by_text.orderBy(start))
+    upcoming = F.min(F.when(is_base, start)).over(by_text.orderBy(start.desc()))
     is_clear = (F.coalesce(reach, start) <= start) & (F.coalesce(upcoming, end) >= end)
     return located.withColumn("stays", is_base | is_clear).where("stays").drop("stays")
 

@@ -68,7 +68,7 @@ def unigram_scores(
     """
     texts = _marked_texts(documents, learn)
     counts = count_features(texts.where("learn"), _tokens)
-    weights = materialize(counts.select("key", "frequency", F.log10(F.col("count") + 1).alias("weight")))
+    weights = materialize(counts.withColumn("weight", F.log10(F.col("count") + 1)))
     total, distinct = weights.agg(F.coalesce(F.sum("frequency"), F.lit(0)), F.count("*")).first()
     unknown = -F.log10(F.lit(total + distinct + 1))
     return sum_weights(texts, _tokens, weights, replicated).select(

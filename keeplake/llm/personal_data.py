@@ -101,7 +101,8 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced together, by the tag of the first. A null text stays null.
     """
-    earlier = Window.partitionBy("doc_id", "text_hash").orderBy("byte_start", F.desc("byte_end"), "kind")
+    by_text = Window.partitionBy("doc_id", "text_hash")
+    earlier = by_text.orderBy("byte_start", F.desc("byte_end"), "kind")
     reach = F.max("byte_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     tag = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("tag")
     cut = F.struct("byte_start", F.coalesce(reach, F.lit(0)).alias("reach"), "byte_end", tag)
@@ -114,7 +115,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
             return data.substr((start + 1).cast("int"), (stop - start).cast("int")).cast("string")
 
         opening = F.filter("items", lambda cut: cut["byte_start"] >= cut["reach"])
-        kept = F.transform(opening, lambda c: F.concat(piece(c["reach"], c["byte_start"]), c["tag"]))
+        kept = F.transform(opening, lambda cut: F.concat(piece(cut.reach, cut.byte_start), cut.tag))
         rest = piece(F.array_max(F.col("items.byte_end")), F.length(data))
         return F.concat(F.array_join(kept, ""), rest)
 

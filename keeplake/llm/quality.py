@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeplake.llm.corpus import identified
@@ -43,7 +43,7 @@ def quality_verdicts(
 
     Returns per id ``lang``, ``n_tokens``, ``perplexity``, the language's ``threshold`` (its
     ``kept_share`` quantile), whether it is ``kept``, and the third of the language that it falls in
-    as ``tier``: head, middle or tail. Documents that tie are treated alike, and kept at a threshold.
+    as ``tier``: head, middle or tail. Documents that tie at the threshold are all kept.
 
     Documents without a language are compared with each other. A text that is null or has no word
     gets a perplexity, but is never kept, has no tier and moves no threshold. Rows without an id are
@@ -64,14 +64,17 @@ def quality_verdicts(
 
     in_language = Window.partitionBy("language")
     share = F.sum("count").over(in_language.orderBy("step")) / F.sum("count").over(in_language)
-    quantiles = {"head": 1 / 3, "middle": 2 / 3, "limit": kept_share}
+
+    def quantile(part: float, name: str) -> Column:
+        return F.min(F.when(F.col("share") >= part, F.col("step"))).alias(name)
+
     limits = (
         scored.where(F.col("step").isNotNull())
         .groupBy("language", "step")
         .count()
         .withColumn("share", share)
         .groupBy("language")
-        .agg(*(F.min(F.when(F.col("share") >= q, F.col("step"))).alias(n) for n, q in quantiles.items()))
+        .agg(quantile(1 / 3, "head"), quantile(2 / 3, "middle"), quantile(kept_share, "limit"))
     )
     step = F.col("step")
     tier = F.when(step <= F.col("head"), "head").when(step <= F.col("middle"), "middle")

@@ -42,7 +42,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     from 0 in the order of sending, so every reply comes after the message that it answers. If that
     message is missing, a deeper quote links the reply to the nearest ancestor that is there.
 
-    ``sent_at`` may have any ordered type; null is earliest, and ties go by id. A null text is empty,
+    ``sent_at`` has any ordered type; null is earliest, and ties go by id. A null text is empty,
     and a message that quotes nothing known starts a conversation. Rows without an id are left out.
     Of rows that share an id, the least in time, role and text stays. Other columns are ignored.
     """
@@ -123,7 +123,8 @@ def _parents(passages: DataFrame) -> DataFrame:
     # Within a message the quotes sort first, so it never counts as their original.
     passages = passages.withColumn("is_own", F.col("level") == 0)
     author = F.when(F.col("is_own"), F.struct("sent_at", "message_id"))
-    traced = scan(passages, ["hash"], ["sent_at", "message_id", "is_own"], {"source": previous(author)})
+    in_time = ["sent_at", "message_id", "is_own"]
+    traced = scan(passages, ["hash"], in_time, {"source": previous(author)})
     return (
         traced.where(~F.col("is_own") & F.col("source").isNotNull())
         .groupBy("message_id", "level", "source")

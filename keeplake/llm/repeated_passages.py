@@ -58,8 +58,8 @@ def remove_repeated_passages(
     blocks = max(1, math.ceil((stored or 0) / block_bytes))
     search = _Search.of(window, blocks)
 
-    place = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    by_block = texts.withColumn("block", F.pmod(place, F.lit(blocks))).groupBy("block")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
+    by_block = texts.withColumn("block", number).groupBy("block")
 
     def with_answers(questions: DataFrame):
         answers = questions.groupBy("shard").applyInArrow(_repeated_places, _ANSWERS)
@@ -120,7 +120,7 @@ class _Search:
         starts = _unpacked(repeated_windows["places"], np.int32)
         removed = _covered(starts, starts + self.window, len(words))
         stream, offsets = words.spaced(~removed)
-        kept = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(stream))
+        kept = pa.LargeStringArray.from_buffers(len(ids), *map(pa.py_buffer, (offsets, stream)))
         return pa.table(
             {
                 "doc_id": ids,

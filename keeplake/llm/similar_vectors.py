@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keeplake.functions.values import or_zero
 from keeplake.llm.arrays import list_column, matrix, run_offsets
 from keeplake.llm.groups import smallest_reachable
 from keeplake.operators.components import least_connected
@@ -80,22 +81,22 @@ def similar_vector_groups(
     order = ["kind", "cells", "node"]
     placed = materialize(distinct.withColumn("cells", grid.cells(F.col("vector"))))
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = materialize(in_order.mapInArrow(lambda batches: grid.blocks(batches), _BLOCK))
+    blocks = materialize(in_order.mapInArrow(grid.blocks, _BLOCK))
 
     pairs = _close_blocks(blocks, grid)
     for end in ("left", "right"):
         content = F.struct("nodes", "copies", "vectors").alias(f"{end}_block")
         pairs = pairs.join(blocks.select(_block_name().alias(end), content), end)
-    pairs = pairs.select((F.col("left") == F.col("right")).alias("same"), "left_block", "right_block")
-    found = materialize(pairs.mapInArrow(lambda p: grid.links(p), "node long, links long, root long"))
+    pairs = pairs.selectExpr("left = right AS same", "left_block", "right_block")
+    found = materialize(pairs.mapInArrow(grid.links, "node long, links long, root long"))
 
-    groups = smallest_reachable(found.select(F.col("node").alias("left"), F.col("root").alias("right")))
+    groups = smallest_reachable(found.selectExpr("node AS left", "root AS right"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = distinct.join(degrees, "node", "left").join(groups, "node", "left")
     component = F.coalesce("least", "node", "vec_id")
     return lookup_join(rows, linked, ["kind", "vector"], "left").select(
         "vec_id",
-        (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
+        (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
@@ -148,7 +149,8 @@ def _close_blocks(blocks: DataFrame, grid: _Grid) -> DataFrame:
     with each kind paired with itself, and replaces each pair by the close pairs of its parts.
     """
     boxes = blocks.select(_block_name().alias("name"), "kind", "cells", "first_node", "low", "high")
-    boxes = materialize(numbered(materialize(boxes), ["kind", "cells", "first_node", "name"], "rank"))
+    in_order = ["kind", "cells", "first_node", "name"]
+    boxes = materialize(numbered(materialize(boxes), in_order, "rank"))
     axes = range(grid.axes.shape[1])
 
     def intervals(level: int, end: str) -> DataFrame:
@@ -164,13 +166,14 @@ def _close_blocks(blocks: DataFrame, grid: _Grid) -> DataFrame:
 
     def gap(axis: int) -> Column:
         left, right = F.col("left_box"), F.col("right_box")
-        return F.greatest(left.low[axis] - right.high[axis], right.low[axis] - left.high[axis], F.lit(0))
+        gaps = (left.low[axis] - right.high[axis], right.low[axis] - left.high[axis])
+        return F.greatest(*gaps, F.lit(0))
 
     is_close = sum(gap(axis) ** 2 for axis in axes) <= grid.epsilon**2
     levels, count = 1, boxes.count()
     while _FAN_OUT**levels < count:
         levels += 1
-    pairs = boxes.select("kind", F.lit(0).alias("left_part"), F.lit(0).alias("right_part")).distinct()
+    pairs = boxes.selectExpr("kind", "0 AS left_part", "0 AS right_part").distinct()
     for level in reversed(range(levels)):
         pairs = pairs.selectExpr("kind", "left_part AS left", "right_part AS right")
         for end in ("left", "right"):

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame, records
 
+_SYLLABLES = ("ba", "ko", "mi", "su", "ne")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Texts that every operator must take: missing, blank, odd characters and one enormous word.
@@ -25,7 +26,7 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text.translate(_ASCII_LOWER) if lower else text)
 
 
-def prose(seed: object, count: int, syllables: Sequence[str] = tuple("ba ko mi su ne".split())) -> list:
+def prose(seed: object, count: int, syllables: Sequence[str] = _SYLLABLES) -> list[str]:
     """Made-up words, the same for the same seed."""
     draw = random.Random(str(seed))
     return ["".join(draw.choices(syllables, k=draw.randint(1, 6))) for _ in range(count)]

@@ -10,7 +10,16 @@ from keeplake.llm.decontamination import (
     contamination_report,
     drop_contaminated,
 )
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, replaced, stored, table, with_clutter
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    replaced,
+    stored,
+    table,
+    with_clutter,
+)
 from tests.support import records
 
 ITEMS = "item_id long, text string"
@@ -22,7 +31,8 @@ def slide_all_windows(document: list[str], item: list[str]) -> set[int]:
         here + n
         for here in range(len(document) - width + 1)
         for there in range(len(item) - width + 1)
-        if width >= 7 and sum(document[here + n] != item[there + n] for n in range(width)) <= allowed
+        if width >= 7
+        and sum(document[here + n] != item[there + n] for n in range(width)) <= allowed
         for n in range(width)
     }
 
@@ -53,7 +63,7 @@ def test_overlaps_equal_a_comparison_of_all_windows_in_any_number_of_blocks(spar
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
     for block_bytes in (400, 1 << 20):
         found = benchmark_overlaps(rows, benchmark, block_bytes=block_bytes).collect()
-        places = [(doc, item, place) for doc, item, first, end in found for place in range(first, end)]
+        places = [(doc, item, n) for doc, item, first, end in found for n in range(first, end)]
         assert sorted(places) == sorted(expected)
 
 

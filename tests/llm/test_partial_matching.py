@@ -13,7 +13,16 @@ from keeplake.llm.partial_matching import (
     partial_match_scores,
     unigram_scores,
 )
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, table, with_clutter, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored,
+    table,
+    with_clutter,
+    words_of,
+)
 
 
 class PlainCoder:
@@ -21,7 +30,8 @@ class PlainCoder:
 
     def __init__(self, texts: list, order: int):
         self.order, self.following = order, defaultdict(Counter)
-        for (context, byte), count in Counter(s for text in texts for s in self.steps(text)).items():
+        steps = Counter(step for text in texts for step in self.steps(text))
+        for (context, byte), count in steps.items():
             for skipped in range(order + 1):
                 self.following[context[skipped:]][byte] += count
 
@@ -33,7 +43,8 @@ class PlainCoder:
     def probability(self, context: bytes, byte: int) -> float:
         probability, excluded = 1.0, set()
         for skipped in range(self.order + 1):
-            counts = {b: n for b, n in self.following[context[skipped:]].items() if b not in excluded}
+            seen = self.following[context[skipped:]]
+            counts = {symbol: seen[symbol] for symbol in seen.keys() - excluded}
             if counts:
                 probability *= counts.get(byte, len(counts)) / (sum(counts.values()) + len(counts))
             if byte in counts:

@@ -7,7 +7,16 @@ import pytest
 from keeplake.llm import jobs
 from keeplake.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, discounts
 from keeplake.llm.quality import quality_verdicts, trusted_sample
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, table, with_clutter, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored,
+    table,
+    with_clutter,
+    words_of,
+)
 
 DOCUMENTS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"

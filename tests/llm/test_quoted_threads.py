@@ -12,7 +12,8 @@ THREAD = [
         20,
         2,
         "assistant",
-        "On Monday, Kim wrote:\r\n> My KETTLE hums\r\n> at night.\r\n\r\nHave you tried descaling it?",
+        "On Monday, Kim wrote:\r\n> My KETTLE hums\r\n> at night.\r\n\r\n"
+        "Have you tried descaling it?",
     ),
     (
         10,
