@@ -7,6 +7,7 @@ so they are parsed as integers and converted; parsed as temporal types they woul
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
@@ -35,6 +36,8 @@ _WIRE_TYPES = {
     TIMESTAMP: _WireType("int64", LONG, "time.MicroTimestamp", F.unix_micros, F.timestamp_micros),
 }
 
+COLUMN_TYPES = {stored.simpleString(): stored for stored in _WIRE_TYPES}
+
 # JSON has no literals for these doubles, so they travel as text.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
@@ -46,6 +49,10 @@ _STRICT_JSON = {
 
 _PAYLOAD_MEMBER = '"payload":'
 
+# A member name that no message can know, with which ``_framed`` marks what it has added.
+_SEAL = f"s{secrets.token_hex(6)}"
+_SEALING_OBJECT = f'{{"{_SEAL}":true}}'
+
 
 def envelope_header(fields: StructType, name: str, required: Collection[str] = ()) -> str:
     """The text of a message up to its payload, which is the same for all rows of a table."""
@@ -92,9 +99,10 @@ def parse_envelope(text: ColumnOrName, fields: StructType) -> Column:
     def with_non_finite(payload: Column) -> Column:
         for name in (field.name for field in fields if field.dataType == DOUBLE):
             as_text = _parse_framed(text, payload=schema(**{name: TEXT}))
-            spelled = F.get(as_text.body, 0).payload[name]
+            spelled = _message(as_text).payload[name]
             non_finite = F.when(spelled.isin(*_NON_FINITE), spelled.cast("double"))
-            payload = payload.withField(name, F.coalesce(payload[name], non_finite))
+            quoted = f"`{name.replace('`', '``')}`"
+            payload = payload.withField(quoted, F.coalesce(payload[name], non_finite))
         return payload
 
     return _parse_member(text, "payload", carriers, mend=with_non_finite)
@@ -129,7 +137,7 @@ def without_payload(text: ColumnOrName) -> Column:
     separator = "," + _PAYLOAD_MEMBER
 
     def lacks_schema(parsed: Column) -> Column:
-        return _is_whole(parsed) & F.get(parsed.body, 0)["schema"].isNull()
+        return _is_whole(parsed) & _message(parsed)["schema"].isNull()
 
     def reduced(head: Column) -> Column:
         rest = F.overlay(column(text).cast("binary"), F.lit(b"{"), 1, F.octet_length(head) + 1)
@@ -141,8 +149,36 @@ def without_payload(text: ColumnOrName) -> Column:
 
 
 def listed_fields(text: ColumnOrName) -> Column:
-    """The ``schema.fields`` of a message as a variant; null if the text is not valid JSON."""
-    return _parse_schema(text)["schema"]["fields"]
+    """The ``field_name``, ``wire_type`` and ``logical_name`` of each entry of ``schema.fields``.
+
+    Entries count only if the first two are text. Null if the message is not valid JSON.
+    """
+    members = {"field_name": "field", "wire_type": "type", "logical_name": "name"}
+
+    def text_member(entry: Column, name: str) -> Column:
+        member = F.try_variant_get(entry, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+
+    entries = F.transform(
+        F.try_variant_get(_parse_schema(text)["schema"]["fields"], "$", "array<variant>"),
+        lambda entry: F.struct(*(text_member(entry, m).alias(name) for name, m in members.items())),
+    )
+    return F.filter(entries, lambda e: e.field_name.isNotNull() & e.wire_type.isNotNull())
+
+
+def column_type(entry: Column) -> Column:
+    """The name of the type, one of ``COLUMN_TYPES``, for an entry of ``listed_fields``."""
+    temporal = (
+        F.when(entry.logical_name.endswith(kind.logical_name), stored.simpleString())
+        for stored, kind in _WIRE_TYPES.items()
+        if kind.logical_name
+    )
+    return F.coalesce(
+        *temporal,
+        F.when(entry.wire_type.startswith("int"), LONG.simpleString()),
+        F.when(entry.wire_type.isin("float", "double"), DOUBLE.simpleString()),
+        F.lit(TEXT.simpleString()),
+    )
 
 
 def _parse_schema(text: ColumnOrName) -> Column:
@@ -159,7 +195,7 @@ def _parse_member(
     """
 
     def checked(parsed: Column) -> Column:
-        member = F.get(parsed.body, 0)[name]
+        member = _message(parsed)[name]
         return F.when(_is_whole(parsed), F.struct(member.alias(name))).when(
             _is_json(text), F.struct(mend(member).alias(name))
         )
@@ -168,22 +204,27 @@ def _parse_member(
 
 
 def _framed(text: ColumnOrName) -> Column:
-    """Wrap the text in a frame that only closes if nothing trails the message.
+    """Put the text in an array, which has the seal second only if the text is one JSON value.
 
-    Spark's parser stops after the first JSON value and would accept any bytes behind it.
+    Spark's parser stops after the first value and would accept any bytes behind it. A text may
+    close this array early, but it can neither forge the seal nor open the array again.
     """
-    return F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{_SEALING_OBJECT}]}}"))
 
 
 def _parse_framed(text: ColumnOrName, **members: DataType) -> Column:
-    frame = schema(body=ArrayType(schema(**members)), closed=BOOLEAN, suspect=TEXT)
-    return F.from_json(_framed(text), frame, _STRICT_JSON)
+    elements = ArrayType(schema(**members, **{_SEAL: BOOLEAN}))
+    return F.from_json(_framed(text), schema(**{_SEAL: elements}, suspect=TEXT), _STRICT_JSON)
+
+
+def _message(parsed: Column) -> Column:
+    return F.get(parsed[_SEAL], 0)
 
 
 def _is_whole(parsed: Column) -> Column:
-    return parsed.suspect.isNull() & parsed.closed & (F.size(parsed.body) == 1)
+    return parsed.suspect.isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
 
 
 def _is_json(text: ColumnOrName) -> Column:
-    closed = F.from_json(_framed(text), schema(closed=BOOLEAN), _STRICT_JSON).closed
-    return closed & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    elements = F.from_json(_framed(text), schema(**{_SEAL: ArrayType(TEXT)}), _STRICT_JSON)[_SEAL]
+    return F.get(elements, 1) == _SEALING_OBJECT

@@ -72,7 +72,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
         )
-        .withColumn("fields", evaluated_once(_named_fields(listed_fields("header"))))
+        .withColumn("fields", evaluated_once(_names_and_types(listed_fields("header"))))
         .where(F.size("fields") > 0)
         .drop("header")
     )
@@ -92,23 +92,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def _named_fields(listed: Column) -> Column:
-    """The distinct entries of an array whose members ``field`` and ``type`` are both text."""
-
-    def text_member(entry: Column, name: str) -> Column:
-        member = F.try_variant_get(entry, f"$.{name}", "variant")
-        return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
-
-    entries = F.transform(
-        F.try_variant_get(listed, "$", "array<variant>"),
-        lambda entry: F.struct(
-            text_member(entry, "field").alias("field_name"),
-            text_member(entry, "type").alias("wire_type"),
-        ),
-    )
-    return F.array_distinct(
-        F.filter(entries, lambda entry: entry.field_name.isNotNull() & entry.wire_type.isNotNull())
-    )
+def _names_and_types(listed: Column) -> Column:
+    return F.array_distinct(F.transform(listed, lambda entry: entry.dropFields("logical_name")))
 
 
 @job

@@ -49,6 +49,10 @@ BODIES = {
     '{"order_id":1}}}': {},
     '{"order_id":1}},{}': {},
     '{"order_id":1}}{"payload":{}}': {},
+    '{"order_id":1}}],"x":[1': {},
+    '{"order_id":1}}],"closed":true} junk': {},
+    '{"order_id":1}},{"closed":true}]} junk': {},
+    '{"order_id":1}}]}': {},
     '{"order_id":1,}}': {},
     '{"order_id":1,"cost":NaN}}': {},
     '{"order_id":01}}': {},
