@@ -60,7 +60,9 @@ def made_up_customers(registrations: DataFrame, seed: int = 0) -> DataFrame:
 def made_up_orders(registrations: DataFrame, seed: int = 0, cancel_rate: float = 0.2) -> DataFrame:
     """One to five orders for each ``customer_id``, placed shortly after its ``created_at``."""
     last = _between(seed, "customer_id", "orders", 0, _MAX_ORDERS_PER_CUSTOMER - 1)
-    order_id = F.col("customer_id") * _MAX_ORDERS_PER_CUSTOMER + F.col("number")
+    serial = F.try_add(F.try_multiply("customer_id", F.lit(_MAX_ORDERS_PER_CUSTOMER)), "number")
+    # Near the ends of the id range there is no room for serial numbers.
+    order_id = F.coalesce(serial, F.xxhash64("customer_id", "number"))
     product = _choice(seed, "order_id", "product", _PRODUCTS)
     cancelled = _between(seed, "order_id", "cancel", 0, 999_999) < cancel_rate * 1_000_000
     status = F.when(cancelled, _choice(seed, "order_id", "spelling", CANCEL_SPELLINGS))
