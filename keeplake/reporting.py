@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 logger = logging.getLogger("keeplake")
 
@@ -16,16 +18,22 @@ def report(subject: str, **figures: object) -> None:
 
 
 def preview(subject: str, rows: DataFrame, limit: int) -> None:
-    """Log up to ``limit`` rows, uncut. Nothing is read when nobody listens."""
-    if logger.isEnabledFor(logging.INFO):
-        for row in rows.take(limit):
-            logger.info("%s: %s", subject, _as_line(row.asDict()), extra={"row": row})
+    """Log up to ``limit`` rows, uncut."""
+    # Python's calendar is shorter than Spark's, so times are fetched as text.
+    times = {name: rows[f"`{name}`"].cast("string") for name, t in rows.dtypes if _has_time(t)}
+    for row in (rows.withColumns(times) if times else rows).take(limit):
+        logger.info("%s: %s", subject, _as_line(row.asDict()), extra={"row": row})
 
 
 def report_counts(subject: str, **frames: DataFrame) -> None:
-    """Log the number of rows of each frame. Nothing is counted when nobody listens."""
-    if logger.isEnabledFor(logging.INFO):
-        report(subject, **{name: rows.count() for name, rows in frames.items()})
+    """Log the number of rows of each frame, all counted in one query."""
+    named = (rows.select(F.lit(name).alias("frame")) for name, rows in frames.items())
+    counts = (F.count_if(F.col("frame") == name).alias(name) for name in frames)
+    report(subject, **reduce(DataFrame.union, named).agg(*counts).first().asDict())
+
+
+def _has_time(type_name: str) -> bool:
+    return "timestamp" in type_name or "date" in type_name
 
 
 def _as_line(values: Mapping[str, object]) -> str:
