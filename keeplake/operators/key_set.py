@@ -2,38 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keeplake.functions.values import all_of
-from keeplake.operators.skew import lookup_join
+from keeplake.operators.skew import estimated_bytes, lookup_join
 from keeplake.schemas import LONG
 from keeplake.sinks.workspace import materialize
 
 _KEY = "_key"
 
+# At most this many key values reach the driver. More are first rounded into that many cells.
+_MAX_CELLS = 1 << 14
+
+# A range takes time to plan, so a table gets one for about this much that it could skip.
+_BYTES_PER_RANGE = 256 << 10
+_MIN_RANGES, _MAX_RANGES = 16, 1024
+
+_Range = tuple[int, int]
+
 
 class KeySet:
     """The distinct rows of a frame of key columns, in which null is a value like any other.
 
-    The keys are stored, so Spark knows their size and broadcasts them when they are few. The range
-    of each integer column is also pushed into the scan: ids and hours rise with time, so files of
-    old rows are skipped by their statistics.
+    The keys are stored, so Spark knows their size and broadcasts them when they are few. The values
+    of each integer column are also pushed into the scan, as a bounded number of ranges. In a table
+    sorted by such a column, Parquet then reads only the pages around the keys, however far apart
+    those lie.
     """
 
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
         self.keys = materialize(keys.distinct())
-        integers = [field.name for field in keys.schema if field.dataType == LONG]
-        spans = [F.array(F.min(name), F.max(name)) for name in integers]
-        bounds = self.keys.agg(*spans).first() if spans else ()
-        self._in_range = all_of(
-            F.col(name).between(*span) | F.col(name).isNull()
-            for name, span in zip(integers, bounds)
-        )
+        self._cells = _occupied_cells(self.keys)
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        key = F.struct(*self.columns).alias(_KEY)
-        nearby = rows.where(self._in_range).select("*", key)
-        return lookup_join(nearby, self.keys.select(key), _KEY, "semi").drop(_KEY)
+        count = min(max(estimated_bytes(rows) // _BYTES_PER_RANGE, _MIN_RANGES), _MAX_RANGES)
+        for name, (cells, has_null) in self._cells.items():
+            near = _within(name, _joined(cells, count)) if cells else "false"
+            rows = rows.where(f"{near} OR {name} IS NULL" if has_null else near)
+        return matching(rows, self.keys)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns, nulls included."""
+    key = F.struct(*keys.columns).alias(_KEY)
+    return lookup_join(rows.select("*", key), keys.select(key), _KEY, "semi").drop(_KEY)
+
+
+def _occupied_cells(keys: DataFrame) -> dict[str, tuple[list[_Range], bool]]:
+    """Per integer column, rising ranges that hold all its values, and whether one is null."""
+    names = [field.name for field in keys.schema if field.dataType == LONG]
+    for bits in range(0, 64, 8) if names else ():
+        rounded = keys.select(*(F.shiftright(name, bits).alias(name) for name in names))
+        found = (rounded.distinct() if bits else rounded).limit(_MAX_CELLS + 1).toArrow()
+        if len(found) <= _MAX_CELLS:
+            cells = {name: sorted(found[name].drop_null().unique().to_pylist()) for name in names}
+            return {
+                name: ([(c << bits, (c + 1 << bits) - 1) for c in own], found[name].null_count > 0)
+                for name, own in cells.items()
+            }
+    return {}
+
+
+def _joined(cells: Sequence[_Range], count: int) -> list[_Range]:
+    """At most ``count`` ranges that cover the cells and leave out the widest gaps between them."""
+    by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][1] - cells[n][0])
+    cuts = sorted(n for n in by_gap[: count - 1] if cells[n][0] > cells[n - 1][1] + 1)
+    return [(cells[a][0], cells[b - 1][1]) for a, b in zip([0, *cuts], [*cuts, len(cells)])]
+
+
+def _within(name: str, ranges: Sequence[_Range]) -> str:
+    """A SQL test for rising ranges, nested so that it runs as a binary search."""
+    if len(ranges) == 1:
+        return f"({name} >= {ranges[0][0]}L AND {name} <= {ranges[0][1]}L)"
+    low, high = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below, above = f"{name} < {high[0][0]}L", f"{name} > {low[-1][1]}L"
+    return f"({below} AND {_within(name, low)} OR {above} AND {_within(name, high)})"

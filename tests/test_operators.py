@@ -147,6 +147,13 @@ def test_a_key_set_treats_null_as_a_key(spark, skewed):
     assert KeySet(keys.limit(0)).select_from(skewed).isEmpty()
 
 
+def test_a_key_set_of_many_scattered_keys_selects_exactly_those(spark):
+    rows = spark.range(60_000).select(F.xxhash64("id").alias("key"), "id")
+    rows = rows.union(spark.createDataFrame([(2**63 - 1, 0), (-(2**63), 0)], rows.schema))
+    for wanted in (rows.where("id % 2 = 0"), rows.where("id % 1000 = 0")):
+        assert_same_rows(KeySet(wanted.select("key")).select_from(rows), wanted)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(2000, 2500)), (3000, 3000)]
