@@ -18,24 +18,40 @@ from keeplake.plans.source.csv_check import check_range
 from keeplake.plans.source.sample_data import append_made_up_messages
 from keeplake.reporting import logger
 from keeplake.schemas import ENTITIES
-from keeplake.session import build_session
+from keeplake.session import LAKE_FORMAT, build_session
+from keeplake.sinks.formats import LAKE_FORMATS
 from keeplake.sinks.plain import replace_table
 from keeplake.sources import tables
 from keeplake.sources.database import extract_tables
 from keeplake.sources.replay import Replay
-from keeplake.sources.topics import DEFAULT_BATCH_SIZE, KafkaSource, StoredLog
+from keeplake.sources.topics import (
+    DEFAULT_BATCH_BYTES,
+    DEFAULT_BATCH_SIZE,
+    ChangeSource,
+    KafkaSource,
+    StoredLog,
+)
 from keeplake.streaming.base import DEFAULT_INTERVAL
 from keeplake.streaming.catalog import STREAMS
 from keeplake.streaming.monitoring import ProgressLog
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_BATCH_LIMITS = {
+    "--batch-size": f"messages per batch from Kafka or a replay; default: {DEFAULT_BATCH_SIZE}",
+    "--batch-bytes": f"bytes per batch of a followed log; default: {DEFAULT_BATCH_BYTES}",
+    "--files-per-batch": "files per batch of a followed log",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.WARNING if options.quiet else logging.INFO)
-    options.command(build_session(master=options.master, settings=dict(options.conf)), options)
+    settings = dict(options.conf)
+    if getattr(options, "lake_format", None):
+        settings[LAKE_FORMAT] = options.lake_format
+    options.command(build_session(master=options.master, settings=settings), options)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,15 +67,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job until it is interrupted."""
+    source = chosen_source(spark, options)
     job = options.job(spark, options.output, **chosen_settings(options, options.job))
     job.checkpoint = options.checkpoint or job.checkpoint
-    if options.replay:
-        log = tables.read_log(spark, options.replay)
-        source = Replay(log, f"{job.folder}/replay", options.batch_size)
-    elif options.kafka:
-        source = KafkaSource(options.kafka, options.batch_size, dict(options.kafka_option))
-    else:
-        source = StoredLog(options.log, options.files_per_batch)
     job.progress_observers.append(ProgressLog(job, source, options.interval).record)
     with _stop_on_signal() as stop:
         if options.replay:
@@ -72,6 +82,21 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.result().show(options.rows, truncate=False)
 
 
+def chosen_source(spark: SparkSession, options: argparse.Namespace) -> ChangeSource:
+    """The source of a stream. A batch limit that would have no effect on it is refused."""
+    if options.log:
+        if options.batch_size:
+            raise SystemExit("--log is read in whole files: use --batch-bytes or --files-per-batch")
+        batch_bytes = options.batch_bytes or DEFAULT_BATCH_BYTES
+        return StoredLog(options.log, options.files_per_batch, batch_bytes)
+    if options.batch_bytes or options.files_per_batch:
+        raise SystemExit("only --log is read in whole files: use --batch-size")
+    batch_size = options.batch_size or DEFAULT_BATCH_SIZE
+    if options.replay:
+        return Replay(spark, options.replay, f"{options.output}/replay", batch_size)
+    return KafkaSource(options.kafka, batch_size, dict(options.kafka_option))
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement in which the source tables are called customers and orders."""
     for entity, rows in zip(ENTITIES, tables.shop_tables(spark, options.data)):
@@ -103,7 +128,7 @@ def csv_check(spark: SparkSession, options: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keeplake", description="Durations are like 10s or 24h.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--quiet", action="store_true", help="skip reports and row previews")
+    parser.add_argument("--quiet", action="store_true", help="hide reports and row previews")
     _add_pairs(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -144,7 +169,7 @@ def _add_jobs(command: argparse.ArgumentParser) -> None:
         parser.add_argument("--data", required=True, help="the folder with the input tables")
         parser.add_argument("--save", help="also write the result here as Parquet")
         parser.add_argument("--rows", type=int, default=20, help="result rows to show")
-        add_options(parser, job)
+        _add_job_options(parser, job)
 
 
 def _add_streams(command: argparse.ArgumentParser) -> None:
@@ -157,13 +182,9 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
         source.add_argument("--replay", metavar="PATH", help="play a stored log in sending order")
         parser.add_argument("--output", required=True, help="the folder for tables and progress")
         parser.add_argument("--checkpoint", help="another folder for the saved progress")
-        parser.add_argument(
-            "--batch-size",
-            type=int,
-            default=DEFAULT_BATCH_SIZE,
-            help="messages per batch from Kafka or a replay; default: %(default)s",
-        )
-        parser.add_argument("--files-per-batch", type=int, help="the batch size of a followed log")
+        limit = parser.add_mutually_exclusive_group()
+        for flag, meaning in _BATCH_LIMITS.items():
+            limit.add_argument(flag, type=int, help=meaning)
         parser.add_argument(
             "--interval",
             type=duration,
@@ -173,7 +194,12 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
         parser.add_argument("--once", action="store_true", help="process what is there, then end")
         parser.add_argument("--rows", type=int, default=10, help="result rows to show at the end")
         _add_pairs(parser, "--kafka-option", "an option of Spark's Kafka source")
-        add_options(parser, job)
+        _add_job_options(parser, job)
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    parser.add_argument("--lake-format", choices=LAKE_FORMATS, help="default: parquet")
+    add_options(parser, job)
 
 
 def _add_choice(choices: argparse.Action, name: str, **chosen: Callable) -> argparse.ArgumentParser:

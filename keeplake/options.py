@@ -11,7 +11,6 @@ from datetime import date, datetime, timedelta
 from types import UnionType
 
 from keeplake.functions.times import DAY, HOUR, MINUTE, SECOND, as_utc
-from keeplake.sinks.formats import LAKE_FORMATS, LakeFormat
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
@@ -28,18 +27,7 @@ def duration(text: str) -> timedelta:
     return float(text[:-1]) * _UNITS[text[-1]]
 
 
-def lake_format(text: str) -> LakeFormat:
-    if text not in LAKE_FORMATS:
-        raise argparse.ArgumentTypeError(f"choose one of {', '.join(LAKE_FORMATS)}")
-    return LAKE_FORMATS[text]
-
-
-_PARSERS = {
-    datetime: moment,
-    date: date.fromisoformat,
-    timedelta: duration,
-    LakeFormat: lake_format,
-}
+_PARSERS = {datetime: moment, date: date.fromisoformat, timedelta: duration}
 
 
 def as_typed(value: object) -> str:

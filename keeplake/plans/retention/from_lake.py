@@ -20,8 +20,9 @@ from keeplake.plans.retention.score import (
     landed_order_counts,
 )
 from keeplake.reporting import preview, report_counts
-from keeplake.schemas import TIMESTAMP, schema
-from keeplake.sinks.formats import PARQUET, LakeFormat
+from keeplake.schemas import ENTITIES, TIMESTAMP, schema
+from keeplake.sinks.formats import lake_format
+from keeplake.sinks.plain import no_rows
 from keeplake.sinks.workspace import output_folder
 from keeplake.sources import tables
 from keeplake.timeline import LOG_START
@@ -46,21 +47,34 @@ SIMPLE_ANALYSIS = Analysis(_count_orders, ORDER_COUNTS)
 FULL_ANALYSIS = Analysis(landed_churn_scores, SCORES)
 
 
+def sql_analysis(spark: SparkSession, query: str) -> Analysis:
+    """Any SQL query over ``recent_customers`` and ``recent_orders``; a faulty one fails at once.
+
+    The two names are local to the query, so analyses that share a session don't disturb each other.
+    """
+    verbatim = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    statement = (
+        "WITH recent_customers AS (SELECT * FROM {customers}),\n"
+        f"recent_orders AS (SELECT * FROM {{orders}})\n({verbatim}\n)"
+    )
+
+    def run(customers: DataFrame, orders: DataFrame, *_: object) -> DataFrame:
+        return spark.sql(statement, customers=customers, orders=orders).drop(*LINEAGE)
+
+    columns = run(*(no_rows(spark, entity.lake_schema) for entity in ENTITIES)).schema
+    return Analysis(run, columns.toNullable())
+
+
 class RiskTable:
     """Runs an analysis and keeps each result, stamped with its time and batch id."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        analysis: Analysis,
-        rules: RiskRules = STREAM_RULES,
-        lake_format: LakeFormat = PARQUET,
+        self, spark: SparkSession, path: str, analysis: Analysis, rules: RiskRules = STREAM_RULES
     ):
         self.analysis = analysis
         self.rules = rules
         columns = schema(analysis.columns, analysis_timestamp=TIMESTAMP)
-        self.table = lake_format.by_batch(spark, path, columns, batch_column="processed_batch_id")
+        self.table = lake_format(spark).by_batch(spark, path, columns, "processed_batch_id")
         self.table.create()
 
     def analyse(
@@ -68,24 +82,30 @@ class RiskTable:
         customers: DataFrame,
         orders: DataFrame,
         now: datetime,
-        batch_id: int,
+        batch_id: int | None = None,
         stamp: datetime | None = None,
-    ) -> None:
-        """Append the analysis of the lookback at ``now``. A repeated batch id adds nothing."""
+    ) -> DataFrame:
+        """Append the analysis of the lookback at ``now``, and return it as stored.
+
+        The batch id is by default the next free one. An id that is not new adds nothing.
+        """
+        batch_id = self.table.last_batch() + 1 if batch_id is None else batch_id
         customers = recent(customers, now, self.rules.lookback)
         orders = recent(orders, now, self.rules.lookback)
         result = self.analysis.run(customers, orders, now, self.rules)
         self.table.append(result.withColumn("analysis_timestamp", at(stamp or now)), batch_id)
 
-        subject, stored = f"analysis {batch_id}", self.table.read([batch_id])
+        subject, stored = f"analysis {batch_id}", self.table.read_batch(batch_id)
         report_counts(subject, recent_customers=customers, recent_orders=orders, result_rows=stored)
         preview(subject, stored, _PREVIEW_ROWS)
+        return stored
 
     def newest(self) -> DataFrame:
         return self.table.read_newest()
 
     def history(self) -> DataFrame:
-        return self.table.read()
+        """All analyses, with every column that any of them had."""
+        return self.table.read_evolved()
 
 
 @job
@@ -94,13 +114,12 @@ def lake_retention_simple(
     data_dir: str,
     *,
     now: datetime = LOG_START,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Count the recent orders of new customers in the lake, and append that to the risk table."""
     risk = RiskTable(spark, f"{output_folder(spark, output)}/risk", SIMPLE_ANALYSIS)
-    risk.analyse(*tables.lake_tables(spark, data_dir), now, batch_id, stamp=utc_now())
-    return risk.table.read([batch_id])
+    return risk.analyse(*tables.lake_tables(spark, data_dir), now, batch_id, stamp=utc_now())
 
 
 @job
@@ -110,10 +129,10 @@ def lake_retention_full(
     *,
     now: datetime = LOG_START,
     rules: RiskRules = STREAM_RULES,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Score the lake's new customers for churn risk, and append the scores to the risk table."""
     risk = RiskTable(spark, f"{output_folder(spark, output)}/risk", FULL_ANALYSIS, rules)
-    risk.analyse(*tables.lake_tables(spark, data_dir), now, batch_id, stamp=utc_now())
-    return risk.table.read([batch_id]).drop(*LINEAGE)
+    scores = risk.analyse(*tables.lake_tables(spark, data_dir), now, batch_id, stamp=utc_now())
+    return scores.drop(*LINEAGE)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
-from keeplake.functions.times import HOUR, period_number, period_start
+from keeplake.functions.times import DAY, HOUR, as_utc, at, period_number, period_start
 from keeplake.functions.values import flag, or_zero
 from keeplake.jobs import job
 from keeplake.operators.figures import mark_cancelled
@@ -130,8 +130,8 @@ def retention_hourly_backfill(
     scores = hourly_scores(*tables.shop_tables(spark, data_dir), now, rules)
     path = f"{output_folder(spark, output)}/hourly_risk"
     table = DailyTable(spark, path, scores.schema, "analysis_timestamp", "analysis_date")
-    table.write(scores)
-    return table.read().select(scores.columns)
+    table.write_and_clear(scores, date.min, as_utc(now).date() + DAY)
+    return table.read().where(F.col("analysis_timestamp") <= at(now)).select(scores.columns)
 
 
 @job

@@ -44,4 +44,4 @@ def _insert(table: BatchTable, rows: DataFrame, entity: Entity, order: str, now:
     next_id = greatest_id(table.read(), entity) + 1
     rows = numbered(rows, [order], "_number").withColumn(entity.key, F.col("_number") + next_id)
     padded = no_rows(table.spark, entity.schema).unionByName(rows, allowMissingColumns=True)
-    table.append(padded.to(entity.schema), max(table.batch_ids(), default=-1) + 1)
+    table.append(padded.to(entity.schema), table.last_batch() + 1)

@@ -7,6 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Session setting: the table format of the lake, parquet or delta.
+LAKE_FORMAT = "spark.keeplake.lakeFormat"
+
+# What a session needs for a format, besides that format's Spark package.
+_FORMAT_SETTINGS = {
+    "delta": {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
+}
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream runs the same few hundred generated classes in every batch; keep them compiled.
@@ -30,12 +41,15 @@ def build_session(
 ) -> SparkSession:
     """A session with the library's settings, any of which ``settings`` can override.
 
-    The SQL defaults also give way to what the cluster configures.
+    The SQL defaults also give way to what the cluster configures. Naming a ``LAKE_FORMAT`` among
+    the settings sets the session up for it.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
+    settings = dict(settings or {})
+    for_format = _FORMAT_SETTINGS.get(settings.get(LAKE_FORMAT), {})
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=_STARTUP_SETTINGS | for_format | settings).getOrCreate()
     _fill_unset(spark, _SQL_DEFAULTS)
     return spark
 

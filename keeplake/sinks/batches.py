@@ -1,11 +1,17 @@
-"""Append-only tables with one folder per batch, so that a replayed batch replaces itself."""
+"""Append-only Parquet tables that take each batch once, however often it is offered."""
 
 from __future__ import annotations
 
+import io
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import suppress
+from posixpath import dirname, join
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keeplake.schemas import LONG, schema
@@ -14,89 +20,146 @@ from keeplake.sinks.plain import no_rows, write_parquet
 
 BATCH_ID = "batch_id"
 
+# A part without rows, which tells readers the columns before the first batch has come.
+SCHEMA_PART = "schema.parquet"
+
+_LAST_BATCH = "_last_batch"
+
+
+class BatchCounter:
+    """The id of a table's last committed batch, kept as the name of a hidden file."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def last(self) -> int:
+        """That id, or -1 before the first batch."""
+        markers = self._folder.find(f"{_LAST_BATCH}.*")
+        return max((int(name.split(".")[1]) for name in markers), default=-1)
+
+    def advance(self, last: int, batch_id: int) -> None:
+        marker = self._folder / f"{_LAST_BATCH}.{batch_id}"
+        if last < 0:
+            marker.write_bytes(b"")
+        else:
+            (self._folder / f"{_LAST_BATCH}.{last}").move_to(marker)
+
 
 class BatchTable:
-    """An append-only Parquet table partitioned by ``batch_column``.
+    """An append-only table whose rows carry the id of their batch in ``batch_column``.
 
-    Readers see only batches whose write has committed. A batch may bring more columns than
-    ``columns`` declares; ``read_evolved`` shows them.
+    Batch ids must rise; one that is not above the last adds nothing. A batch is written to a hidden
+    folder and its files are then moved in, which a restart completes if it was interrupted. A batch
+    may bring more columns than ``columns`` declares; ``read_evolved`` shows them.
+
+    Whenever this object has put ``merge_after`` small files into one folder, it replaces them by
+    one, so a stream's table grows by files of a useful size. Files of earlier runs are left alone.
     """
 
+    merge_after = 60
+    small_file_bytes = 16 << 20
+
     def __init__(
         self, spark: SparkSession, path: str, columns: StructType, batch_column: str = BATCH_ID
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.batch_column = batch_column
-        self.schema = schema(columns, **{batch_column: LONG})
+        self.schema = self._file_schema = schema(columns, **{batch_column: LONG})
+        self._counter = BatchCounter(self.folder)
+        self._own_small_files: dict[str, list[str]] = defaultdict(list)
 
     def create(self) -> None:
         """Make the table exist, so that others can read it before its first row."""
-        self.folder.create()
+        self._create_in("")
+
+    def last_batch(self) -> int:
+        """The id of the last committed batch, or -1."""
+        return self._counter.last()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_parquet(rows, self._batch_path(batch_id))
+        self._append(rows, batch_id, partition_by=())
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        return [batch_id for batch_id in self._written() if before is None or batch_id < before]
+    def read(self) -> DataFrame:
+        """The declared columns of all committed batches."""
+        return self._read([self.folder.path])
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The declared columns of the given batches, by default of all."""
-        paths = self._paths(batch_ids)
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", self.folder.path)
-        return reader.schema(self.schema).parquet(*paths)
+    def read_batch(self, batch_id: int) -> DataFrame:
+        rows = self._read([self.folder.path], pathGlobFilter=f"{{batch-{batch_id}-*,merged-*}}")
+        return rows.where(F.col(self.batch_column) == batch_id)
 
-    def read_newest(self, before: int | None = None) -> DataFrame:
+    def read_newest(self) -> DataFrame:
         """The rows of the last batch alone, which may be none."""
-        return self.read(self.batch_ids(before)[-1:])
+        return self.read_batch(self.last_batch())
 
     def read_evolved(self) -> DataFrame:
         """All rows with every column that any batch has, null where a batch lacks it."""
-        declared = no_rows(self.spark, self.schema)
-        paths = self._paths(None)
-        if not paths:
-            return declared
-        reader = self.spark.read.options(basePath=self.folder.path, mergeSchema=True)
-        return declared.unionByName(reader.parquet(*paths), allowMissingColumns=True)
-
-    def _written(self) -> list[int]:
-        return self.folder.completed(self.batch_column)
-
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.folder.path}/{self.batch_column}={batch_id}"
-
-    def _paths(self, batch_ids: Sequence[int] | None) -> list[str]:
-        return [self._batch_path(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
-
-
-class ExpiringBatchTable(BatchTable):
-    """A ``BatchTable`` whose batches get superseded, so that a long run can clear up after itself.
-
-    Only batches that this very object has written are ever removed. What an earlier run left
-    behind is for the storage's retention policy.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, batch_column: str = BATCH_ID
-    ):
-        super().__init__(spark, path, columns, batch_column)
-        self._own: dict[int, OwnFolder] = {}
-        # Once this object writes, it is the table's one writer and need not list the folder again.
-        self._committed: set[int] | None = None
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._committed = set(self.batch_ids()) - {batch_id}
-        with suppress(FileExistsError):
-            self._own[batch_id] = OwnFolder(self.spark, self._batch_path(batch_id))
-        super().append(rows, batch_id)
-        self._committed.add(batch_id)
-
-    def expire(self, before: int) -> None:
-        for batch_id in [n for n in self._own if n < before]:
-            self._committed.discard(batch_id)
-            self._own.pop(batch_id).remove()
-
-    def _written(self) -> list[int]:
-        return super()._written() if self._committed is None else sorted(self._committed)
+        if self.last_batch() < 0:
+            return self.read()
+        found = self.spark.read.parquet(self.folder.path, mergeSchema=True).schema
+        added = [field for field in found if field.name not in self.schema.names]
+        return self._read([self.folder.path], StructType([*self.schema, *added]))
+
+    def _read(
+        self, paths: Sequence[str], columns: StructType | None = None, **options: str
+    ) -> DataFrame:
+        last = self.last_batch()
+        if last < 0 or not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=self.folder.path, **options)
+        rows = reader.schema(columns or self.schema).parquet(*paths)
+        return rows.where(F.col(self.batch_column) <= last)
+
+    def _create_in(self, partition: str) -> None:
+        part = self.folder / join(partition, SCHEMA_PART)
+        if not part.exists():
+            content, hidden = io.BytesIO(), self.folder / f"_{SCHEMA_PART}"
+            pq.write_table(to_arrow_schema(self._file_schema).empty_table(), content)
+            hidden.write_bytes(content.getvalue())
+            hidden.move_to(part)
+        self._undo_interrupted_merges()
+
+    def _append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str]) -> None:
+        last = self.last_batch()
+        if batch_id <= last:
+            return
+        if not self._own_small_files:
+            self.create()
+        arriving = self.folder / f"_arriving.{batch_id}"
+        if not arriving.exists():
+            arriving = OwnFolder(self.spark, arriving.path)
+        if not arriving.is_complete():
+            stamped = rows.withColumn(self.batch_column, F.lit(batch_id).cast("long"))
+            write_parquet(stamped, arriving.path, list(partition_by) or None)
+        for name, size in arriving.find("*/" * len(partition_by) + "part-*").items():
+            landed = name.replace("part-", f"batch-{batch_id}-")
+            (arriving / name).move_to(self.folder / landed)
+            if size < self.small_file_bytes and isinstance(arriving, OwnFolder):
+                self._own_small_files[dirname(landed)].append(landed)
+        self._counter.advance(last, batch_id)
+        if isinstance(arriving, OwnFolder):
+            arriving.remove()
+        for partition, names in self._own_small_files.items():
+            if len(names) >= self.merge_after:
+                names[: self.merge_after] = self._merge(partition, names[: self.merge_after])
+
+    def _merge(self, partition: str, names: list[str]) -> list[str]:
+        """Replace some files of one partition by a single one, and list that if it is small too."""
+        key = uuid.uuid4().hex
+        work = OwnFolder(self.spark, f"{self.folder.path}/_merging.{key}")
+        rows = self.spark.read.parquet(*((self.folder / n).path for n in names), mergeSchema=True)
+        write_parquet(rows.coalesce(1), f"{work.path}/new")
+        ((written, size),) = work.find("new/part-*").items()
+        for name in names:
+            (self.folder / name).move_to(work / f"old/{name}")
+        merged = join(partition, f"merged-{key}.parquet")
+        (work / written).move_to(self.folder / merged)
+        work.remove()
+        return [merged] if size < self.small_file_bytes else []
+
+    def _undo_interrupted_merges(self) -> None:
+        """Bring back the files that a merge had set aside without getting to replace them."""
+        for unused in self.folder.find("_merging.*/new/part-*"):
+            aside = self.folder / f"{unused.split('/')[0]}/old"
+            for name in [*aside.find("[!.]*.parquet"), *aside.find("*/[!.]*.parquet")]:
+                (aside / name).move_to(self.folder / name)

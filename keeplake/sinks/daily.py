@@ -5,42 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keeplake.functions.times import EPOCH, as_utc, at, utc_date
-from keeplake.schemas import DATE, LONG, schema
-from keeplake.sinks.batches import BATCH_ID
+from keeplake.schemas import DATE, schema
+from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.files import Folder
 from keeplake.sinks.plain import no_rows, write_parquet
 
 # Spark's name for the partition of rows without a value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+FILED_DATE = "filed_date"
 
-class _ByDay:
-    """Reading a Parquet table whose top folders are days that no row in them lies after."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, stored: StructType, time_column: str, day_column: str
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = stored
-        self.time_column = time_column
-        self.day_column = day_column
+def filed_date(time_column: str, oldest_day: date) -> Column:
+    """A row's UTC date, but at least ``oldest_day`` and within the calendar."""
+    return F.least(F.greatest(utc_date(time_column), F.lit(oldest_day)), F.lit(date.max))
 
-    def create(self) -> None:
-        """Make the table exist, so that others can read it before its first row."""
-        self.folder.create()
+
+class _ByDay:
+    """Reading a time window of a table whose folders are days that no row in them lies after."""
+
+    folder: Folder
+    time_column: str
+    day_column: str
 
     def days(self) -> list[str]:
         return self.folder.partition_values(self.day_column)
 
-    def read(self) -> DataFrame:
-        return self._read([self.folder.path] if self.folder.exists() else [])
-
     def read_since(self, start: datetime) -> DataFrame:
         """The rows from ``start`` on. The files of earlier days are not even listed."""
         first_day = as_utc(start).date()
@@ -50,25 +45,9 @@ class _ByDay:
             (F.col(self.day_column) >= first_day) & (F.col(self.time_column) >= at(start))
         )
 
-    def read_evolved(self) -> DataFrame:
-        """All rows with every column that any write had, null where a write lacked it."""
-        declared = no_rows(self.spark, self.schema)
-        if not self.days():
-            return declared
-        found = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
-        added = [field for field in found if field.name not in declared.columns]
-        united = self.spark.read.schema(StructType([*self.schema, *added]))
-        return declared.unionByName(united.parquet(self.folder.path), allowMissingColumns=True)
-
     def _day_path(self, day: str) -> str:
         return f"{self.folder.path}/{self.day_column}={day}"
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", self.folder.path)
-        return reader.schema(self.schema).parquet(*paths)
-
 
 class DailyTable(_ByDay):
     """A Parquet table partitioned by ``day_column``, the UTC date of ``time_column``."""
@@ -81,8 +60,14 @@ class DailyTable(_ByDay):
         time_column: str = "created_at",
         day_column: str = "created_date",
     ):
-        stored = schema(columns, **{day_column: DATE})
-        super().__init__(spark, path, stored, time_column, day_column)
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema(columns, **{day_column: DATE})
+        self.time_column = time_column
+        self.day_column = day_column
+
+    def read(self) -> DataFrame:
+        return self._read([self.folder.path] if self.folder.exists() else [])
 
     def write(self, rows: DataFrame) -> None:
         """Replace the days in which ``rows`` has a row, and leave the others alone."""
@@ -97,30 +82,49 @@ class DailyTable(_ByDay):
         Unlike ``write``, this also empties a day for which ``rows`` has nothing.
         """
         start, end = (at(datetime.combine(day, time.min)) for day in (first_day, end_day))
-        rows = rows.where((F.col(self.time_column) >= start) & (F.col(self.time_column) < end))
+        within = (F.col(self.time_column) >= start) & (F.col(self.time_column) < end)
+        self.write_and_clear(rows.where(within), first_day, end_day)
+
+    def write_and_clear(self, rows: DataFrame, first_day: date, end_day: date) -> None:
+        """``write`` the rows, and empty the days before ``end_day`` that got none of them."""
+        stored = [day for day in self.days() if first_day.isoformat() <= day < end_day.isoformat()]
+        # Every write names its files anew, so a day that keeps its names has not been written.
+        before = {day: self._files_of(day) for day in stored}
         self.write(rows)
-        filled = rows.agg(F.collect_set(utc_date(self.time_column).cast("string"))).first()[0]
-        for day in self.days():
-            if first_day.isoformat() <= day < end_day.isoformat() and day not in filled:
+        for day in stored:
+            if self._files_of(day) == before[day]:
                 write_parquet(no_rows(self.spark, rows.schema), self._day_path(day))
 
+    def _files_of(self, day: str) -> int:
+        return hash(frozenset(Folder(self.spark, self._day_path(day)).find("part-*")))
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.option("basePath", self.folder.path)
+        return reader.schema(self.schema).parquet(*paths)
+
 
-class DailyBatchTable(_ByDay):
-    """An append-only table that files each batch, whole, under the day of its newest row.
+class DailyBatchTable(BatchTable, _ByDay):
+    """A ``BatchTable`` that files each row under the UTC date of its ``time_column``."""
 
-    A batch with a few backdated rows thus needs no shuffle and makes no tiny files in old days,
-    and a replayed batch replaces itself. A reader skips the backdated rows by Parquet's statistics.
-    """
+    day_column = FILED_DATE
 
     def __init__(
         self, spark: SparkSession, path: str, columns: StructType, time_column: str = "created_at"
     ):
-        stored = schema(columns, newest_date=DATE, **{BATCH_ID: LONG})
-        super().__init__(spark, path, stored, time_column, "newest_date")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        newest = utc_date(F.max(self.time_column))
-        # A batch without any time counts as oldest, and an absurd time stays within the calendar.
-        in_calendar = F.least(F.greatest(newest, F.lit(EPOCH.date())), F.lit(date.max))
-        day = rows.agg(in_calendar.cast("string")).first()[0]
-        write_parquet(rows, f"{self._day_path(day)}/{BATCH_ID}={batch_id}")
+        super().__init__(spark, path, columns)
+        self.schema = schema(self.schema, **{self.day_column: DATE})
+        self.time_column = time_column
+
+    def create(self) -> None:
+        self._create_in(f"{self.day_column}={EPOCH.date()}")
+
+    def append(self, rows: DataFrame, batch_id: int, oldest_day: date = EPOCH.date()) -> None:
+        """Append a batch. Rows before ``oldest_day`` or without a time are filed under that day.
+
+        A stream names the last day that its window has left behind. A few backdated rows then make
+        one small file, not one in each of many old days, and the batch needs no shuffle.
+        """
+        dated = rows.withColumn(FILED_DATE, filed_date(self.time_column, oldest_day))
+        self._append(dated, batch_id, [FILED_DATE])

@@ -6,16 +6,17 @@ committed. A stream that starts over with a new checkpoint therefore needs new t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keeplake.functions.times import as_utc, at, utc_date
+from keeplake.functions.times import EPOCH, as_utc, at
 from keeplake.schemas import DATE, LONG, schema
-from keeplake.sinks.batches import BATCH_ID
+from keeplake.sinks.batches import BATCH_ID, BatchCounter
+from keeplake.sinks.daily import FILED_DATE, filed_date
+from keeplake.sinks.files import Folder
 from keeplake.sinks.plain import no_rows
 
 
@@ -32,26 +33,36 @@ class DeltaBatchTable:
         self.path = path
         self.batch_column = batch_column
         self.schema = schema(columns, **{batch_column: LONG})
+        # A batch without rows leaves no trace in the table itself.
+        self._counter = BatchCounter(Folder(spark, path))
 
     def create(self) -> None:
         self._save(no_rows(self.spark, self.schema), mode="ignore")
 
+    def last_batch(self) -> int:
+        return self._counter.last()
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        last = self.last_batch()
+        if batch_id <= last:
+            return
         stamped = rows.withColumn(self.batch_column, F.lit(batch_id).cast("long"))
         once_only = {"txnAppId": "keeplake", "txnVersion": batch_id}
         self._save(stamped, mode="append", mergeSchema=True, **once_only)
+        self._counter.advance(last, batch_id)
 
     def read_evolved(self) -> DataFrame:
         return self.spark.read.load(self.path, format=self.source)
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        rows = self.read_evolved().select(self.schema.fieldNames())
-        return rows if batch_ids is None else rows.where(F.col(self.batch_column).isin(*batch_ids))
+    def read(self) -> DataFrame:
+        declared = no_rows(self.spark, self.schema)
+        return declared.unionByName(self.read_evolved(), allowMissingColumns=True).to(self.schema)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.read().where(F.col(self.batch_column) == batch_id)
 
     def read_newest(self) -> DataFrame:
-        """The rows of the last batch that had any."""
-        newest = self.read().agg(F.max(self.batch_column)).first()[0]
-        return self.read([newest])
+        return self.read_batch(self.last_batch())
 
     def _save(self, rows: DataFrame, **options: object) -> None:
         rows.write.partitionBy(*self.partition_columns).save(self.path, self.source, **options)
@@ -60,16 +71,15 @@ class DeltaBatchTable:
 class DeltaDailyBatchTable(DeltaBatchTable):
     """See ``DailyBatchTable``."""
 
-    partition_columns = ("created_date",)
+    partition_columns = (FILED_DATE,)
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
-        super().__init__(spark, path, schema(columns, created_date=DATE))
+        super().__init__(spark, path, schema(columns, **{FILED_DATE: DATE}))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        dated = rows.withColumn("created_date", utc_date("created_at"))
-        super().append(dated.hint("rebalance", "created_date"), batch_id)
+    def append(self, rows: DataFrame, batch_id: int, oldest_day: date = EPOCH.date()) -> None:
+        super().append(rows.withColumn(FILED_DATE, filed_date("created_at", oldest_day)), batch_id)
 
     def read_since(self, start: datetime) -> DataFrame:
         return self.read().where(
-            (F.col("created_date") >= as_utc(start).date()) & (F.col("created_at") >= at(start))
+            (F.col(FILED_DATE) >= as_utc(start).date()) & (F.col("created_at") >= at(start))
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +13,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -33,21 +41,35 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file."""
+        stream = self._fs.create(self._hadoop_path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
+        self._fs.mkdirs(target._hadoop_path.getParent())
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def find(self, pattern: str) -> dict[str, int]:
+        """The sizes of the entries that match a pattern, by their paths below this folder."""
+        depth = pattern.count("/") + 1
+        return {
+            "/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen()
+            for entry in self._fs.globStatus((self / pattern)._hadoop_path)
+        }
+
     def partition_values(self, name: str) -> list[str]:
         """The values of the subfolders called ``name=value``."""
-        return sorted(path.getName().split("=", 1)[1] for path in self._glob(f"{name}=*"))
+        return sorted(path.split("=", 1)[1] for path in self.find(f"{name}=*"))
 
     def completed(self, name: str) -> list[int]:
         """The rising numbers of the subfolders ``name=number`` whose write has committed."""
-        markers = self._glob(f"{name}=*/_SUCCESS")
-        return sorted(int(path.getParent().getName().split("=", 1)[1]) for path in markers)
-
-    def _glob(self, pattern: str) -> list:
-        return [entry.getPath() for entry in self._fs.globStatus((self / pattern)._hadoop_path)]
+        markers = self.find(f"{name}=*/_SUCCESS")
+        return sorted(int(path.split("/")[0].split("=", 1)[1]) for path in markers)
 
 
 class OwnFolder(Folder):

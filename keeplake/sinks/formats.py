@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
+from keeplake.session import LAKE_FORMAT
 from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.daily import DailyBatchTable
 from keeplake.sinks.delta import DeltaBatchTable, DeltaDailyBatchTable
@@ -12,15 +15,16 @@ from keeplake.sinks.delta import DeltaBatchTable, DeltaDailyBatchTable
 class LakeFormat(NamedTuple):
     """A format's two append-only tables: one that is read whole, and one read by time window."""
 
-    name: str
     by_batch: type[BatchTable | DeltaBatchTable]
     by_day: type[DailyBatchTable | DeltaDailyBatchTable]
 
-    def __str__(self) -> str:
-        return self.name
 
+PARQUET = LakeFormat(BatchTable, DailyBatchTable)
+DELTA = LakeFormat(DeltaBatchTable, DeltaDailyBatchTable)
+
+LAKE_FORMATS = {"parquet": PARQUET, "delta": DELTA}
 
-PARQUET = LakeFormat("parquet", BatchTable, DailyBatchTable)
-DELTA = LakeFormat("delta", DeltaBatchTable, DeltaDailyBatchTable)
 
-LAKE_FORMATS = {choice.name: choice for choice in (PARQUET, DELTA)}
+def lake_format(spark: SparkSession) -> LakeFormat:
+    """The format that the session names, for all jobs that write or read the lake."""
+    return LAKE_FORMATS[spark.conf.get(LAKE_FORMAT, "parquet")]

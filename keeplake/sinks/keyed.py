@@ -10,14 +10,19 @@ from pyspark.sql.types import StructType
 
 from keeplake.functions.values import holds
 from keeplake.operators.changes import DELETED
-from keeplake.operators.key_set import KeySet
+from keeplake.operators.key_set import KeySet, matching
 from keeplake.operators.latest import first_by, last_by
 from keeplake.operators.skew import estimated_bytes
 from keeplake.schemas import BOOLEAN, schema
-from keeplake.sinks.batches import BATCH_ID, ExpiringBatchTable
+from keeplake.sinks.batches import BATCH_ID
+from keeplake.sinks.versions import Versions
+from keeplake.sinks.workspace import materialize
 
 Reducer = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
+# The least that a lookup reads of a file.
+_PAGE_ROWS = 250
+
 
 class KeyedTable:
     """A table into which each batch merges upserts and deletes without rewriting it.
@@ -26,6 +31,9 @@ class KeyedTable:
     ``precedence``: by default the last batch wins. With a log position as precedence, arrival order
     stops mattering, and deletes are remembered so that a late older version stays dead.
 
+    Files are sorted by ``keys`` and have small pages, so a lookup by the leading key reads only the
+    pages that hold its values, and a batch costs what it touches rather than what is stored.
+
     Appended batches are folded into a snapshot once there are ``fold_after`` of them and they are a
     tenth of its size, so the cost of folding stays in proportion to the changes. After
     ``fold_at_latest`` batches they are folded whatever their size, which bounds a read's listing.
@@ -48,13 +56,13 @@ class KeyedTable:
         self._precedence = list(precedence)
         self._winner = winner
         stored = schema(columns, **{DELETED: BOOLEAN})
-        self._snapshots = ExpiringBatchTable(spark, f"{path}/snapshots", stored)
-        self._changes = ExpiringBatchTable(spark, f"{path}/changes", stored)
+        self._snapshots = Versions(spark, f"{path}/snapshots", stored, BATCH_ID)
+        self._changes = Versions(spark, f"{path}/changes", stored, BATCH_ID)
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the first rows of a blank table, one per key. Any later change supersedes them."""
         if self.is_blank():
-            self._snapshots.append(rows, batch_id=-1)
+            self._store(self._snapshots, rows, batch_id=-1)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch of rows; those marked ``deleted`` remove their key. Replays are harmless.
@@ -65,7 +73,7 @@ class KeyedTable:
         changes = changes.select([c for c in (*self.columns, DELETED) if c in changes.columns])
         if self._precedence != [BATCH_ID]:
             changes = self._winner(changes, self.keys, self._precedence)
-        self._changes.append(changes, batch_id)
+        self._store(self._changes, changes, batch_id)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows that a table keyed by all its columns does not have yet."""
@@ -75,11 +83,13 @@ class KeyedTable:
             rows = offered.keys.subtract(self.read(offered, before=batch_id))
         self.merge(rows, batch_id)
 
-    def replace(self, scope: KeySet, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the only rows within ``scope``."""
-        outdated = self.read(scope, before=batch_id).select(*self.keys, F.lit(True).alias(DELETED))
-        both = rows.select(self.columns).unionByName(outdated, allowMissingColumns=True)
-        self.merge(first_by(both, self.keys, [DELETED]), batch_id)
+    def replace(self, outdated: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Merge ``rows``, and delete the keys of ``outdated`` that are not among them."""
+        if not self.is_blank(before=batch_id):
+            deletes = outdated.select(*self.keys, F.lit(True).alias(DELETED))
+            both = rows.select(self.columns).unionByName(deletes, allowMissingColumns=True)
+            rows = first_by(both, self.keys, [DELETED])
+        self.merge(rows, batch_id)
 
     def is_blank(self, before: int | None = None) -> bool:
         """Whether nothing has been stored, or nothing before the given batch."""
@@ -95,15 +105,9 @@ class KeyedTable:
         return self._snapshots.read(snapshot).union(self._changes.read(pending))
 
     def read(self, scope: KeySet | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``scope`` may name any columns."""
+        """The current rows, or those before a batch. ``scope`` may name any of the keys."""
         rows = self.versions(before)
-        if scope is None:
-            return self._current(rows, before)
-        if set(scope.columns) <= set(self.keys):
-            return self._current(scope.select_from(rows), before)
-        # A row may have left the scope since, so all versions of a candidate must compete.
-        candidates = KeySet(scope.select_from(rows).select(self.keys))
-        return scope.select_from(self.read(candidates, before))
+        return self._current(rows if scope is None else scope.select_from(rows), before)
 
     def read_where(self, condition: Column) -> DataFrame:
         """The current rows that meet the condition, shuffling only keys that ever met it."""
@@ -112,6 +116,24 @@ class KeyedTable:
         candidates = KeySet(self.versions().where(condition).select(self.keys))
         return self.read(candidates).where(condition)
 
+    def touched_groups(self, group: Sequence[str], batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows, before and after a batch, of each group that it has entered, left or changed.
+
+        The columns ``group`` must include the leading key. Its touched values are read once, and
+        hold all versions of all those rows.
+        """
+        if self.is_blank(before=batch_id):
+            return self.read(before=batch_id), self.read()
+        merged = self.merged_by(batch_id)
+        nearby = materialize(KeySet(merged.select(self.keys[0])).select_from(self.versions()))
+        groups = materialize(matching(nearby, merged.select(self.keys)).select(*group).distinct())
+        earlier = self._current(nearby.where(F.col(BATCH_ID) < batch_id), batch_id)
+        return matching(earlier, groups), matching(self._current(nearby, None), groups)
+
+    def _store(self, parts: Versions, rows: DataFrame, batch_id: int) -> None:
+        small_pages = {"parquet.page.row.count.limit": _PAGE_ROWS}
+        parts.write(rows.sortWithinPartitions(*self.keys), batch_id, **small_pages)
+
     def _current(self, rows: DataFrame, before: int | None) -> DataFrame:
         if not self._is_resolved(before):
             rows = self._winner(rows, self.keys, self._precedence)
@@ -119,9 +141,9 @@ class KeyedTable:
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The id of the newest snapshot, if any, and of the batches merged after it."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
+        snapshot = self._snapshots.numbers(before)[-1:]
         folded = max(snapshot, default=float("-inf"))
-        return snapshot, [n for n in self._changes.batch_ids(before) if n > folded]
+        return snapshot, [n for n in self._changes.numbers(before) if n > folded]
 
     def _is_resolved(self, before: int | None) -> bool:
         return sum(map(len, self._parts(before))) <= 1
@@ -135,29 +157,9 @@ class KeyedTable:
         is_worth_it = pending_bytes * 10 >= estimated_bytes(self._snapshots.read(snapshot))
         if is_worth_it or len(pending) >= self.fold_at_latest:
             winners = self._winner(self.versions(before), self.keys, self._precedence)
-            self._snapshots.append(winners.drop(BATCH_ID), pending[-1])
+            in_ranges = winners.drop(BATCH_ID).repartitionByRange(*self.keys)
+            self._store(self._snapshots, in_ranges, pending[-1])
             # A reader may still be at work on the snapshot just superseded, but not on older ones.
             for superseded in snapshot:
                 self._snapshots.expire(before=superseded)
                 self._changes.expire(before=superseded + 1)
-
-
-def refresh_summary(
-    summary: KeyedTable,
-    rows: KeyedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
-    """Recompute the groups of ``summary`` that a row of this batch has entered, left or changed.
-
-    ``summarize`` groups by the keys of ``summary``. Recomputing a group, unlike subtracting from
-    it, also takes back a maximum, a distinct value or an infinite amount.
-    """
-    if rows.is_blank(before=batch_id):
-        summary.merge(summarize(rows.read()), batch_id)
-        return
-    touched = rows.merged_by(batch_id)
-    if not set(summary.keys) <= set(rows.keys):
-        touched = KeySet(touched.select(rows.keys)).select_from(rows.versions())
-    groups = KeySet(touched.select(summary.keys))
-    summary.replace(groups, summarize(rows.read(groups)), batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keeplake.sinks.batches import ExpiringBatchTable
+from keeplake.sinks.versions import Versions
 
 _VERSION = "version"
 
@@ -21,11 +21,11 @@ class SnapshotTable:
     kept_versions = 10
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
-        self._versions = ExpiringBatchTable(spark, path, columns, batch_column=_VERSION)
+        self._versions = Versions(spark, path, columns, _VERSION)
 
     def version(self, before: int | None = None) -> int:
         """The newest committed version, or -1 for a table that was never written."""
-        return max(self._versions.batch_ids(before), default=-1)
+        return max(self._versions.numbers(before), default=-1)
 
     def exists(self) -> bool:
         return self.version() >= 0
@@ -33,8 +33,8 @@ class SnapshotTable:
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version, or the given one, as a stream does with its batch id."""
         version = self.version() + 1 if version is None else version
-        self._versions.append(rows, version)
+        self._versions.write(rows, version)
         self._versions.expire(before=version + 1 - self.kept_versions)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._versions.read_newest(before).drop(_VERSION)
+        return self._versions.read(self._versions.numbers(before)[-1:]).drop(_VERSION)

@@ -2,67 +2,109 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from keeplake.functions.times import period_number
+from keeplake.functions.times import EPOCH, period_number
 from keeplake.functions.values import floor_div
 from keeplake.operators.changes import decode
 from keeplake.operators.ordered import numbered
-from keeplake.schemas import ENTITIES, LOG_ORDER, Entity
+from keeplake.schemas import ENTITIES, LOG_ORDER, MESSAGES, Entity
 from keeplake.sinks.files import Folder
-from keeplake.sinks.plain import write_parquet
+from keeplake.sinks.plain import no_rows, write_parquet
 from keeplake.sinks.workspace import materialize, scratch_scope
-from keeplake.sources.topics import ChangeSource
+from keeplake.sources.topics import ANY_FILE_AGE, ChangeSource, StoredLog
 
-_SLICE = "slice"
+_SLICE, _INTAKE = "slice", "intake"
 
 
 class Replay(ChangeSource):
-    """A stream that receives the log in slices of ``step``: a span of time or a message count.
+    """A stream that gets the stored ``log`` in slices of ``step``: a time span or a message count.
 
-    The log is decoded once into slices under ``folder``; raw values hold card numbers and are never
-    copied. Slices then move one by one into the folder that the stream watches. Since that is all
-    the state there is, a replay resumes where it was stopped.
+    Each start takes in the files that the log has gained, and decodes them into slices under
+    ``folder``; raw values hold card numbers and are never copied. Slices then move one by one into
+    the folder that the stream watches, so a replay resumes where it was stopped. Messages that turn
+    up after their time has been played make one more slice of the last period played.
     """
 
-    def __init__(self, log: DataFrame, folder: str, step: timedelta | int):
-        self._rows = decode(log)
+    def __init__(self, spark: SparkSession, log: str, folder: str, step: timedelta | int):
+        self._spark = spark
+        # One batch has to see all new files, since they need not be in the order of sending.
+        self._log = StoredLog(log, batch_bytes=None)
         self._step = step
-        self._waiting = Folder(log.sparkSession, f"{folder}/waiting")
-        self._released = Folder(log.sparkSession, f"{folder}/released")
+        self._schema = decode(no_rows(spark, MESSAGES)).schema
+        self._checkpoint = f"{folder}/checkpoint"
+        self._waiting = Folder(spark, f"{folder}/waiting")
+        self._released = Folder(spark, f"{folder}/released")
+        self._current = max((number for number, _ in _slices_in(self._released)), default=None)
+        self._backlog: int | None = None
+
+    @property
+    def has_begun(self) -> bool:
+        return self._current is not None
+
+    def clock(self) -> datetime:
+        """The end of the period that is being played, for a ``step`` that is a time span."""
+        return EPOCH + (self._current + 1) * self._step
 
     def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         raise ValueError("a replay keeps no raw messages; run this job on the log or on Kafka")
 
     def decoded(self, spark: SparkSession, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-        reader = spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", True)
+        self._released.create()
+        reader = spark.readStream.schema(self._schema)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         topics = [entity.topic for entity in entities]
         return reader.parquet(self._released.path).where(F.col("topic").isin(topics))
 
     def releases(self) -> Iterator[None]:
-        """Pause whenever there is a slice to process; the caller drains the stream each time."""
-        if not self._waiting.is_complete():
-            with scratch_scope():
-                write_parquet(self._sliced(), self._waiting.path, [_SLICE])
-        self._released.create()
-        if self._released.partition_values(_SLICE):
-            yield
-        for number in sorted(self._waiting.partition_values(_SLICE), key=int):
-            name = f"{_SLICE}={number}"
+        """Release one slice at a time; the caller lets the stream finish it before going on."""
+        self._take_in()
+        for number, intake in _slices_in(self._waiting):
+            name = f"{_INTAKE}={intake}/{_SLICE}={number}"
+            if self._backlog is not None:
+                self._backlog -= self._count(self._waiting / name)
+            self._current = number
             (self._waiting / name).move_to(self._released / name)
             yield
 
     def backlog(self, progress: StreamingQueryProgress) -> int:
-        reader = self._rows.sparkSession.read.schema(self._rows.schema)
-        return reader.parquet(self._waiting.path).count()
+        if self._backlog is None:
+            self._backlog = self._count(self._waiting)
+        return self._backlog
 
-    def _sliced(self) -> DataFrame:
+    def _take_in(self) -> None:
+        def write_slices(rows: DataFrame, intake: int) -> None:
+            target = self._waiting / f"{_INTAKE}={intake}"
+            if not target.is_complete():
+                with scratch_scope():
+                    write_parquet(self._sliced(rows), target.path, [_SLICE])
+
+        writer = self._log.decoded(self._spark).writeStream.foreachBatch(write_slices)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=self._checkpoint)
+        query.awaitTermination()
+        self._backlog = None
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
         if isinstance(self._step, timedelta):
-            return self._rows.withColumn(_SLICE, period_number("msg_timestamp", self._step))
-        in_order = numbered(materialize(self._rows), ["msg_timestamp", "topic", *LOG_ORDER], _SLICE)
-        return in_order.withColumn(_SLICE, floor_div(F.col(_SLICE), self._step))
+            period = period_number("msg_timestamp", self._step)
+            return rows.withColumn(_SLICE, F.greatest(period, F.lit(self._current)))
+        made = [*_slices_in(self._released), *_slices_in(self._waiting)]
+        first = max((number + 1 for number, _ in made), default=0)
+        in_order = numbered(materialize(rows), ["msg_timestamp", "topic", *LOG_ORDER], _SLICE)
+        return in_order.withColumn(_SLICE, first + floor_div(F.col(_SLICE), self._step))
+
+    def _count(self, folder: Folder) -> int:
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(folder.path, recursiveFileLookup=True).count()
+
+
+def _slices_in(folder: Folder) -> list[tuple[int, int]]:
+    """The number and the intake of each slice, in the order of playing."""
+    paths = folder.find(f"{_INTAKE}=*/{_SLICE}=*")
+    return sorted(tuple(map(int, reversed(re.findall(r"-?\d+", path)))) for path in paths)

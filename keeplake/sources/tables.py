@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from keeplake.operators.skew import estimated_bytes
 from keeplake.schemas import CARD_NUMBER, CUSTOMERS, LONG, MESSAGES, ORDERS, TEXT, schema
+from keeplake.sinks.formats import PARQUET, lake_format
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 512 << 10
@@ -37,11 +38,11 @@ def order_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "lake_customers", CUSTOMERS.lake_schema)
+    return _read_lake(spark, data_dir, "lake_customers", CUSTOMERS.lake_schema)
 
 
 def lake_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "lake_orders", ORDERS.lake_schema)
+    return _read_lake(spark, data_dir, "lake_orders", ORDERS.lake_schema)
 
 
 def lake_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +75,15 @@ def spread_over_cores(messages: DataFrame, stored_bytes: int) -> DataFrame:
     return messages.repartition(tasks, "msg_offset") if tasks > 2 * splits else messages
 
 
+def _read_lake(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
+    """A lake table in the session's lake format."""
+    chosen = lake_format(spark)
+    if chosen is PARQUET:
+        return _read(spark, data_dir, name, declared)
+    table = chosen.by_batch(spark, table_path(data_dir, name), declared)
+    return table.read().select(declared.fieldNames())
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
     """The declared columns alone, whatever else the table has or is partitioned by."""
     stored = spark.read.schema(declared).parquet(table_path(data_dir, name))

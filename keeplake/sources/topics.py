@@ -17,15 +17,13 @@ from keeplake.sinks.files import Folder
 from keeplake.sources.tables import spread_over_cores, table_path
 
 DEFAULT_BATCH_SIZE = 1000
+DEFAULT_BATCH_BYTES = 64 << 30
 
 # Kafka's names for the columns of a message, in the order of ``MESSAGES``.
 _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
-# A batch of a stored log gives each core of the cluster about this much to read.
-_BATCH_BYTES_PER_CORE = 512 << 20
-
 # By default Spark would silently skip a file that arrives with a week-old modification time.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
 class ChangeSource(ABC):
@@ -39,6 +37,10 @@ class ChangeSource(ABC):
         """A stream of the entities' messages, in the columns that ``decode`` gives."""
         return decode(self.messages(spark, [entity.topic for entity in entities]), entities)
 
+    def taken(self, progress: StreamingQueryProgress) -> int:
+        """How many messages a batch took."""
+        return progress.numInputRows
+
     def backlog(self, progress: StreamingQueryProgress) -> int | None:
         """How many messages were still waiting after a batch, if the source can tell."""
         return None
@@ -79,11 +81,13 @@ def _offset_sum(offsets: Mapping[str, Mapping[str, int]]) -> int:
 class StoredLog(ChangeSource):
     """A Parquet file of messages, or a folder to which more such files may be added.
 
-    Batches are made of whole files: ``files_per_batch``, or else as many as suit the cluster.
+    Batches are made of whole files: ``files_per_batch``, or else up to ``batch_bytes`` of them.
+    With neither, a batch takes all new files.
     """
 
     path: str
     files_per_batch: int | None = None
+    batch_bytes: int | None = DEFAULT_BATCH_BYTES
 
     @classmethod
     def in_folder(cls, data_dir: str) -> StoredLog:
@@ -91,11 +95,11 @@ class StoredLog(ChangeSource):
 
     def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         location = Folder(spark, self.path)
-        reader = spark.readStream.schema(MESSAGES).option("maxFileAge", _ANY_FILE_AGE)
+        reader = spark.readStream.schema(MESSAGES).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
+        elif self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         if location.is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             parent, separator, name = location.path.rpartition("/")
@@ -104,11 +108,3 @@ class StoredLog(ChangeSource):
         else:
             messages = reader.parquet(location.path)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
-
-    def is_one_batch(self, spark: SparkSession) -> bool:
-        fits = Folder(spark, self.path).size_in_bytes() <= _batch_bytes(spark)
-        return fits and not self.files_per_batch
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ a counter, and running sums over the spans' edges give the counters at every tes
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from keeplake.functions.times import DAY, EPOCH, MICROSECOND, at, from_micros, m
 from keeplake.functions.values import all_of, rows_of
 from keeplake.jobs import job
 from keeplake.operators.changes import is_about
+from keeplake.operators.key_set import KeySet
 from keeplake.operators.ordered import max_before, min_before, scan, sum_before
 from keeplake.operators.skew import HotKeys, find_hot_keys, lookup_join
 from keeplake.schemas import BOOLEAN, CUSTOMERS, LONG, TEXT, TIMESTAMP, schema
@@ -25,9 +26,9 @@ from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.daily import DailyBatchTable
 from keeplake.sinks.snapshots import SnapshotTable
 from keeplake.sinks.workspace import cached, materialize, scratch_scope
-from keeplake.sources import tables
 from keeplake.sources.replay import Replay
-from keeplake.sources.topics import ChangeSource, StoredLog
+from keeplake.sources.tables import table_path
+from keeplake.sources.topics import ChangeSource
 from keeplake.streaming.base import StreamJob
 
 ALERTS = schema(customer_id=LONG, alert_time=TIMESTAMP, total_orders=LONG, cancelled_orders=LONG)
@@ -141,8 +142,8 @@ class CampaignAlerts(StreamJob):
     """Appends at most one alert per treatment customer to an outbox.
 
     Messages sent at one instant may be split over two batches, so the tests at the newest instant
-    wait for a later message, or for ``flush``. A message that comes out of order has the tests
-    since its sending time run again; it cannot take back an alert.
+    wait for a later message, or for the end of a bounded run. A message that comes out of order has
+    the tests since its sending time run again; it cannot take back an alert.
     """
 
     name = "campaign_alerts"
@@ -156,8 +157,9 @@ class CampaignAlerts(StreamJob):
         self.versions = DailyBatchTable(spark, f"{self.folder}/versions", stored, "needed_until")
         # Per batch, the span of sending times whose tests it runs.
         self.spans = SnapshotTable(spark, f"{self.folder}/spans", _SPAN)
-        # Batch n writes part 2n of the outbox, and a flush after it part 2n + 1.
+        # Batch n writes part 2n of the outbox, and finishing after it part 2n + 1.
         self.outbox = BatchTable(spark, f"{self.folder}/outbox", ALERTS, batch_column="part")
+        self.outbox.create()
 
     def transform(self, source: ChangeSource) -> DataFrame:
         is_version = is_about(CUSTOMERS) | F.col("order_id").isNotNull()
@@ -178,7 +180,7 @@ class CampaignAlerts(StreamJob):
             self.spans.publish(span.toDF(*_SPAN.fieldNames()), batch_id)
         self._decide(*self._last_span(), part=2 * batch_id)
 
-    def flush(self) -> None:
+    def finish(self) -> None:
         """Decide the waiting tests, when no more messages of the newest instant can come."""
         _, newest = self._last_span()
         with scratch_scope():
@@ -193,17 +195,18 @@ class CampaignAlerts(StreamJob):
 
     def _decide(self, since: datetime, until: datetime, part: int) -> None:
         """Run the tests from ``since`` up to, not including, ``until``, and store new alerts."""
-        if part in self.outbox.batch_ids():
+        if part <= self.outbox.last_batch():
             return
         is_order, sent_at = F.col("order_id").isNotNull(), F.col("sent_at")
         is_test = is_order & (sent_at >= at(since)) & (sent_at < at(until))
         stored = self.versions.read_since(since).select(_VERSIONS.fieldNames())
-        versions = stored.withColumn("is_test", is_test)
+        tested = KeySet(stored.where(is_test).select("customer_id"))
+        versions = tested.select_from(stored).withColumn("is_test", is_test)
         candidates = materialize(
             versions.groupBy("customer_id")
             .agg(all_of(map(F.bool_or, ("is_test", "cancelled", ~is_order))).alias("may_fire"))
             .where("may_fire")
-            .join(self.outbox.read(), "customer_id", "anti")
+            .join(tested.select_from(self.outbox.read()), "customer_id", "anti")
         )
         if not candidates.isEmpty():
             theirs = materialize(lookup_join(versions, candidates, "customer_id", "semi"))
@@ -216,15 +219,11 @@ def stream_campaign_alerts(
     data_dir: str,
     *,
     rules: RiskRules = STREAM_RULES,
+    step: timedelta = 4 * DAY,
     output: str | None = None,
 ) -> DataFrame:
     """Trigger the campaign once per treatment customer, as soon as they are at risk."""
     alerts = CampaignAlerts(spark, output, rules=rules)
-    log = StoredLog.in_folder(data_dir)
-    if log.is_one_batch(spark):
-        alerts.catch_up(log)
-    else:
-        # Files need not be in the order of sending, but the days of a replay are.
-        alerts.play(Replay(tables.change_log(spark, data_dir), f"{alerts.folder}/replay", DAY))
-    alerts.flush()
-    return alerts.result()
+    # The log's files need not be in the order of sending, but the slices of a replay are.
+    log = table_path(data_dir, "change_log")
+    return alerts.play(Replay(spark, log, f"{alerts.folder}/replay", step))

@@ -34,6 +34,9 @@ _STATE_DEFAULTS = {
 
 _POLL_SECONDS = 1
 
+# How often the query of a replay looks for the next slice, and the replay for the end of a batch.
+_REPLAY_POLL = timedelta(milliseconds=50)
+
 # A query keeps the settings that it starts with, so it must not see those of another start.
 _starting = threading.Lock()
 
@@ -58,6 +61,7 @@ class StreamJob(ABC):
         # Spark wants the names of running queries to differ, also those of jobs of one kind.
         self.query_name = f"{self.name}_{zlib.crc32(self.folder.encode()):08x}"
         self.progress_observers: list[Callable[[StreamingQueryProgress], None]] = []
+        self._written = self._passed_on = -1
 
     @abstractmethod
     def transform(self, source: ChangeSource) -> DataFrame:
@@ -71,6 +75,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables say so far."""
 
+    def finish(self) -> None:
+        """Settle whatever was waiting for later messages, once a bounded run has taken them all."""
+
     def start(self, source: ChangeSource, interval: timedelta | None = None) -> StreamingQuery:
         """Start the query: every ``interval``, or without one until all present input is done."""
         started = Folder(self.spark, f"{self.folder}/_started")
@@ -98,7 +105,8 @@ class StreamJob(ABC):
 
     def catch_up(self, source: ChangeSource, stop: threading.Event | None = None) -> DataFrame:
         """Process everything that the source has now, and return the result."""
-        self._supervise(self.start(source), stop)
+        if self._supervise(self.start(source), stop):
+            self.finish()
         return self.result()
 
     def follow(
@@ -112,11 +120,21 @@ class StreamJob(ABC):
     ) -> DataFrame:
         """Process a replay slice by slice, at most one per ``interval``, and return the result."""
         stop = stop or threading.Event()
-        for _ in replay.releases():
-            next_due = time.monotonic() + (interval.total_seconds() if interval else 0)
-            self._supervise(self.start(replay), stop)
-            if stop.wait(max(0.0, next_due - time.monotonic())):
-                break
+        # An earlier run may have left a slice unfinished, and that must stay a batch of its own.
+        if replay.has_begun and not self._supervise(self.start(replay), stop):
+            return self.result()
+        query = self.start(replay, _REPLAY_POLL)
+        try:
+            done = self._written
+            for _ in replay.releases():
+                next_due = time.monotonic() + (interval.total_seconds() if interval else 0)
+                done = self._await_batch(query, after=done)
+                if stop.wait(max(0.0, next_due - time.monotonic())):
+                    break
+            else:
+                self.finish()
+        finally:
+            query.stop()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -124,27 +142,45 @@ class StreamJob(ABC):
         # moves the batch into the job's own session, and is then optimized away.
         with scratch_scope():
             self.write_batch(no_rows(self.spark, batch.schema).union(batch), batch_id)
+        self._written = batch_id
 
-    def _supervise(self, query: StreamingQuery, stop: threading.Event | None) -> None:
-        """Pass on progress until the query ends or ``stop`` is set; raise if the query fails."""
-        passed_on = -1
+    def _supervise(self, query: StreamingQuery, stop: threading.Event | None) -> bool:
+        """Pass on progress until ``stop`` is set or the query ends, and tell whether it ended."""
         try:
             while not query.awaitTermination(_POLL_SECONDS):
-                passed_on = self._pass_on_progress(query, after=passed_on)
+                self._pass_on_progress(query)
                 if stop and stop.is_set():
                     _finish_current_batch(query)
-                    break
+                    return False
+            return True
         finally:
             query.stop()
-            self._pass_on_progress(query, after=passed_on)
+            self._pass_on_progress(query)
+
+    def _await_batch(self, query: StreamingQuery, after: int) -> int:
+        """Wait until the query has committed a further batch, and return its id."""
+        while not after < self._written <= _last_committed(query):
+            if query.awaitTermination(_REPLAY_POLL.total_seconds()):
+                raise RuntimeError(f"{query.name} was stopped from outside")
+        self._pass_on_progress(query)
+        return self._written
 
-    def _pass_on_progress(self, query: StreamingQuery, after: int) -> int:
+    def _pass_on_progress(self, query: StreamingQuery) -> None:
         for progress in query.recentProgress if self.progress_observers else ():
-            if progress.batchId > after and "addBatch" in progress.durationMs:
-                after = progress.batchId
+            if progress.batchId > self._passed_on and _ran_batch(progress):
+                self._passed_on = progress.batchId
                 for observer in self.progress_observers:
                     observer(progress)
-        return after
+
+
+def _ran_batch(progress: StreamingQueryProgress) -> bool:
+    """An idle query reports progress too, under the id of the batch that it is waiting for."""
+    return "addBatch" in progress.durationMs
+
+
+def _last_committed(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return -1 if progress is None else progress.batchId - (not _ran_batch(progress))
 
 
 def _finish_current_batch(query: StreamingQuery) -> None:

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
-from keeplake.plans.retention.from_lake import FULL_ANALYSIS, SIMPLE_ANALYSIS
-from keeplake.sinks.formats import PARQUET, LakeFormat
+from keeplake.plans.retention.from_lake import FULL_ANALYSIS, SIMPLE_ANALYSIS, sql_analysis
 from keeplake.sources import tables
 from keeplake.streaming.alerts import CampaignAlerts
+from keeplake.streaming.all_tables import AllTablesLanding
 from keeplake.streaming.base import StreamJob
 from keeplake.streaming.landing import FULL_ROUTES, SLIM_ROUTES, Landing
 from keeplake.streaming.monitoring import HeavyHitters, TopicCounts
@@ -29,28 +29,23 @@ def retention(
     folder: str,
     *,
     full_score: bool = False,
+    sql: str | None = None,
     now: datetime | None = None,
     rules: RiskRules = STREAM_RULES,
-    lake_format: LakeFormat = PARQUET,
 ) -> StreamJob:
     """The main job: lands both topics, and analyses new customers after each batch."""
-    analysis = FULL_ANALYSIS if full_score else SIMPLE_ANALYSIS
-    return RetentionStream(
-        spark, folder, analysis=analysis, now=now, rules=rules, lake_format=lake_format
-    )
+    if sql and full_score:
+        raise ValueError("a SQL query takes the place of the score; give one or the other")
+    analysis = sql_analysis(spark, sql) if sql else FULL_ANALYSIS if full_score else SIMPLE_ANALYSIS
+    return RetentionStream(spark, folder, analysis=analysis, now=now, rules=rules)
 
 
 def landing(
-    spark: SparkSession,
-    folder: str,
-    *,
-    orders: bool = True,
-    all_columns: bool = False,
-    lake_format: LakeFormat = PARQUET,
+    spark: SparkSession, folder: str, *, orders: bool = True, all_columns: bool = False
 ) -> StreamJob:
     """Lands the customers topic, and unless told otherwise the orders topic, in lake tables."""
     routes = FULL_ROUTES if all_columns else SLIM_ROUTES
-    return Landing(spark, folder, routes=routes if orders else routes[:1], lake_format=lake_format)
+    return Landing(spark, folder, routes=routes if orders else routes[:1])
 
 
 def current_orders(spark: SparkSession, folder: str, *, data: str | None = None) -> StreamJob:
@@ -67,6 +62,7 @@ STREAMS: dict[str, Callable[..., StreamJob]] = {
     "retention": retention,
     "landing": landing,
     "validated_landing": ValidatedLanding,
+    "all_tables": AllTablesLanding,
     "current_orders": current_orders,
     "distinct_versions": DistinctVersions,
     "enriched_orders": enriched_orders,

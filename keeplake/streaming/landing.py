@@ -7,22 +7,19 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keeplake.functions.times import at, from_micros, micros, utc_now
+from keeplake.functions.times import at, utc_now
 from keeplake.jobs import job
 from keeplake.operators.changes import landed_rows
 from keeplake.reporting import preview, report
 from keeplake.schemas import CUSTOMERS, ORDERS, Entity, columns_of, schema
-from keeplake.sinks.formats import PARQUET, LakeFormat
+from keeplake.sinks.formats import lake_format
 from keeplake.sinks.workspace import cached
 from keeplake.sources.tables import table_path
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import StreamJob
 
-_PREVIEW_ROWS = 5
-
 
 @dataclass(frozen=True)
 class Route:
@@ -64,18 +61,20 @@ class Landing(StreamJob):
 
     name = "landing"
 
+    # How many of the rows that a batch brings to each table are reported.
+    preview_rows = 5
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
         *,
         routes: Sequence[Route] = SLIM_ROUTES,
-        lake_format: LakeFormat = PARQUET,
         by_day: bool = False,
     ):
         super().__init__(spark, folder)
         self.routes = routes
-        layout = lake_format.by_day if by_day else lake_format.by_batch
+        layout = lake_format(spark).by_day if by_day else lake_format(spark).by_batch
         self.tables = {
             route.entity: layout(spark, route.path(self.folder), route.schema) for route in routes
         }
@@ -85,29 +84,27 @@ class Landing(StreamJob):
     def transform(self, source: ChangeSource) -> DataFrame:
         entities = list(self.tables)
         decoded = source.decoded(self.spark, entities)
-        return decoded.select("topic", "msg_timestamp", *columns_of(entities))
+        return decoded.select("topic", *columns_of(entities))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.land(batch, batch_id)
 
-    def land(self, batch: DataFrame, batch_id: int) -> datetime | None:
-        """Append a cached batch to the tables that it has messages for.
-
-        Returns when its last message was sent, or None for an empty batch.
-        """
-        topics = batch.groupBy("topic").agg(F.count("*"), F.max(micros("msg_timestamp"))).collect()
-        counts = {topic: count for topic, count, _ in topics}
+    def land(self, batch: DataFrame, batch_id: int) -> bool:
+        """Append a cached batch to the tables that it has messages for, and tell if it has any."""
+        counts = dict(batch.groupBy("topic").count().collect())
         report(f"batch {batch_id}", **{e.name: counts.get(e.topic, 0) for e in self.tables})
         landed_at = utc_now()
         for route in self.routes:
             if route.entity.topic in counts:
-                self.append(route.entity, route.rows(batch, landed_at), batch_id)
-        return max((from_micros(last_sent) for _, _, last_sent in topics), default=None)
+                rows = route.rows(batch, landed_at)
+                self.append(route.entity, rows, batch_id)
+                if self.preview_rows:
+                    preview(f"batch {batch_id} {route.entity.name}", rows, self.preview_rows)
+        return bool(counts)
 
     def append(self, entity: Entity, rows: DataFrame, batch_id: int) -> None:
         self.tables[entity].append(rows, batch_id)
-        preview(f"batch {batch_id} {entity.name}", rows, _PREVIEW_ROWS)
 
     def result(self) -> DataFrame:
         route = self.routes[-1]

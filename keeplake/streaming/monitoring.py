@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from keeplake.functions.times import DAY, HOUR, floor_to
+from keeplake.functions.times import HOUR, floor_to
 from keeplake.functions.values import any_of, or_zero, rows_of
 from keeplake.jobs import job
 from keeplake.operators.changes import is_about, versions
@@ -18,8 +19,7 @@ from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.keyed import KeyedTable
 from keeplake.sinks.snapshots import SnapshotTable
 from keeplake.sources import tables
-from keeplake.sources.replay import Replay
-from keeplake.sources.topics import ChangeSource, StoredLog
+from keeplake.sources.topics import DEFAULT_BATCH_BYTES, ChangeSource, StoredLog
 from keeplake.streaming.base import DEFAULT_INTERVAL, StreamJob
 from keeplake.streaming.landing import Landing
 
@@ -126,16 +126,40 @@ class HeavyHitters(StreamJob):
         return self.hitters.read()
 
 
+class CountedLog(ChangeSource):
+    """A stored log whose backlog is known: it counts down from ``waiting`` as batches end."""
+
+    _METRIC = "taken"
+
+    def __init__(self, log: StoredLog, waiting: int):
+        self._log = log
+        self._waiting = waiting
+
+    def messages(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        return self._log.messages(spark, topics).observe(self._METRIC, F.count(F.lit(1)))
+
+    def taken(self, progress: StreamingQueryProgress) -> int:
+        return progress.observedMetrics[self._METRIC][0]
+
+    def backlog(self, progress: StreamingQueryProgress) -> int:
+        self._waiting -= self.taken(progress)
+        return self._waiting
+
+
 class ProgressLog:
     """Stores one row per batch of a job, to see whether it keeps up with its interval."""
 
     def __init__(
         self, stream: StreamJob, source: ChangeSource, interval: timedelta = DEFAULT_INTERVAL
     ):
-        self.table = BatchTable(stream.spark, f"{stream.folder}/progress", PROGRESS)
+        self.table = self.table_of(stream)
         self._source = source
         self._interval = interval
 
+    @staticmethod
+    def table_of(stream: StreamJob) -> BatchTable:
+        return BatchTable(stream.spark, f"{stream.folder}/progress", PROGRESS)
+
     def record(self, progress: StreamingQueryProgress) -> None:
         duration = timedelta(milliseconds=progress.batchDuration)
         line = {
@@ -143,7 +167,7 @@ class ProgressLog:
             "query_id": str(progress.id),
             "run_id": str(progress.runId),
             "started_at": datetime.fromisoformat(progress.timestamp),
-            "input_rows": progress.numInputRows,
+            "input_rows": self._source.taken(progress),
             "duration_seconds": duration.total_seconds(),
             "rows_per_second": progress.processedRowsPerSecond,
             "backlog": self._source.backlog(progress),
@@ -175,14 +199,18 @@ def stream_progress_log(
     spark: SparkSession,
     data_dir: str,
     *,
-    step: timedelta = DAY,
+    files_per_batch: int | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     interval: timedelta = DEFAULT_INTERVAL,
     output: str | None = None,
 ) -> DataFrame:
-    """Replay the log through the landing job, recording each batch's size, time and backlog."""
+    """Run the landing job over the raw log, recording each batch's size, time and backlog."""
     landing = Landing(spark, output)
-    replay = Replay(tables.change_log(spark, data_dir), f"{landing.folder}/replay", step)
-    log = ProgressLog(landing, replay, interval)
-    landing.progress_observers.append(log.record)
-    landing.play(replay)
-    return log.table.read()
+    routed = tables.log_positions(spark, data_dir).where(any_of(map(is_about, landing.tables)))
+    done = ProgressLog.table_of(landing).read().agg(or_zero(F.sum("input_rows"))).first()[0]
+    log = StoredLog(tables.table_path(data_dir, "change_log"), files_per_batch, batch_bytes)
+    source = CountedLog(log, waiting=routed.count() - done)
+    progress = ProgressLog(landing, source, interval)
+    landing.progress_observers.append(progress.record)
+    landing.catch_up(source)
+    return progress.table.read()

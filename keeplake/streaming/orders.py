@@ -12,10 +12,11 @@ from keeplake.operators.changes import changes, versions
 from keeplake.operators.key_set import KeySet
 from keeplake.operators.latest import latest_rows
 from keeplake.operators.skew import is_small, lookup_join
+from keeplake.reporting import report
 from keeplake.schemas import BOOLEAN, DOUBLE, INT, LOG_ORDER, LONG, ORDERS, TEXT, Entity, schema
 from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.keyed import KeyedTable
-from keeplake.sinks.workspace import materialize
+from keeplake.sinks.workspace import cached, materialize
 from keeplake.sources import tables
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import StreamJob
@@ -84,7 +85,10 @@ class DistinctVersions(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.append(batch, batch_id)
+        # The count also runs a replayed batch that the table would skip, as the state requires.
+        with cached(batch):
+            report(f"batch {batch_id}", new_versions=batch.count())
+            self.orders.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.orders.read().select(ORDERS.columns)

@@ -13,7 +13,7 @@ from keeplake.jobs import job
 from keeplake.operators.changes import is_about, with_decoded_columns
 from keeplake.reporting import report_counts
 from keeplake.schemas import ENTITIES, INT, LONG, TEXT, Entity, columns_of, schema
-from keeplake.sinks.formats import PARQUET, LakeFormat
+from keeplake.sinks.formats import lake_format
 from keeplake.sinks.workspace import cached
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.landing import FULL_ROUTES, Landing
@@ -49,7 +49,7 @@ def with_fault(messages: DataFrame) -> DataFrame:
         with_decoded_columns(sized, [entity.including(*entity.withheld) for entity in ENTITIES])
         .withColumn("sent_fields", evaluated_once(F.when(has_gap, payload_texts("value_text"))))
         .withColumn("reason", F.when(F.col("value_is_null"), key_fault).otherwise(value_fault))
-        .select(*QUARANTINE.fieldNames(), "msg_timestamp", *columns_of(ENTITIES))
+        .select(*QUARANTINE.fieldNames(), *columns_of(ENTITIES))
     )
 
 
@@ -61,11 +61,10 @@ class ValidatedLanding(Landing):
 
     name = "validated_landing"
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, *, lake_format: LakeFormat = PARQUET
-    ):
-        super().__init__(spark, folder, routes=FULL_ROUTES, lake_format=lake_format)
-        self.quarantine = lake_format.by_batch(spark, f"{self.folder}/quarantine", QUARANTINE)
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder, routes=FULL_ROUTES)
+        layout = lake_format(spark).by_batch
+        self.quarantine = layout(spark, f"{self.folder}/quarantine", QUARANTINE)
         self.quarantine.create()
 
     def transform(self, source: ChangeSource) -> DataFrame:

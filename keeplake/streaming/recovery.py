@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeplake.jobs import job
-from keeplake.reporting import report
+from keeplake.reporting import logger, report
 from keeplake.schemas import CUSTOMERS, ORDERS, Entity
 from keeplake.sinks.workspace import output_folder
-from keeplake.sources import tables
 from keeplake.sources.replay import Replay
+from keeplake.sources.tables import table_path
 from keeplake.streaming.landing import Landing
 
 
@@ -24,7 +24,7 @@ class _InterruptedLanding(Landing):
     stopped_in: int | None = None
 
     def append(self, entity: Entity, rows: DataFrame, batch_id: int) -> None:
-        if entity == ORDERS and batch_id in self.tables[CUSTOMERS].batch_ids():
+        if entity == ORDERS and batch_id == self.tables[CUSTOMERS].last_batch():
             self.stopped_in = batch_id
             raise RuntimeError("the recovery drill stops the job here on purpose")
         super().append(entity, rows, batch_id)
@@ -38,18 +38,20 @@ def recovery_drill(spark: SparkSession, replay: Replay, folder: str) -> Landing:
     except StreamingQueryException:
         if interrupted.stopped_in is None:
             raise
+    if interrupted.stopped_in is None:
+        logger.warning("recovery drill: no new batch had both topics, so the job was never stopped")
 
     landing = Landing(spark, folder)
     landing.play(replay)
 
-    def stored_files() -> set[str]:
-        return {path for table in landing.tables.values() for path in table.read().inputFiles()}
+    def stored() -> list[tuple[int, int]]:
+        return [(table.last_batch(), table.read().count()) for table in landing.tables.values()]
 
-    before = stored_files()
+    before = stored()
     landing.catch_up(replay)
-    if stored_files() != before:
+    if stored() != before:
         raise RuntimeError("a start without new input changed the lake tables")
-    report("recovery drill", stopped_in_batch=interrupted.stopped_in, files=len(before))
+    report("recovery drill", stopped_in_batch=interrupted.stopped_in)
     return landing
 
 
@@ -63,7 +65,7 @@ def stream_restart_recovery(
 ) -> DataFrame:
     """Run the recovery drill over the log, and count the landed rows of each table and id."""
     folder = output_folder(spark, output)
-    replay = Replay(tables.change_log(spark, data_dir), f"{folder}/replay", step)
+    replay = Replay(spark, table_path(data_dir, "change_log"), f"{folder}/replay", step)
     counts = (
         table.read()
         .groupBy(F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("row_id"))

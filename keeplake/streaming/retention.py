@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keeplake.functions.risk import STREAM_RULES, RiskRules
-from keeplake.functions.times import DAY, utc_now
+from keeplake.functions.times import DAY, as_utc, utc_now
 from keeplake.jobs import job
 from keeplake.plans.retention.from_lake import (
     FULL_ANALYSIS,
@@ -16,57 +17,74 @@ from keeplake.plans.retention.from_lake import (
     SIMPLE_ANALYSIS,
     Analysis,
     RiskTable,
+    sql_analysis,
 )
-from keeplake.schemas import ENTITIES
-from keeplake.sinks.formats import PARQUET, LakeFormat
-from keeplake.sinks.workspace import cached
-from keeplake.sources import tables
+from keeplake.schemas import ENTITIES, Entity
+from keeplake.sinks.workspace import cached, output_folder
 from keeplake.sources.replay import Replay
+from keeplake.sources.tables import table_path
 from keeplake.sources.topics import StoredLog
 from keeplake.streaming.landing import FULL_ROUTES, Landing
 from keeplake.timeline import LOG_END
 
+# Per product, its recent order rows, their finite costs and the new customers among its buyers.
+PRODUCT_DEMAND = """
+    SELECT product, count(*) AS order_rows,
+           sum(cost) FILTER (WHERE abs(cost) < double('Infinity')) AS total_cost,
+           count(DISTINCT newcomers.customer_id) AS new_buyers
+    FROM recent_orders
+    LEFT JOIN (SELECT DISTINCT customer_id FROM recent_customers) AS newcomers
+        ON newcomers.customer_id = recent_orders.customer_id
+    GROUP BY product
+"""
+
 
 class RetentionStream(Landing):
     """Appends one analysis per non-empty batch to a risk table. Its result is the newest one.
 
-    ``now`` is a fixed moment, a function of when the batch's last message was sent, or by default
-    the clock. The lake is laid out by day, so an analysis costs the same however old the lake is.
+    ``now`` is a fixed moment or a clock, by default the real one. The lake is laid out by day, so
+    an analysis costs the same however old the lake is.
     """
 
     name = "retention"
 
+    # This job reports rows of its analysis instead.
+    preview_rows = 0
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
         *,
         analysis: Analysis = SIMPLE_ANALYSIS,
-        now: datetime | Callable[[datetime], datetime] | None = None,
+        now: datetime | Callable[[], datetime] | None = None,
         rules: RiskRules = STREAM_RULES,
-        lake_format: LakeFormat = PARQUET,
     ):
-        super().__init__(spark, folder, routes=FULL_ROUTES, lake_format=lake_format, by_day=True)
-        self.now = now
-        self.risk = RiskTable(spark, f"{self.folder}/risk", analysis, rules, lake_format)
+        super().__init__(spark, folder, routes=FULL_ROUTES, by_day=True)
+        self.now = now or utc_now
+        self.risk = RiskTable(spark, f"{self.folder}/risk", analysis, rules)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            last_sent = self.land(batch, batch_id)
-        if last_sent is None:
-            return
-        now = self.now(last_sent) if callable(self.now) else self.now or utc_now()
+            if not self.land(batch, batch_id):
+                return
+        now = self._time()
         start = now - self.risk.rules.lookback
-        customers, orders = (self.tables[entity].read_since(start) for entity in ENTITIES)
+        customers, orders = (
+            self.tables[entity].read_since(start).select(entity.lake_schema.names)
+            for entity in ENTITIES
+        )
         self.risk.analyse(customers, orders, now, batch_id)
 
+    def append(self, entity: Entity, rows: DataFrame, batch_id: int) -> None:
+        left_behind = as_utc(self._time() - self.risk.rules.lookback - DAY).date()
+        self.tables[entity].append(rows, batch_id, oldest_day=left_behind)
+
     def result(self) -> DataFrame:
         return self.risk.newest()
 
-
-def next_midnight(moment: datetime) -> datetime:
-    """The end of the day that holds a moment given in UTC."""
-    return datetime.combine(moment.date() + DAY, time.min, UTC)
+    def _time(self) -> datetime:
+        return self.now() if callable(self.now) else self.now
 
 
 @job
@@ -95,9 +113,31 @@ def stream_retention_full(
 def stream_risk_history(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Replay the log day by day through the main job, and return every day's analysis."""
-    stream = RetentionStream(spark, output, now=next_midnight)
-    stream.play(Replay(tables.change_log(spark, data_dir), f"{stream.folder}/replay", DAY))
-    return stream.risk.history().select(
-        "analysis_timestamp", "customer_id", "total_orders", "processed_batch_id"
+    """Replay the log day by day through the main job, and return every day's analysis.
+
+    A day that gained messages after it was played is analysed again, and its last analysis counts.
+    """
+    folder = output_folder(spark, output)
+    replay = Replay(spark, table_path(data_dir, "change_log"), f"{folder}/replay", DAY)
+    stream = RetentionStream(spark, folder, now=replay.clock)
+    stream.play(replay)
+    moment, batch_id = LINEAGE
+    history = stream.risk.history()
+    final = history.groupBy(moment).agg(F.max(batch_id).alias(batch_id))
+    return history.join(final, list(LINEAGE), "semi").select(
+        moment, "customer_id", "total_orders", batch_id
     )
+
+
+@job
+def stream_caller_sql(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql: str = PRODUCT_DEMAND,
+    now: datetime = LOG_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Land both topics, and after each batch run SQL over recent_customers and recent_orders."""
+    stream = RetentionStream(spark, output, analysis=sql_analysis(spark, sql), now=now)
+    return stream.catch_up(StoredLog.in_folder(data_dir))

@@ -51,8 +51,8 @@ class SignupJoin(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None, horizon: timedelta):
         super().__init__(spark, folder)
         self.horizon = horizon
-        signups = schema(SIGNUPS, slot=LONG)
-        orders = schema(order_id=LONG, customer_id=LONG, order_time=TIMESTAMP, slot=LONG)
+        signups = schema(slot=LONG, customer_id=LONG, registration_time=TIMESTAMP)
+        orders = schema(slot=LONG, customer_id=LONG, order_id=LONG, order_time=TIMESTAMP)
         self.signups = KeyedTable(spark, f"{self.folder}/signups", signups, signups.fieldNames())
         self.orders = KeyedTable(spark, f"{self.folder}/orders", orders, orders.fieldNames())
 

@@ -1,21 +1,34 @@
-"""Aggregates over each order's deciding version, which a later message may replace."""
+"""Aggregates over each order's deciding version, which a later message may replace.
+
+A maximum or an infinite amount cannot be taken back by subtracting, so such figures are recomputed.
+To keep that cheap, subtotals per block of order ids lie between the orders and the totals: a batch
+reads the orders of its own blocks only, however many a customer or an hour has.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import is_cancelled
 from keeplake.functions.times import HOUR, period_number, period_start
 from keeplake.jobs import job
 from keeplake.operators.changes import changes, versions
+from keeplake.operators.key_set import KeySet, matching
 from keeplake.operators.latest import first_by
 from keeplake.schemas import BOOLEAN, DOUBLE, INT, LOG_ORDER, LONG, ORDERS, TEXT, TIMESTAMP, schema
-from keeplake.sinks.keyed import KeyedTable, refresh_summary
+from keeplake.sinks.keyed import KeyedTable
+from keeplake.sinks.workspace import materialize
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import StreamJob
 
-_PLACED_ORDER = schema(order_id=LONG, msg_partition=INT, msg_offset=LONG, product=TEXT, cost=DOUBLE)
+# A block has two to the power of this many order ids.
+BLOCK_BITS = 11
+
+_ORDER_KEYS = ("block", "order_id")
+_PLACED_ORDER = schema(
+    block=LONG, order_id=LONG, msg_partition=INT, msg_offset=LONG, product=TEXT, cost=DOUBLE
+)
 
 CUSTOMER_TOTALS = schema(
     customer_id=LONG,
@@ -27,63 +40,85 @@ CUSTOMER_TOTALS = schema(
 )
 
 
+def _block() -> Column:
+    return F.shiftright("order_id", BLOCK_BITS)
+
+
 class CustomerTotals(StreamJob):
     """Keeps totals per customer over live orders, taking back updates, moves and deletes.
 
-    Between orders and totals lie subtotals per customer, product and block of order ids. A batch
-    recomputes only the subtotals it touches, so the customer who is in every batch and owns a third
-    of all orders does not have them all read again.
+    A customer has a subtotal for each block, and a count of orders, without a block, for each
+    product. Those counts are exact under subtraction, and tell how many products are left.
     """
 
     name = "customer_totals"
 
-    # A block has two to the power of this many order ids.
-    block_bits = 20
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        orders = schema(
-            _PLACED_ORDER, block=LONG, customer_id=LONG, cancelled=BOOLEAN, created_at=TIMESTAMP
-        )
+        orders = schema(_PLACED_ORDER, customer_id=LONG, cancelled=BOOLEAN, created_at=TIMESTAMP)
         cell = schema(customer_id=LONG, block=LONG, product=TEXT)
         subtotals = schema(cell, orders=LONG, cancelled=LONG, spent=DOUBLE, last=TIMESTAMP)
-        self.orders = KeyedTable(spark, f"{self.folder}/orders", orders, ["order_id"], LOG_ORDER)
+        self.orders = KeyedTable(spark, f"{self.folder}/orders", orders, _ORDER_KEYS, LOG_ORDER)
         self.subtotals = KeyedTable(spark, f"{self.folder}/subtotals", subtotals, cell.fieldNames())
         self.totals = KeyedTable(spark, f"{self.folder}/totals", CUSTOMER_TOTALS, ["customer_id"])
 
     def transform(self, source: ChangeSource) -> DataFrame:
         return (
             changes(source.decoded(self.spark, [ORDERS]), ORDERS)
-            .withColumn("block", F.shiftright("order_id", self.block_bits))
-            .withColumn("cancelled", is_cancelled())
+            .withColumns({"block": _block(), "cancelled": is_cancelled()})
             .drop("description")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.merge(batch, batch_id)
-        refresh_summary(self.subtotals, self.orders, self._subtotals_of, batch_id)
-        refresh_summary(self.totals, self.subtotals, self._totals_of, batch_id)
+        touched = self.orders.touched_groups(["block", "customer_id"], batch_id)
+        before, after = (orders.dropna(subset="customer_id") for orders in touched)
+        if self.subtotals.is_blank(before=batch_id):
+            self.subtotals.merge(self._summed(self._shares(after)), batch_id)
+            self.totals.merge(self._totals_of(self.subtotals.read()), batch_id)
+            return
+        taken_back = self._shares(before).select(
+            *self.subtotals.keys, F.when(F.isnull("block"), -1).otherwise(0).alias("orders")
+        )
+        changed = materialize(self._summed(self._shares(after), taken_back))
+        customers = KeySet(changed.select("customer_id"))
+        stored = materialize(self.subtotals.read(customers, before=batch_id))
+        counts = matching(stored.where(F.isnull("block")), changed.select(self.subtotals.keys))
+        self.subtotals.replace(changed, self._summed(changed, counts).where("orders > 0"), batch_id)
+        totals = self._totals_of(self.subtotals.read(customers))
+        self.totals.replace(customers.keys, totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _subtotals_of(self, orders: DataFrame) -> DataFrame:
+    def _shares(self, orders: DataFrame) -> DataFrame:
+        """What each order adds to the subtotal of its block and to the count of its product."""
+        by_block = F.col("by_block")
         return (
-            orders.dropna(subset="customer_id")
-            .groupBy(self.subtotals.keys)
-            .agg(
-                F.count("*").alias("orders"),
-                F.count_if("cancelled").alias("cancelled"),
-                F.sum("cost").alias("spent"),
-                F.max("created_at").alias("last"),
+            orders.withColumn("by_block", F.explode(F.lit([True, False])))
+            .where(by_block | F.col("product").isNotNull())
+            .select(
+                "customer_id",
+                F.when(by_block, F.col("block")).alias("block"),
+                F.when(~by_block, F.col("product")).alias("product"),
+                F.lit(1).alias("orders"),
+                F.when(by_block, F.col("cancelled").cast("int")).alias("cancelled"),
+                F.when(by_block, F.col("cost")).alias("spent"),
+                F.when(by_block, F.col("created_at")).alias("last"),
             )
         )
 
+    def _summed(self, shares: DataFrame, more: DataFrame | None = None) -> DataFrame:
+        if more is not None:
+            shares = shares.unionByName(more, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("orders", "cancelled", "spent"))
+        return shares.groupBy(self.subtotals.keys).agg(*sums, F.max("last").alias("last"))
+
     def _totals_of(self, subtotals: DataFrame) -> DataFrame:
         return subtotals.groupBy(self.totals.keys).agg(
-            F.sum("orders").alias("total_orders"),
+            F.sum(F.when(F.col("block").isNotNull(), F.col("orders"))).alias("total_orders"),
             F.sum("cancelled").alias("cancelled_orders"),
-            F.count_distinct("product").alias("unique_products"),
+            F.count("product").alias("unique_products"),
             F.sum("spent").alias("total_spent"),
             F.max("last").alias("last_order_time"),
         )
@@ -96,38 +131,45 @@ class HourlyProductOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        orders = schema(_PLACED_ORDER, hour=LONG)
+        orders, cell = schema(_PLACED_ORDER, hour=LONG), ["hour", "product"]
         hours = schema(
             hour=LONG, product=TEXT, order_count=LONG, total_cost=DOUBLE, max_cost=DOUBLE
         )
+        subtotals = schema(hours, block=LONG)
         self.orders = KeyedTable(
-            spark, f"{self.folder}/orders", orders, ["order_id"], LOG_ORDER, winner=first_by
+            spark, f"{self.folder}/orders", orders, _ORDER_KEYS, LOG_ORDER, winner=first_by
         )
-        self.hours = KeyedTable(spark, f"{self.folder}/hours", hours, ["hour", "product"])
+        self.subtotals = KeyedTable(spark, f"{self.folder}/subtotals", subtotals, [*cell, "block"])
+        self.hours = KeyedTable(spark, f"{self.folder}/hours", hours, cell)
 
     def transform(self, source: ChangeSource) -> DataFrame:
         orders = versions(source.decoded(self.spark, [ORDERS]), ORDERS)
-        hour = period_number("created_at", HOUR)
-        return orders.withColumn("hour", hour).select(self.orders.columns)
+        placed = {"block": _block(), "hour": period_number("created_at", HOUR)}
+        return orders.withColumns(placed).select(self.orders.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.merge(batch, batch_id)
-        refresh_summary(self.hours, self.orders, self._hours_of, batch_id)
+        before, after = self.orders.touched_groups(self.subtotals.keys, batch_id)
+        alone = {"order_count": F.lit(1), "total_cost": F.col("cost"), "max_cost": F.col("cost")}
+        subtotals = _sums(after.dropna(subset="hour").withColumns(alone), self.subtotals.keys)
+        self.subtotals.replace(before, subtotals, batch_id)
+        if self.hours.is_blank(before=batch_id):
+            self.hours.merge(_sums(self.subtotals.read(), self.hours.keys), batch_id)
+            return
+        cells = KeySet(self.subtotals.merged_by(batch_id).select(self.hours.keys))
+        self.hours.replace(cells.keys, _sums(self.subtotals.read(cells), self.hours.keys), batch_id)
 
     def result(self) -> DataFrame:
         hour_start = period_start(F.col("hour"), HOUR).alias("hour_start")
         return self.hours.read().select(hour_start, "*").drop("hour")
 
-    def _hours_of(self, orders: DataFrame) -> DataFrame:
-        return (
-            orders.dropna(subset="hour")
-            .groupBy(self.hours.keys)
-            .agg(
-                F.count("*").alias("order_count"),
-                F.sum("cost").alias("total_cost"),
-                F.max("cost").alias("max_cost"),
-            )
-        )
+
+def _sums(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.groupBy(keys).agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("total_cost").alias("total_cost"),
+        F.max("max_cost").alias("max_cost"),
+    )
 
 
 @job

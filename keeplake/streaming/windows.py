@@ -23,7 +23,6 @@ from keeplake.operators.changes import versions
 from keeplake.operators.key_set import KeySet
 from keeplake.schemas import BOOLEAN, LONG, ORDERS, TIMESTAMP, schema
 from keeplake.sinks.keyed import KeyedTable
-from keeplake.sinks.snapshots import SnapshotTable
 from keeplake.sinks.workspace import materialize
 from keeplake.sources.topics import ChangeSource, StoredLog
 from keeplake.streaming.base import StreamJob
@@ -113,22 +112,25 @@ class SlidingCancelRate(StreamJob):
         self.hours = hours
         self.sightings = Sightings(spark, f"{self.folder}/sightings", HOUR)
         counts = schema(start=LONG, order_count=LONG, cancelled_orders=LONG)
-        self.windows = SnapshotTable(spark, f"{self.folder}/windows", counts)
+        self.windows = KeyedTable(spark, f"{self.folder}/windows", counts, ["start"])
 
     def transform(self, source: ChangeSource) -> DataFrame:
         return self.sightings.of(versions(source.decoded(self.spark, [ORDERS]), ORDERS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         orders, cancelled = _distinct_counts("start")
-        corrections = (
+        lines = (
             self.sightings.add(batch, batch_id)
             .withColumn("start", F.explode(F.sequence(F.col("slot") - self.hours + 1, "slot")))
             .groupBy("start")
             .agg(orders.alias("order_count"), cancelled.alias("cancelled_orders"))
         )
-        sums = [F.sum(name).alias(name) for name in ("order_count", "cancelled_orders")]
-        lines = self.windows.read(before=batch_id).union(corrections)
-        self.windows.publish(lines.groupBy("start").agg(*sums), batch_id)
+        if not self.windows.is_blank(before=batch_id):
+            lines = materialize(lines)
+            earlier = self.windows.read(KeySet(lines.select("start")), before=batch_id)
+            sums = [F.sum(name).alias(name) for name in ("order_count", "cancelled_orders")]
+            lines = lines.union(earlier).groupBy("start").agg(*sums)
+        self.windows.merge(lines, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(
@@ -179,7 +181,7 @@ class OrderSessions(StreamJob):
         earlier = self.tallies.read(customers, before=batch_id)
         self.tallies.merge(self.sightings.summed(earlier.unionByName(corrections)), batch_id)
         sessions = self._sessions_of(self.tallies.merged_by(batch_id))
-        self.sessions.replace(customers, sessions, batch_id)
+        self.sessions.replace(self.sessions.read(customers, before=batch_id), sessions, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -69,7 +69,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def log(tmp_path: Path) -> GrowingLog:
-    return GrowingLog(tmp_path / "log")
+    return GrowingLog(tmp_path / "growing" / "change_log.parquet")
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ import math
 import os
 import random
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from keeplake.expected import expected_sql, omitted_columns
 from keeplake.jobs import Job
 from keeplake.schemas import CARD_NUMBER, CUSTOMERS, MESSAGES, ORDERS, TEXT, schema
+from keeplake.sinks.batches import SCHEMA_PART
 from keeplake.sources.topics import StoredLog
 
 TABLES = {
@@ -97,7 +98,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def data_files(folder: Path | str) -> set[Path]:
-    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+    found = Path(folder).rglob("*.parquet")
+    return {path for path in found if path.is_file() and path.name != SCHEMA_PART}
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks read from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def stored_bytes(folder: Path | str) -> bytes:
@@ -121,7 +133,7 @@ class GrowingLog:
     """A stored log in which each call of ``send`` makes one batch."""
 
     def __init__(self, folder: Path):
-        folder.mkdir()
+        folder.mkdir(parents=True)
         self.folder = folder
         self.source = StoredLog(str(folder), files_per_batch=1)
         self._sent = 0

@@ -3,7 +3,7 @@ import signal
 
 import pytest
 
-from keeplake.cli import build_parser, main
+from keeplake.cli import build_parser, chosen_source, main
 from keeplake.functions.risk import RiskRules
 from keeplake.functions.times import DAY, HOUR, SECOND
 from keeplake.jobs import all_jobs
@@ -38,7 +38,15 @@ def test_every_job_is_listed_and_explains_its_settings(capsys, command, names):
 
 def test_streams_take_a_thousand_messages_every_ten_seconds_by_default():
     options = build_parser().parse_args("stream retention --kafka host:1 --output out".split())
-    assert (options.batch_size, options.interval, options.now) == (1000, 10 * SECOND, None)
+    batch_size = chosen_source(None, options).batch_size
+    assert (batch_size, options.interval, options.now) == (1000, 10 * SECOND, None)
+
+
+@pytest.mark.parametrize("flags", ["--log log --batch-size 5", "--kafka host:1 --batch-bytes 5"])
+def test_a_batch_limit_without_effect_is_refused(flags):
+    options = build_parser().parse_args(f"stream landing --output out {flags}".split())
+    with pytest.raises(SystemExit, match="whole files"):
+        chosen_source(None, options)
 
 
 def test_a_duration_needs_a_unit(capsys):

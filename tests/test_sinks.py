@@ -1,25 +1,29 @@
 """Replayed and interrupted writes must do no harm, and clearing up must touch only our own."""
 
+import itertools
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from keeplake.functions.times import DAY, MICROSECOND
+from keeplake.plans.retention.from_lake import lake_retention_full
 from keeplake.schemas import LONG, TIMESTAMP, schema
+from keeplake.session import LAKE_FORMAT, build_session
 from keeplake.sinks.batches import BatchTable
 from keeplake.sinks.daily import DailyBatchTable, DailyTable
 from keeplake.sinks.delta import DeltaBatchTable, DeltaDailyBatchTable
-from keeplake.sinks.files import OwnFolder
+from keeplake.sinks.files import Folder, OwnFolder
 from keeplake.sinks.keyed import KeyedTable
 from keeplake.sinks.snapshots import SnapshotTable
-from keeplake.sinks.workspace import materialize, scratch_scope, shared_root
+from keeplake.sinks.workspace import materialize, materialize_result, scratch_scope, shared_root
+from keeplake.streaming.retention import stream_retention_full
 from keeplake.timeline import LOG_END
-from tests.support import data_files, frame, records
+from tests.support import assert_same_rows, data_files, frame, records, session_settings
 
 EVENTS = schema(id=LONG, created_at=TIMESTAMP)
 
@@ -57,16 +61,66 @@ def test_an_append_only_table_takes_replays_and_added_columns(spark, events, out
     assert first_files < data_files(output)
 
 
-def test_a_window_leaves_old_batches_unlisted(spark, events, output):
+@pytest.mark.parametrize("layout", [BatchTable, DailyBatchTable])
+def test_a_table_without_rows_can_be_read_without_a_schema(spark, output, layout):
+    layout(spark, output, EVENTS).create()
+    rows = spark.read.parquet(output)
+    assert rows.isEmpty() and rows.select(EVENTS.names).schema == EVENTS
+
+
+def test_a_committed_batch_is_left_alone(spark, events, output):
+    table = BatchTable(spark, output, EVENTS)
+    for batch_id, first_id in ((0, 0), (1, 1), (1, 7), (0, 8)):
+        table.append(events(None, first_id=first_id), batch_id)
+    assert (ids(table.read()), ids(table.read_newest())) == ([0, 1], [1])
+
+
+def test_a_window_leaves_the_old_days_of_a_long_batch_unlisted(spark, events, output):
     table = DailyBatchTable(spark, output, EVENTS)
-    table.append(events(LOG_END - MICROSECOND, None), batch_id=0)
-    table.append(events(LOG_END - 9 * DAY, LOG_END, first_id=2), batch_id=1)
+    week = [LOG_END - n * DAY for n in range(7)]
+    table.append(events(*week, LOG_END - MICROSECOND, None, LOG_END + 9 * DAY), batch_id=0)
     far_future = F.timestamp_micros(F.lit(2**62))
-    table.append(events(None, first_id=4).withColumn("created_at", far_future), batch_id=2)
+    table.append(events(None, first_id=10).withColumn("created_at", far_future), batch_id=1)
 
     window = table.read_since(LOG_END)
-    assert ids(window) == [3, 4]
-    assert not [path for path in window.inputFiles() if "batch_id=0" in path]
+    assert ids(window) == ids(spark.read.parquet(*window.inputFiles())) == [0, 9, 10]
+
+
+def test_folders_grow_with_days_and_small_files_are_merged(spark, events, output, monkeypatch):
+    monkeypatch.setattr(BatchTable, "merge_after", 3)
+    DailyBatchTable(spark, output, EVENTS).append(events(LOG_END, first_id=100), batch_id=0)
+    of_an_earlier_run = data_files(output)
+    table = DailyBatchTable(spark, output, EVENTS)
+    for n in range(1, 8):
+        rows = events(LOG_END, LOG_END - n * DAY, first_id=2 * n)
+        table.append(rows, n, oldest_day=date(2025, 2, 28))
+
+    assert ids(table.read()) == ids(spark.read.parquet(output)) == [*range(2, 16), 100]
+    assert ids(table.read_batch(3)) == [6, 7]
+    assert sum(path.is_dir() for path in Path(output).rglob("*")) == 3
+    assert of_an_earlier_run < data_files(output) and len(data_files(output)) == 3
+
+
+@pytest.mark.parametrize("moves_before_crash", range(1, 8))
+def test_a_crash_between_two_moves_loses_and_doubles_nothing(
+    spark, output, monkeypatch, moves_before_crash
+):
+    monkeypatch.setattr(BatchTable, "merge_after", 3)
+    move, moves = Folder.move_to, itertools.count()
+
+    def move_or_crash(source, target):
+        if next(moves) == moves_before_crash:
+            raise OSError("simulated crash")
+        move(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_or_crash)
+    rows = spark.range(6, numPartitions=3).withColumn("created_at", F.lit(LOG_END))
+    with pytest.raises(OSError, match="simulated crash"):
+        DailyBatchTable(spark, output, EVENTS).append(rows, batch_id=0)
+    restarted = DailyBatchTable(spark, output, EVENTS)
+    restarted.create()
+    restarted.append(rows, batch_id=0)
+    assert ids(restarted.read()) == ids(spark.read.parquet(output)) == list(range(6))
 
 
 def test_a_window_leaves_old_days_unlisted(spark, events, output):
@@ -136,6 +190,11 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark,
     assert not data_files(shared_folder)
 
 
+def test_a_stored_result_outlives_the_scratch_tables_that_led_to_it(spark, shared_folder):
+    result = materialize_result(lambda: materialize(spark.range(3, numPartitions=1)).limit(2))
+    assert len(data_files(shared_folder)) == 1 and result.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -168,3 +227,28 @@ def test_delta_tables_ask_for_idempotent_appends_that_may_add_columns(
 
     assert [(call["txnVersion"], call["mergeSchema"]) for call in calls] == [(3, True), (4, True)]
     assert ids(table.read_since(LOG_END)) == ids(table.read_newest()) == [1]
+
+    table.append(events(), batch_id=5)
+    assert ids(table.read_newest()) == []
+
+
+def test_one_format_setting_serves_the_session_the_stream_and_the_lake_jobs(
+    spark, tiny_shop, output, monkeypatch
+):
+    # ORC stands in for Delta, and the builder hands back the running session unchanged.
+    monkeypatch.setattr(DeltaBatchTable, "source", "orc")
+    asked = {}
+
+    def running_session(builder):
+        asked.update(builder._options)
+        return spark
+
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", running_session)
+    build_session(settings={LAKE_FORMAT: "delta"})
+    assert "Delta" in asked["spark.sql.extensions"]
+    assert "Delta" in asked["spark.sql.catalog.spark_catalog"]
+
+    with session_settings(spark, {LAKE_FORMAT: asked[LAKE_FORMAT]}):
+        streamed = stream_retention_full(spark, tiny_shop, output=output)
+        assert_same_rows(lake_retention_full(spark, output, now=LOG_END), streamed)
+    assert not streamed.isEmpty() and not data_files(output)

@@ -71,13 +71,13 @@ def test_an_extract_reads_key_ranges_and_never_asks_for_cards(
 
 
 def test_a_replay_in_batches_of_a_given_size_resumes_after_a_stop(spark, tiny_shop, output):
-    log, sizes, stop = tables.change_log(spark, tiny_shop), [], threading.Event()
+    log, sizes, stop = tables.table_path(tiny_shop, "change_log"), [], threading.Event()
     stop.set()
     for signal, batches_so_far in ((stop, 1), (None, 3)):
         landing = Landing(spark, output)
         landing.progress_observers.append(lambda progress: sizes.append(progress.numInputRows))
-        landed = landing.play(Replay(log, f"{output}/replay", step=300), signal)
+        landed = landing.play(Replay(spark, log, f"{output}/replay", step=300), signal)
         assert len(sizes) == batches_so_far
 
-    assert sizes == [300, 300, decode(log).count() - 600]
+    assert sizes == [300, 300, decode(tables.read_log(spark, log)).count() - 600]
     assert_as_stated(landed, stream_land_orders, tiny_shop)

@@ -5,20 +5,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from keeplake.functions.times import HOUR, utc_now
+from keeplake.functions.times import DAY, HOUR, utc_now
 from keeplake.plans.analytics.accounts import linked_accounts
 from keeplake.plans.analytics.revenue import revenue_rollup
 from keeplake.plans.cdc.customers import customers_merge
 from keeplake.plans.lake.erasure import lake_customer_erasure
 from keeplake.plans.lake.quality import lake_orders_validation
 from keeplake.plans.lake.upkeep import lake_backfill_days, lake_compaction, lake_schema_evolution
-from keeplake.plans.retention.from_lake import LINEAGE, lake_retention_simple
+from keeplake.plans.retention.from_lake import LINEAGE, lake_retention_full, lake_retention_simple
 from keeplake.plans.retention.from_source import campaign_audience
 from keeplake.plans.retention.replay import retention_hourly_backfill
 from keeplake.plans.source.catalog import list_tables, source_tables_load
+from keeplake.plans.source.sample_data import sample_orders
 from keeplake.sources import tables
-from keeplake.timeline import LOG_END
-from tests.awkward_shop import CARD_PREFIX
+from keeplake.timeline import LOG_END, LOG_START
+from tests.awkward_shop import CARD_PREFIX, customer, order
 from tests.support import (
     assert_as_stated,
     assert_same_rows,
@@ -26,6 +27,7 @@ from tests.support import (
     records,
     reported,
     stored_bytes,
+    write_shop,
 )
 
 REPEATABLE = (
@@ -65,6 +67,42 @@ def test_the_risk_table_keeps_each_batch_with_its_time(spark, shop, output, repo
     assert started <= first["analysis_timestamp"] < second["analysis_timestamp"]
 
 
+@pytest.mark.parametrize("function", [lake_retention_simple, lake_retention_full])
+def test_scheduled_runs_add_to_the_risk_table_and_a_repeated_id_does_not(
+    spark, tiny_shop, output, function
+):
+    moments = (LOG_START - DAY, LOG_START)
+    sizes = [function(spark, tiny_shop, now=now, output=output).count() for now in moments]
+    stored = spark.read.parquet(f"{output}/risk")
+    assert sorted(stored.groupBy("processed_batch_id").count().collect()) == list(enumerate(sizes))
+
+    files = data_files(output)
+    function(spark, tiny_shop, batch_id=0, output=output)
+    assert data_files(output) == files
+
+
+def test_a_backfill_rerun_on_changed_input_equals_a_fresh_one(spark, tmp_path, output):
+    customers = [customer(n, LOG_END - 3 * n * DAY) for n in (1, 2)]
+    orders = [order(n, n, LOG_END - 3 * n * DAY) for n in (1, 2)]
+    for kept in (2, 1):
+        shop = write_shop(tmp_path / f"{kept}", shop_customers=customers, shop_orders=orders[:kept])
+        rerun = retention_hourly_backfill(spark, shop, output=output)
+    assert spark.read.parquet(f"{output}/hourly_risk").count() == 24
+    assert_same_rows(rerun, retention_hourly_backfill(spark, shop))
+
+
+def test_a_shop_without_orders_has_a_grand_total_of_zero(spark, tmp_path):
+    totals = revenue_rollup(spark, write_shop(tmp_path / "empty")).collect()
+    assert totals == [(0, None, None, None, 0, 0, 0.0, 0.0)]
+
+
+def test_orders_can_be_made_up_for_the_largest_ids(spark, tmp_path):
+    customers = [customer(n, LOG_END) for n in (2**62, 2**63 - 1, -(2**63))]
+    orders = records(sample_orders(spark, write_shop(tmp_path / "huge", shop_customers=customers)))
+    assert len({row["customer_id"] for row in orders}) == 3
+    assert len({row["order_id"] for row in orders} - {None}) == len(orders)
+
+
 def test_each_moment_has_an_audience_export_of_its_own(spark, tiny_shop, output):
     for now in (LOG_END - HOUR, LOG_END, LOG_END):
         campaign_audience(spark, tiny_shop, now=now, output=output)

@@ -1,24 +1,29 @@
 """What the streams do batch by batch, on a few messages made up for the tests."""
 
 import itertools
+import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from keeplake.cli import main
 from keeplake.functions.times import DAY, HOUR, MINUTE, SECOND, utc_now
+from keeplake.reporting import preview, report_counts
 from keeplake.schemas import CUSTOMERS, ORDERS
-from keeplake.streaming.alerts import CampaignAlerts
+from keeplake.streaming.alerts import CampaignAlerts, stream_campaign_alerts
+from keeplake.streaming.all_tables import AllTablesLanding
 from keeplake.streaming.landing import FULL_CUSTOMERS, SLIM_CUSTOMERS, Landing
 from keeplake.streaming.monitoring import stream_progress_log
 from keeplake.streaming.orders import CurrentOrders
 from keeplake.streaming.recovery import stream_restart_recovery
-from keeplake.streaming.retention import RetentionStream
+from keeplake.streaming.retention import RetentionStream, stream_caller_sql, stream_risk_history
 from keeplake.streaming.signups import IdleSignups
 from keeplake.streaming.totals import CustomerTotals
 from keeplake.streaming.windows import OrderSessions
 from tests.awkward_shop import customer, message, order
-from tests.support import data_files, records, reported, run_sql, utc
+from tests.support import assert_same_rows, data_files, log_parts, records, reported, run_sql, utc
 
 NOON = utc("2025-02-28 12:00")
 
@@ -39,11 +44,12 @@ def deletion(order_id):
 
 @pytest.fixture
 def after(log):
-    """Send one batch through a stream, and give the chosen columns of its result."""
+    """Send one batch through a stream that expects more, and give columns of its result."""
 
     def run_batch(stream, messages, *columns):
         log.send(messages)
-        rows = records(stream.catch_up(log.source).select(*columns))
+        stream.start(log.source).awaitTermination()
+        rows = records(stream.result().select(*columns))
         return sorted(tuple(row.values()) for row in rows)
 
     return run_batch
@@ -177,8 +183,8 @@ def test_an_alert_waits_for_all_messages_of_its_instant_and_is_sent_once(spark,
         return after(CampaignAlerts(spark, output), messages, "customer_id", "total_orders")
 
     cancelled, later = {"description": "cancelled"}, NOON + MINUTE
-    at_risk = [signup(1), *burst(1, 10, 2, **cancelled), signup(3), *burst(3, 30, 2, **cancelled)]
-    assert alerts_after(at_risk) == []
+    both = [signup(1), *burst(1, 10, 2, **cancelled), signup(3), *burst(3, 30, 2, **cancelled)]
+    assert alerts_after(both) == []
     again = burst(1, 20, 1, created_at=later, sent=later, **cancelled)
     assert alerts_after([*burst(3, 40, 5), *again]) == [(1, 2)]
     assert alerts_after([purchase(50, 2, sent=later + HOUR)]) == [(1, 2)]
@@ -205,15 +211,107 @@ def test_the_recovery_drill_really_stops_the_job(spark, tiny_shop, reports):
     assert reported(reports.records)[-1]["stopped_in_batch"] is not None
 
 
-def test_the_progress_log_accounts_for_every_message(spark, tiny_shop):
-    batches = records(stream_progress_log(spark, tiny_shop, step=3 * DAY).orderBy("batch_id"))
+def test_the_recovery_drill_says_when_it_had_no_chance_to_stop(spark, log, reports):
+    log.send([purchase(1, 1)])
+    stream_restart_recovery(spark, log.folder.parent)
+    assert "never stopped" in reports.text
+
+
+def at_risk(customer_id, when):
+    first = signup(customer_id, when) | {"msg_timestamp": when}
+    cancelled = {"sent": when, "description": "cancelled"}
+    order_ids = (2 * customer_id, 2 * customer_id + 1)
+    return [first, *(purchase(n, customer_id, when, **cancelled) for n in order_ids)]
+
+
+@pytest.mark.parametrize("job", [stream_campaign_alerts, stream_risk_history])
+def test_a_replay_resumed_on_a_grown_log_equals_a_fresh_one(spark, log, output, job):
+    log.send(at_risk(1, NOON))
+    assert job(spark, log.folder.parent, output=output).count() == 1
+    log.send(at_risk(5, NOON + 9 * DAY))
+    log.send(at_risk(3, NOON + HOUR))
+    resumed, fresh = (
+        job(spark, log.folder.parent, output=folder).drop("processed_batch_id")
+        for folder in (output, None)
+    )
+    assert {row["customer_id"] for row in records(fresh)} == {1, 3, 5}
+    assert_same_rows(resumed, fresh)
+
+
+@pytest.mark.parametrize("source", ["--log", "--replay"])
+def test_a_bounded_run_sends_its_last_alert(spark, log, output, reports, source):
+    log.send(at_risk(1, NOON))
+    main(["stream", "campaign_alerts", source, str(log.folder), "--output", output, "--once"])
+    assert [row["customer_id"] for row in records(spark.read.parquet(f"{output}/outbox"))] == [1]
+
+
+def test_a_callers_query_may_change_and_all_its_outputs_stay(spark, log, output):
+    def run(query):
+        return records(stream_caller_sql(spark, log.folder.parent, sql=query, output=output))
+
+    log.send([signup(1), purchase(1, 1), purchase(2, 1, NOON - DAY)])
+    with pytest.raises(AnalysisException):
+        run("SELECT batch_id FROM recent_orders")
+    assert [row["n"] for row in run("SELECT count(processed_at) AS n FROM recent_orders;")] == [1]
+    log.send([signup(2)])
+    run("WITH c AS (FROM recent_customers) SELECT count(*) AS n, '{x}' AS note FROM c -- new")
+
+    kept = spark.read.parquet(f"{output}/risk", mergeSchema=True).orderBy("processed_batch_id")
+    assert kept.select("n", "note").collect() == [(1, None), (2, "{x}")]
+
+
+def test_new_topics_columns_and_types_land_without_being_declared(spark, after, output):
+    def sent(topic, payload, **types):
+        fields = [{"field": name, "type": kind} for name, kind in types.items()]
+        value = json.dumps({"schema": {"fields": fields}, "payload": payload})
+        return purchase(1, 1) | {"topic": topic, "msg_value": value.encode()}
+
+    def profile(messages):
+        columns = ("topic", "field_name", "column_type", "table_rows", "filled_rows")
+        return after(AllTablesLanding(spark, output), messages, *columns, "distinct_values")
+
+    first = [sent("shop.stock", {"n": 1, "unlisted": 2}, n="int32"), sent("bare", {"n": 1})]
+    assert profile(first) == [("shop.stock", "n", "bigint", 1, 1, 1)]
+    odd_names = {"n": "string", "N": "int8", "a.`b": "double", "batch_id": "boolean"}
+    later = [sent("shop.stock", {"n": 1, "N": "x", "a.`b": "NaN"}, **odd_names)] * 2
+    assert profile([*later, sent("Shop/Stock", {"n": 3}, n="int64")]) == [
+        ("Shop/Stock", "n", "bigint", 1, 1, 1),
+        ("shop.stock", "N", "bigint", 3, 0, 0),
+        ("shop.stock", "a.`b", "double", 3, 2, 1),
+        ("shop.stock", "batch_id", "string", 3, 0, 0),
+        ("shop.stock", "n", "bigint", 3, 1, 1),
+        ("shop.stock", "n", "string", 3, 2, 1),
+    ]
+    stock = spark.read.parquet(f"{output}/tables/shop.stock", mergeSchema=True)
+    assert stock.select("n").dropna().collect() == [(1,)]
+
+
+def test_counts_and_previews_are_computed_even_if_nobody_listens(spark):
+    failing = spark.range(1).where("assert_true(id > 0) IS NULL")
+    for step in (lambda: report_counts("", rows=failing), lambda: preview("", failing, 1)):
+        with pytest.raises(SparkRuntimeException):
+            step()
+
+
+def test_the_progress_log_accounts_for_every_message(spark, tiny_shop, log, output):
+    def recorded():
+        progress = stream_progress_log(spark, log.folder.parent, files_per_batch=1, output=output)
+        return records(progress.orderBy("batch_id"))
+
+    for part in log_parts(tiny_shop, parts=3, shuffled=False):
+        log.send(part)
+    batches = recorded()
     topics = (CUSTOMERS.topic, ORDERS.topic)
     waiting = run_sql(f"FROM change_log WHERE topic IN {topics}", tiny_shop).num_rows
 
     assert [batch["batch_id"] for batch in batches] == list(range(len(batches)))
-    assert len(batches) > 1 == len({(batch["query_name"], batch["query_id"]) for batch in batches})
+    assert len(batches) > 1 == len({(batch["query_name"], batch["run_id"]) for batch in batches})
     for batch in batches:
         waiting -= batch["input_rows"]
         assert batch["backlog"] == waiting
         assert batch["keeps_up"] == (batch["duration_seconds"] <= 10)
     assert waiting == 0
+
+    log.send([purchase(1, 1)])
+    log.send([purchase(2, 1), purchase(3, 1)])
+    assert [(batch["input_rows"], batch["backlog"]) for batch in recorded()[3:]] == [(1, 2), (2, 0)]
