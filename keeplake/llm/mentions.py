@@ -14,7 +14,7 @@ from string import digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeplake.functions.values import any_of
+from keeplake.functions.values import any_of, first_label
 
 IDENTIFIER = "identifier"
 
@@ -27,11 +27,14 @@ _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 # The published prefixes of access keys: those of AWS, GitHub, Slack and Stripe.
 KEY_PREFIXES = ("AKIA", "ghp_", "xoxb-", "sk_live_")
 
+# A telephone number in its usual groups, which ends before a number that follows it.
+_GROUPED_PHONE = r"\+[0-9]{1,3} ?\(?[0-9]{2,4}\)? ?[0-9]{3,4}[ -]?[0-9]{4}"
+
 # Letters and digits, possibly joined by inner punctuation, with a digit or a key's prefix.
 _JOINER = r"[._/+-]"
 _IDENTIFIER = (
     rf"(?<![\p{{L}}\p{{N}}])(?<![\p{{L}}\p{{N}}]{_JOINER})"
-    rf"(?:{'|'.join(KEY_PREFIXES)}|(?:[A-Za-z]++{_JOINER}?+)*+[0-9])"
+    rf"(?:{'|'.join(KEY_PREFIXES)}|{_GROUPED_PHONE}|(?:[A-Za-z]++{_JOINER}?+)*+[0-9])"
     rf"(?:{_JOINER}?+[A-Za-z0-9]++)*+(?!\p{{L}})"
 )
 _MIN_IDENTIFIER_CHARS = 6
@@ -90,6 +93,15 @@ def text_hash() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
 
 
+def kind_by_form(value: Column) -> Column:
+    """The base kind, if any, that a whole value is a valid match of."""
+    tests = {
+        kind: value.rlike(rf"^(?:{_FORMS[kind].pattern})\z") & _FORMS[kind].is_valid(value)
+        for kind in BASE_KINDS
+    }
+    return first_label(tests)
+
+
 def find_mentions(documents: DataFrame) -> DataFrame:
     """One row per valid match of a base kind, and per identifier that overlaps none of those.
 

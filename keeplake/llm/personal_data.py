@@ -2,10 +2,10 @@
 
 Seeds are the values whose form gives them away, the identifiers that follow a telling label, and
 any that the caller knows. A *pattern* is the word before or after a mention, with the punctuation
-between them and the mention's rough shape. Patterns and values form a graph that is scored in
-rounds (after Agichtein and Gravano, "Snowball", 2000): a pattern is trusted if enough of its values
-are known to be of one kind, and trusted patterns vouch for their other values, which then lend
-support to further patterns. A value found in this way is reported wherever it stands.
+between them and the mention's rough shape. Patterns and values form a graph that is scored
+iteratively (after Agichtein and Gravano, "Snowball", 2000): a pattern is trusted if enough of its
+values are known to be of one kind, and trusted patterns vouch for their other values, which then
+lend support to further patterns. A value found in this way is reported wherever it stands.
 
 Values are stored only as hashes.
 """
@@ -17,7 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeplake.llm.mentions import BASE_KINDS, IDENTIFIER, KEY_PREFIXES, find_mentions, text_hash
+from keeplake.llm.mentions import (
+    BASE_KINDS,
+    IDENTIFIER,
+    KEY_PREFIXES,
+    find_mentions,
+    kind_by_form,
+    text_hash,
+)
 from keeplake.operators.skew import is_small, lookup_join
 from keeplake.sinks.workspace import materialize
 
@@ -39,10 +46,10 @@ class Bootstrap:
     A pattern's confidence is the summed confidence of its values of one kind, over the number of
     all its values plus one. It needs ``min_confidence`` and ``min_support`` such values. Its cue
     word must stand beside some mention in ``min_specificity`` of all its uses in the corpus, which
-    rules out words like "the". Discovery ends when a round finds nothing, or after ``rounds``.
+    rules out words like "the". Discovery ends when nothing new is found, or after ``iterations``.
     """
 
-    rounds: int = 4
+    iterations: int = 4
     min_confidence: float = 0.5
     min_support: int = 3
     min_specificity: float = 0.05
@@ -70,7 +77,7 @@ def personal_data_spans(
     known = materialize(known.withColumn("confidence", F.lit(1.0)))
 
     graph = materialize(_pattern_graph(mentions, documents, settings))
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         found = materialize(_discoveries(graph, known, settings))
         if found.isEmpty():
             break
@@ -141,6 +148,8 @@ def _described(mentions: DataFrame) -> DataFrame:
     for kind, labels in LABELS.items():
         announced = rf"""(?<!\p{{L}})(?:{"|".join(labels)})["']? ?[:=] ?["']?\z"""
         seed_kind = seed_kind.when(before.rlike(announced), kind)
+    # Numbers that stand side by side make one invalid match, although each may be valid.
+    seed_kind = seed_kind.otherwise(kind_by_form(value))
 
     # Whether the value holds letters, and whether it holds punctuation.
     shape = F.concat(*(value.rlike(c).cast("int").cast("string") for c in ("[A-Za-z]", r"\W|_")))
@@ -184,7 +193,7 @@ def _pattern_graph(mentions: DataFrame, documents: DataFrame, settings: Bootstra
 
 
 def _discoveries(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
-    """One round: score the patterns by the known values, and the other values by the patterns."""
+    """Score the patterns by the known values, and the other values by the patterns."""
     labelled = materialize(lookup_join(graph, known, "instance", "left"))
     trusted = (
         labelled.groupBy("pattern", "kind")

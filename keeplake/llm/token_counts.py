@@ -41,7 +41,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 def token_lengths(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per row its ``doc_id`` and ``n_tokens``: those of its whole ``text`` and one to end it.
 
-    Only the driver needs the ``vocabulary`` file. A null or empty text has no tokens at all. A word
+    Executors need not have the ``vocabulary`` file. A null or empty text has no tokens. A word
     or a gap of over half a million characters is counted in halves, which may add a token for each.
     Ids are only passed on, and other columns are ignored.
     """
