@@ -13,7 +13,7 @@ from keeplake.sinks.workspace import materialize
 
 _KEY = "_key"
 
-# At most this many key values reach the driver. More are first rounded into that many cells.
+# At most this many key values are collected. More are first rounded into that many cells.
 _MAX_CELLS = 1 << 14
 
 # A range takes time to plan, so a table gets one for about this much that it could skip.

@@ -23,26 +23,26 @@ BATCH_ID = "batch_id"
 # A part without rows, which tells readers the columns before the first batch has come.
 SCHEMA_PART = "schema.parquet"
 
-_LAST_BATCH = "_last_batch"
+# A table's hidden folder for its counter and for files on their way in.
+_WORK = "_work"
 
 
 class BatchCounter:
     """The id of a table's last committed batch, kept as the name of a hidden file."""
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, table: Folder):
+        self._folder = table / _WORK
 
     def last(self) -> int:
         """That id, or -1 before the first batch."""
-        markers = self._folder.find(f"{_LAST_BATCH}.*")
-        return max((int(name.split(".")[1]) for name in markers), default=-1)
+        return max((int(name.split(".")[1]) for name in self._folder.find("last.*")), default=-1)
 
     def advance(self, last: int, batch_id: int) -> None:
-        marker = self._folder / f"{_LAST_BATCH}.{batch_id}"
+        marker = self._folder / f"last.{batch_id}"
         if last < 0:
             marker.write_bytes(b"")
         else:
-            (self._folder / f"{_LAST_BATCH}.{last}").move_to(marker)
+            (self._folder / f"last.{last}").move_to(marker)
 
 
 class BatchTable:
@@ -67,7 +67,10 @@ class BatchTable:
         self.batch_column = batch_column
         self.schema = self._file_schema = schema(columns, **{batch_column: LONG})
         self._counter = BatchCounter(self.folder)
+        self._work = self.folder / _WORK
+        self._is_created = False
         self._own_small_files: dict[str, list[str]] = defaultdict(list)
+        self._just_landed: dict[int, list[str]] = {}
 
     def create(self) -> None:
         """Make the table exist, so that others can read it before its first row."""
@@ -85,7 +88,9 @@ class BatchTable:
         return self._read([self.folder.path])
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        rows = self._read([self.folder.path], pathGlobFilter=f"{{batch-{batch_id}-*,merged-*}}")
+        """The rows of one batch. For the one just appended, the table is not even listed."""
+        paths = self._just_landed.get(batch_id, [self.folder.path])
+        rows = self._read(paths, pathGlobFilter=f"{{batch-{batch_id}-*,merged-*}}")
         return rows.where(F.col(self.batch_column) == batch_id)
 
     def read_newest(self) -> DataFrame:
@@ -113,40 +118,44 @@ class BatchTable:
     def _create_in(self, partition: str) -> None:
         part = self.folder / join(partition, SCHEMA_PART)
         if not part.exists():
-            content, hidden = io.BytesIO(), self.folder / f"_{SCHEMA_PART}"
+            content, hidden = io.BytesIO(), self._work / SCHEMA_PART
             pq.write_table(to_arrow_schema(self._file_schema).empty_table(), content)
             hidden.write_bytes(content.getvalue())
             hidden.move_to(part)
         self._undo_interrupted_merges()
+        self._is_created = True
 
     def _append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str]) -> None:
         last = self.last_batch()
         if batch_id <= last:
             return
-        if not self._own_small_files:
+        if not self._is_created:
             self.create()
-        arriving = self.folder / f"_arriving.{batch_id}"
+        for partition, names in self._own_small_files.items():
+            while len(names) >= self.merge_after:
+                names[: self.merge_after] = self._merge(partition, names[: self.merge_after])
+        arriving = self._work / f"arriving.{batch_id}"
         if not arriving.exists():
             arriving = OwnFolder(self.spark, arriving.path)
         if not arriving.is_complete():
             stamped = rows.withColumn(self.batch_column, F.lit(batch_id).cast("long"))
             write_parquet(stamped, arriving.path, list(partition_by) or None)
+        paths = []
         for name, size in arriving.find("*/" * len(partition_by) + "part-*").items():
             landed = name.replace("part-", f"batch-{batch_id}-")
             (arriving / name).move_to(self.folder / landed)
+            paths.append((self.folder / landed).path)
             if size < self.small_file_bytes and isinstance(arriving, OwnFolder):
                 self._own_small_files[dirname(landed)].append(landed)
         self._counter.advance(last, batch_id)
         if isinstance(arriving, OwnFolder):
+            self._just_landed = {batch_id: paths}
             arriving.remove()
-        for partition, names in self._own_small_files.items():
-            if len(names) >= self.merge_after:
-                names[: self.merge_after] = self._merge(partition, names[: self.merge_after])
 
     def _merge(self, partition: str, names: list[str]) -> list[str]:
         """Replace some files of one partition by a single one, and list that if it is small too."""
         key = uuid.uuid4().hex
-        work = OwnFolder(self.spark, f"{self.folder.path}/_merging.{key}")
+        work = OwnFolder(self.spark, f"{self._work.path}/merging.{key}")
         rows = self.spark.read.parquet(*((self.folder / n).path for n in names), mergeSchema=True)
         write_parquet(rows.coalesce(1), f"{work.path}/new")
         ((written, size),) = work.find("new/part-*").items()
@@ -159,7 +168,7 @@ class BatchTable:
 
     def _undo_interrupted_merges(self) -> None:
         """Bring back the files that a merge had set aside without getting to replace them."""
-        for unused in self.folder.find("_merging.*/new/part-*"):
-            aside = self.folder / f"{unused.split('/')[0]}/old"
+        for unused in self._work.find("merging.*/new/part-*"):
+            aside = self._work / f"{unused.split('/')[0]}/old"
             for name in [*aside.find("[!.]*.parquet"), *aside.find("*/[!.]*.parquet")]:
                 (aside / name).move_to(self.folder / name)

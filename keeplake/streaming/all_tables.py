@@ -47,7 +47,7 @@ PROFILE = schema(
     latest=TIMESTAMP,
 )
 
-# Tables and columns are planned on the driver. More than this are a fault upstream, and an error.
+# The names of tables and columns are collected. More than this are a fault upstream, and an error.
 _MAX_NAMES = 100_000
 
 

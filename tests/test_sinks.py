@@ -91,17 +91,18 @@ def test_folders_grow_with_days_and_small_files_are_merged(spark, events, output
     DailyBatchTable(spark, output, EVENTS).append(events(LOG_END, first_id=100), batch_id=0)
     of_an_earlier_run = data_files(output)
     table = DailyBatchTable(spark, output, EVENTS)
-    for n in range(1, 8):
+    for n in range(1, 9):
         rows = events(LOG_END, LOG_END - n * DAY, first_id=2 * n)
         table.append(rows, n, oldest_day=date(2025, 2, 28))
 
-    assert ids(table.read()) == ids(spark.read.parquet(output)) == [*range(2, 16), 100]
+    assert ids(table.read()) == ids(spark.read.parquet(output)) == [*range(2, 18), 100]
     assert ids(table.read_batch(3)) == [6, 7]
-    assert sum(path.is_dir() for path in Path(output).rglob("*")) == 3
-    assert of_an_earlier_run < data_files(output) and len(data_files(output)) == 3
+    days = [f"filed_date={day}" for day in ("1970-01-01", "2025-02-28", "2025-03-01")]
+    assert sorted(path.name for path in Path(output).rglob("*/")) == ["_work", *days]
+    assert of_an_earlier_run < data_files(output) and len(data_files(output)) == 1 + 2 * 2
 
 
-@pytest.mark.parametrize("moves_before_crash", range(1, 8))
+@pytest.mark.parametrize("moves_before_crash", range(8))
 def test_a_crash_between_two_moves_loses_and_doubles_nothing(
     spark, output, monkeypatch, moves_before_crash
 ):
@@ -113,13 +114,17 @@ def test_a_crash_between_two_moves_loses_and_doubles_nothing(
             raise OSError("simulated crash")
         move(source, target)
 
+    first, second = (
+        spark.range(n, n + 3, numPartitions=3).withColumn("created_at", F.lit(LOG_END))
+        for n in (0, 3)
+    )
+    table, restarted = (DailyBatchTable(spark, output, EVENTS) for _ in range(2))
+    table.append(first, batch_id=0)
+    # The second batch merges the three files of the first, moves its own three in, and commits.
     monkeypatch.setattr(Folder, "move_to", move_or_crash)
-    rows = spark.range(6, numPartitions=3).withColumn("created_at", F.lit(LOG_END))
     with pytest.raises(OSError, match="simulated crash"):
-        DailyBatchTable(spark, output, EVENTS).append(rows, batch_id=0)
-    restarted = DailyBatchTable(spark, output, EVENTS)
-    restarted.create()
-    restarted.append(rows, batch_id=0)
+        table.append(second, batch_id=1)
+    restarted.append(second, batch_id=1)
     assert ids(restarted.read()) == ids(spark.read.parquet(output)) == list(range(6))
 
 
