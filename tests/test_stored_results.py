@@ -44,8 +44,9 @@ REPEATABLE = (
 
 @pytest.mark.parametrize("function", REPEATABLE)
 def test_a_second_run_gives_the_same_table(spark, awkward_shop, output, function):
-    function(spark, awkward_shop, output=output)
-    assert_as_stated(function(spark, awkward_shop, output=output), function, awkward_shop)
+    settings = {"output": output} | ({"batch_id": 0} if function is lake_retention_simple else {})
+    function(spark, awkward_shop, **settings)
+    assert_as_stated(function(spark, awkward_shop, **settings), function, awkward_shop)
     assert CARD_PREFIX.encode() not in stored_bytes(output)
 
 
