@@ -18,6 +18,7 @@ from keeplake.functions.values import or_zero
 from keeplake.llm.arrays import group_sums, list_column
 from keeplake.llm.key_filter import broadcast_filter, may_contain
 from keeplake.llm.words import text_chunks
+from keeplake.schemas import LONG, schema
 from keeplake.sinks.workspace import materialize
 
 # Gives the keys of some texts, one text after the other, and the offset of each text's own.
@@ -27,6 +28,8 @@ REPLICATED_KEYS = 1 << 20
 
 _Batches = Iterator[pa.RecordBatch]
 
+_COUNTS = schema(key=LONG, frequency=LONG, count=LONG)
+
 # A task merges its chunks' counts when it holds this many, and passes them on if half remain.
 _HELD_KEYS = 1 << 21
 
@@ -43,7 +46,7 @@ def count_features(texts: DataFrame, features: Features) -> DataFrame:
             learn = np.repeat(chunk["learn"].to_numpy(zero_copy_only=False), np.diff(offsets))
             for own, counted in ((keys[learn], 1), (keys[~learn], 0)):
                 distinct, times = np.unique(own, return_counts=True)
-                held.append(pa.table({"key": distinct, "frequency": times, "count": times * counted}))
+                held.append(pa.table([distinct, times, times * counted], _COUNTS.names))
             if sum(map(len, held)) > _HELD_KEYS:
                 held = [_merged(held)]
                 if len(held[0]) > _HELD_KEYS // 2:
@@ -51,19 +54,20 @@ def count_features(texts: DataFrame, features: Features) -> DataFrame:
         if held:
             yield from _merged(held).to_batches(1 << 16)
 
-    partial = texts.select("text", "learn").mapInArrow(tally, "key long, frequency long, count long")
+    partial = texts.select("text", "learn").mapInArrow(tally, _COUNTS)
     return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("frequency", "count")))
 
 
 def sum_weights(
     texts: DataFrame, features: Features, weights: DataFrame, replicated: int = REPLICATED_KEYS
 ) -> DataFrame:
-    """Per ``doc_id``: its ``n_texts``, ``n_features``, the ``n_found`` of those, and their ``weight``.
+    """Per ``doc_id``: ``n_texts``, ``n_features``, the ``n_found`` of those and their ``weight``.
 
-    ``weights`` is a stored table of ``key``, ``frequency`` and ``weight``. At most ``replicated`` of
-    its most frequent keys are broadcast and summed inside the scan; they are most occurrences, and
-    all the hot ones. The other occurrences are joined with the rest of the table, shard by shard,
-    unless a Bloom filter shows that they have no row there. The split never changes a sum.
+    ``weights`` is a stored table of ``key``, a positive ``frequency`` and ``weight``. At most
+    ``replicated`` of its most frequent keys are broadcast and summed inside the scan; they are most
+    occurrences, and all the hot ones. The other occurrences are joined with the rest of the table,
+    shard by shard, unless a Bloom filter shows that they have no row there. The split never changes
+    a sum.
     """
     is_frequent, others = _frequent_keys(weights, replicated)
     frequent = weights.where(is_frequent).select("key", "weight").toArrow()
@@ -115,17 +119,16 @@ def sum_weights(
 def _merged(counts: list[pa.Table]) -> pa.Table:
     sums = [("frequency", "sum"), ("count", "sum")]
     merged = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate(sums)
-    return merged.select(["key", "frequency_sum", "count_sum"]).rename_columns(counts[0].column_names)
+    return merged.select(["key", "frequency_sum", "count_sum"]).rename_columns(_COUNTS.names)
 
 
 def _frequent_keys(weights: DataFrame, limit: int) -> tuple[Column, int]:
     """A condition that at most ``limit`` of the most frequent keys meet, and how many don't."""
-    level = F.floor(F.log2(F.col("frequency") + 1) * _BINS_PER_DOUBLING)
+    level = F.floor(F.log2("frequency") * _BINS_PER_DOUBLING)
     histogram = sorted(weights.groupBy(level).count().collect())
-    left = sum(keys for _, keys in histogram)
-    others, highest_other = 0, -1
-    for own_level, keys in histogram:
-        if left - others <= limit:
-            break
-        others, highest_other = others + keys, own_level
-    return level > highest_other, others
+    total, others = sum(keys for _, keys in histogram), 0
+    for lowest, keys in histogram:
+        if total - others <= limit:
+            return level >= lowest, others
+        others += keys
+    return F.lit(False), others

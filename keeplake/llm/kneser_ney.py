@@ -8,7 +8,7 @@ so scoring needs no chain of back-off lookups: it is a single join and a sum.
 
 from __future__ import annotations
 
-import math
+import sys
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -23,7 +23,7 @@ from keeplake.llm.corpus import identified
 from keeplake.llm.feature_sums import REPLICATED_KEYS, sum_weights
 from keeplake.llm.words import LOWER_CASE, Words, text_chunks
 from keeplake.operators.skew import find_hot_keys, lookup_join
-from keeplake.sinks.workspace import materialize
+from keeplake.sinks.workspace import materialize, materialize_result
 
 # Stand-ins for word hashes before a text's first word and after its last.
 _START, _END = 0x243F6A8885A308D3, 0x13198A2E03707344
@@ -51,21 +51,9 @@ class KneserNeyModel:
         """
         if order < 1:
             raise ValueError("the order must be at least 1")
-        levels = _adjusted_counts(texts, order)
-        vocabulary = levels[0].count()
-        if not vocabulary:
-            return cls(order, levels[0].select(*_weight_columns(F.lit(0), F.lit(0))), 0.0)
-        terms, shorter = [], None
-        for counts in levels:
-            shorter, contexts = _interpolated(counts, shorter, vocabulary)
-            gain = F.col("probability") / F.col("passed_on")
-            terms.append(shorter.select(*_weight_columns(F.col("key"), F.log10(gain))))
-            terms.append(contexts.select(*_weight_columns(F.col("context"), F.log10("spared"))))
-        # The empty context precedes every word, so its term goes with that of the uniform choice.
-        unknown = terms.pop(1).first()["weight"] - math.log10(vocabulary + 1)
-        weights = reduce(DataFrame.union, terms).groupBy("key")
-        weights = weights.agg(F.max("frequency").alias("frequency"), F.sum("weight").alias("weight"))
-        return cls(order, materialize(weights), unknown)
+        weights = materialize_result(lambda: _weights(texts, order))
+        everywhere = weights.where(F.col("key") == _key([])).first()
+        return cls(order, weights, everywhere["weight"] if everywhere else 0.0)
 
     def score(self, documents: DataFrame, replicated: int = REPLICATED_KEYS) -> DataFrame:
         """Per ``doc_id``, the ``n_tokens``, ``log10_probability`` and ``perplexity`` of its text.
@@ -96,8 +84,25 @@ def discounts(occurrences: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _weight_columns(key: Column, weight: Column) -> tuple[Column, ...]:
-    return key.cast("long").alias("key"), F.col("frequency"), weight.cast("double").alias("weight")
+def _weights(texts: DataFrame, order: int) -> DataFrame:
+    """Each n-gram's ``key``, ``weight`` and expected ``frequency``.
+
+    The empty context precedes every word. Its weight includes the uniform choice among all words
+    and "unknown", which makes it the log probability of an unknown word.
+    """
+    levels = _adjusted_counts(texts, order)
+    vocabulary = levels[0].count()
+    terms, smoothed = [], None
+    for counts in levels:
+        choices = vocabulary + 1 if smoothed is None else 1
+        smoothed, contexts = _interpolated(counts, smoothed, vocabulary)
+        gain = F.col("probability") / F.col("passed_on")
+        terms.append(smoothed.select("key", "frequency", F.log10(gain).alias("weight")))
+        terms.append(contexts.select("context", F.lit(None), F.log10(F.col("spared") / choices)))
+    # Only the contexts at a text's start are no n-grams themselves, and every text has those.
+    frequency = F.coalesce(F.max("frequency"), F.lit(sys.float_info.max)).alias("frequency")
+    weights = reduce(DataFrame.union, terms).groupBy("key")
+    return weights.agg(frequency, F.sum("weight").alias("weight"))
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> list[DataFrame]:
@@ -130,7 +135,8 @@ def _interpolated(
     n-gram, and each context's share that is ``spared`` for those.
     """
     words = [F.col(name) for name in counts.columns if name.startswith("word")]
-    once, twice, more = discounts(dict(counts.where("count <= 4").groupBy("count").count().collect()))
+    occurrences = counts.where("count <= 4").groupBy("count").count().collect()
+    once, twice, more = discounts(dict(occurrences))
     count = F.col("count")
     discount = F.when(count == 1, once).when(count == 2, twice).otherwise(more)
     keys = {"key": _key(words), "context": _key(words[:-1]), "suffix": _key(words[1:])}
@@ -139,7 +145,7 @@ def _interpolated(
         grams.groupBy("context").agg(
             F.sum(count).alias("total"),
             (F.sum(discount) / F.sum(count)).alias("spared"),
-            F.sum("frequency").alias("frequency"),
+            F.sum("frequency").alias("uses"),
         )
     )
     if shorter is None:
@@ -149,9 +155,10 @@ def _interpolated(
         grams = lookup_join(grams, below, "suffix")
     hot = find_hot_keys(counts.withColumns(keys), "context")
     passed_on = F.col("spared") * F.col("below")
-    smoothed = lookup_join(grams, contexts.drop("frequency"), "context", hot=hot).select(
+    smoothed = lookup_join(grams, contexts, "context", hot=hot).select(
         "key",
-        "frequency",
+        # Leaving one occurrence out tells the likely among the many n-grams seen once.
+        (F.col("frequency") - 1 + F.col("uses") * passed_on).alias("frequency"),
         passed_on.alias("passed_on"),
         ((count - discount) / F.col("total") + passed_on).alias("probability"),
     )
@@ -167,7 +174,7 @@ def _key(words: list[Column]) -> Column:
 
 
 def _token_histories(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The words of the full n-gram that ends at each token, oldest first, and each text's offset."""
+    """The words of the n-gram that ends at each token, oldest first, and each text's offset."""
     words = Words(texts, LOWER_CASE)
     columns = [np.insert(words.hashes, words.offsets[1:], _END)]
     offsets = words.offsets + np.arange(len(words.offsets))
