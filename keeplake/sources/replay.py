@@ -12,13 +12,15 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from keeplake.functions.times import EPOCH, period_number
 from keeplake.functions.values import floor_div
-from keeplake.operators.changes import decode
+from keeplake.operators.changes import decode, is_in
+from keeplake.operators.key_set import KeySet
 from keeplake.operators.ordered import numbered
 from keeplake.schemas import ENTITIES, LOG_ORDER, MESSAGES, Entity
 from keeplake.sinks.files import Folder
 from keeplake.sinks.plain import no_rows, write_parquet
 from keeplake.sinks.workspace import materialize, scratch_scope
-from keeplake.sources.topics import ANY_FILE_AGE, ChangeSource, StoredLog
+from keeplake.sources.tables import read_log
+from keeplake.sources.topics import ANY_FILE_AGE, ChangeSource
 
 _SLICE, _INTAKE = "slice", "intake"
 
@@ -26,7 +28,7 @@ _SLICE, _INTAKE = "slice", "intake"
 class Replay(ChangeSource):
     """A stream that gets the stored ``log`` in slices of ``step``: a time span or a message count.
 
-    Each start takes in the files that the log has gained, and decodes them into slices under
+    Each start takes in the messages that the log has gained, and decodes them into slices under
     ``folder``; raw values hold card numbers and are never copied. Slices then move one by one into
     the folder that the stream watches, so a replay resumes where it was stopped. Messages that turn
     up after their time has been played make one more slice of the last period played.
@@ -34,13 +36,12 @@ class Replay(ChangeSource):
 
     def __init__(self, spark: SparkSession, log: str, folder: str, step: timedelta | int):
         self._spark = spark
-        # One batch has to see all new files, since they need not be in the order of sending.
-        self._log = StoredLog(log, batch_bytes=None)
+        self._log = log
         self._step = step
         self._schema = decode(no_rows(spark, MESSAGES)).schema
-        self._checkpoint = f"{folder}/checkpoint"
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._released = Folder(spark, f"{folder}/released")
+        self._released.create()
         self._current = max((number for number, _ in _slices_in(self._released)), default=None)
         self._backlog: int | None = None
 
@@ -56,38 +57,41 @@ class Replay(ChangeSource):
         raise ValueError("a replay keeps no raw messages; run this job on the log or on Kafka")
 
     def decoded(self, spark: SparkSession, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-        self._released.create()
         reader = spark.readStream.schema(self._schema)
         reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         topics = [entity.topic for entity in entities]
-        return reader.parquet(self._released.path).where(F.col("topic").isin(topics))
+        return reader.parquet(self._released.path).where(is_in(topics))
 
     def releases(self) -> Iterator[None]:
         """Release one slice at a time; the caller lets the stream finish it before going on."""
-        self._take_in()
+        with scratch_scope():
+            self._take_in()
         for number, intake in _slices_in(self._waiting):
             name = f"{_INTAKE}={intake}/{_SLICE}={number}"
             if self._backlog is not None:
-                self._backlog -= self._count(self._waiting / name)
+                self._backlog -= self._rows_in(self._waiting / name).count()
             self._current = number
             (self._waiting / name).move_to(self._released / name)
             yield
 
     def backlog(self, progress: StreamingQueryProgress) -> int:
         if self._backlog is None:
-            self._backlog = self._count(self._waiting)
+            self._backlog = self._rows_in(self._waiting).count()
         return self._backlog
 
     def _take_in(self) -> None:
-        def write_slices(rows: DataFrame, intake: int) -> None:
-            target = self._waiting / f"{_INTAKE}={intake}"
-            if not target.is_complete():
-                with scratch_scope():
-                    write_parquet(self._sliced(rows), target.path, [_SLICE])
-
-        writer = self._log.decoded(self._spark).writeStream.foreachBatch(write_slices)
-        query = writer.trigger(availableNow=True).start(checkpointLocation=self._checkpoint)
-        query.awaitTermination()
+        """Slice the messages that are in no slice yet. Of the others only positions are read."""
+        intakes = self._waiting.completed(_INTAKE)
+        messages = read_log(self._spark, self._log).where(is_in([e.topic for e in ENTITIES]))
+        if intakes:
+            waiting = (self._waiting / f"{_INTAKE}={intake}" for intake in intakes)
+            taken, position = self._rows_in(self._released, *waiting), ["topic", *LOG_ORDER]
+            new = KeySet(messages.select(position).join(taken, position, "anti"))
+            if new.keys.isEmpty():
+                return
+            messages = new.select_from(messages)
+        target = self._waiting / f"{_INTAKE}={len(intakes)}"
+        write_parquet(self._sliced(decode(messages)), target.path, [_SLICE])
         self._backlog = None
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
@@ -99,9 +103,9 @@ class Replay(ChangeSource):
         in_order = numbered(materialize(rows), ["msg_timestamp", "topic", *LOG_ORDER], _SLICE)
         return in_order.withColumn(_SLICE, first + floor_div(F.col(_SLICE), self._step))
 
-    def _count(self, folder: Folder) -> int:
+    def _rows_in(self, *folders: Folder) -> DataFrame:
         reader = self._spark.read.schema(self._schema)
-        return reader.parquet(folder.path, recursiveFileLookup=True).count()
+        return reader.parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
 
 
 def _slices_in(folder: Folder) -> list[tuple[int, int]]:

@@ -82,12 +82,11 @@ class StoredLog(ChangeSource):
     """A Parquet file of messages, or a folder to which more such files may be added.
 
     Batches are made of whole files: ``files_per_batch``, or else up to ``batch_bytes`` of them.
-    With neither, a batch takes all new files.
     """
 
     path: str
     files_per_batch: int | None = None
-    batch_bytes: int | None = DEFAULT_BATCH_BYTES
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
     @classmethod
     def in_folder(cls, data_dir: str) -> StoredLog:
@@ -98,7 +97,7 @@ class StoredLog(ChangeSource):
         reader = spark.readStream.schema(MESSAGES).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        elif self.batch_bytes:
+        else:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         if location.is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

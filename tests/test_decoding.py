@@ -15,6 +15,7 @@ from keeplake.schemas import CARD_NUMBER, CUSTOMERS, ENTITIES, MESSAGES, ORDERS
 from keeplake.sources import tables
 from keeplake.sources.topics import StoredLog
 from keeplake.streaming.landing import FULL_ROUTES, Landing
+from keeplake.streaming.quarantine import with_fault
 from tests.awkward_shop import CARD_PREFIX
 from tests.support import assert_same_rows, frame, records, stored_bytes, utc
 
@@ -103,6 +104,15 @@ def test_keys(spark, header):
     assert dict(zip(KEYS, found)) == KEYS
 
 
+def test_text_that_closes_brackets_it_never_opened_is_not_json(spark):
+    sound = '{"payload":{"order_id":1}}'
+    tails = ('],"x":[1', '],"closed":true} junk', "]}", ",1", ",")
+    reasons = {sound + tail: "not_json" for tail in tails}
+    reasons |= {sound: "missing_field", "5": "no_payload", "[1]": "no_payload", "": "not_json"}
+    checked = with_fault(messages(spark, "msg_value", reasons)).orderBy("msg_offset")
+    assert [row["reason"] for row in records(checked)] == list(reasons.values())
+
+
 def test_birthdays_are_days_since_1970(spark):
     texts = [f'{{"payload":{{"birthday":{days}}}}}' for days in (7305, -1, '"1990-01-01"')]
     decoded = decode(messages(spark, "msg_value", texts, CUSTOMERS)).orderBy("msg_offset")

@@ -23,7 +23,16 @@ from keeplake.streaming.signups import IdleSignups
 from keeplake.streaming.totals import CustomerTotals
 from keeplake.streaming.windows import OrderSessions
 from tests.awkward_shop import customer, message, order
-from tests.support import assert_same_rows, data_files, log_parts, records, reported, run_sql, utc
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    log_parts,
+    records,
+    reported,
+    run_sql,
+    utc,
+    write_shop,
+)
 
 NOON = utc("2025-02-28 12:00")
 
@@ -238,6 +247,14 @@ def test_a_replay_resumed_on_a_grown_log_equals_a_fresh_one(spark, log, output,
     assert_same_rows(resumed, fresh)
 
 
+def test_a_replay_notices_new_messages_in_a_file_that_was_rewritten(spark, tmp_path, output):
+    sent = []
+    for day in range(2):
+        sent += at_risk(2 * day + 1, NOON + 2 * day * DAY)
+        shop = write_shop(tmp_path / "shop", change_log=sent)
+        assert stream_risk_history(spark, shop, output=output).count() == day + 1
+
+
 @pytest.mark.parametrize("source", ["--log", "--replay"])
 def test_a_bounded_run_sends_its_last_alert(spark, log, output, reports, source):
     log.send(at_risk(1, NOON))
