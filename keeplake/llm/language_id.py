@@ -57,8 +57,9 @@ class LanguageModel:
 
         Each language is represented by passages drawn evenly from at most ``sample_documents`` of
         its distinct texts. The languages share ``sample_bytes`` of such passages equally, which
-        bounds the model: about 200 bytes per sample byte, and 2 KB at the very most. The draw
-        depends on the texts alone. Over ``max_languages`` labels are an error.
+        bounds the model. Per sample byte at most 36 bytes are broadcast, and a task needs about 200
+        for a small alphabet and 2 KB at the very most. The draw depends on the texts alone. Over
+        ``max_languages`` labels are an error.
         """
         texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         texts = texts.dropna().withColumn("hash", F.xxhash64("text"))
@@ -106,7 +107,8 @@ class LanguageModel:
         def predict(texts: pa.Array) -> pa.Array:
             sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _STRETCH_BYTES
             chunks = list(slices_of_weight(sizes, _CHUNK_BYTES)) or [slice(0, 0)]
-            return pa.concat_arrays([_predict(texts[rows], automata.value) for rows in chunks])
+            tables = [_with_table(automaton) for automaton in automata.value]
+            return pa.concat_arrays([_predict(texts[rows], tables) for rows in chunks])
 
         return predict(text.cast("string"))
 
@@ -158,29 +160,38 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 def _automaton(sample: np.ndarray) -> dict:
-    """A sample's suffix automaton as a table that never gets stuck.
+    """A sample's suffix automaton: a symbol for each byte, and (state, symbol, target) per move.
 
-    Symbol 0 stands for all bytes that the sample lacks. The table starts with one more row per
-    symbol, for a phrase that has just begun with it; wherever the automaton has no move, the table
-    leads there. An entry is the offset of the next row, so a step is one addition and one lookup.
+    Symbol 0 stands for all bytes that the sample lacks.
     """
     present = np.unique(sample)
     symbols = np.zeros(256, np.uint8)
     symbols[present] = np.arange(1, len(present) + 1)
-    width = len(present) + 1
-    moves = _suffix_automaton(symbols[sample].tolist())
-    table = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
-    for row, known in zip(table[width:], moves):
-        for symbol, target in known.items():
-            row[symbol] = width + target
-    table[1:width] = table[table[width, 1:]]
+    states = _suffix_automaton(symbols[sample].tolist())
+    moves = [(state, *move) for state, known in enumerate(states) for move in known.items()]
     return {
         "sample_bytes": len(sample),
         "symbols": symbols.tobytes(),
-        "moves": (table * width).tobytes(),
+        "moves": np.array(moves, np.int32).tobytes(),
     }
 
 
+def _with_table(automaton: dict) -> dict:
+    """Spell the moves out as a ``table`` with ``width`` entries per state, which never gets stuck.
+
+    The table starts with one more row per symbol, for a phrase that has just begun with it;
+    wherever the automaton has no move, the table leads there. An entry is the offset of the next
+    row, so a step is one addition and one lookup.
+    """
+    state, symbol, target = np.frombuffer(automaton["moves"], np.int32).reshape(-1, 3).T
+    width = max(automaton["symbols"]) + 1
+    table = np.tile(np.arange(width, dtype=np.int32), (width + target.max(initial=0) + 1, 1))
+    table[width + state, symbol] = width + target
+    table[1:width] = table[table[width, 1:]]
+    table *= width
+    return automaton | {"table": table.ravel(), "width": width}
+
+
 def _phrase_counts(stream: np.ndarray, offsets: np.ndarray, automata: list[dict]) -> np.ndarray:
     """Into how many phrases each automaton (a row) cuts each text (a column)."""
     sizes = np.diff(offsets)
@@ -193,12 +204,11 @@ def _phrase_counts(stream: np.ndarray, offsets: np.ndarray, automata: list[dict]
     steps, used = grid.T.tobytes(), np.ascontiguousarray(used.T)
     counts = []
     for automaton in automata:
-        moves = np.frombuffer(automaton["moves"], np.int32)
-        new_phrase_below = (max(automaton["symbols"]) + 1) ** 2
+        table, new_phrase_below = automaton["table"], automaton["width"] ** 2
         symbols = np.frombuffer(steps.translate(automaton["symbols"]), np.uint8)
         state, phrases = np.zeros(len(lengths), np.int32), np.zeros(len(lengths), np.int16)
         for symbol, is_text in zip(symbols.reshape(used.shape), used):
-            state = moves.take(state + symbol)
+            state = table.take(state + symbol)
             phrases += (state < new_phrase_below) & is_text
         counts.append(group_sums(phrases.astype(np.int64), stretches))
     return np.array(counts)

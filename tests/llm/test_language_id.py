@@ -36,6 +36,7 @@ def test_the_automaton_cuts_like_a_search_for_substrings(sample, texts):
         return phrases
 
     automaton = language_id._automaton(np.frombuffer(sample.encode(), np.uint8))
+    automaton = language_id._with_table(automaton)
     stream = np.frombuffer("".join(texts).encode(), np.uint8)
     counts = language_id._phrase_counts(stream, np.cumsum([0, *map(len, texts)]), [automaton])
     assert counts[0].tolist() == list(map(greedy, texts))
