@@ -3,14 +3,15 @@
 Each step merges every node into the neighbour with the least random priority, which in expectation
 removes at least a quarter of the nodes whatever the shape of the graph (Boegeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020). So the steps grow with the logarithm of the
-graph's size, not with the length of its chains, and each is smaller than the one before.
+graph's size, not with the length of its chains, and each is smaller than the one before. They end
+when what is left of the graph fits into one chunk of bounded size.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from keeplake.sinks.workspace import materialize
 # The task's functions travel to the executors, so those need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds this many Arrow batches of edges at a time: two million edges by Spark's default.
-_BATCHES_AT_A_TIME = 200
+# A task connects about this many edges at a time.
+CHUNK_EDGES = 1_000_000
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -37,15 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _stored_simple_graph(edges)
     contractions: list[DataFrame] = []
-    while True:
-        merged_into = materialize(_contract(edges, seed=len(contractions)))
+    while edges.count() > CHUNK_EDGES:
+        choices = _connected_in_chunks(edges, seed=len(contractions)).groupBy("node")
+        merged_into = materialize(choices.agg(F.min_by("component", "priority").alias("component")))
         contractions.append(merged_into)
         for end in ("left", "right"):
             edges = _relabel(edges, end, merged_into)
         edges = _stored_simple_graph(edges)
-        if edges.isEmpty():
-            break
-    labels = contractions.pop()
+    labels = materialize(_connected_in_chunks(edges.coalesce(1), seed=0).drop("priority"))
     for merged_into in reversed(contractions):
         labels = materialize(_relabel(merged_into, "component", labels))
     return labels
@@ -75,27 +75,31 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce("_label", name)).select(rows.columns)
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Choose for each node the one it merges into.
-
-    Nodes that one task's chunk of edges already connects count as neighbours, which ends the long
-    tail of small steps early.
-    """
+def _connected_in_chunks(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each node, per chunk of edges, the node of least priority that the chunk leads it to."""
     priorities = (F.xxhash64(F.lit(seed), end) for end in ("left", "right"))
-    return (
-        edges.select("left", "right", *priorities)
-        .mapInArrow(_least_reachable, "node long, component long, priority long")
-        .groupBy("node")
-        .agg(F.min_by("component", "priority").alias("component"))
-    )
-
-
-def _least_reachable(batches: _Batches) -> _Batches:
-    """Give each node the one of least priority that its chunk of edges leads to."""
-    while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
-        left, right, *priorities = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+    task = partial(_least_reachable, CHUNK_EDGES)
+    columns = "node long, component long, priority long"
+    return edges.select("left", "right", *priorities).mapInArrow(task, columns)
+
+
+def _least_reachable(chunk_edges: int, batches: _Batches) -> _Batches:
+    for chunk in _chunks(batches, chunk_edges):
+        left, right, *priorities = (column.to_numpy() for column in chunk.columns)
         # The hash of a 64-bit id is one-to-one, so numbering the priorities numbers the nodes.
         priority, first, ends = np.unique(priorities, return_index=True, return_inverse=True)
         node = np.concatenate([left, right])[first]
         least = least_connected(ends.reshape(2, -1), len(node))
         yield pa.record_batch({"node": node, "component": node[least], "priority": priority[least]})
+
+
+def _chunks(batches: _Batches, rows: int) -> Iterator[pa.Table]:
+    """Gather batches until they exceed ``rows``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)

@@ -60,8 +60,9 @@ def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
+def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of huge ones: nothing is broadcast and many keys are hot."""
+    monkeypatch.setattr("keeplake.operators.components.CHUNK_EDGES", 20)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "20"}
     with session_settings(spark, settings):
         yield

@@ -154,7 +154,9 @@ def test_a_key_set_of_many_scattered_keys_selects_exactly_those(spark):
         assert_same_rows(KeySet(wanted.select("key")).select_from(rows), wanted)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("chunk_edges", [0, 30, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, monkeypatch, chunk_edges):
+    monkeypatch.setattr("keeplake.operators.components.CHUNK_EDGES", chunk_edges)
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(2000, 2500)), (3000, 3000)]
     edges = spark.createDataFrame(links, "left long, right long")
