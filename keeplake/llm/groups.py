@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from keeplake.operators.components import connected_components
 from keeplake.operators.skew import lookup_join
-from keeplake.sinks.workspace import materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each ``node`` of the links (``left``, ``right``), the ``least`` id that it reaches."""
     labels = connected_components(links)
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return materialize(lookup_join(labels, least, "component").select("node", "least"))
+    return lookup_join(labels, least, "component").select("node", "least")

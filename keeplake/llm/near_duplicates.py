@@ -6,22 +6,31 @@
 3. Members of a bucket that are still unconnected are compared with each other, in tiles of bounded
    size. So no bucket is capped, and no pair inside a connected group is ever formed.
 
-Each comparison looks at the two odd sketches first. Only pairs that pass fetch their full shingle
-sets, and only those sets decide a link.
+Each comparison looks at the two odd sketches first. Only documents that pass fetch their full
+shingle sets, and only those sets decide a link. A tile returns a spanning forest of its links, so
+even a crowd of texts just around the threshold never turns into rows for all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keeplake.llm.arrays import group_sums, list_column, matrix, mix, owners, run_offsets
+from keeplake.llm.arrays import (
+    group_sums,
+    list_column,
+    matrix,
+    mix,
+    offsets_of,
+    owners,
+    run_offsets,
+)
 from keeplake.llm.corpus import identified
 from keeplake.llm.groups import smallest_reachable
 from keeplake.llm.key_filter import broadcast_filter, may_contain
@@ -34,6 +43,7 @@ from keeplake.llm.odd_sketches import (
     shingle_sets,
 )
 from keeplake.llm.words import text_chunks
+from keeplake.operators.components import least_connected
 from keeplake.operators.skew import find_hot_keys, lookup_join
 from keeplake.sinks.workspace import materialize
 
@@ -44,7 +54,10 @@ _SKETCHED = (
     "bands array<long>, sketch array<long>"
 )
 _SET = ["set_high", "set_low"]
-_TILE = ["bucket", "low_block", "high_block"]
+
+# In a block, a set takes the room of one more row for this many shingles.
+_SHINGLES_PER_ROW = 2000
+_SHINGLES_AT_A_TIME = 4096
 
 
 def near_duplicate_groups(
@@ -54,7 +67,7 @@ def near_duplicate_groups(
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and
     ``kept`` (whether that is its own id). Words are split at ASCII white space, with A-Z
-    lower-cased. A task compares at most two blocks of about ``block_rows`` sketches at a time.
+    lower-cased. A task compares at most two blocks of about ``block_rows`` texts, fewer if long.
 
     A text with fewer words than a shingle has is one shingle. A null or blank text has none and is
     linked with nothing. Texts of any length count whole. Rows without an id are left out. Repeated
@@ -69,19 +82,16 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("bands", "sketch")))
     )
     followers = _bucket_followers(sets)
-    links = _confirmed(_pairs_with_leaders(followers, sets, similarity), texts, similarity)
-    groups = smallest_reachable(links)
+    candidates = _close_to_leaders(followers, sets, similarity, block_rows)
+    groups = smallest_reachable(_confirmed(candidates, texts, similarity))
 
     tiles = _open_tiles(followers, groups, sets, block_rows)
-    pairs = tiles.mapInArrow(partial(_screen_tiles, similarity), "left long, right long")
-    further = _confirmed(pairs, texts, similarity)
-    if not further.isEmpty():
-        groups = smallest_reachable(further.union(groups))
+    candidates = _map_tiles(tiles, partial(_with_close_partner, similarity), "tile long, node long")
+    groups = smallest_reachable(_confirmed(candidates, texts, similarity).union(groups))
 
-    rows = sketched.select("doc_id", "n_shingles", *_SET)
-    rows = lookup_join(rows, sets.select(*_SET, "node"), _SET, "left").drop(*_SET)
+    grouped = sets.select(*_SET, "node").join(groups, "node", "left")
     component = F.coalesce("least", "node", "doc_id")
-    return lookup_join(rows, groups, "node", "left").select(
+    return lookup_join(sketched.drop("bands", "sketch"), grouped, _SET, "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -95,9 +105,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     That is the row with the smallest id; of several with that id, the one with the least text.
     """
     kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
-    return rows.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row")).select(
-        "row.*"
+    return (
+        documents.select("doc_id", F.struct("*").alias("row"))
+        .join(kept, "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.min_by("row", F.struct("row.text")).alias("row"))
+        .select("row.*")
     )
 
 
@@ -119,83 +132,60 @@ def _sketch(similarity: Similarity, batches: _Batches) -> _Batches:
 
 def _bucket_followers(sets: DataFrame) -> DataFrame:
     """Every ``node`` of each ``bucket`` but the smallest, which is its ``leader``."""
-    members = sets.select("node", F.explode("bands").alias("bucket"))
+    room = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_ROW)).alias("room")
+    members = sets.select("node", room, F.explode("bands").alias("bucket"))
     leaders = (
         members.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
         .where("members > 1")
         .drop("members")
     )
-    return materialize(lookup_join(members, materialize(leaders), "bucket").where("node != leader"))
-
-
-def _pairs_with_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = followers.select(F.col("leader").alias("left"), F.col("node").alias("right")).distinct()
-    pairs = _with_both_ends(materialize(pairs), sets.select("node", "n_shingles", "sketch"))
-    differing = F.zip_with("left_sketch", "right_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    sizes = ("left_n_shingles", "right_n_shingles")
-    return pairs.where(
-        (100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
-        & (F.aggregate(differing, F.lit(0), lambda a, b: a + b) <= similarity.max_odd_bits)
-    ).select("left", "right")
-
-
-def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the columns of ``nodes`` for both ends, prefixed ``left_`` and ``right_``."""
-    hot = {end: find_hot_keys(pairs, end) for end in ("right", "left")}
-    for end in hot:
-        named = nodes.toDF(end, *(f"{end}_{name}" for name in nodes.columns[1:]))
-        pairs = lookup_join(pairs, named, end, hot=hot[end])
-    return pairs
-
+    return materialize(lookup_join(members, leaders, "bucket").where("node != leader"))
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = materialize(pairs)
-    candidates = pairs.count()
-    if not candidates:
-        return pairs
-    wanted = broadcast_filter(pairs.select(F.explode(F.array("left", "right"))), 2 * candidates)
 
-    def wanted_sets(batches: _Batches) -> _Batches:
-        chosen = (b.filter(may_contain(wanted.value, b["doc_id"].to_numpy())) for b in batches)
-        for chunk in text_chunks(chosen):
-            shingles, offsets = shingle_sets(chunk["text"], similarity.shingle_words)
-            listed = list_column(shingles.view(np.int64), offsets)
-            yield pa.record_batch({"node": chunk["doc_id"], "set": listed})
-
-    sets = materialize(texts.mapInArrow(wanted_sets, "node long, set array<long>"))
-    shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    both = F.size("left_set").cast("long") + F.size("right_set")
-    similar = (100 + similarity.percent) * shared >= similarity.percent * both
-    return materialize(_with_both_ends(pairs, sets).where(similar).select("left", "right"))
+def _close_to_leaders(
+    followers: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """Tiles (``tile``, ``node``) of one leader and a block of followers with close sketches."""
+    pairs = followers.select("leader", "node", "room").distinct()
+    summary = F.struct("n_shingles", "sketch")
+    leaders = (
+        pairs.groupBy("leader")
+        .agg(F.ceil(F.sum("room") / block_rows).alias("blocks"))
+        .join(sets.select(F.col("node").alias("leader"), summary.alias("theirs")), "leader")
+    )
+    pairs = pairs.join(sets.select("node", summary.alias("ours")), "node")
+    odd = F.zip_with("ours.sketch", "theirs.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    sizes = ("ours.n_shingles", "theirs.n_shingles")
+    tile = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    return (
+        lookup_join(pairs, leaders, "leader", hot=find_hot_keys(followers, "leader"))
+        .where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
+        .where(F.aggregate(odd, F.lit(0), lambda a, b: a + b) <= similarity.max_odd_bits)
+        .select(tile.alias("tile"), F.explode(F.array("leader", "node")).alias("node"))
+        .distinct()
+    )
 
 
 def _open_tiles(
     followers: DataFrame, groups: DataFrame, sets: DataFrame, block_rows: int
 ) -> DataFrame:
-    """Sketches of the buckets that span several groups, sorted into tiles of two blocks.
+    """Sketches of the buckets that span several groups, dealt into tiles of two blocks.
 
     A bucket's largest group has blocks of its own, numbered after the others, and no tile pairs two
     of those. A huge group with a few outsiders thus takes a linear number of tiles.
     """
-    members = materialize(
-        followers.join(groups, "node", "left").select(
-            "bucket", "node", F.coalesce("least", "node").alias("group")
-        )
+    members = followers.join(groups, "node", "left").select(
+        "bucket", "node", "room", F.coalesce("least", "node").alias("group")
     )
-
-    def blocks(rows: Column) -> Column:
-        return F.ceil(rows / block_rows)
-
     open_buckets = (
         members.groupBy("bucket", "group")
-        .count()
+        .agg(F.sum("room").alias("room"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"),
-            blocks(F.max("count")).alias("inner"),
-            blocks(F.sum("count") - F.max("count")).alias("outer"),
+            F.max(F.struct("room", "group"))["group"].alias("largest"),
+            F.ceil(F.max("room") / block_rows).alias("inner"),
+            F.ceil((F.sum("room") - F.max("room")) / block_rows).alias("outer"),
         )
         .where("outer > 0")
     )
@@ -203,49 +193,102 @@ def _open_tiles(
     in_largest = F.col("group") == F.col("largest")
     block = F.when(in_largest, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     partners = F.when(in_largest, outer).otherwise(outer + inner)
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        lookup_join(members, materialize(open_buckets), "bucket")
+        lookup_join(members, open_buckets, "bucket", hot=find_hot_keys(followers, "bucket"))
         .join(sets.drop(*_SET), "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
-        .select(*_TILE, "block", "node", "group", "n_shingles", "bands", "sketch")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
+        .withColumn("tile", tile)
+        .drop("room", "largest", "inner", "outer")
     )
 
 
-def _screen_tiles(similarity: Similarity, batches: _Batches) -> _Batches:
-    """Screen many tiles at once, holding back the last of each batch until it is whole."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        last_tile = int(run_offsets(*(rows[name].to_numpy() for name in _TILE))[-2])
-        yield from _screened_pairs(rows[:last_tile], similarity)
-        held = [rows[last_tile:]]
-    for rows in held:
-        yield from _screened_pairs(rows, similarity)
+def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (``left``, ``right``) that connect each ``node`` of a ``tile`` with its near copies."""
+    candidates = materialize(candidates)
+    rows = candidates.count()
+    if not rows:
+        return candidates.toDF("left", "right")
+    wanted = broadcast_filter(candidates.select("node"), rows)
+
+    def wanted_sets(batches: _Batches) -> _Batches:
+        chosen = (b.filter(may_contain(wanted.value, b["doc_id"].to_numpy())) for b in batches)
+        for chunk in text_chunks(chosen):
+            shingles, offsets = shingle_sets(chunk["text"], similarity.shingle_words)
+            packed = [shingles[start:stop].tobytes() for start, stop in pairwise(offsets.tolist())]
+            yield pa.record_batch({"node": chunk["doc_id"], "set": packed})
+
+    sets = texts.mapInArrow(wanted_sets, "node long, set binary").repartition("node").distinct()
+    tiles = candidates.join(sets, "node")
+    return _map_tiles(tiles, partial(_forests, similarity), "left long, right long")
+
+
+def _map_tiles(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str
+) -> DataFrame:
+    """Apply a function to batches of whole tiles, most of which are too small for a call each."""
+
+    def task(batches: _Batches) -> _Batches:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            joined = pa.concat_batches([*held, batch])
+            last_tile = int(run_offsets(joined["tile"].to_numpy())[-2])
+            if last_tile:
+                yield function(joined[:last_tile])
+            held = [joined[last_tile:]]
+        yield from map(function, held)
+
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(task, columns)
 
 
-def _screened_pairs(rows: pa.RecordBatch, similarity: Similarity) -> _Batches:
-    """The unconnected pairs of each tile whose sketches are close."""
-    bucket, low, high, block, node, group, size = (c.to_numpy() for c in rows.columns[:7])
+def _with_close_partner(similarity: Similarity, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The members of each tile whose sketch is close to that of one in another group."""
+    names = ("tile", "bucket", "block", "partner", "group", "n_shingles")
+    tile, bucket, block, partner, group, size = (rows[name].to_numpy() for name in names)
     bands = matrix(rows["bands"], similarity.bands)
     sketch = matrix(rows["sketch"], similarity.sketch_bits // 64)
-    offsets = run_offsets(bucket, low, high)
+    offsets = run_offsets(tile)
     tile_end = offsets[1:][owners(offsets)]
-    active = np.arange(len(rows))
+    active, has_partner = np.arange(len(rows)), np.zeros(len(rows), bool)
     for distance in count(1):
         active = active[active + distance < tile_end[active]]
         if not len(active):
-            return
+            return rows.select(["tile", "node"]).filter(has_partner)
         a, b = active, active + distance
-        due = (group[a] != group[b]) & ((block[a] != block[b]) | (low[a] == high[a]))
         smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        due = (group[a] != group[b]) & (partner[a] == block[b])
         a = a[due & (100 * smaller >= similarity.percent * larger)]
         a = a[odd_bits(sketch[a], sketch[a + distance]) <= similarity.max_odd_bits]
-        # A pair may share many buckets; only the first of them reports it.
+        # A pair may share many buckets; only the first of them takes it up.
         a = a[bands[a, (bands[a] == bands[a + distance]).argmax(axis=1)] == bucket[a]]
-        if len(a):
-            yield pa.record_batch({"left": node[a], "right": node[a + distance]})
+        has_partner[a] = has_partner[a + distance] = True
+
+
+def _forests(similarity: Similarity, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """For each tile, a spanning forest of the links among its full sets."""
+    nodes, sets = rows["node"].to_numpy(), rows["set"]
+    roots = nodes.copy()
+    for start, stop in pairwise(run_offsets(rows["tile"].to_numpy()).tolist()):
+        own = sets[start:stop].to_pylist()
+        sizes = np.array([len(packed) // 8 for packed in own])
+        shared = _intersection_sizes(np.frombuffer(b"".join(own), np.uint64), sizes)
+        linked = 100 * shared >= similarity.percent * (sizes[:, None] + sizes - shared)
+        ends = np.array(np.nonzero(np.triu(linked & (shared > 0), 1)))
+        roots[start:stop] = nodes[start + least_connected(ends, len(own))]
+    return pa.record_batch({"left": roots, "right": nodes}).filter(roots != nodes)
+
+
+def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets share, as a product of their incidence matrix with itself."""
+    order = np.argsort(shingles)
+    holders = np.diff(run_offsets(shingles[order]))
+    member = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(holders > 1, holders)]
+    offsets = offsets_of(holders[holders > 1])
+    shared = np.zeros((len(sizes), len(sizes)))
+    for first in range(0, len(offsets) - 1, _SHINGLES_AT_A_TIME):
+        part = offsets[first : first + _SHINGLES_AT_A_TIME + 1]
+        incidence = np.zeros((len(sizes), len(part) - 1), np.float32)
+        incidence[member[part[0] : part[-1]], owners(part)] = 1
+        shared += incidence @ incidence.T
+    return shared

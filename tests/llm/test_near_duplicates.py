@@ -72,17 +72,20 @@ def test_tangled_groups_are_exact_with_hot_keys_and_tiny_tiles(spark, as_if_huge
     assert by_id(found) == compare_all_pairs(dict(enumerate(texts)), 2)
 
 
-def test_a_crowd_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("own_words, groups, rows_per_text", [(3, 1, 6), (45, 1500, 100)])
+def test_a_crowd_around_the_threshold_never_becomes_its_pairs(
+    spark, monkeypatch, own_words, groups, rows_per_text
+):
     base, confirm, compared = prose("base", 300), near_duplicates._confirmed, []
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirm(pairs, *rest)
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return confirm(candidates, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    texts = [" ".join(replaced(base, [n % 300], n)) for n in range(1500)]
-    assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 1
-    assert sum(compared) < 6 * len(texts)
+    texts = [" ".join(replaced(base, range(own_words), n)) for n in range(1500)]
+    assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == groups
+    assert sum(compared) < rows_per_text * len(texts)
 
 
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
