@@ -1,4 +1,12 @@
-"""Readers for the corpus tables of a data folder, and the view that operators take of them."""
+"""The corpus tables of a data folder, and the view that operators take of them.
+
+    documents    doc_id, text, lang, n_chars and any others
+    embeddings   vec_id, embedding (a list of numbers), label
+    benchmark    item_id, text
+    labels       doc_id, quality (1 for a trusted document)
+
+Each is ``<name>.parquet``, a file or a folder. Ids are integers.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +15,8 @@ from pyspark.sql import functions as F
 
 from keeplake.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that ``SCHEMAS`` lists for it; wider number types are fine too."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -26,3 +25,8 @@ def identified(documents: DataFrame, *more: str) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), *more
     )
+
+
+def valid_text(text: Column) -> Column:
+    """The ``text`` with U+FFFD for any bytes that are not UTF-8, which changing case requires."""
+    return F.make_valid_utf8(text.cast("string")).alias("text")

@@ -28,7 +28,7 @@ from keeplake.llm.arrays import (
     run_starts,
     slices_of_weight,
 )
-from keeplake.llm.corpus import identified
+from keeplake.llm.corpus import identified, valid_text
 from keeplake.llm.words import NO_PUNCTUATION, Words, text_chunks
 from keeplake.sinks.workspace import materialize
 
@@ -83,16 +83,16 @@ def benchmark_overlaps(
     an id are left out, while items without one count. Repeated items count once, and repeated
     documents repeat their rows. Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text(F.col("text")))
     items = items.where(F.col("text").isNotNull()).distinct()
     stored = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(stored / block_bytes))
-    found = []
+    texts, found = identified(documents).select("doc_id", valid_text(F.col("text"))), []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = documents.sparkSession.sparkContext.broadcast(_seed_index(own.toArrow(), rule))
         search = partial(_search, index, rule)
-        found.append(materialize(identified(documents).mapInArrow(search, _OVERLAPS)))
+        found.append(materialize(texts.mapInArrow(search, _OVERLAPS)))
         index.destroy()
     return reduce(DataFrame.union, found)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeplake.llm.arrays import group_sums, offsets_of, slices_of_weight
+from keeplake.llm.corpus import valid_text
 from keeplake.llm.words import LETTERS_ONLY, Words
 from keeplake.sinks.workspace import materialize
 
@@ -61,7 +62,7 @@ class LanguageModel:
         for a small alphabet and 2 KB at the very most. The draw depends on the texts alone. Over
         ``max_languages`` labels are an error.
         """
-        texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+        texts = labelled.select(F.col("lang").cast("string"), valid_text(F.col("text")))
         texts = texts.dropna().withColumn("hash", F.xxhash64("text"))
         hashes = materialize(texts.select("lang", "hash").distinct())
         sizes = materialize(hashes.groupBy("lang").count())
@@ -110,7 +111,7 @@ class LanguageModel:
             tables = [_with_table(automaton) for automaton in automata.value]
             return pa.concat_arrays([_predict(texts[rows], tables) for rows in chunks])
 
-        return predict(text.cast("string"))
+        return predict(valid_text(text))
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Every row, repeated or not, with the fields of ``prediction`` for its ``text``.

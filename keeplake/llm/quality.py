@@ -62,6 +62,7 @@ def quality_verdicts(
         .withColumn("language", F.struct("lang"))
     )
 
+    # The window runs over a histogram, so it has one row per step however large a language is.
     in_language = Window.partitionBy("language")
     share = F.sum("count").over(in_language.orderBy("step")) / F.sum("count").over(in_language)
 

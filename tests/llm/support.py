@@ -8,10 +8,12 @@ import string
 from collections.abc import Iterable, Sequence
 
 import pyarrow.parquet as pq
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keeplake.llm.token_counts import SPLIT_PATTERN, read_ranks
 from tests.support import frame, records
 
 _SYLLABLES = ("ba", "ko", "mi", "su", "ne")
@@ -20,6 +22,15 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Texts that every operator must take: missing, blank, odd characters and one enormous word.
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\x00 \x00\x00", "İ ß 😀 É é É", "y" * 70_000]
 
+ENCODING = tiktoken.Encoding(
+    "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={}
+)
+
+
+def length_of(text: str | None) -> int:
+    """A text's tokens and its end mark, by encoding it whole."""
+    return len(ENCODING.encode_ordinary(text)) + 1 if text else 0
+
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     text = text or ""

@@ -1,17 +1,23 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from keeplake.llm.corpus import SCHEMAS
-from tests.llm.support import by_id, prose, replaced
+from tests.llm.support import by_id, length_of, prose, replaced
+
+# The last two columns of the documents clash with results of the stages.
+COLUMNS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long, "
+    "score string, kept string",
+    "benchmark": "item_id long, text string",
+}
 
 
 def write_corpus(folder, **tables: list[tuple]) -> str:
     for name, rows in tables.items():
-        columns = SCHEMAS[name] + (", score string, kept string" if name == "documents" else "")
-        schema = to_arrow_schema(StructType.fromDDL(columns))
+        schema = to_arrow_schema(StructType.fromDDL(COLUMNS[name]))
         listed = [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(listed, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -45,7 +51,16 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, outp
     assert final[104]["text"].endswith(" [EMAIL]")
     assert all(row["n_chars"] == len(row["text"]) for row in final.values())
     packed = dict(plan.groupBy("doc_id").sum("n_tokens").collect())
-    assert packed == {n: len(row["text"].split()) for n, row in final.items()}
+    assert packed == {n: length_of(row["text"]) for n, row in final.items()}
+
+
+def test_bytes_that_are_not_text_stop_no_stage(spark, tmp_path):
+    folder = write_corpus(tmp_path, benchmark=[(1, " ".join(prose("item", 20)))])
+    # The text is deliberately corrupted with bytes that UTF-8 does not allow.
+    broken = F.concat(F.lit(" ".join(prose(1, 200))), F.lit(b" \xff\xc3 1").cast("string"))
+    rows = spark.range(1).toDF("doc_id").withColumns({"text": broken, "lang": F.lit("ba")})
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, rows, folder).count() == 1
 
 
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):

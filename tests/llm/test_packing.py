@@ -1,14 +1,21 @@
 from collections import Counter, defaultdict
 
 import pyarrow as pa
-import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from keeplake.llm.__main__ import main
 from keeplake.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
-from keeplake.llm.token_counts import SPLIT_PATTERN, count_tokens, read_ranks, token_lengths
-from tests.llm.support import ODD_TEXTS, documents, stored, table, with_clutter
+from keeplake.llm.token_counts import count_tokens, token_lengths
+from tests.llm.support import (
+    ENCODING,
+    ODD_TEXTS,
+    documents,
+    length_of,
+    stored,
+    table,
+    with_clutter,
+)
 from tests.support import records
 
 LENGTHS = "doc_id long, n_tokens long"
@@ -16,14 +23,6 @@ LENGTHS = "doc_id long, n_tokens long"
 # The middle length is the cheapest per token.
 COSTS = {4: 6, 10: 11, 16: 20}
 
-ENCODING = tiktoken.Encoding(
-    "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={}
-)
-
-
-def length_of(text: str | None) -> int:
-    return len(ENCODING.encode_ordinary(text)) + 1 if text else 0
-
 
 def assert_sound(placed: list[dict], lengths: list[tuple], costs: dict) -> float:
     """Check that all tokens are placed once and fit, and return the share of the room in use."""
