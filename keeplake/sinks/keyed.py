@@ -96,9 +96,13 @@ class KeyedTable:
         return not any(self._parts(before))
 
     def merged_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch brought."""
+        """The rows that one batch brought, deletes included."""
         return self._changes.read([batch_id]).select(self.columns)
 
+    def kept_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch brought, less its deletes."""
+        return self._changes.read([batch_id]).where(~holds(DELETED)).select(self.columns)
+
     def versions(self, before: int | None = None) -> DataFrame:
         """Every stored row, superseded ones and deletes included."""
         snapshot, pending = self._parts(before)

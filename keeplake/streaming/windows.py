@@ -35,7 +35,8 @@ SESSIONS = schema(
     cancelled_orders=LONG,
 )
 
-_SLOTS = ("slot", "previous_slot", "previous_cancelled_slot")
+# For each count, the column with the slot of the order's last such sighting before.
+_PREDECESSORS = {"orders": "previous_slot", "cancelled": "previous_cancelled_slot"}
 
 
 class Sightings:
@@ -44,7 +45,7 @@ class Sightings:
     def __init__(self, spark: SparkSession, path: str, slot: timedelta, scope: Sequence[str] = ()):
         self.slot = slot
         self.order = ["order_id", *scope]
-        self.tally_keys = [*scope, *_SLOTS]
+        self.tally_keys = [*scope, "slot", *_PREDECESSORS.values()]
         keys = dict.fromkeys([*self.order, "slot"], LONG)
         columns = schema(**keys, cancelled=BOOLEAN, first=TIMESTAMP, last=TIMESTAMP)
         self.table = KeyedTable(spark, path, columns, list(keys))
@@ -92,14 +93,9 @@ def _span() -> list[Column]:
     return [F.min("first").alias("first"), F.max("last").alias("last")]
 
 
-def _distinct_counts(first_slot: str) -> tuple[Column, Column]:
-    """Aggregates over the tallies of a run of slots: its orders, and its cancelled orders."""
-
-    def count(name: str, predecessor: str) -> Column:
-        counted_already = holds(F.col(predecessor) >= F.col(first_slot))
-        return F.sum(F.when(counted_already, 0).otherwise(F.col(name)))
-
-    return count("orders", "previous_slot"), count("cancelled", "previous_cancelled_slot")
+def _uncounted(name: str, first_slot: str) -> Column:
+    """What a tally adds to that count in a run of slots: nothing, if its predecessor is in it."""
+    return F.when(F.col(_PREDECESSORS[name]) >= F.col(first_slot), 0).otherwise(F.col(name))
 
 
 class SlidingCancelRate(StreamJob):
@@ -118,7 +114,7 @@ class SlidingCancelRate(StreamJob):
         return self.sightings.of(versions(source.decoded(self.spark, [ORDERS]), ORDERS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        orders, cancelled = _distinct_counts("start")
+        orders, cancelled = (F.sum(_uncounted(name, "start")) for name in _PREDECESSORS)
         lines = (
             self.sightings.add(batch, batch_id)
             .withColumn("start", F.explode(F.sequence(F.col("slot") - self.hours + 1, "slot")))
@@ -146,7 +142,7 @@ class OrderSessions(StreamJob):
     """Keeps each customer's sessions: runs of orders that lie at most ``gap`` apart.
 
     Slots are as long as the gap, so a slot is never split, and sessions are formed from a
-    customer's slots rather than from their orders. The calendar bounds how many those are.
+    customer's slots rather than from their orders. Only the sums of whole sessions are stored.
     """
 
     name = "order_sessions"
@@ -173,37 +169,46 @@ class OrderSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         corrections = self.sightings.add(batch, batch_id)
-        if self.tallies.is_blank(before=batch_id):
-            self.tallies.merge(corrections, batch_id)
-            self.sessions.merge(self._sessions_of(self.tallies.merged_by(batch_id)), batch_id)
-            return
-        customers = KeySet(self.sightings.table.merged_by(batch_id).select("customer_id"))
-        earlier = self.tallies.read(customers, before=batch_id)
-        self.tallies.merge(self.sightings.summed(earlier.unionByName(corrections)), batch_id)
-        sessions = self._sessions_of(self.tallies.merged_by(batch_id))
-        self.sessions.replace(self.sessions.read(customers, before=batch_id), sessions, batch_id)
+        earlier = self.tallies.read(before=batch_id)
+        if not self.tallies.is_blank(before=batch_id):
+            customers = KeySet(self.sightings.table.merged_by(batch_id).select("customer_id"))
+            earlier = materialize(self.tallies.read(customers, before=batch_id))
+        self.tallies.replace(earlier, self._per_session(earlier.unionByName(corrections)), batch_id)
+        sessions = _sessions_of(self.tallies.kept_by(batch_id))
+        self.sessions.replace(_sessions_of(earlier), sessions, batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _sessions_of(self, tallies: DataFrame) -> DataFrame:
+    def _per_session(self, tallies: DataFrame) -> DataFrame:
+        """Sum the tallies of each session under its first slot.
+
+        Sessions never split, so a sighting whose predecessor is in its own session is void for
+        good. Only predecessors in earlier sessions are kept, in case a late order joins those.
+        """
         by_time = Window.partitionBy("customer_id").orderBy("first")
         reached = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
         opens_session = ~holds(F.col("first") <= shifted(reached, self.gap))
-        orders, cancelled = _distinct_counts("session")
-        return (
+        settled = {}
+        for name, predecessor in _PREDECESSORS.items():
+            settled[name] = _uncounted(name, first_slot="slot")
+            settled[predecessor] = F.when(F.col(predecessor) < F.col("slot"), F.col(predecessor))
+        return self.sightings.summed(
             tallies.withColumn("opening_slot", F.when(opens_session, F.col("slot")))
-            .withColumn("session", F.max("opening_slot").over(by_time))
-            .groupBy("customer_id", "session")
-            .agg(
-                F.min("first").alias("first_order_time"),
-                F.max("last").alias("last_order_time"),
-                orders.alias("total_orders"),
-                cancelled.alias("cancelled_orders"),
-            )
+            .withColumn("slot", F.max("opening_slot").over(by_time))
+            .withColumns(settled)
         )
 
 
+def _sessions_of(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("customer_id", "slot").agg(
+        F.min("first").alias("first_order_time"),
+        F.max("last").alias("last_order_time"),
+        F.sum("orders").alias("total_orders"),
+        F.sum("cancelled").alias("cancelled_orders"),
+    )
+
+
 @job
 def stream_sliding_cancel_rate(
     spark: SparkSession, data_dir: str, *, hours: int = 24, output: str | None = None
