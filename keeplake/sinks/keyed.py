@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keeplake.functions.values import holds
 from keeplake.operators.changes import DELETED
-from keeplake.operators.key_set import KeySet, matching
+from keeplake.operators.key_set import KeySet
 from keeplake.operators.latest import first_by, last_by
 from keeplake.operators.skew import estimated_bytes
 from keeplake.schemas import BOOLEAN, schema
@@ -128,11 +128,23 @@ class KeyedTable:
         """
         if self.is_blank(before=batch_id):
             return self.read(before=batch_id), self.read()
-        merged = self.merged_by(batch_id)
-        nearby = materialize(KeySet(merged.select(self.keys[0])).select_from(self.versions()))
-        groups = materialize(matching(nearby, merged.select(self.keys)).select(*group).distinct())
-        earlier = self._current(nearby.where(F.col(BATCH_ID) < batch_id), batch_id)
-        return matching(earlier, groups), matching(self._current(nearby, None), groups)
+        leading = KeySet(self.merged_by(batch_id).select(self.keys[0]))
+        by_key, by_group = Window.partitionBy(*self.keys), Window.partitionBy(*group)
+        # A row may have left a touched group since, so all its versions must compete.
+        competing = materialize(
+            leading.select_from(self.versions())
+            .repartition(self.keys[0])
+            .withColumn("_touched", F.max(BATCH_ID).over(by_key) == batch_id)
+            .withColumn("_touched", F.bool_or("_touched").over(by_group))
+            .withColumn("_competes", F.bool_or("_touched").over(by_key))
+            .where("_competes")
+        )
+
+        def members(versions: DataFrame) -> DataFrame:
+            winners = self._winner(versions, self.keys, self._precedence)
+            return winners.where(F.col("_touched") & ~holds(DELETED)).select(self.columns)
+
+        return members(competing.where(F.col(BATCH_ID) < batch_id)), members(competing)
 
     def _store(self, parts: Versions, rows: DataFrame, batch_id: int) -> None:
         small_pages = {"parquet.page.row.count.limit": _PAGE_ROWS}
