@@ -25,8 +25,8 @@ _DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # Whether a white-space character can begin with each byte, in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
-# The larger a chunk, the more of its words are repeats.
-_CHUNK_BYTES = 16 << 20
+# The larger a chunk, the more of its words are repeats, but it takes eight times its size.
+_CHUNK_BYTES = 8 << 20
 
 # The encoder's pattern overflows its stack on a million blanks in a row.
 _LONGEST_WORD = 500_000
@@ -54,6 +54,8 @@ def token_lengths(documents: DataFrame, vocabulary: str | None = None) -> DataFr
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             counts = count_tokens(chunk["text"], encoding)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": counts + (counts > 0)})
+        # The worker lives on, and would keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(measure, "doc_id long, n_tokens long")
