@@ -64,42 +64,53 @@ def similar_vector_groups(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
+    rows = _comparable_rows(embeddings)
+    distinct = materialize(
+        rows.where(F.col("kind").isNotNull())
+        .groupBy("kind", "digest", "vector")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    )
+    found = _self_join(distinct, _Grid(_principal_axes(distinct, axes), min_cosine, block_rows))
+    groups = smallest_reachable(found.selectExpr("node AS left", "root AS right"))
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = distinct.drop("vector").join(degrees, "node", "left").join(groups, "node", "left")
+    component = F.coalesce("least", "node", "vec_id")
+    return lookup_join(materialize(rows.drop("vector")), linked, ["kind", "digest"], "left").select(
+        "vec_id",
+        (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
+    )
+
+
+def _comparable_rows(embeddings: DataFrame) -> DataFrame:
+    """Each ``vec_id`` with its ``vector``, a 128-bit ``digest`` of that, and its ``kind``.
+
+    Only vectors of one kind, which is a label and a length, are compared. An unusable one has none.
+    """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    rows = embeddings.where(F.col("vec_id").isNotNull()).select(
+    return embeddings.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"),
         F.when(usable, F.xxhash64("label", F.size(vector))).alias("kind"),
+        F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)).alias("digest"),
         vector.alias("vector"),
     )
-    distinct = materialize(
-        rows.where(F.col("kind").isNotNull())
-        .groupBy("kind", "vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
-    grid = _Grid(_principal_axes(distinct, axes), min_cosine, block_rows)
+
+
+def _self_join(distinct: DataFrame, grid: _Grid) -> DataFrame:
+    """Rows of a ``node``, a part of its ``links``, and a ``root`` that those connect it with."""
     order = ["kind", "cells", "node"]
-    placed = materialize(distinct.withColumn("cells", grid.cells(F.col("vector"))))
+    placed = materialize(distinct.drop("digest").withColumn("cells", grid.cells(F.col("vector"))))
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = materialize(in_order.mapInArrow(grid.blocks, _BLOCK))
-
     pairs = _close_blocks(blocks, grid)
     for end in ("left", "right"):
         content = F.struct("nodes", "copies", "vectors").alias(f"{end}_block")
         pairs = pairs.join(blocks.select(_block_name().alias(end), content), end)
     pairs = pairs.selectExpr("left = right AS same", "left_block", "right_block")
-    found = materialize(pairs.mapInArrow(grid.links, "node long, links long, root long"))
-
-    groups = smallest_reachable(found.selectExpr("node AS left", "root AS right"))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = distinct.join(degrees, "node", "left").join(groups, "node", "left")
-    component = F.coalesce("least", "node", "vec_id")
-    return lookup_join(rows, linked, ["kind", "vector"], "left").select(
-        "vec_id",
-        (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
-    )
+    return materialize(pairs.mapInArrow(grid.links, "node long, links long, root long"))
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -261,15 +272,26 @@ class _Grid:
                 descend(ours, theirs[len(theirs) // 2 :])
 
         descend(range(len(left.nodes)), range(len(right.nodes)))
-        ours, theirs = np.nonzero(np.triu(linked, 1) if same else linked)
-        nodes, copies = np.append(left.nodes, right.nodes), np.append(left.copies, right.copies)
-        ends = np.array([ours, theirs if same else theirs + len(left.nodes)])
-        links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
-        roots = nodes[least_connected(ends, len(nodes))]
+        linked = np.triu(linked, 1) if same else linked
+        nodes = np.append(left.nodes, right.nodes)
+        weights = linked.astype(float)
+        links = np.append(weights @ right.copies, left.copies @ weights).astype(np.int64)
+        roots = nodes[_least_on_either_side(linked)]
         return pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
 
+def _least_on_either_side(linked: np.ndarray) -> np.ndarray:
+    """``least_connected`` for the rows and then the columns of a matrix of links."""
+    rows, columns = linked.shape
+    # One link of each row and column connects a dense matrix without listing all of it.
+    ours, theirs = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    of_rows = [ours, rows + linked[ours].argmax(axis=1)]
+    of_columns = [linked[:, theirs].argmax(axis=0), rows + theirs]
+    root = least_connected(np.hstack([of_rows, of_columns]), rows + columns)
+    ours, theirs = np.nonzero(linked & (root[:rows, None] != root[rows:]))
+    return least_connected(root[np.array([ours, rows + theirs])], rows + columns)[root]
+
+
 def _box_distance(ours: np.ndarray, theirs: np.ndarray) -> float:
     gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
     return np.linalg.norm(np.maximum(gaps, 0))
