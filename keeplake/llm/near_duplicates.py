@@ -59,6 +59,9 @@ _SET = ["set_high", "set_low"]
 _SHINGLES_PER_ROW = 2000
 _SHINGLES_AT_A_TIME = 4096
 
+# A task copies this many rows of tiles at a time.
+_PIECE_ROWS = 1024
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256
@@ -231,13 +234,15 @@ def _map_tiles(
 
     def task(batches: _Batches) -> _Batches:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
-            joined = pa.concat_batches([*held, batch])
+        pieces = (b[n : n + _PIECE_ROWS] for b in batches for n in range(0, len(b), _PIECE_ROWS))
+        for piece in pieces:
+            joined = pa.concat_batches([*held, piece])
             last_tile = int(run_offsets(joined["tile"].to_numpy())[-2])
             if last_tile:
                 yield function(joined[:last_tile])
             held = [joined[last_tile:]]
         yield from map(function, held)
+        pa.default_memory_pool().release_unused()
 
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(task, columns)
 
