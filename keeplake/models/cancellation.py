@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keeplake.functions.risk import is_cancelled
 from keeplake.functions.times import MINUTE, at, elapsed
-from keeplake.functions.values import flag, or_zero, rows_of
+from keeplake.functions.values import flag, or_zero
 from keeplake.jobs import job
 from keeplake.models.learning import (
     TEST,
@@ -22,7 +22,7 @@ from keeplake.models.learning import (
     publish_quality,
     with_probability,
 )
-from keeplake.operators.ordered import min_before, previous, scan, sum_before
+from keeplake.operators.ordered import max_before, min_before, scan, sum_before
 from keeplake.operators.skew import find_hot_keys, lookup_join
 from keeplake.sinks.plain import replace_table
 from keeplake.sinks.workspace import materialize, output_folder
@@ -39,22 +39,33 @@ _FOLDS = 5
 def with_history(orders: DataFrame) -> DataFrame:
     """Each timed order with its label and what its customer's strictly earlier orders show.
 
-    An order enters the sequence twice: first to ask, and after all orders of its instant to tell.
+    An ordinary customer's orders are sorted once. A hot customer's are first reduced to one row per
+    instant, and those are scanned in blocks.
     """
     timed = orders.dropna(subset="created_at").select(
         "order_id", "customer_id", "product", "created_at", is_cancelled().alias("is_cancelled")
     )
-    tells = F.col("tells")
-    folds = {
-        "earlier_orders": sum_before(flag(tells)),
-        "earlier_cancelled": sum_before(flag(tells & F.col("is_cancelled"))),
-        "first_time": min_before(F.when(tells, F.col("created_at"))),
-        "last": previous(F.when(tells, F.struct("created_at", "product", "is_cancelled"))),
+    figures = {
+        "earlier_orders": (F.count("*"), sum_before),
+        "earlier_cancelled": (F.count_if("is_cancelled"), sum_before),
+        "first_time": (F.min("created_at"), min_before),
+        "last": (F.max(F.struct("created_at", "order_id", "product", "is_cancelled")), max_before),
     }
-    twice = timed.select("*", rows_of({"tells": False}, {"tells": True}))
+    in_time = Window.partitionBy("customer_id").orderBy(F.unix_micros("created_at"))
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    windowed = {name: total.over(earlier) for name, (total, _) in figures.items()}
     hot = find_hot_keys(timed, "customer_id")
-    scanned = scan(twice, ["customer_id"], ["created_at", "tells", "order_id"], folds, hot)
-    return scanned.where(~tells).drop("tells")
+    if not hot:
+        return timed.withColumns(windowed)
+
+    # As a struct, the key also matches where the customer is null.
+    crowded = timed.where(hot.is_hot).withColumn("instant", F.struct("customer_id", "created_at"))
+    own = F.struct(*(total.alias(name) for name, (total, _) in figures.items())).alias("own")
+    instants = materialize(crowded.groupBy("instant").agg(own)).select("*", "instant.*")
+    folds = {name: before(F.col("own")[name]) for name, (_, before) in figures.items()}
+    history = scan(instants, ["customer_id"], ["created_at"], folds).select("instant", *figures)
+    joined = lookup_join(crowded, history, "instant").drop("instant")
+    return timed.where(~hot.is_hot).withColumns(windowed).unionByName(joined)
 
 
 @dataclass(frozen=True)

@@ -142,6 +142,22 @@ def test_an_order_sees_only_strictly_earlier_ones(spark):
     assert [row.earlier_cancelled for row in history.collect()] == [0, 1, 1, 3]
 
 
+def test_hot_and_ordinary_customers_get_the_same_history(spark, as_if_huge):
+    buyers = [1] * 90 + [None] * 60 + [2] * 8
+    orders = [
+        order(n, buyer, LOG_START + n // 3 * HOUR, description="cancelled" if n % 4 else "")
+        for n, buyer in enumerate(buyers)
+    ]
+    history = with_history(frame(spark, orders, ORDERS.schema)).collect()
+    assert sorted(row.order_id for row in history) == list(range(len(orders)))
+    for row in history:
+        earlier = [n for n in range(row.order_id // 3 * 3) if buyers[n] == row.customer_id]
+        assert row.earlier_orders == len(earlier)
+        assert row.earlier_cancelled == sum(n % 4 > 0 for n in earlier)
+        assert (row.last and row.last.order_id) == max(earlier, default=None)
+        assert (row.first_time is None) == (not earlier)
+
+
 @both_sizes
 def test_the_spend_forecast_beats_both_baselines(request, fitted, size):
     result, folder = fitted(customer_spend_model, request.getfixturevalue(size))
