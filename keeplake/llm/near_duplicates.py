@@ -19,7 +19,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeplake.llm.arrays import (
@@ -106,15 +106,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row, with all its columns, of each group of ``near_duplicate_groups``.
 
     That is the row with the smallest id; of several with that id, the one with the least text.
+    The texts are joined with the ids that go, so they stay in place while those fit a broadcast.
     """
-    kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id")
-    return (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(kept, "doc_id", "semi")
+    exceptions = materialize(
+        near_duplicate_groups(documents, similarity)
         .groupBy("doc_id")
-        .agg(F.min_by("row", F.struct("row.text")).alias("row"))
-        .select("row.*")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
     )
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    rows = rows.where(F.col("doc_id").isNotNull())
+    staying = rows.join(exceptions, "doc_id", "anti")
+    repeated = exceptions.where("kept")
+    if not repeated.isEmpty():
+        least = F.min_by("row", F.struct("row.text")).alias("row")
+        staying = staying.union(rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(least))
+    return staying.select("row.*")
 
 
 def _sketch(similarity: Similarity, batches: _Batches) -> _Batches:
@@ -134,16 +141,21 @@ def _sketch(similarity: Similarity, batches: _Batches) -> _Batches:
 
 
 def _bucket_followers(sets: DataFrame) -> DataFrame:
-    """Every ``node`` of each ``bucket`` but the smallest, which is its ``leader``."""
+    """Every ``node`` of each ``bucket`` but the smallest, which is its ``leader``.
+
+    Members of ordinary buckets are shuffled once. Those of hot buckets stay where they are and get
+    their leaders by a broadcast, which the limit on the number of hot keys bounds.
+    """
     room = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_ROW)).alias("room")
     members = sets.select("node", room, F.explode("bands").alias("bucket"))
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        .where("members > 1")
-        .drop("members")
-    )
-    return materialize(lookup_join(members, leaders, "bucket").where("node != leader"))
+    hot = find_hot_keys(members, "bucket")
+    ordinary = members.where(~hot.is_hot) if hot else members
+    led = ordinary.withColumn("leader", F.min("node").over(Window.partitionBy("bucket")))
+    if hot:
+        crowded = members.where(hot.is_hot)
+        leaders = crowded.groupBy("bucket").agg(F.min("node").alias("leader"))
+        led = led.unionByName(crowded.join(F.broadcast(leaders), "bucket"))
+    return materialize(led.where("node != leader"))
 
 
 def _close_to_leaders(

@@ -97,6 +97,13 @@ def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     assert sorted(row["doc_id"] for row in records(kept)) == [3, 7, 9]
 
 
+def test_of_rows_that_share_an_id_the_least_text_stays(spark, as_if_huge):
+    rows = [(1, "b"), (1, "a"), (2, "b"), (2, "b"), (3, "alone"), (4, None), (4, "d"), (None, "e")]
+    kept = drop_near_duplicates(table(spark, rows + [(5, "f")] * 100, "doc_id int, text string"))
+    assert kept.dtypes == [("doc_id", "int"), ("text", "string")]
+    assert sorted(map(tuple, kept.collect())) == [(1, "a"), (3, "alone"), (4, None), (5, "f")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
