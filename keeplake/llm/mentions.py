@@ -102,6 +102,12 @@ def kind_by_form(value: Column) -> Column:
     return first_label(tests)
 
 
+def may_hold_mention(text: Column) -> Column:
+    """False only for a text that is null or lacks what a match of any form needs."""
+    needed = sorted({string for form in _FORMS.values() for string in form.needs})
+    return text.isNotNull() & any_of(text.contains(string) for string in needed)
+
+
 def find_mentions(documents: DataFrame) -> DataFrame:
     """One row per valid match of a base kind, and per identifier that overlaps none of those.
 

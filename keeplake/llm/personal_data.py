@@ -23,6 +23,7 @@ from keeplake.llm.mentions import (
     KEY_PREFIXES,
     find_mentions,
     kind_by_form,
+    may_hold_mention,
     text_hash,
 )
 from keeplake.operators.skew import is_small, lookup_join
@@ -132,6 +133,18 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(row)))
 
 
+def without_personal_data(
+    documents: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """Every row, with its ``personal_data_spans`` replaced as ``redact`` does.
+
+    All texts count in learning the patterns, but those that cannot hold a span skip the join.
+    """
+    spans = personal_data_spans(documents, seeds, settings)
+    is_suspect = may_hold_mention(F.col("text").cast("string"))
+    return redact(documents.where(is_suspect), spans).union(documents.where(~is_suspect))
+
+
 def _with_list(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to each row the sorted ``items``, one for each ``item`` among the spans of its text."""
     lists = spans.groupBy(F.struct("doc_id", "text_hash").alias("owner"))
