@@ -17,7 +17,7 @@ from keeplake.llm.language_id import LanguageModel
 from keeplake.llm.near_duplicates import drop_near_duplicates
 from keeplake.llm.odd_sketches import Similarity
 from keeplake.llm.packing import pack_sequences
-from keeplake.llm.personal_data import personal_data_spans, redact
+from keeplake.llm.personal_data import without_personal_data
 from keeplake.llm.token_counts import token_lengths
 from keeplake.session import build_session
 from keeplake.sinks.plain import write_parquet
@@ -44,8 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring ``n_chars`` up to date."""
-    redacted = redact(docs, personal_data_spans(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return without_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
