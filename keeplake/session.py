@@ -50,14 +50,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=_STARTUP_SETTINGS | for_format | settings).getOrCreate()
-    _fill_unset(spark, _SQL_DEFAULTS)
+    fill_unset(spark, _SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply ``defaults`` inside the block, leaving alone whatever the session already sets."""
-    filled = _fill_unset(spark, defaults)
+    filled = fill_unset(spark, defaults)
     try:
         yield
     finally:
@@ -65,7 +65,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def _fill_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def fill_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the ``defaults`` that the session does not set, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
