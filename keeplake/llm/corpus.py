@@ -10,16 +10,29 @@ Each is ``<name>.parquet``, a file or a folder. Ids are integers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keeplake.session import fill_unset
 from keeplake.sources.tables import table_path
 
+# On its way to Python a batch is held several times outside the heap. Spark's default is 64 MB.
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The ``texts``, with their session's Arrow batches limited to 4 MB unless it sets a limit.
+
+    The setting stays, because Spark reads it only when a result is computed.
+    """
+    fill_unset(texts.sparkSession, _BATCH_DEFAULTS)
+    return texts
+
+
 def identified(documents: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` and the columns named, of the rows that have an id."""
     return documents.where(F.col("doc_id").isNotNull()).select(

@@ -28,7 +28,7 @@ from keeplake.llm.arrays import (
     run_starts,
     slices_of_weight,
 )
-from keeplake.llm.corpus import identified, valid_text
+from keeplake.llm.corpus import identified, in_small_batches, valid_text
 from keeplake.llm.words import NO_PUNCTUATION, Words, text_chunks
 from keeplake.sinks.workspace import materialize
 
@@ -92,7 +92,7 @@ def benchmark_overlaps(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = documents.sparkSession.sparkContext.broadcast(_seed_index(own.toArrow(), rule))
         search = partial(_search, index, rule)
-        found.append(materialize(texts.mapInArrow(search, _OVERLAPS)))
+        found.append(materialize(in_small_batches(texts).mapInArrow(search, _OVERLAPS)))
         index.destroy()
     return reduce(DataFrame.union, found)
 

@@ -9,6 +9,7 @@ language. The language with the shortest code wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeplake.llm.arrays import group_sums, offsets_of, slices_of_weight
-from keeplake.llm.corpus import valid_text
+from keeplake.llm.corpus import in_small_batches, valid_text
 from keeplake.llm.words import LETTERS_ONLY, Words
 from keeplake.sinks.workspace import materialize
 
@@ -63,7 +64,7 @@ class LanguageModel:
         ``max_languages`` labels are an error.
         """
         texts = labelled.select(F.col("lang").cast("string"), valid_text(F.col("text")))
-        texts = texts.dropna().withColumn("hash", F.xxhash64("text"))
+        texts = in_small_batches(texts).dropna().withColumn("hash", F.xxhash64("text"))
         hashes = materialize(texts.select("lang", "hash").distinct())
         sizes = materialize(hashes.groupBy("lang").count())
         languages = sizes.count()
@@ -105,11 +106,12 @@ class LanguageModel:
         automata = self.automata
 
         @F.arrow_udf(_PREDICTION)
-        def predict(texts: pa.Array) -> pa.Array:
-            sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _STRETCH_BYTES
-            chunks = list(slices_of_weight(sizes, _CHUNK_BYTES)) or [slice(0, 0)]
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tables = [_with_table(automaton) for automaton in automata.value]
-            return pa.concat_arrays([_predict(texts[rows], tables) for rows in chunks])
+            for texts in batches:
+                sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _STRETCH_BYTES
+                chunks = list(slices_of_weight(sizes, _CHUNK_BYTES)) or [slice(0, 0)]
+                yield pa.concat_arrays([_predict(texts[rows], tables) for rows in chunks])
 
         return predict(valid_text(text))
 

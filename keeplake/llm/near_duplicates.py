@@ -31,7 +31,7 @@ from keeplake.llm.arrays import (
     owners,
     run_offsets,
 )
-from keeplake.llm.corpus import identified
+from keeplake.llm.corpus import identified, in_small_batches
 from keeplake.llm.groups import smallest_reachable
 from keeplake.llm.key_filter import broadcast_filter, may_contain
 from keeplake.llm.odd_sketches import (
@@ -77,7 +77,7 @@ def near_duplicate_groups(
     rows each get the same result, and different texts under one id pool their links. Other columns
     are ignored.
     """
-    texts = identified(documents)
+    texts = in_small_batches(identified(documents))
     sketched = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHED))
     sets = materialize(
         sketched.where("n_shingles > 0")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeplake.llm.arrays import group_sums, offsets_of
+from keeplake.llm.corpus import in_small_batches
 from keeplake.llm.words import SPACE, text_chunks
 
 # The pattern by which vocabularies of the GPT-2 kind split a text before merging its bytes.
@@ -58,7 +59,7 @@ def token_lengths(documents: DataFrame, vocabulary: str | None = None) -> DataFr
         pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(measure, "doc_id long, n_tokens long")
+    return in_small_batches(texts).mapInArrow(measure, "doc_id long, n_tokens long")
 
 
 def count_tokens(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:
