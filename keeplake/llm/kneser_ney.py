@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeplake.llm.arrays import enumerate_groups
-from keeplake.llm.corpus import identified
+from keeplake.llm.corpus import identified, in_small_batches
 from keeplake.llm.feature_sums import REPLICATED_KEYS, sum_weights
 from keeplake.llm.words import LOWER_CASE, Words, text_chunks
 from keeplake.operators.skew import find_hot_keys, lookup_join
@@ -62,7 +62,8 @@ class KneserNeyModel:
         left out, and rows that share one are scored together. Other columns are ignored.
         """
         features = partial(_ngram_keys, self.order)
-        sums = sum_weights(identified(documents), features, self.weights, replicated)
+        texts = in_small_batches(identified(documents))
+        sums = sum_weights(texts, features, self.weights, replicated)
         # A text has one key per token and length, and one per context made of start marks alone.
         tokens = (F.col("n_features") - F.col("n_texts") * (self.order - 1)) / self.order
         logarithm = F.col("weight") + tokens * self.unknown
