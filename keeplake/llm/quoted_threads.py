@@ -2,19 +2,23 @@
 
 Each sentence of a message lies at a quote level: 0 for the author's own words, 1 behind one ``>``,
 and so on. Sentences are normalised and hashed, so that re-wrapped and trimmed quotes still match.
-Every quoted sentence is joined to the last earlier message that has it as its own words. That is an
-as-of join, so a greeting that millions of messages share forms no pairs. A message replies to the
-original that explains most of its shallowest matched level.
+A message replies to the earlier message whose own words explain most of its shallowest matched
+level, and among equals to the latest.
+
+An as-of join finds the last author of each quoted sentence without forming pairs, even for a footer
+that millions of messages share. That settles a reply if one of those authors wrote all of its
+quote. Any other quote is compared with every message that could explain it better.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeplake.functions.values import evaluated_once
 from keeplake.llm.groups import smallest_reachable
-from keeplake.operators.ordered import previous, scan, sum_before
+from keeplake.operators.ordered import max_before, previous, scan, sum_before
+from keeplake.operators.skew import lookup_join
 from keeplake.sinks.workspace import materialize
 
 _MARKS = r"(?:[ \t]*+>)*+"
@@ -30,6 +34,9 @@ _ATTRIBUTION = (
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s++|\n\s*\n"
 
+# Within a message the quotes sort first, so it never counts as their original.
+_IN_TIME = ("sent_at", "message_id", "is_own")
+
 # How a turn is written out: the ChatML markers.
 TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -120,16 +127,77 @@ def _normalised(sentence: Column) -> Column:
 
 def _parents(passages: DataFrame) -> DataFrame:
     """The ``parent_id`` of each ``message_id`` that quotes an earlier message."""
-    # Within a message the quotes sort first, so it never counts as their original.
-    passages = passages.withColumn("is_own", F.col("level") == 0)
-    author = F.when(F.col("is_own"), F.struct("sent_at", "message_id"))
-    in_time = ["sent_at", "message_id", "is_own"]
-    traced = scan(passages, ["hash"], in_time, {"source": previous(author)})
+    is_own, author = F.col("level") == 0, F.struct("sent_at", "message_id")
+    passages = passages.withColumns({"is_own": is_own, "author": F.when(is_own, author)})
+    written = passages.where(is_own).select("hash", author.alias("source")).distinct()
+    quoted = materialize(_nearest_quotes(passages))
+
+    # Whoever wrote the whole quote is no later than the last author of any of its sentences.
+    proposed = quoted.withColumn("source", F.min("source").over(Window.partitionBy("message_id")))
+    confirmed = lookup_join(proposed, written, ["hash", "source"], "semi")
+    matches = _matches(confirmed, "message_id").union(_matches(quoted, "message_id"))
+    best = materialize(_best(matches))
+
+    unsettled = materialize(_unsettled(quoted, best))
+    if not unsettled.isEmpty():
+        best = _best(best.union(_rival_matches(unsettled, written)))
+    return best.select("message_id", F.col("match.source.message_id").alias("parent_id"))
+
+
+def _nearest_quotes(passages: DataFrame) -> DataFrame:
+    """The matched sentences of each message's shallowest matched level, by last ``source``."""
+    traced = scan(passages, ["hash"], _IN_TIME, {"source": previous("author")})
     return (
         traced.where(~F.col("is_own") & F.col("source").isNotNull())
-        .groupBy("message_id", "level", "source")
-        .agg(F.sum("length").alias("explained"))
-        .groupBy("message_id")
-        .agg(F.max(F.struct(-F.col("level"), "explained", "source")).alias("best"))
-        .select("message_id", F.col("best.source.message_id").alias("parent_id"))
+        .withColumn("nearest", F.min("level").over(Window.partitionBy("message_id")))
+        .where(F.col("level") == F.col("nearest"))
+        .groupBy("message_id", "sent_at", "hash", "source")
+        .agg(F.sum("length").alias("length"))
+    )
+
+
+def _matches(sentences: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and source a ``match``; the greater of two is the better original."""
+    explained = sentences.groupBy(key, "source").agg(F.sum("length").alias("explained"))
+    return explained.select(key, F.struct("explained", "source").alias("match"))
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("message_id").agg(F.max("match").alias("match"))
+
+
+def _unsettled(quoted: DataFrame, best: DataFrame) -> DataFrame:
+    """The sentences of quotes that their ``match`` explains only in part, with a ``quote`` hash."""
+    sentences = F.sort_array(F.collect_list(F.struct("hash", "length")))
+    return quoted.join(
+        quoted.groupBy("message_id")
+        .agg(F.sum("length").alias("whole"), F.xxhash64(sentences).alias("quote"))
+        .join(best, "message_id")
+        .where(F.col("match.explained") < F.col("whole")),
+        "message_id",
+    )
+
+
+def _rival_matches(unsettled: DataFrame, written: DataFrame) -> DataFrame:
+    """Per ``message_id``, the best ``match`` among all that could beat the one it has.
+
+    A message explains at most the rarest quoted sentence that it wrote and all the commoner ones,
+    so the authors of a sentence are listed only if that could win. Equal quotes are scored once.
+    """
+    authors = materialize(written.groupBy("hash").agg(F.count("*").alias("authors")))
+    commoner = Window.partitionBy("message_id").orderBy(F.desc("authors"), "hash")
+    at_most = F.struct(
+        F.sum("length").over(commoner).alias("explained"),
+        F.min("source").over(commoner).alias("source"),
     )
+    telling = lookup_join(unsettled, authors, "hash").withColumn("at_most", at_most)
+    telling = telling.where(F.col("at_most") > F.col("match")).select("quote", "hash").distinct()
+    rivals = materialize(telling.join(written, "hash").select("quote", "source").distinct())
+    claims = rivals.join(unsettled.select("quote", "hash", "length").distinct(), "quote")
+    scored = _matches(claims.join(written, ["hash", "source"], "semi"), "quote")
+
+    originals = scored.select("quote", "match.source.*", "match", F.lit(True).alias("is_own"))
+    replies = unsettled.select("quote", "sent_at", "message_id", F.lit(False).alias("is_own"))
+    timeline = materialize(originals.unionByName(replies.distinct(), allowMissingColumns=True))
+    traced = scan(timeline, ["quote"], _IN_TIME, {"rival": max_before("match")})
+    return traced.where(~F.col("is_own")).select("message_id", F.col("rival").alias("match"))

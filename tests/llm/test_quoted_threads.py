@@ -1,5 +1,7 @@
 """All messages here are made up for the tests."""
 
+import random
+
 from keeplake.llm.quoted_threads import format_conversations, link_replies
 from tests.llm.support import ODD_TEXTS, by_id, prose, table, with_clutter
 from tests.support import records
@@ -64,6 +66,41 @@ def test_long_threads_with_one_greeting_everywhere_make_the_round_trip(spark, as
     assert sorted(found.collect()) == expected
 
 
+def parents_of(spark, rows: list[tuple]) -> dict:
+    linked = link_replies(table(spark, rows, COLUMNS))
+    return dict(linked.select("message_id", "parent_id").dropna().collect())
+
+
+def test_an_original_gets_credit_for_sentences_that_others_repeated_since(spark):
+    footer = "This message is confidential and intended only for the recipient."
+    texts = [f"Ship it? {footer}", f"Lunch? {footer}", f"> Ship it? {footer}\nYes."]
+    # By the last reply, every sentence of the first message has a later author.
+    texts += ["Ship it? Not the boat.", f"> Ship it? {footer}\nNo."]
+    rows = [(n, n, "user", text) for n, text in enumerate(texts)]
+    assert parents_of(spark, rows) == {2: 0, 4: 0}
+
+
+def test_parents_equal_a_comparison_with_all_earlier_messages(spark, as_if_huge):
+    draw = random.Random(5)
+    pool = [letter * draw.randint(1, 4) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    ids = sorted(draw.sample(range(1000), 300), key=lambda n: (n % 50, n))
+    rows, own_words, expected = [], [], {}
+    for n in ids:
+        levels = [draw.choices(pool, range(1, 27), k=draw.randint(0, 5)) for _ in range(3)]
+        lines = [f"{'>' * depth} {word}." for depth, words in enumerate(levels) for word in words]
+        rows.append((n, n % 50 or None, "user", "\n".join(lines)))
+        matches = [
+            (-depth, explained, place)
+            for depth in (1, 2)
+            for place, own in enumerate(own_words)
+            if (explained := sum(len(word) for word in levels[depth] if word in own))
+        ]
+        if matches:
+            expected[n] = ids[max(matches)[2]]
+        own_words.append(levels[0])
+    assert parents_of(spark, rows) == expected
+
+
 def test_odd_rows_get_defined_results(spark):
     rows = [(n, 1, "user", text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(100, None, None, "Said first."), *[(101, None, "user", "> Said first.\nAgreed.")] * 2]
