@@ -49,6 +49,8 @@ class OverlapRule:
 
     Wherever those fall, one of the ``masks`` must fit into the window with its ones on unchanged
     words. Masks that could miss an overlap are refused.
+
+    An item shorter than the window is its own window, with its share of the substitutions.
     """
 
     window: int = 13
@@ -65,6 +67,10 @@ class OverlapRule:
             if not any(ones.isdisjoint(replaced) for ones in placings):
                 raise ValueError(f"{self.masks} miss a window whose words {replaced} are replaced")
 
+    def substitutions_in(self, width: np.ndarray) -> np.ndarray:
+        """How many words may be replaced in windows of these widths."""
+        return width * self.substitutions // self.window
+
 
 def benchmark_overlaps(
     documents: DataFrame,
@@ -78,10 +84,10 @@ def benchmark_overlaps(
     counted from 0. Case and ASCII punctuation are ignored. The corpus is read once for each
     ``block_bytes`` of benchmark text, whose seeds take about twenty times that much memory.
 
-    An item shorter than the window matches only whole and unchanged, and one shorter than every
-    mask never. Null and empty texts match nothing; long ones are searched whole. Documents without
-    an id are left out, while items without one count. Repeated items count once, and repeated
-    documents repeat their rows. Other columns are ignored.
+    An item shorter than the window matches only whole: by default with one word replaced from 7
+    words on, and unchanged below that. Null and empty texts match nothing; long ones are searched
+    whole. Documents without an id are left out, while items without one count. Repeated items count
+    once, and repeated documents repeat their rows. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text(F.col("text")))
     items = items.where(F.col("text").isNotNull()).distinct()
@@ -143,12 +149,29 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return seeds
 
 
+def _seed_places(offsets: np.ndarray, rule: OverlapRule) -> Iterator[tuple[str, np.ndarray]]:
+    """Masks, each with the places in the items at which it is laid.
+
+    A short item is cut into one piece more than it may have words replaced, so one stays unchanged.
+    """
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    is_short = sizes < rule.window
+    for mask in rule.masks:
+        item, place = enumerate_groups(np.where(is_short, 0, np.maximum(sizes - len(mask) + 1, 0)))
+        yield mask, starts[item] + place
+    pieces = rule.substitutions_in(sizes) + 1
+    lengths = np.where(is_short, sizes // pieces, 0)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        item, piece = enumerate_groups(np.where(lengths == length, pieces, 0))
+        yield "1" * length, starts[item] + piece * length
+
+
 def _seed_index(items: pa.Table, rule: OverlapRule) -> SimpleNamespace:
     """The items' words, their sorted seeds, and a table that rules out most seeds at a glance."""
     words = _plain_words(items["text"].combine_chunks())
-    by_mask = [_seeds(words.hashes, mask) for mask in rule.masks]
-    seeds = np.concatenate(by_mask)
-    places = np.concatenate([np.arange(len(own), dtype=np.int32) for own in by_mask])
+    by_mask = list(_seed_places(words.offsets, rule))
+    seeds = np.concatenate([_seeds(words.hashes, mask)[own] for mask, own in by_mask])
+    places = np.concatenate([own for _, own in by_mask], dtype=np.int32)
     order = np.argsort(seeds)
     slot_bits = max(20, (_SLOTS_PER_SEED * len(seeds)).bit_length() - 1)
     shift = np.uint64(64 - slot_bits)
@@ -158,6 +181,7 @@ def _seed_index(items: pa.Table, rule: OverlapRule) -> SimpleNamespace:
         ids=items["item_id"].combine_chunks(),
         words=words.hashes,
         offsets=words.offsets,
+        masks=sorted({mask for mask, own in by_mask if len(own)}),
         seeds=seeds[order],
         places=places[order],
         taken=taken,
@@ -171,7 +195,7 @@ def _search(shared: Broadcast, rule: OverlapRule, batches: _Batches) -> _Batches
         words = _plain_words(chunk["text"])
         found = [
             _merged(_matching_windows(words, here, index, there, rule))
-            for here, there in _hits(words, index, rule)
+            for here, there in _hits(words, index)
         ]
         if found:
             text, item, first, end = _merged(np.hstack(found))
@@ -185,11 +209,9 @@ def _search(shared: Broadcast, rule: OverlapRule, batches: _Batches) -> _Batches
             )
 
 
-def _hits(
-    words: Words, index: SimpleNamespace, rule: OverlapRule
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _hits(words: Words, index: SimpleNamespace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places in the documents and in the items with equal seeds, a bounded number at a time."""
-    for mask in rule.masks:
+    for mask in index.masks:
         seeds = _seeds(words.hashes, mask)
         here = np.flatnonzero(index.taken[(seeds >> index.shift).view(np.int64)])
         first = np.searchsorted(index.seeds, seeds[here])
@@ -209,7 +231,7 @@ def _matching_windows(
     before = np.minimum(here - words.offsets[text], there - index.offsets[item])[:, None]
     after = np.minimum(words.offsets[text + 1] - here, index.offsets[item + 1] - there)[:, None]
     width = np.minimum(np.diff(index.offsets)[item], rule.window)[:, None]
-    needed = np.where(width < rule.window, width, rule.window - rule.substitutions)
+    needed = width - rule.substitutions_in(width)
 
     steps = np.arange(1 - rule.window, rule.window)
     ours = words.hashes.take(here[:, None] + steps, mode="clip")
@@ -219,7 +241,6 @@ def _matching_windows(
     agreeing = np.take_along_axis(so_far, starts + width, axis=1) - so_far[:, starts]
     shift = steps[starts]
     accepted = (agreeing >= needed) & (shift >= -before) & (shift + width <= after)
-    accepted &= width >= min(map(len, rule.masks))
     # All these windows contain the hit, so together they cover one stretch of words.
     first = here + shift[accepted.argmax(axis=1)]
     end = here + shift[::-1][accepted[:, ::-1].argmax(axis=1)] + width[:, 0]

@@ -26,13 +26,12 @@ ITEMS = "item_id long, text string"
 
 
 def slide_all_windows(document: list[str], item: list[str]) -> set[int]:
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
     return {
         here + n
         for here in range(len(document) - width + 1)
         for there in range(len(item) - width + 1)
-        if width >= 7
-        and sum(document[here + n] != item[there + n] for n in range(width)) <= allowed
+        if sum(document[here + n] != item[there + n] for n in range(width)) <= allowed
         for n in range(width)
     }
 
@@ -67,6 +66,16 @@ def test_overlaps_equal_a_comparison_of_all_windows_in_any_number_of_blocks(spar
         assert sorted(places) == sorted(expected)
 
 
+def test_short_items_match_whole_and_from_seven_words_on_with_one_replaced(spark):
+    items = {size: [f"w{size}x{n}" for n in range(size)] for size in range(1, 13)}
+    cases = [(size, at) for size in items for k in range(3) for at in combinations(range(size), k)]
+    rows = documents(spark, [f"so {' '.join(replaced(items[size], at))} ok" for size, at in cases])
+    benchmark = table(spark, [(size, " ".join(item)) for size, item in items.items()], ITEMS)
+    assert sorted(benchmark_overlaps(rows, benchmark).collect()) == [
+        (n, size, 1, size + 1) for n, (size, at) in enumerate(cases) if len(at) <= (size >= 7)
+    ]
+
+
 def test_odd_rows_get_defined_results(spark):
     item = " ".join(prose("item", 20))
     texts = [*enumerate(ODD_TEXTS), (50, " ".join(prose("long", 300_000)) + " " + item)]
@@ -75,9 +84,11 @@ def test_odd_rows_get_defined_results(spark):
     benchmark = table(spark, [*enumerate(ODD_TEXTS), (9, item), (9, item), (None, item)], ITEMS)
     report = records(contamination_report(rows, with_clutter(benchmark, "doc_id")))
     flagged = sorted((row["doc_id"], row["item_ids"]) for row in report if row["contaminated"])
-    assert flagged == [(50, [None, 9]), (51, [None, 9]), (51, [None, 9])]
+    # The odd texts from the fourth on have words, and so each matches itself as a short item.
+    themselves = [(n, [n]) for n in range(3, len(ODD_TEXTS))]
+    assert flagged == [*themselves, (50, [None, 9]), (51, [None, 9]), (51, [None, 9])]
     kept = drop_contaminated(rows, benchmark)
-    assert kept.columns == rows.columns and sorted(by_id(kept)) == list(range(len(ODD_TEXTS)))
+    assert kept.columns == rows.columns and sorted(by_id(kept)) == [0, 1, 2]
 
 
 def test_empty_tables(spark):
