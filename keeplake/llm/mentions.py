@@ -39,14 +39,23 @@ _IDENTIFIER = (
 )
 _MIN_IDENTIFIER_CHARS = 6
 
+# Any token at all: letters and digits of any script, with the signs that stand inside it.
+_ALPHANUMERIC = r"[\p{L}\p{M}\p{N}]"
+SIGN = r"[._/+@!#$%^&*?~-]"
+WORD = rf"{_ALPHANUMERIC}++(?:{SIGN}++{_ALPHANUMERIC}++)*+"
+
 
 @dataclass(frozen=True)
 class _Form:
-    """A ``pattern``, strings of which every match ``needs`` one, and a test of a match."""
+    """A ``pattern``, strings of which every match ``needs`` one, and a test of a match.
+
+    If the form ``is_dense``, the words around a match are matches too.
+    """
 
     pattern: str
     needs: Sequence[str]
     is_valid: Callable[[Column], Column]
+    is_dense: bool = False
 
 
 def _digit_count(value: Column) -> Column:
@@ -115,8 +124,24 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     ``byte_start`` and ``byte_end``, the ``value``, and the text just ``before`` and ``after`` it.
     Matches of one kind are leftmost and don't overlap; an invalid one is dropped, not shortened.
     """
+    return _without_overlaps(_located(documents, _FORMS), IDENTIFIER)
+
+
+def find_words(documents: DataFrame) -> DataFrame:
+    """Rows like those of ``find_mentions``, as identifiers, for all words that overlap no mention.
+
+    Every word is shuffled, so pass only the texts that matter.
+    """
+    forms = _FORMS | {"word": _Form(WORD, [""], lambda value: F.lit(True), is_dense=True)}
+    located = _located(documents, forms)
+    words = _without_overlaps(located, "word").where(F.col("kind") == "word")
+    return words.withColumn("kind", F.lit(IDENTIFIER))
+
+
+def _located(documents: DataFrame, forms: dict[str, _Form]) -> DataFrame:
+    """The valid matches of the forms, with their positions."""
     text = F.col("text").cast("string")
-    matches = F.concat(*(_matches(text, kind, form) for kind, form in _FORMS.items()))
+    matches = F.concat(*(_matches(text, kind, form) for kind, form in forms.items()))
     rows = documents.select("doc_id", text_hash().alias("text_hash"), F.inline_outer(matches))
     # One shuffle by text serves the removal of repeated rows and all the windows below.
     in_text = ("doc_id", "text_hash")
@@ -124,9 +149,9 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
     so_far = Window.partitionBy(*in_text, "kind").orderBy("number")
     value, is_valid = F.col("value"), F.lit(False)
-    for kind, form in _FORMS.items():
+    for kind, form in forms.items():
         is_valid = F.when(F.col("kind") == kind, form.is_valid(value)).otherwise(is_valid)
-    located = (
+    return (
         rows.withColumn("end", F.sum(F.col("gap_chars") + F.length(value)).over(so_far))
         .withColumn("byte_end", F.sum(F.col("gap_bytes") + F.octet_length(value)).over(so_far))
         .withColumn("start", F.col("end") - F.length(value))
@@ -135,17 +160,28 @@ def find_mentions(documents: DataFrame) -> DataFrame:
         .drop("number", "gap_chars", "gap_bytes")
     )
 
-    is_base, start, end = F.col("kind") != IDENTIFIER, F.col("start"), F.col("end")
-    by_text = Window.partitionBy(*in_text)
-    reach = F.max(F.when(is_base, end)).over(by_text.orderBy(start))
-    upcoming = F.min(F.when(is_base, start)).over(by_text.orderBy(start.desc()))
+
+def _without_overlaps(located: DataFrame, kind: str) -> DataFrame:
+    """Drop the matches of ``kind`` that overlap one of another kind."""
+    is_other, start, end = F.col("kind") != kind, F.col("start"), F.col("end")
+    by_text = Window.partitionBy("doc_id", "text_hash")
+    reach = F.max(F.when(is_other, end)).over(by_text.orderBy(start))
+    upcoming = F.min(F.when(is_other, start)).over(by_text.orderBy(start.desc()))
     is_clear = (F.coalesce(reach, start) <= start) & (F.coalesce(upcoming, end) >= end)
-    return located.withColumn("stays", is_base | is_clear).where("stays").drop("stays")
+    return located.withColumn("stays", is_other | is_clear).where("stays").drop("stays")
 
 
 def _matches(text: Column, kind: str, form: _Form) -> Column:
     """The matches of one form, each with the size of the gap before it and its surroundings."""
 
+    def before(found: Column, number: Column) -> Column:
+        neighbour = [F.get(found["values"], number - 1)] if form.is_dense else []
+        return F.concat_ws("", *neighbour, found["gaps"][number])
+
+    def after(found: Column, number: Column) -> Column:
+        neighbour = [F.get(found["values"], number + 1)] if form.is_dense else []
+        return F.concat_ws("", found["gaps"][number + 1], *neighbour)
+
     def described(found: Column) -> Column:
         return F.transform(
             found["values"],
@@ -155,8 +191,8 @@ def _matches(text: Column, kind: str, form: _Form) -> Column:
                 value.alias("value"),
                 F.length(found["gaps"][number]).alias("gap_chars"),
                 F.octet_length(found["gaps"][number]).alias("gap_bytes"),
-                F.right(found["gaps"][number], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(found["gaps"][number + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.right(before(found, number), F.lit(_CONTEXT_CHARS)).alias("before"),
+                F.left(after(found, number), F.lit(_CONTEXT_CHARS)).alias("after"),
             ),
         )
 

@@ -7,6 +7,10 @@ iteratively (after Agichtein and Gravano, "Snowball", 2000): a pattern is truste
 values are known to be of one kind, and trusted patterns vouch for their other values, which then
 lend support to further patterns. A value found in this way is reported wherever it stands.
 
+Any other word, such as a password without a digit, is a candidate where it follows a label or fits
+a trusted pattern; the pattern must keep its trust with all such words counted. A word that is far
+commoner elsewhere, like "none" in "password: none", is reported only in those places.
+
 Values are stored only as hashes.
 """
 
@@ -17,11 +21,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keeplake.functions.values import evaluated_once
 from keeplake.llm.mentions import (
     BASE_KINDS,
     IDENTIFIER,
     KEY_PREFIXES,
+    SIGN,
+    WORD,
     find_mentions,
+    find_words,
     kind_by_form,
     may_hold_mention,
     text_hash,
@@ -70,27 +78,7 @@ def personal_data_spans(
     may be null. Repeated rows give their spans once, and ``text_hash`` tells different texts under
     one id apart. If two kinds tie for a value, the last by name wins. Other columns are ignored.
     """
-    mentions = materialize(_described(find_mentions(documents)))
-    known = mentions.select("instance", F.col("seed_kind").alias("kind"))
-    if seeds is not None:
-        known = known.union(seeds.select(F.xxhash64(F.col("value").cast("string")), "kind"))
-    known = known.dropna().groupBy("instance").agg(F.max("kind").alias("kind"))
-    known = materialize(known.withColumn("confidence", F.lit(1.0)))
-
-    graph = materialize(_pattern_graph(mentions, documents, settings))
-    for _ in range(settings.iterations):
-        found = materialize(_discoveries(graph, known, settings))
-        if found.isEmpty():
-            break
-        known = known.union(found)
-
-    is_base = F.col("kind") != IDENTIFIER
-    places = ("doc_id", "text_hash", "start", "end", "byte_start", "byte_end")
-    base = mentions.where(is_base).select(*places, "kind", F.lit(1.0).alias("confidence"))
-    added = lookup_join(mentions.where(~is_base).select(*places, "instance"), known, "instance")
-    return base.withColumn("is_base", F.lit(True)).unionByName(
-        added.drop("instance").withColumn("is_base", F.lit(False))
-    )
+    return _spans(documents, seeds, settings)[0]
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -140,11 +128,115 @@ def without_personal_data(
 
     All texts count in learning the patterns, but those that cannot hold a span skip the join.
     """
-    spans = personal_data_spans(documents, seeds, settings)
+    spans, has_words = _spans(documents, seeds, settings)
+    if has_words:
+        return redact(documents, spans)
     is_suspect = may_hold_mention(F.col("text").cast("string"))
     return redact(documents.where(is_suspect), spans).union(documents.where(~is_suspect))
 
 
+def _spans(
+    documents: DataFrame, seeds: DataFrame | None, settings: Bootstrap
+) -> tuple[DataFrame, bool]:
+    """The spans, and whether plain words are among them, which any text may hold."""
+    documents = documents.select("doc_id", F.col("text").cast("string"))
+    mentions = materialize(_described(find_mentions(documents)))
+    has_label = F.lower("text").rlike(_label_pattern(sum(LABELS.values(), ())))
+    announced = _described(find_words(documents.where(has_label)))
+    announced = materialize(announced.where(F.col("seed_kind").isNotNull()))
+
+    given = mentions.select("instance", "kind").limit(0)
+    if seeds is not None:
+        given = given.union(seeds.select(F.xxhash64(F.col("value").cast("string")), "kind"))
+    known = given.union(mentions.union(announced).select("instance", "seed_kind"))
+    known = known.dropna().groupBy("instance").agg(F.max("kind").alias("kind"))
+    known = materialize(known.withColumn("confidence", F.lit(1.0)))
+
+    words, graph = _wherever_they_stand(announced, given, documents, settings), None
+    for _ in range(settings.iterations):
+        if graph is None:
+            graph = materialize(_pattern_graph(mentions.union(words), documents, settings))
+        trusted, found = _discoveries(graph, known, settings)
+        if not trusted.isEmpty():
+            vouched, values = _word_discoveries(documents, graph, trusted, known, settings)
+            vouched = materialize(vouched.subtract(announced))
+            if not vouched.isEmpty():
+                announced = announced.union(vouched)
+                words, graph = _wherever_they_stand(announced, given, documents, settings), None
+                found = materialize(found.union(values.join(found, "instance", "anti")))
+        if graph is not None and found.isEmpty():
+            break
+        known = known.union(found)
+
+    is_base = F.col("kind") != IDENTIFIER
+    places = ("doc_id", "text_hash", "start", "end", "byte_start", "byte_end")
+    base = mentions.where(is_base).select(*places, "kind", F.lit(1.0).alias("confidence"))
+    candidates = mentions.where(~is_base).union(words).select(*places, "instance")
+    added = lookup_join(candidates, known, "instance")
+    spans = base.withColumn("is_base", F.lit(True)).unionByName(
+        added.drop("instance").withColumn("is_base", F.lit(False))
+    )
+    return spans, not words.isEmpty()
+
+
+def _label_pattern(labels: tuple[str, ...]) -> str:
+    return rf"""(?<!\p{{L}})(?:{"|".join(labels)})["']? ?[:=] ?["']?"""
+
+
+def _holding(documents: DataFrame, parts: Column, wanted: DataFrame) -> DataFrame:
+    """The documents with one of their ``parts`` in the only column of ``wanted``."""
+    [key] = wanted.columns
+    hashed = documents.withColumn("holder", evaluated_once(text_hash()))
+    held = lookup_join(hashed.select("holder", F.explode(parts).alias(key)), wanted, key, "semi")
+    holders = materialize(held.select("holder").distinct())
+    return documents.join(holders, text_hash() == F.col("holder"), "semi")
+
+
+def _wherever_they_stand(
+    announced: DataFrame, given: DataFrame, documents: DataFrame, settings: Bootstrap
+) -> DataFrame:
+    """The ``announced`` words, and all uses of those that are specific enough or ``given``."""
+    if announced.isEmpty() and given.isEmpty():
+        return announced
+    values = F.regexp_extract_all("text", F.lit(WORD), 0)
+    instances = F.transform(values, lambda value: F.xxhash64(value))
+    counts = materialize(announced.groupBy("instance").agg(F.count("*").alias("announced")))
+    uses = documents.select(F.explode(instances).alias("instance"))
+    if is_small(counts):
+        uses = uses.join(counts, "instance", "semi")
+    specific = (
+        uses.groupBy("instance")
+        .count()
+        .join(counts, "instance")
+        .where(F.col("announced") >= settings.min_specificity * F.col("count"))
+    )
+    wanted = materialize(specific.select("instance").union(given.select("instance")).distinct())
+    words = _described(find_words(_holding(documents, instances, wanted)))
+    words = lookup_join(words, wanted, "instance", "semi")
+    return materialize(announced.unionByName(words).distinct())
+
+
+def _word_discoveries(
+    documents: DataFrame,
+    graph: DataFrame,
+    trusted: DataFrame,
+    known: DataFrame,
+    settings: Bootstrap,
+) -> tuple[DataFrame, DataFrame]:
+    """The words that patterns vouch for with all their words counted, and their new values."""
+    graph = lookup_join(graph, trusted, "pattern", "semi")
+    cues = materialize(graph.select("cue").distinct())
+    holders = _holding(documents, F.split(F.lower("text"), _NOT_A_LETTER), cues)
+    words = _described(find_words(holders))
+    beside = words.withColumn("pattern", F.explode("patterns.pattern"))
+    beside = materialize(lookup_join(beside, trusted, "pattern", "semi"))
+    if beside.isEmpty():
+        return beside.select(*words.columns), known.limit(0)
+    edges = graph.select("pattern", "instance").union(beside.select("pattern", "instance"))
+    trusted, values = _discoveries(edges.distinct(), known, settings)
+    return lookup_join(beside, trusted, "pattern", "semi").select(*words.columns), values
+
+
 def _with_list(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to each row the sorted ``items``, one for each ``item`` among the spans of its text."""
     lists = spans.groupBy(F.struct("doc_id", "text_hash").alias("owner"))
@@ -159,7 +251,7 @@ def _described(mentions: DataFrame) -> DataFrame:
     seed_kind = F.when(F.col("kind") != IDENTIFIER, F.col("kind"))
     seed_kind = seed_kind.when(value.rlike(_ACCESS_KEY), "secret")
     for kind, labels in LABELS.items():
-        announced = rf"""(?<!\p{{L}})(?:{"|".join(labels)})["']? ?[:=] ?["']?\z"""
+        announced = rf"{_label_pattern(labels)}{SIGN}*+\z"
         seed_kind = seed_kind.when(before.rlike(announced), kind)
     # Numbers that stand side by side make one invalid match, although each may be valid.
     seed_kind = seed_kind.otherwise(kind_by_form(value))
@@ -180,7 +272,7 @@ def _described(mentions: DataFrame) -> DataFrame:
 
 
 def _pattern_graph(mentions: DataFrame, documents: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The edges (``pattern``, ``instance``) of the patterns whose cue word is specific enough."""
+    """The edges (``cue``, ``pattern``, ``instance``) of the patterns with a specific cue word."""
     edges = materialize(
         mentions.select("instance", F.inline("patterns"))
         .where(F.col("cue") != "")
@@ -202,13 +294,15 @@ def _pattern_graph(mentions: DataFrame, documents: DataFrame, settings: Bootstra
         .join(cues, "cue")
         .where(F.col("beside_mentions") >= settings.min_specificity * F.col("count"))
     )
-    return lookup_join(edges, materialize(specific), "cue", "semi").select("pattern", "instance")
+    return lookup_join(edges, materialize(specific), "cue", "semi").drop("count")
 
 
-def _discoveries(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Score the patterns by the known values, and the other values by the patterns."""
-    labelled = materialize(lookup_join(graph, known, "instance", "left"))
-    trusted = (
+def _discoveries(
+    graph: DataFrame, known: DataFrame, settings: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The patterns that the known values make trusted, and the other values scored by those."""
+    labelled = materialize(lookup_join(graph.drop("cue"), known, "instance", "left"))
+    trusted = materialize(
         labelled.groupBy("pattern", "kind")
         .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
         .withColumn("values", F.sum("support").over(Window.partitionBy("pattern")))
@@ -220,8 +314,8 @@ def _discoveries(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> Dat
     unknown = labelled.where(F.col("kind").isNull()).select("pattern", "instance")
     # A value is wrong only if all the patterns that vouch for it are.
     confidence = 1 - F.exp(F.sum(F.log1p(-F.col("trust"))))
-    return (
-        lookup_join(unknown, materialize(trusted), "pattern")
+    return trusted, materialize(
+        lookup_join(unknown, trusted, "pattern")
         .groupBy("instance", "kind")
         .agg(F.round(confidence, 9).alias("confidence"))
         .groupBy("instance")
