@@ -23,13 +23,13 @@ from keeplake.session import build_session
 from keeplake.sinks.plain import write_parquet
 from keeplake.sinks.workspace import output_folder, scratch_scope
 
-MIN_LANGUAGE_SCORE = 0.5
+MAX_UNKNOWN_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely than not in none of the labelled languages."""
     prediction = LanguageModel.fit(docs).prediction(F.col("text"))
-    return docs.where(prediction["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(prediction["unknown"] <= MAX_UNKNOWN_SHARE)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ _CHUNK_BYTES = 2 << 20
 _PLAIN_BITS_PER_BYTE = 8
 
 _AUTOMATON = "lang string, sample_bytes long, symbols binary, moves binary"
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_PREDICTION = "lang_pred string, score double, bits_per_byte double, unknown double"
 
 
 @dataclass(frozen=True)
@@ -96,12 +96,12 @@ class LanguageModel:
         return cls(context.broadcast(automata.sort_by("lang").to_pylist()))
 
     def prediction(self, text: Column) -> Column:
-        """A struct of ``lang_pred``, ``score`` and ``bits_per_byte`` for a whole text.
+        """A struct of ``lang_pred``, ``score``, ``bits_per_byte`` and ``unknown`` for a whole text.
 
         The score is the winner's share of the probability among the languages and "none of them",
-        so it is near 0 for gibberish and for unknown scripts. A tie goes to the first name. A text
-        that is null or has no letter is ``und`` with score 0, and so is every text if the model
-        has learned no language.
+        so it is near 0 for gibberish and for unknown scripts; ``unknown`` is the share of "none of
+        them". A tie goes to the first name. A text that is null or has no letter is ``und`` with
+        score 0 and ``unknown`` 1, and so is every text if the model has learned no language.
         """
         automata = self.automata
 
@@ -116,7 +116,7 @@ class LanguageModel:
         return predict(valid_text(text))
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Every row, repeated or not, with the fields of ``prediction`` for its ``text``.
+        """Every row, repeated or not, with the first three fields of its text's ``prediction``.
 
         They replace columns of the same names. Nothing is shuffled.
         """
@@ -220,7 +220,7 @@ def _phrase_counts(stream: np.ndarray, offsets: np.ndarray, automata: list[dict]
 def _predict(texts: pa.Array, automata: list[dict]) -> pa.StructArray:
     names = np.array([automaton["lang"] for automaton in automata] + [UNDETERMINED], object)
     winner, score = np.full(len(texts), len(automata)), np.zeros(len(texts))
-    rate = np.full(len(texts), np.nan)
+    rate, unknown = np.full(len(texts), np.nan), np.ones(len(texts))
     lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
     if automata and lettered.true_count:
         rows = lettered.to_numpy(zero_copy_only=False)
@@ -230,6 +230,9 @@ def _predict(texts: pa.Array, automata: list[dict]) -> pa.StructArray:
         rivals = np.vstack([bits, _PLAIN_BITS_PER_BYTE * np.diff(offsets)])
         winner[rows] = bits.argmin(axis=0)
         score[rows] = np.exp2(-np.logaddexp2.reduce(bits.min(axis=0) - rivals, axis=0))
+        unknown[rows] = np.exp2(-np.logaddexp2.reduce(rivals[-1] - rivals, axis=0))
         rate[rows] = bits.min(axis=0) / np.diff(offsets)
     fields = [pa.array(names[winner], pa.string()), score, pa.array(rate, from_pandas=True)]
-    return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
+    return pa.StructArray.from_arrays(
+        [*fields, unknown], ["lang_pred", "score", "bits_per_byte", "unknown"]
+    )

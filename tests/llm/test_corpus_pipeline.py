@@ -5,7 +5,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.support import by_id, length_of, prose, replaced
+from tests.llm.support import by_id, length_of, prose, replaced, table
 
 # The last two columns of the documents clash with results of the stages.
 COLUMNS = {
@@ -54,6 +54,14 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, outp
     assert packed == {n: length_of(row["text"]) for n, row in final.items()}
 
 
+def test_a_tie_between_known_languages_keeps_the_document(spark):
+    text = " ".join(prose(1, 200))
+    rows = [(n, text, lang) for n, lang in enumerate(["ba", "ko", "mi"])]
+    rows += [(3, "这是一种没有学过的语言", None), (4, "12 34", None), (5, None, None)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    assert sorted(by_id(corpus_pipeline.keep_known_languages(spark, docs, ""))) == [0, 1, 2]
+
+
 def test_bytes_that_are_not_text_stop_no_stage(spark, tmp_path):
     folder = write_corpus(tmp_path, benchmark=[(1, " ".join(prose("item", 20)))])
     # The text is deliberately corrupted with bytes that UTF-8 does not allow.
