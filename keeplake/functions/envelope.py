@@ -129,23 +129,38 @@ def payload_texts(text: ColumnOrName) -> Column:
     return F.from_json(text, "payload map<string, string>").payload
 
 
-def without_payload(text: ColumnOrName) -> Column:
-    """A text with the same ``listed_fields`` as the message, and nothing of its row.
+def split_envelope(text: ColumnOrName) -> Column:
+    """Two texts: a ``header`` with the message's ``listed_fields``, a ``body`` with its payload.
 
-    Messages with the same schema give the same text, so a schema need be parsed only once.
+    Messages with the same schema give the same header, which has nothing of their rows, so a schema
+    need be parsed only once. The body lacks the schema if that comes first, as the connector sends
+    it. It stands for the message only where the header is valid JSON.
     """
     separator = "," + _PAYLOAD_MEMBER
 
     def lacks_schema(parsed: Column) -> Column:
         return _is_whole(parsed) & _message(parsed)["schema"].isNull()
 
-    def reduced(head: Column) -> Column:
-        rest = F.overlay(column(text).cast("binary"), F.lit(b"{"), 1, F.octet_length(head) + 1)
-        is_payload = let(_parse_framed(rest.cast("string"), schema=TEXT), lacks_schema)
+    def parts(header: Column, body: Column) -> Column:
+        return F.struct(header.alias("header"), body.alias("body"))
+
+    def split(head: Column) -> Column:
+        whole = column(text)
+        rest = F.overlay(whole.cast("binary"), F.lit(b"{"), 1, F.octet_length(head) + 1)
+        rest = rest.cast("string")
+        is_payload = let(_parse_framed(rest, schema=TEXT), lacks_schema)
         emptied = F.concat(head, F.lit(separator + "null}"))
-        return F.when(is_payload, emptied).otherwise(F.to_json(_parse_schema(text)))
+        # Only an object is sure to replace a payload that the head may have as well.
+        body = F.when(rest.startswith("{" + _PAYLOAD_MEMBER + "{"), rest).otherwise(whole)
+        unusual = parts(F.to_json(_parse_schema(text)), whole)
+        return F.when(is_payload, parts(emptied, body)).otherwise(unusual)
+
+    return let(F.substring_index(text, separator, 1), split)
 
-    return let(F.substring_index(text, separator, 1), reduced)
+
+def without_payload(text: ColumnOrName) -> Column:
+    """A text with the same ``listed_fields`` as the message, and nothing of its row."""
+    return split_envelope(text).header
 
 
 def listed_fields(text: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ from keeplake.functions.envelope import (
     listed_fields,
     parse_envelope,
     payload_field,
-    without_payload,
+    split_envelope,
 )
 from keeplake.functions.times import DAY, MICROSECOND
 from keeplake.functions.values import evaluated_once, rows_of
@@ -50,6 +50,9 @@ PROFILE = schema(
 # The names of tables and columns are collected. More than this are a fault upstream, and an error.
 _MAX_NAMES = 100_000
 
+# Files are merged by one task, so those of a batch with more rows of a topic are left as they are.
+_MAX_ROWS_TO_MERGE = 1_000_000
+
 
 class LandedColumn(NamedTuple):
     """The stored column that holds one field of a topic, where messages give it one type."""
@@ -78,6 +81,9 @@ class AllTablesLanding(StreamJob):
 
     name = "all_tables"
 
+    # Spark cuts files by their stored size, and messages unpack to some twenty times that.
+    run_defaults = {"spark.sql.files.maxPartitionBytes": "16m"}
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.catalog = BatchTable(spark, f"{self.folder}/columns", _CATALOG)
@@ -102,10 +108,12 @@ class AllTablesLanding(StreamJob):
     def transform(self, source: ChangeSource) -> DataFrame:
         text = F.col("msg_value").cast("string").alias("text")
         messages = source.messages(self.spark).select("topic", *POSITION, text)
-        return messages.withColumn("header", evaluated_once(without_payload("text")))
+        messages = messages.withColumn("parts", evaluated_once(split_envelope("text")))
+        return messages.select("topic", *POSITION, "parts.header", "parts.body")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # The schema is most of a message. Compression keeps it once for thousands of them.
+        with cached(batch, compressed=True):
             # A topic has few schemas, so each is taken apart once and joined back to its messages.
             schemas = materialize(
                 batch.groupBy("topic", "header")
@@ -118,8 +126,10 @@ class AllTablesLanding(StreamJob):
             messages = lookup_join(messages, schemas.select("header", "listed"), "header")
             for topic, rows in _all_of(schemas.groupBy("topic").sum("count")):
                 own = messages.where(F.col("topic") == topic)
-                # A writer is kept from batch to batch, so that it can merge its small files.
-                writer = self._writers.setdefault(topic, self.table(topic, columns[topic]))
+                writer = self.table(topic, columns[topic])
+                if rows <= _MAX_ROWS_TO_MERGE:
+                    # A writer is kept from batch to batch, so that it can merge its small files.
+                    writer = self._writers.setdefault(topic, writer)
                 writer.append(_typed_rows(own, columns[topic]), batch_id)
                 report(f"batch {batch_id}", topic=topic, rows=rows, columns=len(columns[topic]))
 
@@ -170,7 +180,7 @@ def _typed_rows(messages: DataFrame, columns: Sequence[LandedColumn]) -> DataFra
     values = []
     for number, layer in enumerate(zip_longest(*alike.values())):
         layer = [column for column in layer if column]
-        parsed = parse_envelope("text", StructType([column.field for column in layer]))
+        parsed = parse_envelope("body", StructType([column.field for column in layer]))
         messages = messages.withColumn(f"parsed{number}", evaluated_once(parsed))
         for column in layer:
             entry = F.struct(*(F.lit(getattr(column, n)).alias(n) for n in column._fields[1:3]))
