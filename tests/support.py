@@ -16,6 +16,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,7 +110,18 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    # Once its list of stages is full, Spark forgets the skipped ones first, which read nothing, and
+    # then the oldest. So no stage that ran is missing while the action fills only part of the list.
+    assert len(stages) < int(spark.conf.get("spark.ui.retainedStages", "1000")) / 2
+    rows = 0
+    for stage in stages:
+        try:
+            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            if error.java_exception.getMessage() != f"No stage with id {stage}":
+                raise
+    return rows
 
 
 def stored_bytes(folder: Path | str) -> bytes:
