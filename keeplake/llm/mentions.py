personal_data_report: search only the lines that can match

Symptom: Finding personal data took 706 CPU seconds per GB, although few lines hold any.
Evidence: On 0.51 GB, the form patterns ran over whole texts (85 s), all labels were tried at every character, and 2.8 million words were shuffled twice to look at the few beside a label or cue.
Fix: Put cheap tests before the costly patterns, so that only runs of lines that may hold a mention, label, cue or known value are searched. Skipped lines still count in positions, and the spans stay the same.
Effect: at 0.6 GB of input CPU 871 -> 593 s, shuffle 0.24 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 210 -> 182 MB; at 6 GB of input CPU 7653 -> 5108 s, shuffle 3.63 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 60.44 -> 60.44 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 1409 -> 721 MB; with hot keys, at 0.6 GB of input CPU 399 -> 437 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.14 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -3,6 +3,8 @@
 Spark can list a pattern's matches and the gaps between them, and running sums of their lengths give
 the positions. Every pattern is anchored or possessive, so its work is linear in the text, and no
 run of digits or letters can overflow the regular-expression engine's stack.
+
+No match crosses a line break, so the patterns see only *passages*: runs of the lines that matter.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ from string import digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeplake.functions.values import any_of, first_label
+from keeplake.functions.values import any_of, first_label, holds, or_zero
 
 IDENTIFIER = "identifier"
 
 # A mention's cue words are looked for this far on either side.
-_CONTEXT_CHARS = 40
+CONTEXT_CHARS = 40
 
 _MAILBOX = r"[A-Za-z0-9._%+-]"
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
@@ -121,43 +123,87 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     """One row per valid match of a base kind, and per identifier that overlaps none of those.
 
     A row has ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end`` in code points, the same as
-    ``byte_start`` and ``byte_end``, the ``value``, and the text just ``before`` and ``after`` it.
-    Matches of one kind are leftmost and don't overlap; an invalid one is dropped, not shortened.
+    ``byte_start`` and ``byte_end``, the ``value``, and its passage's text just ``before`` and
+    ``after`` it. Matches of one kind are leftmost and don't overlap; an invalid one is dropped, not
+    shortened.
     """
-    return _without_overlaps(_located(documents, _FORMS), IDENTIFIER)
+    suspects = documents.where(may_hold_mention(F.col("text").cast("string")))
+    return _without_overlaps(_located(_passages(suspects, may_hold_mention), _FORMS), IDENTIFIER)
 
 
-def find_words(documents: DataFrame) -> DataFrame:
-    """Rows like those of ``find_mentions``, as identifiers, for all words that overlap no mention.
+def find_words(
+    documents: DataFrame, on_line: Callable[[Column], Column] = lambda line: F.lit(True)
+) -> DataFrame:
+    """Rows like those of ``find_mentions``, as identifiers, for the words that overlap no mention.
 
-    Every word is shuffled, so pass only the texts that matter.
+    Every word of the lines for which ``on_line`` holds is shuffled, so keep only those that matter.
     """
     forms = _FORMS | {"word": _Form(WORD, [""], lambda value: F.lit(True), is_dense=True)}
-    located = _located(documents, forms)
+    located = _located(_passages(documents, on_line), forms)
     words = _without_overlaps(located, "word").where(F.col("kind") == "word")
     return words.withColumn("kind", F.lit(IDENTIFIER))
 
 
-def _located(documents: DataFrame, forms: dict[str, _Form]) -> DataFrame:
-    """The valid matches of the forms, with their positions."""
-    text = F.col("text").cast("string")
-    matches = F.concat(*(_matches(text, kind, form) for kind, form in forms.items()))
-    rows = documents.select("doc_id", text_hash().alias("text_hash"), F.inline_outer(matches))
+def _passages(documents: DataFrame, on_line: Callable[[Column], Column]) -> DataFrame:
+    """One row per ``passage``, a run of the lines for which ``on_line`` holds.
+
+    It begins at ``first_line``, ``step_chars`` or ``step_bytes`` after the start of the passage
+    before it, or else of the text.
+    """
+    lines, kept, firsts, lasts = map(F.col, ("lines", "kept", "firsts", "lasts"))
+
+    def edges(side: int) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(kept) - 1)
+        return F.filter(numbers, lambda n: kept[n] & ~holds(F.get(kept, n + side)))
+
+    def passage(first: Column, number: Column) -> Column:
+        previous = or_zero(F.get(firsts, number - 1))
+        step = F.concat_ws("\n", F.slice(lines, previous + 1, first - previous), F.lit(""))
+        own_lines = F.slice(lines, first + 1, lasts[number] - first + 1)
+        return F.struct(
+            first.alias("first_line"),
+            F.length(step).alias("step_chars"),
+            F.octet_length(step).alias("step_bytes"),
+            F.concat_ws("\n", own_lines).alias("passage"),
+        )
+
+    return (
+        documents.withColumn("text_hash", text_hash())
+        .withColumn("lines", F.split(F.col("text").cast("string"), "\n"))
+        .withColumn("kept", F.transform(lines, on_line))
+        .withColumns({"firsts": edges(-1), "lasts": edges(1)})
+        .select("doc_id", "text_hash", F.inline(F.transform(firsts, passage)))
+    )
+
+
+def _located(passages: DataFrame, forms: dict[str, _Form]) -> DataFrame:
+    """The valid matches of the forms, with their positions in the whole text."""
+    matches = F.concat(*(_matches(F.col("passage"), kind, forms[kind]) for kind in sorted(forms)))
+    # A passage's step counts once, on the row that sorts first. Even one without a match has a row.
+    rows = passages.select("*", F.posexplode_outer(matches).alias("number", "match"))
+    is_first = or_zero("number") == 0
+    steps = [F.when(is_first, F.col(step)).alias(step) for step in ("step_chars", "step_bytes")]
     # One shuffle by text serves the removal of repeated rows and all the windows below.
     in_text = ("doc_id", "text_hash")
-    rows = rows.where(F.col("kind").isNotNull()).repartition(*in_text).distinct()
+    rows = rows.select(*in_text, "first_line", *steps, "number", "match.*")
+    rows = rows.repartition(*in_text).distinct()
 
-    so_far = Window.partitionBy(*in_text, "kind").orderBy("number")
+    up_to_passage = Window.partitionBy(*in_text).orderBy("first_line", "kind", "number")
+    in_passage = Window.partitionBy(*in_text, "first_line", "kind").orderBy("number")
     value, is_valid = F.col("value"), F.lit(False)
     for kind, form in forms.items():
         is_valid = F.when(F.col("kind") == kind, form.is_valid(value)).otherwise(is_valid)
+
+    def end(step: str, gap: str, size: Column) -> Column:
+        return F.sum(step).over(up_to_passage) + F.sum(F.col(gap) + size).over(in_passage)
+
     return (
-        rows.withColumn("end", F.sum(F.col("gap_chars") + F.length(value)).over(so_far))
-        .withColumn("byte_end", F.sum(F.col("gap_bytes") + F.octet_length(value)).over(so_far))
+        rows.withColumn("end", end("step_chars", "gap_chars", F.length(value)))
+        .withColumn("byte_end", end("step_bytes", "gap_bytes", F.octet_length(value)))
         .withColumn("start", F.col("end") - F.length(value))
         .withColumn("byte_start", F.col("byte_end") - F.octet_length(value))
         .where(is_valid)
-        .drop("number", "gap_chars", "gap_bytes")
+        .drop("first_line", "step_chars", "step_bytes", "number", "gap_chars", "gap_bytes")
     )
 
 
@@ -187,12 +233,11 @@ def _matches(text: Column, kind: str, form: _Form) -> Column:
             found["values"],
             lambda value, number: F.struct(
                 F.lit(kind).alias("kind"),
-                number.alias("number"),
                 value.alias("value"),
                 F.length(found["gaps"][number]).alias("gap_chars"),
                 F.octet_length(found["gaps"][number]).alias("gap_bytes"),
-                F.right(before(found, number), F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(after(found, number), F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.right(before(found, number), F.lit(CONTEXT_CHARS)).alias("before"),
+                F.left(after(found, number), F.lit(CONTEXT_CHARS)).alias("after"),
             ),
         )
 

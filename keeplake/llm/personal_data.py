@@ -21,9 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeplake.functions.values import evaluated_once
+from keeplake.functions.values import any_of, evaluated_once
 from keeplake.llm.mentions import (
     BASE_KINDS,
+    CONTEXT_CHARS,
     IDENTIFIER,
     KEY_PREFIXES,
     SIGN,
@@ -45,7 +46,15 @@ LABELS = {
 
 _ACCESS_KEY = rf"^(?:{'|'.join(KEY_PREFIXES)}).{{16}}"
 _NOT_A_LETTER = r"\P{L}+"
-_BETWEEN = r"[^\p{L}\p{N}\n]{1,5}"
+_MAX_BETWEEN = 5
+_BETWEEN = rf"[^\p{{L}}\p{{N}}\n]{{1,{_MAX_BETWEEN}}}"
+
+# A cue is read from a cut of its line. It is a word of the whole line too, unless the cut goes
+# through the word, changes how a sigma is lowered, or meets a letter too new for Java's patterns.
+_MAY_ALTER_CUE = rf"\p{{L}}{{{CONTEXT_CHARS - _MAX_BETWEEN}}}|[Σ\p{{Cn}}]"
+
+# Up to this many searches for a substring cost far less than splitting a text into words.
+_FEW_CUES = 10
 
 
 @dataclass(frozen=True)
@@ -141,8 +150,7 @@ def _spans(
     """The spans, and whether plain words are among them, which any text may hold."""
     documents = documents.select("doc_id", F.col("text").cast("string"))
     mentions = materialize(_described(find_mentions(documents)))
-    has_label = F.lower("text").rlike(_label_pattern(sum(LABELS.values(), ())))
-    announced = _described(find_words(documents.where(has_label)))
+    announced = _described(find_words(documents.where(_has_label(F.col("text"))), _may_hold_seed))
     announced = materialize(announced.where(F.col("seed_kind").isNotNull()))
 
     given = mentions.select("instance", "kind").limit(0)
@@ -183,13 +191,44 @@ def _label_pattern(labels: tuple[str, ...]) -> str:
     return rf"""(?<!\p{{L}})(?:{"|".join(labels)})["']? ?[:=] ?["']?"""
 
 
+def _may_hold_label(text: Column) -> Column:
+    return text.contains(":") | text.contains("=")
+
+
+def _may_hold_seed(text: Column) -> Column:
+    return _may_hold_label(text) | may_hold_mention(text)
+
+
+def _has_label(text: Column) -> Column:
+    """Looks back from each ":" and "=", rather than trying all labels at every character."""
+    labelled = f"[:=](?<={_label_pattern(sum(LABELS.values(), ()))})"
+    return _may_hold_label(text) & F.lower(text).rlike(labelled)
+
+
+def _instances(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda word: F.xxhash64(word))
+
+
+def _cue_words(lowered: Column) -> Column:
+    return F.split(lowered, _NOT_A_LETTER)
+
+
+def _lines_with(cues: DataFrame, lowered: Column) -> Column:
+    """The text's lines that contain one of a few ``cues``, or all lines if there are many."""
+    few = [row.cue for row in cues.take(_FEW_CUES + 1)]
+    if len(few) > _FEW_CUES:
+        return lowered
+    lines = F.filter(F.split(lowered, "\n"), lambda line: any_of(map(line.contains, few)))
+    return F.concat_ws("\n", lines)
+
+
 def _holding(documents: DataFrame, parts: Column, wanted: DataFrame) -> DataFrame:
-    """The documents with one of their ``parts`` in the only column of ``wanted``."""
+    """The documents with ``parts`` in the only column of ``wanted``, and those as ``held``."""
     [key] = wanted.columns
     hashed = documents.withColumn("holder", evaluated_once(text_hash()))
     held = lookup_join(hashed.select("holder", F.explode(parts).alias(key)), wanted, key, "semi")
-    holders = materialize(held.select("holder").distinct())
-    return documents.join(holders, text_hash() == F.col("holder"), "semi")
+    holders = materialize(held.groupBy("holder").agg(F.collect_set(key).alias("held")))
+    return documents.join(holders, text_hash() == F.col("holder")).drop("holder")
 
 
 def _wherever_they_stand(
@@ -198,8 +237,7 @@ def _wherever_they_stand(
     """The ``announced`` words, and all uses of those that are specific enough or ``given``."""
     if announced.isEmpty() and given.isEmpty():
         return announced
-    values = F.regexp_extract_all("text", F.lit(WORD), 0)
-    instances = F.transform(values, lambda value: F.xxhash64(value))
+    instances = _instances(F.col("text"))
     counts = materialize(announced.groupBy("instance").agg(F.count("*").alias("announced")))
     uses = documents.select(F.explode(instances).alias("instance"))
     if is_small(counts):
@@ -211,7 +249,8 @@ def _wherever_they_stand(
         .where(F.col("announced") >= settings.min_specificity * F.col("count"))
     )
     wanted = materialize(specific.select("instance").union(given.select("instance")).distinct())
-    words = _described(find_words(_holding(documents, instances, wanted)))
+    holders = _holding(documents, instances, wanted)
+    words = _described(find_words(holders, lambda line: F.arrays_overlap(_instances(line), "held")))
     words = lookup_join(words, wanted, "instance", "semi")
     return materialize(announced.unionByName(words).distinct())
 
@@ -224,10 +263,14 @@ def _word_discoveries(
     settings: Bootstrap,
 ) -> tuple[DataFrame, DataFrame]:
     """The words that patterns vouch for with all their words counted, and their new values."""
+
+    def may_hold_cue(line: Column) -> Column:
+        return F.arrays_overlap(_cue_words(F.lower(line)), "held") | line.rlike(_MAY_ALTER_CUE)
+
     graph = lookup_join(graph, trusted, "pattern", "semi")
     cues = materialize(graph.select("cue").distinct())
-    holders = _holding(documents, F.split(F.lower("text"), _NOT_A_LETTER), cues)
-    words = _described(find_words(holders))
+    holders = _holding(documents, _cue_words(_lines_with(cues, F.lower("text"))), cues)
+    words = _described(find_words(holders, may_hold_cue))
     beside = words.withColumn("pattern", F.explode("patterns.pattern"))
     beside = materialize(lookup_join(beside, trusted, "pattern", "semi"))
     if beside.isEmpty():
@@ -284,7 +327,7 @@ def _pattern_graph(mentions: DataFrame, documents: DataFrame, settings: Bootstra
         .agg(F.sum("count").alias("beside_mentions"), F.count("*").alias("edges"))
         .where(F.col("edges") >= settings.min_support)
     )
-    words = F.split(F.lower(F.col("text").cast("string")), _NOT_A_LETTER)
+    words = _cue_words(F.lower(F.col("text").cast("string")))
     uses = documents.select(F.explode(words).alias("cue"))
     if is_small(cues):
         uses = uses.join(cues, "cue", "semi")
