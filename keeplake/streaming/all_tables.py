@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count, zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,12 +23,12 @@ from keeplake.functions.envelope import (
     split_envelope,
 )
 from keeplake.functions.times import DAY, MICROSECOND
-from keeplake.functions.values import evaluated_once, rows_of
+from keeplake.functions.values import any_of, evaluated_once, rows_of
 from keeplake.jobs import job
 from keeplake.operators.changes import POSITION
 from keeplake.operators.skew import lookup_join
 from keeplake.reporting import report
-from keeplake.schemas import CARD_NUMBER, LONG, MESSAGES, TEXT, TIMESTAMP, schema
+from keeplake.schemas import CARD_NUMBER, DOUBLE, LONG, MESSAGES, TEXT, TIMESTAMP, schema
 from keeplake.sinks.batches import BATCH_ID, BatchTable
 from keeplake.sinks.formats import lake_format
 from keeplake.sinks.plain import no_rows
@@ -53,6 +53,10 @@ _MAX_NAMES = 100_000
 # Files are merged by one task, so those of a batch with more rows of a topic are left as they are.
 _MAX_ROWS_TO_MERGE = 1_000_000
 
+# A value is profiled in one of these columns: dates as whole days, timestamps as microseconds.
+_VALUE = schema(whole=LONG, real=DOUBLE, text=TEXT)
+_MICROSECONDS_PER_UNIT = {"date": DAY // MICROSECOND, "timestamp": 1}
+
 
 class LandedColumn(NamedTuple):
     """The stored column that holds one field of a topic, where messages give it one type."""
@@ -121,10 +125,11 @@ class AllTablesLanding(StreamJob):
                 .withColumn("listed", _typed_fields("header"))
                 .withColumn("header", F.xxhash64("topic", "header"))
             )
-            columns = self._with_new_columns(schemas, batch_id)
+            topics, fields = _topics_and_fields(schemas)
+            columns = self._with_new_columns(fields, batch_id)
             messages = batch.withColumn("header", F.xxhash64("topic", "header"))
             messages = lookup_join(messages, schemas.select("header", "listed"), "header")
-            for topic, rows in _all_of(schemas.groupBy("topic").sum("count")):
+            for topic, rows in topics:
                 own = messages.where(F.col("topic") == topic)
                 writer = self.table(topic, columns[topic])
                 if rows <= _MAX_ROWS_TO_MERGE:
@@ -134,13 +139,18 @@ class AllTablesLanding(StreamJob):
                 report(f"batch {batch_id}", topic=topic, rows=rows, columns=len(columns[topic]))
 
     def result(self) -> DataFrame:
-        profiles = (_profile(self.table(t, own).read(), own) for t, own in self.columns().items())
-        return reduce(DataFrame.union, profiles, no_rows(self.spark, PROFILE))
-
-    def _with_new_columns(self, schemas: DataFrame, batch_id: int) -> dict[str, list[LandedColumn]]:
+        columns, counts = [], []
+        for topic, own in self.columns().items():
+            numbered = dict(enumerate(own, start=len(columns)))
+            counts.append(_value_counts(self.table(topic, own).read(), numbered))
+            columns += own
+        empty = no_rows(self.spark, PROFILE)
+        return empty.union(_profile(reduce(DataFrame.union, counts), columns)) if counts else empty
+
+    def _with_new_columns(self, fields: list[Row], batch_id: int) -> dict[str, list[LandedColumn]]:
         """Name the batch's new columns, and record them before any row uses them."""
         columns, added = self.columns(), []
-        for listed in sorted(_all_of(schemas.select("topic", F.inline("listed")).distinct())):
+        for listed in sorted(fields):
             known = columns[listed.topic]
             if tuple(listed) not in {column[:3] for column in known}:
                 added.append(LandedColumn(*listed, _free_name(listed.field_name, known)))
@@ -152,10 +162,28 @@ class AllTablesLanding(StreamJob):
 
 
 def _all_of(names: DataFrame) -> list:
-    rows = names.take(_MAX_NAMES + 1)
-    if len(rows) > _MAX_NAMES:
+    return _within_limit(names.take(_MAX_NAMES + 1))
+
+
+def _within_limit(names: list) -> list:
+    if len(names) > _MAX_NAMES:
         raise ValueError(f"the messages name over {_MAX_NAMES} tables or columns")
-    return rows
+    return names
+
+
+def _topics_and_fields(schemas: DataFrame) -> tuple[list[tuple[str, int]], list[Row]]:
+    """Each topic with its number of messages, and the fields that they list, from one query."""
+    # Every schema gets one more entry, without a name, under which its topic is counted.
+    entries = F.array_append(F.coalesce("listed", F.array()), F.lit(None))
+    counts = (
+        schemas.select("topic", "count", F.inline(entries))
+        .groupBy(F.struct("topic", "field_name", "column_type"))
+        .sum("count")
+        .take(2 * _MAX_NAMES + 1)
+    )
+    topics = [(entry.topic, rows) for entry, rows in counts if entry.field_name is None]
+    fields = [entry for entry, _ in counts if entry.field_name is not None]
+    return _within_limit(topics), _within_limit(fields)
 
 
 def _typed_fields(header: str) -> Column:
@@ -190,34 +218,46 @@ def _typed_rows(messages: DataFrame, columns: Sequence[LandedColumn]) -> DataFra
     return messages.select(*POSITION, *values)
 
 
-def _profile(rows: DataFrame, columns: Sequence[LandedColumn]) -> DataFrame:
-    """One line per column. Equal values are counted together first, so a common one is no load."""
+def _value_counts(rows: DataFrame, columns: Mapping[int, LandedColumn]) -> DataFrame:
+    """One line per column ``number`` and value. Counted together, a common value is no load."""
 
-    def cell(column: LandedColumn) -> dict[str, object]:
-        value, time = F.col(column.column_name), F.lit(None).cast("long")
-        if column.column_type == "double":
-            # Adding zero turns -0.0 into 0.0.
-            value = value + 0.0
-        elif column.column_type == "timestamp":
-            value = time = F.unix_micros(value)
+    def cell(number: int, column: LandedColumn) -> dict[str, object]:
+        value, kind = F.col(column.column_name), column.field.dataType
+        if column.column_type == "timestamp":
+            value, kind = F.unix_micros(value), LONG
         elif column.column_type == "date":
-            value = F.unix_date(value)
-            time = F.try_multiply(value.cast("long"), F.lit(DAY // MICROSECOND))
-        return dict(zip(PROFILE.names, column[:3]), value=value.cast("string"), time=time)
+            value, kind = F.unix_date(value).cast(LONG), LONG
+        own = (value if f.dataType == kind else F.lit(None).cast(f.dataType) for f in _VALUE)
+        return dict(zip(_VALUE.names, own), number=number)
 
-    names = PROFILE.names[:3]
+    is_filled = any_of(F.col(name).isNotNull() for name in _VALUE.names)
     return (
-        rows.select(rows_of(*map(cell, columns)))
-        .groupBy(*names, "value", "time")
+        rows.select(rows_of(*(cell(number, column) for number, column in columns.items())))
+        .groupBy("number", *_VALUE.names)
         .count()
-        .groupBy(*names)
+        .select("number", "whole", is_filled.alias("is_filled"), "count")
+    )
+
+
+def _profile(counts: DataFrame, columns: Sequence[LandedColumn]) -> DataFrame:
+    """One line per column. Its names are added last, so that no value carries them along."""
+
+    def by_number(values: Iterable[object]) -> Column:
+        return F.lit(list(values))[F.col("number")]
+
+    names = (by_number(getattr(c, name) for c in columns).alias(name) for name in PROFILE.names[:3])
+    unit = by_number(_MICROSECONDS_PER_UNIT.get(c.column_type) for c in columns)
+    time = F.try_multiply("whole", unit.cast(LONG))
+    return (
+        counts.groupBy("number")
         .agg(
-            F.sum("count"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)),
-            F.count("value"),
-            F.timestamp_micros(F.min("time")),
-            F.timestamp_micros(F.max("time")),
+            F.sum("count").alias("table_rows"),
+            F.sum(F.when(F.col("is_filled"), F.col("count")).otherwise(0)).alias("filled_rows"),
+            F.count_if("is_filled").alias("distinct_values"),
+            F.timestamp_micros(F.min(time)).alias("earliest"),
+            F.timestamp_micros(F.max(time)).alias("latest"),
         )
+        .select(*names, *PROFILE.names[3:])
     )
 
 

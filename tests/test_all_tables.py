@@ -2,13 +2,22 @@
 
 import json
 import random
+import re
 
 import pyarrow.parquet as pq
 
 from keeplake.schemas import MESSAGES
 from keeplake.sources.topics import StoredLog
 from keeplake.streaming.all_tables import AllTablesLanding
-from tests.support import arrow_table, data_files, records, session_settings, utc
+from tests.support import (
+    arrow_table,
+    data_files,
+    physical_plan,
+    records,
+    reported,
+    session_settings,
+    utc,
+)
 
 TOPIC = "shop.stock"
 
@@ -100,3 +109,41 @@ def test_a_value_lands_wherever_its_schema_stands_but_only_from_valid_json(spark
 
     landed = landing.table(TOPIC, landing.columns()[TOPIC]).read().orderBy("msg_offset")
     assert [row["n"] for row in records(landed)] == list(values.values())
+
+
+def test_all_tables_share_one_summary_and_shuffle_no_names(spark, log, output):
+    log.send([stock(n) | {"topic": f"shop.t{n % 3}"} for n in range(6)])
+    profile = AllTablesLanding(spark, output).catch_up(log.source)
+
+    shuffles = re.findall(r"Arguments: hashpartitioning.*", physical_plan(profile))
+    assert len(shuffles) == 3 + 1 and not any("field_name" in keys for keys in shuffles)
+    found = profile.select("topic", "distinct_values").collect()
+    assert sorted(found) == [(f"shop.t{n}", 2) for n in range(3)]
+
+
+def test_odd_repeated_and_missing_values_are_counted(spark, log, output, reports):
+    fields = [
+        {"field": "day", "type": "int32", "name": "time.Date"},
+        {"field": "x", "type": "double"},
+        {"field": "note", "type": "string"},
+    ]
+    # The last day lies beyond what a timestamp can hold.
+    values = [(1, 0.0, ""), (1, -0.0, "1"), (-1, "NaN", None), (2**31 - 1, "NaN", "1")]
+    payloads = [dict(zip(("day", "x", "note"), row)) for row in values]
+    texts = [json.dumps({"schema": {"fields": fields}, "payload": row}) for row in payloads]
+    messages = [sent(n, text) for n, text in enumerate([*texts, "", "{"])]
+    log.send([*messages, messages[0], sent(0, "") | {"topic": "shop.bare", "msg_value": None}])
+    profile = AllTablesLanding(spark, output).catch_up(log.source).orderBy("field_name")
+
+    assert [tuple(row.values()) for row in records(profile)] == [
+        (TOPIC, "day", "date", 7, 5, 3, utc("1969-12-31"), utc("1970-01-02")),
+        (TOPIC, "note", "string", 7, 4, 2, None, None),
+        (TOPIC, "x", "double", 7, 5, 2, None, None),
+    ]
+    landed = {line["topic"]: line["rows"] for line in reported(reports.records) if "topic" in line}
+    assert landed == {TOPIC: 7, "shop.bare": 1}
+
+
+def test_a_log_without_any_schema_has_an_empty_profile(spark, log, output):
+    log.send([sent(0, "{}")])
+    assert AllTablesLanding(spark, output).catch_up(log.source).collect() == []
