@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 logger = logging.getLogger("keeplake")
@@ -25,11 +25,21 @@ def preview(subject: str, rows: DataFrame, limit: int) -> None:
         logger.info("%s: %s", subject, _as_line(row.asDict()), extra={"row": row})
 
 
-def report_counts(subject: str, **frames: DataFrame) -> None:
-    """Log the number of rows of each frame, all counted in one query."""
-    named = (rows.select(F.lit(name).alias("frame")) for name, rows in frames.items())
-    counts = (F.count_if(F.col("frame") == name).alias(name) for name in frames)
-    report(subject, **reduce(DataFrame.union, named).agg(*counts).first().asDict())
+def report_counts(
+    subject: str, whole: DataFrame | None = None, /, **parts: DataFrame | Column
+) -> dict[str, int]:
+    """Log and return the number of rows of each part, all counted in one query.
+
+    The parts are frames, or else conditions on ``whole``, which is then read only once.
+    """
+    if whole is None:
+        named = (rows.select(F.lit(name).alias("frame")) for name, rows in parts.items())
+        whole = reduce(DataFrame.union, named)
+        parts = {name: F.col("frame") == name for name in parts}
+    counted = whole.agg(*(F.count_if(test).alias(name) for name, test in parts.items()))
+    counts = counted.first().asDict()
+    report(subject, **counts)
+    return counts
 
 
 def _has_time(type_name: str) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -90,18 +90,22 @@ class Landing(StreamJob):
         with cached(batch):
             self.land(batch, batch_id)
 
-    def land(self, batch: DataFrame, batch_id: int) -> bool:
-        """Append a cached batch to the tables that it has messages for, and tell if it has any."""
-        counts = dict(batch.groupBy("topic").count().collect())
-        report(f"batch {batch_id}", **{e.name: counts.get(e.topic, 0) for e in self.tables})
+    def land(self, batch: DataFrame, batch_id: int, topics: Collection[str] | None = None) -> bool:
+        """Append a cached batch to the tables that it has messages for, and tell if it has any.
+
+        A caller that has counted and reported the messages already names their ``topics``.
+        """
+        if topics is None:
+            topics = counts = dict(batch.groupBy("topic").count().collect())
+            report(f"batch {batch_id}", **{e.name: counts.get(e.topic, 0) for e in self.tables})
         landed_at = utc_now()
         for route in self.routes:
-            if route.entity.topic in counts:
+            if route.entity.topic in topics:
                 rows = route.rows(batch, landed_at)
                 self.append(route.entity, rows, batch_id)
                 if self.preview_rows:
                     preview(f"batch {batch_id} {route.entity.name}", rows, self.preview_rows)
-        return bool(counts)
+        return bool(topics)
 
     def append(self, entity: Entity, rows: DataFrame, batch_id: int) -> None:
         self.tables[entity].append(rows, batch_id)

@@ -71,11 +71,15 @@ class ValidatedLanding(Landing):
         return with_fault(source.messages(self.spark, [entity.topic for entity in ENTITIES]))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        is_sound = F.col("reason").isNull()
+        landing = {entity.name: is_sound & is_about(entity) for entity in ENTITIES}
         with cached(batch):
-            self.land(batch.where(F.col("reason").isNull()), batch_id)
-            faulty = batch.dropna(subset="reason").select(QUARANTINE.fieldNames())
-            self.quarantine.append(faulty, batch_id)
-            report_counts(f"batch {batch_id}", quarantined=faulty)
+            counts = report_counts(f"batch {batch_id}", batch, **landing, quarantined=~is_sound)
+            topics = [entity.topic for entity in ENTITIES if counts[entity.name]]
+            self.land(batch.where(is_sound), batch_id, topics)
+            if counts["quarantined"]:
+                faulty = batch.where(~is_sound).select(QUARANTINE.fieldNames())
+                self.quarantine.append(faulty, batch_id)
 
     def result(self) -> DataFrame:
         return self.quarantine.read().select(QUARANTINE.fieldNames())
