@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeplake.functions.envelope import payload_texts
-from keeplake.functions.values import any_of, evaluated_once, first_label
+from keeplake.functions.values import any_of, first_label
 from keeplake.jobs import job
 from keeplake.operators.changes import is_about, with_decoded_columns
 from keeplake.reporting import report_counts
@@ -47,7 +47,7 @@ def with_fault(messages: DataFrame) -> DataFrame:
     sized = messages.withColumn("value_bytes", F.octet_length("msg_value").cast("long"))
     return (
         with_decoded_columns(sized, [entity.including(*entity.withheld) for entity in ENTITIES])
-        .withColumn("sent_fields", evaluated_once(F.when(has_gap, payload_texts("value_text"))))
+        .withColumn("sent_fields", F.when(has_gap, payload_texts("value_text")))
         .withColumn("reason", F.when(F.col("value_is_null"), key_fault).otherwise(value_fault))
         .select(*QUARANTINE.fieldNames(), *columns_of(ENTITIES))
     )

@@ -1,10 +1,11 @@
 """How often validated landing reads a batch. All messages, sound or broken, are made up."""
 
 from keeplake.schemas import CUSTOMERS, ORDERS
+from keeplake.sources.tables import read_log
 from keeplake.streaming.landing import FULL_ROUTES, Landing
-from keeplake.streaming.quarantine import ValidatedLanding
+from keeplake.streaming.quarantine import ValidatedLanding, with_fault
 from tests.awkward_shop import customer, message, order
-from tests.support import data_files, reported, rows_read, utc
+from tests.support import data_files, physical_plan, reported, rows_read, utc
 
 NOON = utc("2025-02-28 12:00")
 
@@ -24,6 +25,12 @@ def test_a_sound_batch_is_read_no_more_often_than_without_validation(spark, log,
     assert validated.result().collect() == [] and not data_files(f"{output}/quarantine")
 
 
+def test_the_second_look_parses_once_and_needs_no_generator_of_its_own(spark, log):
+    log.send([purchase(0)])
+    plan = physical_plan(with_fault(read_log(spark, str(log.folder))))
+    assert plan.count(") Generate") == plan.count("from_json(StructField(payload,MapType") == 1
+
+
 def test_odd_and_repeated_messages_are_counted_together_and_go_to_one_place(
     spark, log, output, reports
 ):
